@@ -1,0 +1,15 @@
+"""Control over how often Spark evaluates an expression."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(columns: Mapping[str, Column]) -> Column:
+    """The named columns, for a ``select``, computed once per row however often later filters mention them.
+
+    Spark copies a column's expression into every filter that it pushes down, which repeats a costly parse. It can't
+    push a filter through a generator, not even one that yields a single row.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
