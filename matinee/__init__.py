@@ -4,5 +4,3 @@
 formats read and written. ``plans`` and ``streaming`` combine them into jobs, and ``queries`` runs each of them over a
 folder of tables.
 """
-
-__version__ = "0.1.0"

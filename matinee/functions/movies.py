@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matinee.functions.text import is_filled, trimmed
+from matinee.functions.text import PADDING, is_filled, trimmed
 
-YEAR_SUFFIX = r"\(([0-9]{4})\)\z"
+YEAR_SUFFIX = rf"\(([0-9]{{4}})\){PADDING}*+\z"
 
 
 def release_year(title: Column) -> Column:
     """The year in the parentheses that end the title, or null."""
-    return F.regexp_extract(trimmed(title), YEAR_SUFFIX, 1).try_cast("int")
+    return F.regexp_extract(title, YEAR_SUFFIX, 1).try_cast("int")
 
 
 def bare_title(title: Column) -> Column:
     """The title without padding and without its year."""
-    return trimmed(F.regexp_replace(trimmed(title), YEAR_SUFFIX, ""))
+    return trimmed(F.regexp_replace(title, YEAR_SUFFIX, ""))
 
 
 def genre_list(genres: Column) -> Column:

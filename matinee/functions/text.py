@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Padding is every character up to U+0020, so a tab is trimmed and a no-break space is not.
-PADDING = "".join(chr(code) for code in range(0x21))
+PADDING = r"[\x00-\x20]"
 
 # Possessive quantifiers keep the matcher from recursing on very long lines.
 NUMBER = r"[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
@@ -16,8 +16,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def trimmed(text: Column) -> Column:
-    """The text without padding at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    """The text without padding at either end. Only the start of a run of padding is tried, which keeps it linear."""
+    return F.regexp_replace(text, rf"\A{PADDING}++|{PADDING}(?<!{PADDING}{{2}}){PADDING}*+\z", "")
 
 
 def is_filled(text: Column) -> Column:
@@ -37,14 +37,12 @@ def verbatim_or_null(text: Column) -> Column:
 
 def parse_digits(text: Column, max_digits: int = 18) -> Column:
     """A padded run of up to ``max_digits`` ASCII digits as a bigint; anything else is null."""
-    text = trimmed(text)
-    return F.when(matches(text, f"[0-9]{{1,{max_digits}}}"), text.try_cast("bigint"))
+    return F.when(matches(text, _padded(f"[0-9]{{1,{max_digits}}}")), text.try_cast("bigint"))
 
 
 def parse_number(text: Column) -> Column:
     """A padded decimal number that fits a 32-bit float, as a double; anything else is null."""
-    text = trimmed(text)
-    return F.when(matches(text, NUMBER) & is_finite(text.try_cast("float")), text.try_cast("double"))
+    return F.when(matches(text, _padded(NUMBER)) & is_finite(text.try_cast("float")), text.try_cast("double"))
 
 
 def is_finite(number: Column) -> Column:
@@ -73,3 +71,8 @@ def camel_case(name: str) -> str:
     """The name that a column has in exported files and in the key-value store."""
     first, *rest = name.split("_")
     return first + "".join(word.capitalize() for word in rest)
+
+
+def _padded(pattern: str) -> str:
+    """Spark's casts skip padding themselves, so text that matches this needs no trimming."""
+    return f"{PADDING}*+{pattern}{PADDING}*+"

@@ -11,6 +11,7 @@ from matinee.functions.aggregates import slots
 from matinee.functions.ratings import LIKE_THRESHOLD, USER_ORDER
 from matinee.operators.features import (
     MOVIE_GENRES,
+    MOVIE_STATISTIC_NAMES,
     SAMPLE_COLUMNS,
     USER_FEATURES,
     USER_GENRES,
@@ -18,8 +19,9 @@ from matinee.operators.features import (
     trailing_features,
     with_movie_columns,
 )
+from matinee.operators.profiles import known_users
 from matinee.operators.sampling import train_and_test, with_label
-from matinee.operators.skew import lookup, with_position
+from matinee.operators.skew import lookup, union_all, with_position
 from matinee.operators.statistics import rating_totals, with_statistics
 from matinee.sources.workspace import materialize
 
@@ -37,7 +39,7 @@ TERMS = {
     "movie_spread": "movie_rating_stddev",
     "user_spread": "user_rating_stddev",
     "movie_age": "release_year - 1990",
-    "year_gap": "if(user_rating_count > 0, abs(release_year - user_avg_release_year) / (user_release_year_stddev + 5), 0)",
+    "year_gap": "sign(user_rating_count) * abs(release_year - user_avg_release_year) / (user_release_year_stddev + 5)",
     **{f"has_{name}": f"int(coalesce(array_contains({_MOVIE_GENRES}, {name}), false))" for name in USER_GENRES},
 }
 
@@ -49,31 +51,26 @@ def held_out_samples(split_ratings: DataFrame, movies: DataFrame) -> tuple[DataF
     it will meet. A test row gets the user features that a training row in its place would have.
     """
     train, test = train_and_test(split_ratings)
-    # A closing row per user stands for the place after their last training row.
-    closing = test.select("user_id").distinct().withColumn("ts", F.lit(END_OF_TIME))
-    history = train.unionByName(closing.withColumn("movie_id", F.lit(END_OF_TIME)), allowMissingColumns=True)
-    states = materialize(trailing_features(history, movie_attributes(movies)).drop("release_year"))
+    per_movie = rating_totals(train, "movie_id").drop("like_count").join(movie_attributes(movies), "movie_id", "full")
+    per_movie = materialize(per_movie.withColumns(slots(F.col("genres"), MOVIE_GENRES)))
+
+    # A closing row per user, without a movie, stands for the place after their last training row.
+    closing = known_users(test).withColumn("ts", F.lit(END_OF_TIME))
+    states = trailing_features(union_all([train, closing]), per_movie)
+    states = materialize(_samples(_without_own_rating(states), "position"))
 
     placed = with_position(split_ratings, ["user_id"], USER_ORDER, "place").where(F.col("split") == "test")
     placed = with_position(materialize(placed), ["user_id"], ["place"], "test_place")
     placed = placed.withColumn("position", F.col("place") - F.col("test_place") + 1)
     test_rows = lookup(placed, states.select("user_id", "position", *USER_FEATURES), "user_id", "position")
-    test_rows = lookup(test_rows, rating_totals(train, "movie_id"), "movie_id")
-
-    own = F.coalesce("rating", F.lit(0.0))
-    train_rows = lookup(states, rating_totals(train, "movie_id"), "movie_id", how="inner").withColumns(
-        {
-            "rating_count": F.col("rating_count") - 1,
-            "score_count": F.col("score_count") - F.col("rating").isNotNull().cast("int"),
-            "score_sum": F.col("score_sum") - own,
-            "score_squares": F.col("score_squares") - own * own,
-        }
-    )
-    return _samples(train_rows, movies), _samples(test_rows, movies)
+    test_rows = with_movie_columns(test_rows, per_movie, skewed_like=test)
+    return states.where(F.col("movie_id").isNotNull()).drop("position"), _samples(test_rows)
 
 
 def fit_classifier(samples: DataFrame) -> PipelineModel:
     """A logistic regression that takes sample columns as they are; the saved pipeline includes its terms."""
+    if samples.isEmpty():
+        raise ValueError("there are no samples to learn from")
     terms = ", ".join(f"{expression} AS {name}" for name, expression in TERMS.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
@@ -89,9 +86,19 @@ def with_score(samples: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(samples).select(*samples.columns, score.alias("score"))
 
 
-def _samples(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Complete rows that have the user features and their movie's totals."""
-    names = ("rating_count", "avg_rating", "rating_stddev")
-    rows = with_statistics(rows.fillna({"rating_count": 0})).withColumnsRenamed({name: f"movie_{name}" for name in names})
-    rows = with_movie_columns(rows, movie_attributes(movies)).withColumns(slots(F.col("genres"), MOVIE_GENRES))
-    return with_label(rows).select(*SAMPLE_COLUMNS)
+def _without_own_rating(rows: DataFrame) -> DataFrame:
+    own = F.coalesce("rating", F.lit(0.0))
+    return rows.withColumns(
+        {
+            "rating_count": F.col("rating_count") - 1,
+            "score_count": F.col("score_count") - F.col("rating").isNotNull().cast("int"),
+            "score_sum": F.col("score_sum") - own,
+            "score_squares": F.col("score_squares") - own * own,
+        }
+    )
+
+
+def _samples(rows: DataFrame, *extra: str) -> DataFrame:
+    """Complete rows that have everything but the label and the statistics of their movie's totals."""
+    rows = with_statistics(rows.fillna({"rating_count": 0})).withColumnsRenamed(MOVIE_STATISTIC_NAMES)
+    return with_label(rows).select(*SAMPLE_COLUMNS, *extra)

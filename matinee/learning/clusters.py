@@ -28,7 +28,10 @@ def cluster_movies(
         return empty_table(vectors.sparkSession, "movie_id bigint, cluster_no int, distance double")
 
     movies = movies.withColumn("features", array_to_vector("emb"))
-    estimator = KMeans(k=clusters, predictionCol="cluster_no", tol=SETTLED * scatter, maxIter=MAX_STEPS, seed=seed)
+    # MLlib's block solver fails if there are fewer different vectors than clusters.
+    estimator = KMeans(
+        k=clusters, predictionCol="cluster_no", solver="row", tol=SETTLED * scatter, maxIter=MAX_STEPS, seed=seed
+    )
     assigned = estimator.fit(spread(movies, "movie_id")).transform(movies)
     centres = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, values)).alias("centre"))
     offsets = [value - centre for value, centre in zip(values, components(F.col("centre"), dimensions))]

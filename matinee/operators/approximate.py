@@ -9,13 +9,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.vectors import DIMENSIONS, divided, norm
-from matinee.kernels.arrays import to_lists
+from matinee.functions.vectors import DIMENSIONS, divided, norm, vector_sum
+from matinee.kernels.arrays import to_lists, to_matrix
 from matinee.kernels.similarity import centres_ahead, closest_centres, directions, nearest_targets
 from matinee.operators.embeddings import usable
 from matinee.operators.retrieval import SIMILAR_LIST_SIZE, USER_LIST_SIZE, as_exclusions
@@ -28,6 +26,7 @@ RECALL = 0.96
 # The most cells, which bounds what is broadcast, and the sampled vectors per cell that the cells are learnt from.
 MAX_CELLS = 32_768
 SAMPLE_PER_CELL = 16
+CENTRE_STEPS = 3
 TRIAL_QUERIES = 500
 
 # Of targets with the very same vector only the lowest ids can reach a list, so only this many enter the cells.
@@ -48,7 +47,8 @@ def closest_unseen(
     """``user_id``, ``rank``, ``movie_id`` and ``cosine`` of about the closest movies that a user has not ``seen``."""
     queries = usable(users, dimensions).select(F.col("user_id").alias("query_id"), "emb")
     targets = usable(movies, dimensions).select(F.col("movie_id").alias("target_id"), "emb")
-    return approximate_nearest(queries, targets, size, as_exclusions(seen)).toDF("user_id", "rank", "movie_id", "cosine")
+    matches = approximate_nearest(queries, targets, size, as_exclusions(seen))
+    return matches.toDF("user_id", "rank", "movie_id", "cosine")
 
 
 def approximate_nearest(
@@ -69,7 +69,8 @@ def approximate_nearest(
         return everything.nearest(queries, size, excluded)
 
     queries = materialize(with_list_size(queries, size))
-    indexed = materialize(top_per_key(targets, ["emb"], ["target_id"], INDEXED_COPIES, "copy"))
+    hashed = targets.withColumn("hash", F.xxhash64("emb"))
+    indexed = materialize(top_per_key(hashed, ["hash", "emb"], ["target_id"], INDEXED_COPIES, "copy").drop("hash"))
     centres = _learn_centres(indexed, seed)
     # Exclusions push a list outwards, so the trial looks further than the list does.
     cells_per_target = _calibrate(queries, indexed, centres, size + 1 if excluded is None else 2 * size, recall, seed)
@@ -86,13 +87,22 @@ def approximate_nearest(
 
 
 def _learn_centres(targets: DataFrame, seed: int) -> np.ndarray:
-    """Unit-length cell centres, from a few steps of k-means over a sample of the directions."""
-    total = targets.count()
+    """Unit-length cell centres: sampled directions, moved by a few steps of k-means over a larger sample."""
+    total, dimensions = targets.agg(F.count("*"), F.max(F.size("emb"))).first()
     cells = min(math.ceil(2 * math.sqrt(total)), MAX_CELLS)
     sample = _sample(targets, "target_id", SAMPLE_PER_CELL * cells / total, seed).withColumn("norm", norm(F.col("emb")))
-    features = array_to_vector(divided(F.col("emb"), F.col("norm"))).alias("features")
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=seed).fit(spread(sample, "target_id").select(features))
-    return np.unique(directions(np.array(model.clusterCenters())), axis=0).astype(np.float64)
+    sample = sample.select("target_id", divided(F.col("emb"), F.col("norm")).alias("emb"))
+
+    def as_centres(at_most_one_per_cell: DataFrame) -> np.ndarray:
+        matrix = to_matrix(at_most_one_per_cell.toArrow()["emb"], dimensions)
+        return np.unique(directions(matrix), axis=0).astype(np.float64)
+
+    centres = as_centres(sample.orderBy(F.hash("target_id")).limit(cells))
+    cell_sum = vector_sum(F.col("emb"), dimensions).alias("emb")
+    for _ in range(CENTRE_STEPS):
+        assigned = spread(sample, "target_id").withColumn("cell", _each_cell(centres, 1))
+        centres = as_centres(assigned.groupBy("cell").agg(cell_sum))
+    return centres
 
 
 def _calibrate(queries: DataFrame, targets: DataFrame, centres: np.ndarray, size: int, recall: float, seed: int) -> int:

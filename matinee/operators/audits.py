@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.movies import each_genre, genre_list
-from matinee.learning.item2vec import MIN_LIKES
 from matinee.operators.embeddings import usable
+from matinee.operators.histories import MIN_LIKES
 from matinee.operators.skew import union_all
 from matinee.operators.statistics import movie_statistics
 from matinee.sources.deliveries import FEEDS, accepted, parse_feed
@@ -70,9 +70,8 @@ def load_report(lines: DataFrame) -> DataFrame:
         F.when(feed != "ratings", 1 - count).alias("repeated_lines"),
     )
     every_feed = lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("feed"))
-    parts = line_counts.unionByName(corrections, allowMissingColumns=True)
     columns = ("data_lines", "rejected_lines", "orphan_lines", "loaded_lines", "repeated_lines")
-    report = parts.unionByName(every_feed, allowMissingColumns=True).groupBy(feed)
+    report = union_all([line_counts, corrections, every_feed]).groupBy(feed)
     return report.agg(*(_total(F.col(name)).alias(name) for name in columns))
 
 

@@ -10,6 +10,7 @@ from matinee.functions.movies import bare_title, each_genre, genre_list, release
 from matinee.functions.text import star_text, trimmed_or_null
 from matinee.operators.skew import lookup, top_per_key, union_all, with_position
 from matinee.operators.statistics import movie_statistics
+from matinee.sources.workspace import materialize
 
 TOP_RATINGS = 10
 
@@ -55,8 +56,13 @@ def with_links(catalog: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def of_movies(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows whose ``movie_id`` occurs in ``movies``."""
-    return lookup(rows, movies.select("movie_id"), "movie_id", how="left_semi")
+    """Of rows with one per movie, such as vectors or links, those whose ``movie_id`` occurs in ``movies``."""
+    return rows.join(movies.select("movie_id"), "movie_id", "left_semi")
+
+
+def ratings_of(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ratings whose ``movie_id`` occurs in ``movies``."""
+    return lookup(ratings, movies.select("movie_id"), "movie_id", how="left_semi", skewed_like=ratings)
 
 
 def top_ratings(ratings: DataFrame, size: int = TOP_RATINGS) -> DataFrame:
@@ -111,4 +117,4 @@ def genre_index(movies: DataFrame) -> DataFrame:
     """The inverted index: each genre's movies with their ``position`` by id, and the ``genre_size``."""
     members = movie_genres(movies)
     sizes = members.groupBy("genre").agg(F.count("*").alias("genre_size"))
-    return lookup(with_position(members, ["genre"], ["movie_id"]), sizes, "genre", how="inner")
+    return lookup(with_position(members, ["genre"], ["movie_id"]), materialize(sizes), "genre", skewed_like=members)

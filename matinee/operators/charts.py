@@ -43,7 +43,9 @@ def overall_charts(summary: DataFrame, size: int, sort_keys: Sequence[str] = tup
 
 def genre_charts(summary: DataFrame, size: int, sort_keys: Sequence[str | None] = ("rating",)) -> DataFrame:
     """The first ``size`` movies of every genre under each sort key, with ``genre``, ``sort_by`` and ``rank``."""
-    orders = [F.struct(F.lit(key).cast("string").alias("sort_by"), sort_value(key).alias("_value")) for key in sort_keys]
+    orders = [
+        F.struct(F.lit(key).cast("string").alias("sort_by"), sort_value(key).alias("_value")) for key in sort_keys
+    ]
     entries = summary.select("*", each_genre(F.col("genres"))).select("*", F.inline(F.array(*orders)))
     return top_per_key(entries, ["genre", "sort_by"], [F.desc("_value"), "movie_id"], size).drop("_value")
 

@@ -15,7 +15,7 @@ from matinee.functions.vectors import (
     vector_sum,
     weighted_sum,
 )
-from matinee.operators.skew import lookup, spread, union_all
+from matinee.operators.skew import cluster_by, lookup, union_all
 
 # The width of a random-projection bucket, and the number of independent projections.
 BUCKET_LENGTH = 0.1
@@ -34,8 +34,9 @@ def usable(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
 def taste_totals(liked: DataFrame, movie_vectors: DataFrame, *keys: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Per user and further keys: ``like_count``, the ``vector_count`` of likes with a vector, and their ``total``."""
+    vectors = of_length(movie_vectors.select("movie_id", "emb"), dimensions)
     return (
-        lookup(liked, of_length(movie_vectors.select("movie_id", "emb"), dimensions), "movie_id")
+        lookup(liked, vectors, "movie_id", skewed_like=liked)
         .groupBy("user_id", *keys)
         .agg(
             F.count("*").alias("like_count"),
@@ -78,16 +79,16 @@ def components_by_kind(movies: DataFrame, users: DataFrame, *extra: str) -> Data
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """Every ``user_id`` and ``movie_id`` of the log once, spread evenly for scoring."""
-    return spread(ratings.select("user_id", "movie_id"), "user_id", "movie_id").distinct()
+    return cluster_by(ratings.select("user_id", "movie_id"), "user_id", "movie_id").distinct()
 
 
-def with_cosine(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the ``cosine`` between each pair's user and movie vectors, and whether they were ``comparable``."""
+def rated_pair_cosines(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """The ``cosine`` between user and movie vector of every rated pair, and whether they were ``comparable``."""
     user, movie = F.col("user_emb"), F.col("movie_emb")
-    with_user = lookup(pairs, users.withColumnRenamed("emb", "user_emb"), "user_id")
-    with_both = lookup(with_user, movies.withColumnRenamed("emb", "movie_emb"), "movie_id")
-    return with_both.select(
-        *pairs.columns, cosine(user, movie).alias("cosine"), are_comparable(user, movie).alias("comparable")
+    pairs = lookup(rated_pairs(ratings), users.withColumnRenamed("emb", "user_emb"), "user_id", skewed_like=ratings)
+    pairs = lookup(pairs, movies.withColumnRenamed("emb", "movie_emb"), "movie_id", skewed_like=ratings)
+    return pairs.select(
+        "user_id", "movie_id", cosine(user, movie).alias("cosine"), are_comparable(user, movie).alias("comparable")
     )
 
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.functions.movies import genre_list
-from matinee.functions.ratings import is_like
 from matinee.operators.catalog import of_movies
 from matinee.operators.charts import home_page
 from matinee.operators.embeddings import taste_totals
@@ -21,34 +20,37 @@ from matinee.sources.workspace import materialize
 
 HIT_CUTOFFS = (USER_LIST_SIZE, 100, MAX_CANDIDATES)
 ALL_GENRES = ""
+BANDS_PER_TASK = 4
 
 
 def ranking_quality(ratings: DataFrame, movies: DataFrame, ranker: Ranker) -> DataFrame:
     """Mean score, log loss and exact AUC over the ratings with a logit, per genre and, as the empty genre, overall.
 
     The AUC counts pairs of rows without forming them, and without sorting a genre in one task. Logits are cut into
-    bands; a like beats the other rows below it in its own band, and all those of lower bands.
+    bands, and running totals within and then across bands give the ``lead``: the pairs that the like wins less those
+    that it loses. Ties cancel out of it, so they count half.
     """
     logit, likes, others = F.col("logit"), F.col("likes"), F.col("others")
     pairs = rating_totals(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating_count", "like_count")
     tallies = materialize(
-        lookup(ranker.with_logit(pairs), _genre_sets(movies), "movie_id")
+        lookup(ranker.with_logit(pairs, ratings), _genre_sets(movies), "movie_id", skewed_like=ratings)
         .groupBy(logit, "genres")
         .agg(F.sum("like_count").alias("likes"), F.sum(F.col("rating_count") - F.col("like_count")).alias("others"))
     ).where(logit.isNotNull())
     banded = (
-        tallies.repartitionByRange(settings.task_count(scored.sparkSession), logit)
+        tallies.repartitionByRange(BANDS_PER_TASK * settings.task_count(ratings.sparkSession), logit)
         .withColumn("band", F.spark_partition_id())
         .withColumn("genre", F.explode(F.array_append(F.coalesce("genres", F.array()), ALL_GENRES)))
     )
 
-    in_band = Window.partitionBy("genre", "band").orderBy(logit)
-    tied = F.sum(others).over(in_band.rangeBetween(Window.currentRow, Window.currentRow))
+    def lead(window: WindowSpec) -> Column:
+        return likes.cast("double") * F.sum(others).over(window) - others.cast("double") * F.sum(likes).over(window)
+
     bands = (
-        banded.withColumn("beaten", F.sum(others).over(in_band) - tied / 2)
+        banded.withColumn("lead", lead(Window.partitionBy("genre", "band").orderBy(logit)))
         .groupBy("genre", "band")
         .agg(
-            F.sum(likes * F.col("beaten")).alias("wins"),
+            F.sum("lead").alias("lead"),
             F.sum((likes + others) * probability(logit)).alias("score"),
             F.sum(likes * _softplus(-logit) + others * _softplus(logit)).alias("loss"),
             F.sum(likes).alias("likes"),
@@ -56,17 +58,16 @@ def ranking_quality(ratings: DataFrame, movies: DataFrame, ranker: Ranker) -> Da
         )
     )
 
-    in_lower_bands = F.sum(others).over(Window.partitionBy("genre").orderBy("band")) - others
-    rows = F.sum(likes + others)
+    rows, contests = F.sum(likes + others), F.sum(likes).cast("double") * F.sum(others)
     return (
-        bands.withColumn("wins", F.col("wins") + likes.cast("double") * in_lower_bands)
+        bands.withColumn("lead", F.col("lead") + lead(Window.partitionBy("genre").orderBy("band")))
         .groupBy("genre")
         .agg(
             rows.alias("row_count"),
             F.sum(likes).alias("positives"),
             (F.sum("score") / rows).alias("mean_score"),
             (F.sum("loss") / rows).alias("log_loss"),
-            F.try_divide(F.sum("wins"), F.sum(likes).cast("double") * F.sum(others)).alias("auc"),
+            (0.5 + F.try_divide(F.sum("lead"), 2 * contests)).alias("auc"),
         )
     )
 
@@ -98,7 +99,7 @@ def hit_rate(liked: DataFrame, pool: Pool, cutoffs: Sequence[int] = HIT_CUTOFFS)
 
 
 def genre_agreement(movies: DataFrame, pool: Pool, size: int = SIMILAR_LIST_SIZE) -> DataFrame:
-    """Per genre, how many of its movies' related movies share it, beside its ``pool_share``, which chance would give."""
+    """Per genre, how many of its movies' related movies share it. Chance would give its ``pool_share``."""
     genres = _genre_sets(movies)
     pool_genres = genres.join(pool.members, "movie_id", "left_semi")
     related = pool.similar_movies(pool.vectors.join(genres, "movie_id", "left_semi"), size, exclude_self=True)

@@ -17,6 +17,7 @@ from matinee.kernels.frames import trailing_favourites
 from matinee.operators.sampling import with_label
 from matinee.operators.skew import Lookback, lookup, top_per_key
 from matinee.operators.statistics import movie_statistics
+from matinee.sources.workspace import materialize
 
 # The year assumed for a movie without one, and the number of earlier ratings that describe a user.
 DEFAULT_YEAR = 1990
@@ -41,6 +42,7 @@ USER_STATISTICS = {
     "user_rating_count": "bigint",
 }
 USER_FEATURES = {**USER_STATISTICS, **dict.fromkeys(USER_GENRES, "string")}
+MOVIE_STATISTIC_NAMES = {name: f"movie_{name}" for name in ("rating_count", "avg_rating", "rating_stddev")}
 SAMPLE_COLUMNS = ("movie_id", "user_id", "rating", "ts", "label", *MOVIE_FEATURES, *USER_FEATURES)
 
 
@@ -56,16 +58,20 @@ def movie_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     The statistics cover exactly the ratings passed in. Pass only training rows to keep test labels out of them.
     """
-    statistics = movie_statistics(ratings).withColumnsRenamed(
-        {name: f"movie_{name}" for name in ("rating_count", "avg_rating", "rating_stddev")}
-    )
+    statistics = movie_statistics(ratings).withColumnsRenamed(MOVIE_STATISTIC_NAMES)
     described = _with_defaults(statistics.join(movie_attributes(movies), "movie_id", "left"))
     return described.withColumns(slots(F.col("genres"), MOVIE_GENRES)).select("movie_id", *MOVIE_FEATURES, "genres")
 
 
-def with_movie_columns(ratings: DataFrame, per_movie: DataFrame) -> DataFrame:
+def with_movie_columns(rows: DataFrame, per_movie: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Attach ``movie_attributes`` or ``movie_features``. An unknown movie gets the default year and no genres."""
-    return _with_defaults(lookup(ratings, per_movie, "movie_id"))
+    return _with_defaults(lookup(rows, per_movie, "movie_id", skewed_like=skewed_like))
+
+
+def with_movie_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add to every rating the seven features that all the given ratings of its movie yield."""
+    per_movie = materialize(movie_features(ratings, movies).drop("genres"))
+    return lookup(ratings, per_movie, "movie_id", skewed_like=ratings)
 
 
 def trailing_features(
@@ -76,7 +82,7 @@ def trailing_features(
     ``genres=False`` leaves out the five favourite genres, the only part that runs outside the JVM.
     """
     history = Lookback("user_id", USER_ORDER, depth)
-    rows = history.arrange(with_movie_columns(history.split(ratings), per_movie))
+    rows = history.arrange(with_movie_columns(history.split(ratings), per_movie, skewed_like=ratings))
     rows = _with_trailing_statistics(rows, history)
     return history.merge(_with_trailing_genres(rows, history) if genres else rows.drop("genres"))
 
@@ -84,25 +90,27 @@ def trailing_features(
 def trailing_genres(ratings: DataFrame, movies: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     """Every rating with its ``position`` and only the five favourite genres of the user's previous ratings."""
     history = Lookback("user_id", USER_ORDER, depth)
-    rows = history.arrange(with_movie_columns(history.split(ratings), movie_attributes(movies)).drop("release_year"))
-    return history.merge(_with_trailing_genres(rows, history))
+    rows = with_movie_columns(history.split(ratings), movie_attributes(movies), skewed_like=ratings)
+    return history.merge(_with_trailing_genres(history.arrange(rows.drop("release_year")), history))
 
 
 def training_samples(ratings: DataFrame, movies: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     """One labelled sample of 22 columns per rating."""
-    return with_label(trailing_features(ratings, movie_features(ratings, movies), depth)).select(*SAMPLE_COLUMNS)
+    per_movie = materialize(movie_features(ratings, movies))
+    return with_label(trailing_features(ratings, per_movie, depth)).select(*SAMPLE_COLUMNS)
 
 
-def recent_ratings(ratings: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
-    """Each user's last rating and the ``depth`` before it; ``recency`` is 1 for the last."""
-    return top_per_key(ratings, ["user_id"], [F.desc(name) for name in USER_ORDER], depth + 1, "recency")
-
+def latest_user_features(
+    ratings: DataFrame, movies: DataFrame, *extra: Column, depth: int = HISTORY_DEPTH
+) -> DataFrame:
+    """``last_ts`` and the user features of each user's last rating.
 
-def latest_user_features(recent: DataFrame, movies: DataFrame, *extra: Column) -> DataFrame:
-    """``last_ts``, the user features of each user's last rating and any ``extra`` aggregates of ``recent_ratings``."""
+    Only that rating and the ``depth`` before it leave the task that read them; ``extra`` aggregates cover these rows.
+    """
+    recent = top_per_key(ratings, ["user_id"], [F.desc(name) for name in USER_ORDER], depth + 1, "recency")
     in_frame = F.col("recency") > 1
     totals = (
-        with_movie_columns(recent, movie_attributes(movies))
+        with_movie_columns(recent, movie_attributes(movies), skewed_like=ratings)
         .groupBy("user_id")
         .agg(
             F.max("ts").alias("last_ts"),

@@ -55,7 +55,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """The node that each node merges into. The first step goes by id, which folds a star around its lowest id at once."""
+    """The node that each node merges into. The first step goes by id, which folds a star into its lowest id."""
     source, target = F.col("source"), F.col("target")
 
     def priority(node: Column) -> Column:

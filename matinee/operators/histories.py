@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import LIKE_THRESHOLD, MOVIE_ORDER, USER_ORDER, is_like
-from matinee.operators.catalog import movie_summary, of_movies
+from matinee.operators.catalog import movie_summary, ratings_of
 from matinee.operators.skew import Lookback, lookup, paginate, top_per_key, with_position
+from matinee.sources.workspace import materialize
 
 LIKE_ORDER = ("ts", "movie_id")
 
-# Ratings per exported page, likes per item2vec sentence, and how far apart two related likes can be.
 PAGE_SIZE = 5_000
+
+# item2vec: likes per sentence, how far apart two related likes can be, and the likes that a movie needs for a vector.
 SENTENCE_LENGTH = 1_000
 CONTEXT_WINDOW = 5
+MIN_LIKES = 5
 
 
 def likes(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
@@ -20,15 +23,16 @@ def likes(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
     return ratings.where(is_like(threshold)).select("user_id", "movie_id", "ts")
 
 
-def liked_sequences(liked: DataFrame, length: int = SENTENCE_LENGTH) -> DataFrame:
+def liked_sequences(liked: DataFrame, length: int = SENTENCE_LENGTH, skewed_like: DataFrame | None = None) -> DataFrame:
     """Each user's likes in time order as ``movie_ids``, cut into numbered pieces of ``length``."""
-    return paginate(liked, "user_id", LIKE_ORDER, length, F.col("movie_id")).toDF("user_id", "piece", "movie_ids")
+    pieces = paginate(liked, "user_id", LIKE_ORDER, length, F.col("movie_id"), skewed_like)
+    return pieces.toDF("user_id", "piece", "movie_ids")
 
 
 def hold_out_last(liked: DataFrame) -> DataFrame:
     """The likes without those of each user's last liked movie, which is named on every row as ``target_id``."""
     targets = liked.groupBy("user_id").agg(F.max(F.struct(*LIKE_ORDER))["movie_id"].alias("target_id"))
-    return lookup(liked, targets, "user_id", how="inner").where(F.col("movie_id") != F.col("target_id"))
+    return lookup(liked, targets, "user_id", skewed_like=liked).where(F.col("movie_id") != F.col("target_id"))
 
 
 def co_liked(liked: DataFrame, size: int = 20, window: int = CONTEXT_WINDOW) -> DataFrame:
@@ -55,13 +59,13 @@ def co_liked(liked: DataFrame, size: int = 20, window: int = CONTEXT_WINDOW) ->
 def movie_rating_pages(ratings: DataFrame, movies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All ratings of each catalog movie in time order, in pages of ``user_id:rating:ts`` entries."""
     entry = F.concat_ws(":", "user_id", F.coalesce(F.col("rating").cast("string"), F.lit("")), "ts")
-    return paginate(of_movies(ratings, movies), "movie_id", MOVIE_ORDER, page_size, entry)
+    return paginate(ratings_of(ratings, movies), "movie_id", MOVIE_ORDER, page_size, entry, skewed_like=ratings)
 
 
 def history_cards(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every user's ratings of catalog movies, numbered in time order, each with its movie's summary."""
-    watched = with_position(of_movies(ratings, movies), ["user_id"], USER_ORDER)
-    return lookup(watched, movie_summary(movies, ratings), "movie_id", how="inner")
+    watched = with_position(ratings_of(ratings, movies), ["user_id"], USER_ORDER, skewed_like=ratings)
+    return lookup(watched, materialize(movie_summary(movies, ratings)), "movie_id", skewed_like=ratings)
 
 
 def rating_gaps(ratings: DataFrame) -> DataFrame:

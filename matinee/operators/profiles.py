@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import star_text
-from matinee.operators.skew import lookup
 
 PROFILE_SCHEMA = "user_id bigint, rating_count bigint, avg_rating double, highest_rating double, lowest_rating double"
 
@@ -15,8 +14,8 @@ def known_users(ratings: DataFrame) -> DataFrame:
 
 
 def of_known_users(rows: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The rows whose ``user_id`` occurs in the log."""
-    return lookup(rows, known_users(ratings), "user_id", how="left_semi")
+    """Of rows with one per user, such as vectors, those whose ``user_id`` occurs in the log."""
+    return rows.join(known_users(ratings), "user_id", "left_semi")
 
 
 def user_profiles(ratings: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def near_pairs(vectors: DataFrame, radius: float = BUCKET_LENGTH, dimensions: in
     """``movie_a`` < ``movie_b`` and their ``distance``, for all usable vectors less than ``radius`` apart."""
     kernel = partial(proximity.close_pairs, radius=radius)
     schema = "source bigint, target bigint, distance double"
-    return _scan_grid(usable(vectors, dimensions), radius, dimensions, kernel, schema).toDF("movie_a", "movie_b", "distance")
+    pairs = _scan_grid(usable(vectors, dimensions), radius, dimensions, kernel, schema)
+    return pairs.toDF("movie_a", "movie_b", "distance")
 
 
 def near_groups(vectors: DataFrame, radius: float = BUCKET_LENGTH, dimensions: int = DIMENSIONS) -> DataFrame:

@@ -50,7 +50,7 @@ class Ranker:
         if not shortest == longest == inputs:
             raise ValueError(f"the first layer takes {inputs} inputs, but pairs have {shortest} to {longest} factors")
 
-    def with_logit(self, pairs: DataFrame) -> DataFrame:
+    def with_logit(self, pairs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add ``logit`` to rows with a ``user_id`` and a ``movie_id``; null if either has no factors."""
         layers = self.layers
 
@@ -58,13 +58,15 @@ class Ranker:
         def logit(movie_factors: pa.Array, user_factors: pa.Array) -> pa.Array:
             return pair_logits(layers, movie_factors, user_factors)
 
-        joined = lookup(pairs, self.movie_factors.withColumnRenamed("factors", "_movie"), "movie_id")
-        joined = lookup(joined, self.user_factors.withColumnRenamed("factors", "_user"), "user_id")
+        joined = pairs
+        for side, table in (("movie", self.movie_factors), ("user", self.user_factors)):
+            factors = table.withColumnRenamed("factors", f"_{side}")
+            joined = lookup(joined, factors, f"{side}_id", skewed_like=skewed_like)
         return joined.select(*pairs.columns, logit("_movie", "_user").alias("logit"))
 
-    def score(self, pairs: DataFrame) -> DataFrame:
+    def score(self, pairs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add ``logit`` and ``score``, the probability of a like."""
-        return self.with_logit(pairs).withColumn("score", probability(F.col("logit")))
+        return self.with_logit(pairs, skewed_like).withColumn("score", probability(F.col("logit")))
 
     def rerank(self, candidates: DataFrame, size: int) -> DataFrame:
         """Keep each user's ``size`` candidates with the highest logit. Ties and nulls go by ``retrieval_rank``."""

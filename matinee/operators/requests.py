@@ -33,7 +33,8 @@ def requests_to(requests: DataFrame, route: str, *extra: str) -> DataFrame:
 
 def answer_lookups(requests: DataFrame, route: str, entities: DataFrame) -> DataFrame:
     """The row of ``entities`` that each ``movie`` or ``user`` request names, if there is one."""
-    return lookup(requests_to(requests, route), entities, ROUTE_SUBJECTS[route], how="inner")
+    logged = requests.where(F.col("route") == route)
+    return lookup(requests_to(logged, route), entities, ROUTE_SUBJECTS[route], how="inner", skewed_like=logged)
 
 
 def answer_genre_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def _deal(asked: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
     """
     lists = materialize(lists)
     lengths = lists.groupBy(*keys).agg(F.max("rank").alias("length"))
-    sized = lookup(asked, lengths, *keys, how="inner").withColumn("last", F.least("list_size", "length"))
+    sized = lookup(asked, lengths, *keys, how="inner", skewed_like=asked)
+    sized = sized.withColumn("last", F.least("list_size", "length"))
     slices = sized.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(SLICE_RANKS))))
     ranks = F.sequence("first", F.col("first") + F.least(F.col("last") - F.col("first"), F.lit(SLICE_RANKS - 1)))
     wanted = spread(slices, "request_id", "first").select("request_id", *keys, F.explode(ranks).alias("rank"))

@@ -95,4 +95,4 @@ class Pool:
 
 def as_exclusions(seen: DataFrame | None) -> DataFrame | None:
     """Rows of users and movies as the pairs that a search must leave out."""
-    return None if seen is None else seen.select(F.col("user_id").alias("query_id"), F.col("movie_id").alias("target_id"))
+    return None if seen is None else seen.select("user_id", "movie_id").toDF("query_id", "target_id")

@@ -12,13 +12,18 @@ from matinee.functions.formats import compact_json, payload_pairs
 from matinee.functions.text import spaced
 from matinee.operators.features import MOVIE_FEATURES, USER_FEATURES, fill_missing_features
 from matinee.operators.ranking import Ranker
-from matinee.operators.skew import lookup
+from matinee.operators.skew import fan_out, lookup
 from matinee.sources.store import MOVIE_FEATURE_KEYS, USER_FEATURE_KEYS, read_features
+from matinee.sources.workspace import materialize
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Add ``pairs``, which is null for a request whose payload is not valid as a whole."""
-    return requests.select("*", evaluated_once({"pairs": payload_pairs(F.col("payload"))}))
+    """Replace ``payload`` by ``pairs`` where it is valid as a whole; other requests keep it and have null pairs.
+
+    The result is written, since it is read more than once and parsing costs more than all that follows.
+    """
+    parsed = fan_out(requests).select("*", evaluated_once({"pairs": payload_pairs(F.col("payload"))}))
+    return materialize(parsed.withColumn("payload", F.when(F.col("pairs").isNull(), F.col("payload"))))
 
 
 def request_pairs(parsed: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def request_pairs(parsed: DataFrame) -> DataFrame:
 
 
 def responses(parsed: DataFrame, scored: DataFrame) -> DataFrame:
-    """``request_id`` and the ``response`` ``{"data":[...]}`` of every valid request, scores in the order of its pairs."""
+    """``request_id`` and the ``response`` ``{"data":[...]}`` of every valid request, in the order of its pairs."""
     scores = scored.groupBy("request_id").agg(ordered_list(F.col("position"), F.col("score")).alias("data"))
     valid = parsed.where(F.col("pairs").isNotNull()).select("request_id")
     response = compact_json(F.struct(F.coalesce("data", F.array()).alias("data")))
@@ -44,9 +49,10 @@ def rerank_requests(requests: DataFrame, ranker: Ranker) -> DataFrame:
     elements = parse_requests(requests).select(
         "request_id", F.col("pairs").isNotNull().alias("valid"), F.posexplode_outer("pairs").alias("position", "pair")
     )
+    pairs = _with_pair_ids(elements)
     best_first = ordered_list(F.struct(logit.isNull(), 0 - logit, "position"), F.col("movie_id"))
     return (
-        ranker.with_logit(_with_pair_ids(elements))
+        ranker.with_logit(pairs, skewed_like=pairs)
         .groupBy("request_id", "valid")
         .agg(
             F.when(valid, F.count("position").cast("int")).alias("pair_count"),
@@ -63,7 +69,7 @@ def with_stored_features(pairs: DataFrame, store: DataFrame) -> DataFrame:
         (MOVIE_FEATURE_KEYS, MOVIE_FEATURES, "movie_found"),
         (USER_FEATURE_KEYS, USER_FEATURES, "user_found"),
     ):
-        rows = lookup(rows, read_features(store, namespace, features), namespace.id_column)
+        rows = lookup(rows, read_features(store, namespace, features), namespace.id_column, skewed_like=pairs)
         rows = rows.withColumn(found, F.col("field_count").isNotNull()).drop("field_count")
     columns = [*pairs.columns, "movie_found", "user_found", *MOVIE_FEATURES, *USER_FEATURES]
     return fill_missing_features(rows).select(columns)

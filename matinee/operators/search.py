@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType
 
 from matinee import settings
 from matinee.kernels import similarity, tasks
-from matinee.operators.skew import lookup, spread, top_per_key
+from matinee.operators.skew import cluster_by, lookup, spread, top_per_key, union_all
+from matinee.sources.workspace import materialize
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
@@ -51,6 +52,7 @@ class Targets:
         self.is_broadcast = table is not None
         if table is not None:
             self._broadcast = spark.sparkContext.broadcast(table.sort_by("target_id").combine_chunks())
+            self._ids = table.select(["target_id"])
 
     def scan(self, queries: DataFrame, kernel: Kernel, schema: str, excluded: DataFrame | None = None) -> DataFrame:
         """Run a kernel over all queries and targets. Unless they are broadcast, each call sees one shard of targets.
@@ -61,8 +63,8 @@ class Targets:
             one_cell = {"cell": F.lit(0)}
             return scan_tiles(queries.withColumns(one_cell), self.rows.withColumns(one_cell), kernel, schema, excluded)
         if excluded is not None:
-            relevant = lookup(excluded, self.rows.select("target_id"), "target_id", how="left_semi")
-            queries = _hide(queries, relevant, "query_id")
+            ids = F.broadcast(queries.sparkSession.createDataFrame(self._ids))
+            queries = _hide(queries, excluded.join(ids, "target_id", "left_semi"), "query_id")
         task = partial(tasks.against_broadcast, kernel=kernel, targets=self._broadcast)
         return spread(_with_hidden(queries), "query_id").mapInArrow(task, schema)
 
@@ -107,21 +109,25 @@ def scan_tiles(
     A crowded cell is cut into blocks of queries and shards of targets, and every block meets every shard in a tile of
     its own. No task holds more than a tile, however many vectors fall into one cell.
     """
-    pieces = F.ceil(F.count("*") / settings.TILE_ROWS.get(queries.sparkSession))
-    grid = queries.groupBy("cell").agg(pieces.alias("blocks"))
-    grid = lookup(grid, targets.groupBy("cell").agg(pieces.alias("shards")), "cell", how="inner")
+    tile_rows = settings.TILE_ROWS.get(queries.sparkSession)
+    members = union_all([queries.select("cell", "query_id"), targets.select("cell", "target_id")])
+    grid = members.groupBy("cell").agg(
+        F.ceil(F.count("query_id") / tile_rows).alias("blocks"),
+        F.ceil(F.count("target_id") / tile_rows).alias("shards"),
+    )
+    grid = materialize(grid.where((F.col("blocks") > 0) & (F.col("shards") > 0)))
     queries = lookup(queries, grid, "cell", how="inner").withColumn("block", _piece("query_id", "blocks"))
     targets = lookup(targets, grid, "cell", how="inner").withColumn("shard", _piece("target_id", "shards"))
 
     left = queries.withColumn("shard", _every_piece("shards"))
     right = targets.withColumn("block", _every_piece("blocks"))
     if excluded is not None:
-        located = lookup(excluded, queries.select("query_id", "cell"), "query_id", how="inner")
+        located = lookup(excluded, queries.select("query_id", "cell"), "query_id", how="inner", skewed_like=excluded)
         located = lookup(located, targets.select("cell", "target_id", "shard"), "cell", "target_id", how="inner")
         left = _hide(left, located, "query_id", "shard")
 
-    tiles = _with_hidden(left).unionByName(right, allowMissingColumns=True).drop("blocks", "shards")
-    return spread(tiles, *TILE_KEYS).groupBy(*TILE_KEYS).applyInArrow(tasks.on_tile(kernel), schema)
+    tiles = union_all([_with_hidden(left), right]).drop("blocks", "shards")
+    return cluster_by(tiles, *TILE_KEYS).groupBy(*TILE_KEYS).applyInArrow(tasks.on_tile(kernel), schema)
 
 
 def _piece(id_column: str, count_column: str) -> Column:

@@ -1,13 +1,18 @@
 """Joining, ranking and ordering by a key when a single key may hold a large share of all rows.
 
-A shared guest account or a blockbuster would make one task of a plain window sort a third of the log. The operators
-here give exactly the result of the plain form while spreading such keys over many tasks.
+A shared guest account or a blockbuster would make one task of a plain join or window handle a third of the log. The
+operators here give exactly the result of the plain form while spreading such keys over many tasks.
+
+Hot keys are found by a small sample. Where the rows at hand are costly to compute, ``skewed_like`` names a table to
+sample instead: one that is cheap to scan and in which the same keys are hot, usually the rating log itself.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,29 +25,56 @@ Order = Sequence[str | Column]
 # A key at the size limit shows up about this often in the sample that looks for hot keys.
 SAMPLED_ROWS_AT_LIMIT = 200
 
-# Any key beyond the hottest ones holds less than one part in this many, and is ordered by a plain window.
+# Any key beyond the hottest ones holds less than one part in this many, and is handled the plain way.
 MAX_HOT_KEYS = 50_000
 
+# Hot rows are cut into this many pieces per task's worth, so that they even out when hashed to partitions.
+PIECES_PER_TASK = 10
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash the rows over all cores ahead of work that is heavy for its bytes."""
+# Half of the smallest split that Spark gives to a scan task by default.
+SMALL_BYTES_PER_CORE = 2 << 20
+
+
+def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by the keys over all cores, for a window or grouping on them that is heavy for its bytes."""
     return rows.repartition(settings.task_count(rows.sparkSession), *keys)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows over all cores ahead of per-row work that is heavy for its bytes.
+
+    Spark would drop a shuffle on the bare keys if an earlier one used them, and then shrink that one to a few tasks.
+    """
+    return rows.repartition(settings.task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def fan_out(rows: DataFrame) -> DataFrame:
+    """``spread`` an input so small that its scan would leave most cores idle. A larger one is not shuffled."""
+    is_small = _estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALL_BYTES_PER_CORE
+    return spread(rows, *rows.columns) if is_small else rows
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of several DataFrames, matched by column name; null where one lacks a column."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join many rows to the one row of ``dimension`` with their key, in a form whose hot keys Spark can split.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Join many rows to the one row of ``dimension`` with their key, without sending a hot key to one task.
 
-    Spark broadcasts a dimension that it measures to be small, and otherwise splits oversized partitions at run time,
-    but only if the join has both of its shuffles to itself. Joining on an opaque copy of the keys keeps a grouping
-    on the same keys, before or after, from sharing them.
+    A dimension within the session's broadcast limit is broadcast. Otherwise the keys that are hot in ``skewed_like``
+    are salted. Failing that, Spark splits a partition that turns out too large, but only if the join has both of its
+    shuffles to itself. So the join is on an opaque copy of the keys, whose shuffle no grouping can share.
     """
+    hot = {} if skewed_like is None or _fits_broadcast(dimension) else _hot_sizes(skewed_like, keys)
     copies = {f"_join_{key}": F.greatest(key, key) for key in keys}
-    return facts.withColumns(copies).join(dimension.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
+    facts, dimension, on = facts.withColumns(copies), dimension.withColumns(copies).drop(*keys), list(copies)
+    if hot:
+        facts, dimension = _salted(facts, dimension, on, hot)
+        on.append("_slot")
+    return facts.join(dimension, on, how).drop(*on)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, size: int, name: str = "rank") -> DataFrame:
@@ -57,16 +89,20 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, size: int, n
     return ranked.where(F.col(name) <= size).withColumn(name, F.col(name).cast("int"))
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of every key from 1, as a bigint."""
-    return union_all(_numbered_parts(rows, keys, order, name))
+    return union_all(_numbered_parts(rows, keys, order, name, skewed_like))
 
 
-def paginate(rows: DataFrame, key: str, order: Order, page_size: int, entry: Column) -> DataFrame:
+def paginate(
+    rows: DataFrame, key: str, order: Order, page_size: int, entry: Column, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Cut each key's ordered rows into pages: ``key``, ``page`` from 0, and the array ``entries``."""
     page = F.floor((F.col("_position") - 1) / page_size).cast("int").alias("page")
     entries = ordered_list(F.col("_position"), entry).alias("entries")
-    parts = _numbered_parts(rows, [key], order, "_position")
+    parts = _numbered_parts(rows, [key], order, "_position", skewed_like)
     return union_all([part.groupBy(key, page).agg(entries) for part in parts])
 
 
@@ -92,8 +128,7 @@ class Lookback:
         ordinary = ordinary.withColumn("_rows_before", F.lit(0).cast("bigint"))
         if hot is None:
             return ordinary
-        # Blocks well below the limit even out when they are hashed to partitions.
-        block_rows = max(settings.GROUP_ROWS.get(rows.sparkSession) // 10, self.depth)
+        block_rows = max(math.ceil(settings.GROUP_ROWS.get(rows.sparkSession) / PIECES_PER_TASK), self.depth)
         offset = (F.col("_position") - 1) % block_rows
         own_block = F.col("_position") - 1 - offset
         leads_next_block = offset >= block_rows - self.depth
@@ -102,47 +137,92 @@ class Lookback:
 
     def arrange(self, blocks: DataFrame) -> DataFrame:
         skipped = F.greatest(F.col("_rows_before") - self.depth, F.lit(0))
-        position = skipped + F.row_number().over(self.window)
-        return spread(blocks, self.key, "_rows_before").withColumn("position", position)
+        placed = blocks.withColumn("_place", F.row_number().over(self.window))
+        return placed.withColumn("position", skipped + F.col("_place"))
 
     def rows_behind(self) -> Column:
         """How many earlier rows of its block an arranged row looks at."""
-        return F.least(F.row_number().over(self.window) - 1, F.lit(self.depth)).cast("bigint")
+        return F.least(F.col("_place") - 1, F.lit(self.depth))
 
     def in_order(self, arranged: DataFrame) -> DataFrame:
         """State the order that per-partition code relies on. It costs nothing while the window's order holds."""
         return arranged.sortWithinPartitions(self.key, "_rows_before", *self.order)
 
     def merge(self, arranged: DataFrame) -> DataFrame:
-        return arranged.where(F.col("position") > F.col("_rows_before")).drop("_rows_before")
+        return arranged.where(F.col("position") > F.col("_rows_before")).drop("_rows_before", "_place")
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys with more rows than one task should order, or None if a sample shows none.
+    """A predicate for the keys with more rows than one task should get, or None if there are none."""
+    hot = _hot_sizes(rows, keys)
+    return F.expr(f"{_fingerprint(keys)} IN ({', '.join(f'{value}L' for value in hot)})") if hot else None
+
 
-    It only decides how rows are handled, never the result, so an estimate over hashed keys is good enough.
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _hot_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """About how many rows each hot key has, by the key's hash.
+
+    This only decides how rows are handled, never the result, so an estimate over hashed keys is good enough.
     """
     limit = settings.GROUP_ROWS.get(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(fingerprint).alias("key")).count()
-    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not hottest:
-        return None
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.key}L' for row in hottest)})")
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(_fingerprint(keys))).count()
+    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return {fingerprint: count / fraction for fingerprint, count in hottest.collect()}
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself plans with: that of the files for a scan, and a generous bound beyond a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: dict[int, float]
+) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides by ``_slot``: one slot for an ordinary key, and a run of them for a hot one.
+
+    A fact takes one slot of its key and a dimension row all. The choice depends on the row and its partition, so it is
+    the same in a retried task, yet differs between copies that lie apart.
+    """
+    spark = facts.sparkSession
+    slots = settings.task_count(spark)
+    piece_rows = max(settings.GROUP_ROWS.get(spark), sum(hot.values()) / slots) / PIECES_PER_TASK
+    runs = {"_hot_key": list(hot), "_run": [min(math.ceil(size / piece_rows), slots) for size in hot.values()]}
+    # At most MAX_HOT_KEYS pairs of numbers.
+    runs = F.broadcast(spark.createDataFrame(pa.table(runs)))
+    run = F.coalesce("_run", F.lit(1))
+
+    def slotted(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = rows.join(runs, F.expr(f"{_fingerprint(keys)} = _hot_key"), "left").withColumn("_salt", salt)
+        slot = F.pmod(F.hash(*keys) + F.col("_salt"), F.lit(slots)).cast("int")
+        return salted.select(*rows.columns, slot.alias("_slot")).repartitionById(slots, "_slot")
+
+    return (
+        slotted(facts, F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), run)),
+        slotted(dimension, F.explode(F.sequence(F.lit(0), run - 1))),
+    )
 
 
-def _numbered_parts(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> list[DataFrame]:
-    ordinary, hot = _separate_hot_rows(rows, keys, order, name)
+def _numbered_parts(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, skewed_like: DataFrame | None
+) -> list[DataFrame]:
+    ordinary, hot = _separate_hot_rows(rows, keys, order, name, skewed_like)
     ordinary = ordinary.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     return [ordinary] if hot is None else [ordinary, hot]
 
 
 def _separate_hot_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, skewed_like: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys as they are, and those of hot keys numbered in the column ``name``."""
-    is_hot = hot_key_filter(rows, keys)
+    is_hot = hot_key_filter(rows if skewed_like is None else skewed_like, keys)
     if is_hot is None:
         return rows, None
     return rows.where(~is_hot), _number_by_ranges(rows.where(is_hot), keys, order, name)

@@ -10,7 +10,6 @@ from matinee.operators.retrieval import SIMILAR_LIST_SIZE, SIMILAR_POOL_SIZE, US
 from matinee.operators.scoring import parse_requests, request_pairs, responses
 from matinee.sources.files import write_table
 from matinee.sources.tables import Tables, read_table
-from matinee.sources.workspace import materialize
 
 
 def served_movies(tables: Tables) -> DataFrame:
@@ -67,10 +66,9 @@ def write_recommendations(
 
 def score_batches(spark: SparkSession, requests_path: str, ranker_dir: str, output: str) -> DataFrame:
     """Score JSON batches of pairs, writing scores, one response per valid request, and a quarantine of the others."""
-    is_invalid = F.col("pairs").isNull()
     parsed = parse_requests(read_table(spark, "score_requests", requests_path))
-    parsed = materialize(parsed.withColumn("payload", F.when(is_invalid, F.col("payload"))))
-    write_table(parsed.where(is_invalid).drop("pairs"), f"{output}/quarantine")
-    scored = write_table(load_ranker(spark, ranker_dir).score(request_pairs(parsed)), f"{output}/scores")
+    write_table(parsed.where(F.col("pairs").isNull()).drop("pairs"), f"{output}/quarantine")
+    pairs = request_pairs(parsed)
+    scored = write_table(load_ranker(spark, ranker_dir).score(pairs, skewed_like=pairs), f"{output}/scores")
     write_table(responses(parsed, scored), f"{output}/responses")
     return scored

@@ -49,9 +49,7 @@ TRAINING_SAMPLES_SQL = sql.statement(f"""
 def labelled_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its label and the seven features of its movie."""
     tables = Tables(spark, data_dir)
-    ratings = tables["ratings"]
-    per_movie = features.movie_features(ratings, tables["movies"])
-    return features.with_movie_columns(sampling.with_label(ratings), per_movie).drop("genres")
+    return features.with_movie_features(sampling.with_label(tables["ratings"]), tables["movies"])
 
 
 LABELLED_MOVIE_FEATURES_SQL = sql.statement(f"""
@@ -85,11 +83,13 @@ TRAILING_TOP_GENRES_SQL = sql.statement(f"""
 def latest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features of each user's latest sample, typed and unrounded."""
     tables = Tables(spark, data_dir)
-    latest = features.latest_user_features(features.recent_ratings(tables["ratings"]), tables["movies"])
+    latest = features.latest_user_features(tables["ratings"], tables["movies"])
     return latest.select("user_id", "last_ts", *USER_FEATURES)
 
 
-LATEST_USER_FEATURES_SQL = sql.statement(f"SELECT user_id, ts AS last_ts, {', '.join(USER_FEATURES)} FROM latest_samples")
+LATEST_USER_FEATURES_SQL = sql.statement(f"""
+    SELECT user_id, ts AS last_ts, {", ".join(USER_FEATURES)} FROM latest_samples
+""")
 
 
 def rated_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,8 +108,8 @@ def ranker_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 RANKER_EVALUATION_SQL = sql.statement(f"""
     WITH scored AS (SELECT *, coalesce(rating >= 3.5, false) AS liked FROM {sql.with_logit("ratings")}),
     grouped AS (
-        SELECT genre, liked, score,
-            rank() OVER (PARTITION BY genre ORDER BY logit) + (count(*) OVER (PARTITION BY genre, logit) - 1) / 2 AS place
+        SELECT genre, liked, score, rank() OVER (PARTITION BY genre ORDER BY logit)
+            + (count(*) OVER (PARTITION BY genre, logit) - 1) / 2 AS place
         FROM (SELECT *, '' AS genre FROM scored UNION ALL BY NAME FROM scored JOIN movie_genres USING (movie_id))
         WHERE logit IS NOT NULL)
     SELECT genre, count(*) AS row_count, count(*) FILTER (liked) AS positives, avg(score) AS mean_score,

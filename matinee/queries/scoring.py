@@ -23,7 +23,7 @@ REQUEST_SCORES_SQL = sql.statement(f"FROM {sql.with_logit('request_pairs')}")
 def rated_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranker's logit and score for every rated pair."""
     tables = Tables(spark, data_dir)
-    return Ranker.from_tables(tables).score(rated_pairs(tables["ratings"]))
+    return Ranker.from_tables(tables).score(rated_pairs(tables["ratings"]), skewed_like=tables["ratings"])
 
 
 RATED_PAIR_SCORES_SQL = sql.statement(f"FROM {sql.with_logit('(SELECT DISTINCT user_id, movie_id FROM ratings)')}")

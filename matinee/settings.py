@@ -31,9 +31,6 @@ TILE_ROWS = Limit("spark.matinee.tileRows", 8_192)
 # At most about this many training examples are held by one task.
 SHARD_ROWS = Limit("spark.matinee.shardRows", 500_000)
 
-# Up to this many movies are trained by MLlib's Word2Vec, which copies the whole model to every task.
-BROADCAST_VOCABULARY = Limit("spark.matinee.broadcastVocabulary", 1_000_000)
-
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which adaptive execution would judge by its few bytes."""

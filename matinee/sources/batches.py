@@ -6,7 +6,7 @@ that stopped half way can simply repeat its last batch.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,12 +56,13 @@ class KeyedTable(BatchTable):
     """A table with one row per key, where writing a batch upserts its rows.
 
     A batch stores only the changed rows, so its cost follows the change and not the table. Readers take each key's
-    row from the latest batch that has one.
+    row from the latest batch that has one or, if there is a ``precedence``, the version that comes first in that order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *keys: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, *keys: str, precedence: Sequence[Column] = ()):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.precedence = precedence
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         if batch % SNAPSHOT_INTERVAL == 0 and (live := self._live_batches(batch)):
@@ -84,5 +85,5 @@ class KeyedTable(BatchTable):
         return [batch for batch in batches if batch >= snapshot]
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("batch")))
+        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(*self.precedence, F.desc("batch")))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).select(self.columns)

@@ -33,7 +33,8 @@ class Namespace:
     def entries(self, store: DataFrame) -> DataFrame:
         """The namespace's entries with their id. Look-alikes such as ``mf:07`` and ``mf:7:bak`` are not among them."""
         entity_id = F.substr("store_key", F.lit(len(self.prefix) + 2)).try_cast("bigint")
-        return store.where(self.has_prefix()).withColumn(self.id_column, entity_id).where(self.key() == F.col("store_key"))
+        candidates = store.where(self.has_prefix()).withColumn(self.id_column, entity_id)
+        return candidates.where(self.key() == F.col("store_key"))
 
 
 # The key prefixes that serving expects.

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.lines import number_lines, scan_text
 from matinee.sources.rating_log import RatingLog
-from matinee.streaming.runner import run
-
-FILES_PER_BATCH = 1_000
+from matinee.streaming.runner import FILES_PER_BATCH, run
 
 
 def follow_rating_files(

@@ -10,44 +10,47 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ratings import USER_ORDER, rating_date
 from matinee.functions.vectors import vector_sum
-from matinee.operators.catalog import describe_movies, movie_genres, of_movies, top_rating_lists, with_rating_summary
+from matinee.operators.catalog import describe_movies, movie_genres, ratings_of, top_rating_lists, with_rating_summary
 from matinee.operators.charts import SHELF_SIZE, genre_charts
 from matinee.operators.embeddings import mean_vectors, taste_totals
-from matinee.operators.features import USER_FEATURES, latest_user_features, recent_ratings
+from matinee.operators.features import USER_FEATURES, latest_user_features
 from matinee.operators.histories import likes
 from matinee.operators.profiles import PROFILE_SCHEMA, user_profiles
+from matinee.operators.skew import top_per_key, union_all
 from matinee.operators.statistics import TOTALS_SCHEMA, combine_totals, movie_statistics, rating_totals, with_statistics
 from matinee.sources import store
 from matinee.sources.batches import KeyedTable
 from matinee.sources.files import write_table
 from matinee.sources.tables import SCHEMAS
-from matinee.streaming.runner import run
+from matinee.streaming.runner import Stream, run
 
 SUMMARY_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double"
 LEADERBOARD_SCHEMA = f"genre string, rank int, {SUMMARY_SCHEMA}"
 
 
-def follow_current_ratings(ratings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
-    """Keep each user's latest rating of each movie; of two in the same second, the higher."""
-    table = KeyedTable(ratings.sparkSession, f"{output}/current_ratings", SCHEMAS["ratings"], "user_id", "movie_id")
+def follow_current_ratings(ratings: Stream, output: str, interval: str | None = None) -> DataFrame:
+    """Keep each user's latest rating of each movie; of two in the same second, the higher.
+
+    The table lets the later rating win rather than the later batch, so a batch is upserted without reading the table.
+    """
+    spark, path, latest_first = ratings.sparkSession, f"{output}/current_ratings", [F.desc("ts"), F.desc("rating")]
+    table = KeyedTable(spark, path, SCHEMAS["ratings"], "user_id", "movie_id", precedence=latest_first)
 
     def apply(rows: DataFrame, batch: int) -> None:
-        contenders = rows.unionByName(table.rows_for(rows, batch))
-        winners = contenders.groupBy(table.keys).agg(F.max(F.struct("ts", "rating")).alias("latest"))
-        table.write(winners.select(*table.keys, "latest.*"), batch)
+        table.write(top_per_key(rows, table.keys, latest_first, 1), batch)
 
     run(ratings, output, apply, interval)
     return table.read()
 
 
-def follow_user_profiles(ratings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def follow_user_profiles(ratings: Stream, output: str, interval: str | None = None) -> DataFrame:
     """Create a user on their first rating and keep their rating statistics."""
     table = KeyedTable(ratings.sparkSession, f"{output}/profiles", PROFILE_SCHEMA, "user_id")
     run(user_profiles(ratings), output, table.write, interval, output_mode="update")
     return table.read()
 
 
-def follow_movie_summary(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def follow_movie_summary(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the rating count and mean of every catalog movie."""
     table = KeyedTable(ratings.sparkSession, f"{output}/movie_statistics", SUMMARY_SCHEMA, "movie_id")
     run(movie_statistics(ratings), output, table.write, interval, output_mode="update")
@@ -55,7 +58,7 @@ def follow_movie_summary(ratings: DataFrame, movies: DataFrame, output: str, int
 
 
 def follow_genre_leaderboard(
-    ratings: DataFrame, movies: DataFrame, output: str, size: int = SHELF_SIZE, interval: str | None = None
+    ratings: Stream, movies: DataFrame, output: str, size: int = SHELF_SIZE, interval: str | None = None
 ) -> DataFrame:
     """Keep the best-rated movies of every genre. All movies keep their statistics, so one that drops out can return."""
     spark, path = ratings.sparkSession, f"{output}/leaderboard"
@@ -75,36 +78,37 @@ def follow_genre_leaderboard(
     return spark.read.schema(LEADERBOARD_SCHEMA).parquet(path)
 
 
-def follow_monthly_genres(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def follow_monthly_genres(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep ratings, likes and mean per genre and UTC month of event time, however long past the month is."""
     schema = f"month_start date, genre string, {TOTALS_SCHEMA}"
     table = KeyedTable(ratings.sparkSession, f"{output}/monthly_genres", schema, "month_start", "genre")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        per_movie = rating_totals(rows.withColumn("month_start", F.trunc(rating_date(), "month")), "month_start", "movie_id")
+        dated = rows.withColumn("month_start", F.trunc(rating_date(), "month"))
+        per_movie = rating_totals(dated, "month_start", "movie_id")
         added = per_movie.join(movie_genres(movies), "movie_id").drop("movie_id").withColumn("changes", F.lit(1))
-        totals = combine_totals(added.unionByName(table.read(batch), allowMissingColumns=True), *table.keys)
+        totals = combine_totals(union_all([added, table.read(batch)]), *table.keys)
         table.write(totals.where(F.col("changes") > 0), batch)
 
     run(ratings, output, apply, interval)
     return with_statistics(table.read()).select(*table.keys, "rating_count", "like_count", "avg_rating")
 
 
-def follow_top_ratings(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def follow_top_ratings(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the ten highest ratings of every catalog movie."""
     schema = "movie_id bigint, top_ratings array<struct<user_id: bigint, rating: double, ts: bigint>>"
     table = KeyedTable(ratings.sparkSession, f"{output}/top_ratings", schema, "movie_id")
 
     def apply(rows: DataFrame, batch: int) -> None:
         holders = table.rows_for(rows, batch).select("movie_id", F.inline("top_ratings"))
-        table.write(top_rating_lists(of_movies(rows, movies).unionByName(holders)), batch)
+        table.write(top_rating_lists(ratings_of(rows, movies).unionByName(holders)), batch)
 
     run(ratings, output, apply, interval)
     ranked = table.read().select("movie_id", F.posexplode("top_ratings").alias("place", "top"))
     return ranked.select("movie_id", (F.col("place") + 1).alias("rank"), "top.*")
 
 
-def follow_user_features(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
+def follow_user_features(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the features of each user's latest sample.
 
     A row also holds the user's last 101 ratings, which is all that a late rating can still displace.
@@ -117,14 +121,14 @@ def follow_user_features(ratings: DataFrame, movies: DataFrame, output: str, int
     def apply(rows: DataFrame, batch: int) -> None:
         remembered = table.rows_for(rows, batch).select("user_id", F.inline("recent"))
         to_remember = F.collect_list(F.struct(*USER_ORDER)).alias("recent")
-        table.write(latest_user_features(recent_ratings(rows.unionByName(remembered)), movies, to_remember), batch)
+        table.write(latest_user_features(rows.unionByName(remembered), movies, to_remember), batch)
 
     run(ratings, output, apply, interval)
     return table.read().drop("recent")
 
 
 def follow_user_vectors(
-    ratings: DataFrame, movie_vectors: DataFrame, output: str, interval: str | None = None
+    ratings: Stream, movie_vectors: DataFrame, output: str, interval: str | None = None
 ) -> DataFrame:
     """Keep every user's vector: its running sum in one table and, in another, the record that serving reads."""
     spark = ratings.sparkSession

@@ -9,11 +9,11 @@ from matinee.plans.serving import best_rated_pool, load_ranker, served_users
 from matinee.sources.batches import BatchTable
 from matinee.sources.tables import Tables
 from matinee.sources.workspace import materialize
-from matinee.streaming.runner import run
+from matinee.streaming.runner import Stream, run
 
 
 def follow_score_requests(
-    score_requests: DataFrame, ranker_dir: str, output: str, interval: str | None = None
+    score_requests: Stream, ranker_dir: str, output: str, interval: str | None = None
 ) -> DataFrame:
     """Re-rank every batch of candidates with the neural ranker."""
     spark = score_requests.sparkSession
@@ -25,7 +25,7 @@ def follow_score_requests(
 
 
 def follow_foryou_requests(
-    api_requests: DataFrame, data_dir: str, output: str, ranker_dir: str | None = None, interval: str | None = None
+    api_requests: Stream, data_dir: str, output: str, ranker_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Answer every request for personal recommendations once, however often it is logged.
 

@@ -2,22 +2,26 @@
 
 import math
 from collections.abc import Callable
+from typing import NewType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.sources.tables import SCHEMAS, read_table
 from matinee.sources.workspace import new_folder, scope
 
+# A DataFrame that is being read as a stream, from files or from any other source with the same columns.
+Stream = NewType("Stream", DataFrame)
+
+FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 
-def watch(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch(spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Stream:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return Stream(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def replay(spark: SparkSession, name: str, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, name: str, path: str, batches: int = REPLAY_BATCHES) -> Stream:
     """A stored table as a stream of about ``batches`` micro-batches, to backfill a streaming job.
 
     A table with that many files is streamed in place. One with fewer is first cut into more, its rows unchanged.
