@@ -15,6 +15,24 @@ from matinee.kernels.similarity import dot, row_blocks
 
 def close_pairs(queries: pa.Table, targets: pa.Table, radius: float) -> Iterator[pa.RecordBatch]:
     """The pairs closer than ``radius``, lower id first, with their distance."""
+    for source, target, distance in _close(queries, targets, radius, np.less):
+        yield pa.record_batch({"source": source, "target": target, "distance": distance})
+
+
+def close_links(queries: pa.Table, targets: pa.Table, radius: float) -> Iterator[pa.RecordBatch]:
+    """At most one edge per vector, to the lowest id it is chained to: they connect just what all close pairs would."""
+    ids = np.union1d(queries["query_id"].to_numpy(), targets["target_id"].to_numpy())
+    roots = np.arange(len(ids))
+    for source, target, _ in _close(queries, targets, radius, np.not_equal):
+        roots = _united(roots, np.searchsorted(ids, source), np.searchsorted(ids, target))
+    linked = ids[roots] != ids
+    yield pa.record_batch({"source": ids[roots[linked]], "target": ids[linked]})
+
+
+def _close(
+    queries: pa.Table, targets: pa.Table, radius: float, id_rule: np.ufunc
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of the query id, target id and distance of the close pairs whose ids satisfy the rule."""
     width = lengths(queries["emb"])[0]
     left, right = to_matrix(queries["emb"], width), to_matrix(targets["emb"], width)
     left_ids, right_ids = queries["query_id"].to_numpy(), targets["target_id"].to_numpy()
@@ -26,24 +44,12 @@ def close_pairs(queries: pa.Table, targets: pa.Table, radius: float) -> Iterator
         products -= right_bar
         row, column = np.divmod(np.flatnonzero(products >= left_bar[block, None]), len(right))
         row += block.start
-        owned = (left_ids[row] < right_ids[column]) & (left_copied[row] & right_copied[column] == 0)
+        owned = id_rule(left_ids[row], right_ids[column]) & (left_copied[row] & right_copied[column] == 0)
         row, column = row[owned], column[owned]
         difference = left[row] - right[column]
         distance = np.sqrt(dot(difference, difference))
         close = distance < radius
-        yield pa.record_batch(
-            {"source": left_ids[row[close]], "target": right_ids[column[close]], "distance": distance[close]}
-        )
-
-
-def close_links(queries: pa.Table, targets: pa.Table, radius: float) -> Iterator[pa.RecordBatch]:
-    """At most one edge per vector that connects just what all close pairs would: to the lowest id it is chained to."""
-    ids = np.union1d(queries["query_id"].to_numpy(), targets["target_id"].to_numpy())
-    roots = np.arange(len(ids))
-    for pairs in close_pairs(queries, targets, radius):
-        roots = _united(roots, *(np.searchsorted(ids, pairs[end].to_numpy()) for end in ("source", "target")))
-    linked = ids[roots] != ids
-    yield pa.record_batch({"source": ids[roots[linked]], "target": ids[linked]})
+        yield left_ids[row[close]], right_ids[column[close]], distance[close]
 
 
 def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:

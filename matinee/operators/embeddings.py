@@ -15,7 +15,7 @@ from matinee.functions.vectors import (
     vector_sum,
     weighted_sum,
 )
-from matinee.operators.skew import cluster_by, lookup, union_all
+from matinee.operators.skew import lookup, union_all
 
 # The width of a random-projection bucket, and the number of independent projections.
 BUCKET_LENGTH = 0.1
@@ -78,8 +78,8 @@ def components_by_kind(movies: DataFrame, users: DataFrame, *extra: str) -> Data
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
-    """Every ``user_id`` and ``movie_id`` of the log once, spread evenly for scoring."""
-    return cluster_by(ratings.select("user_id", "movie_id"), "user_id", "movie_id").distinct()
+    """Every ``user_id`` and ``movie_id`` of the log, once."""
+    return ratings.select("user_id", "movie_id").distinct()
 
 
 def rated_pair_cosines(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee import settings
 from matinee.functions.vectors import DIMENSIONS, components
-from matinee.kernels import proximity
+from matinee.kernels.proximity import close_links, close_pairs
 from matinee.operators.embeddings import BUCKET_LENGTH, usable
 from matinee.operators.graph import connected_components
 from matinee.operators.search import Kernel, scan_tiles
@@ -23,34 +24,71 @@ from matinee.sources.workspace import materialize
 CELL_ROWS = 512
 MAX_PIECES = 60
 
+# About this many vectors of a crowded cell are met by all the others first.
+SCOUTS = 64
+
+EDGE_SCHEMA = "source bigint, target bigint"
+
 
 def near_pairs(vectors: DataFrame, radius: float = BUCKET_LENGTH, dimensions: int = DIMENSIONS) -> DataFrame:
     """``movie_a`` < ``movie_b`` and their ``distance``, for all usable vectors less than ``radius`` apart."""
-    kernel = partial(proximity.close_pairs, radius=radius)
-    schema = "source bigint, target bigint, distance double"
-    pairs = _scan_grid(usable(vectors, dimensions), radius, dimensions, kernel, schema)
+    placed = _on_grid(usable(vectors, dimensions), radius, dimensions)
+    pairs = _meet(placed, placed, partial(close_pairs, radius=radius), f"{EDGE_SCHEMA}, distance double")
     return pairs.toDF("movie_a", "movie_b", "distance")
 
 
 def near_groups(vectors: DataFrame, radius: float = BUCKET_LENGTH, dimensions: int = DIMENSIONS) -> DataFrame:
     """``group_id`` (the lowest member) and ``group_size`` of the movies chained to each movie by near vectors.
 
-    Equal vectors enter the search once, and a tile reports a spanning forest rather than its pairs, so a large group
-    adds rows in step with its size and not with its square.
+    A large group costs in step with its size, not its square: equal vectors enter the search once, the members of a
+    dense crowd are not compared with each other, and a tile reports a spanning forest rather than its pairs.
     """
     movies = usable(vectors, dimensions)
     points = materialize(movies.groupBy("emb").agg(F.min("movie_id").alias("movie_id"), F.count("*").alias("copies")))
-    kernel = partial(proximity.close_links, radius=radius)
-    links = _scan_grid(points, radius, dimensions, kernel, "source bigint, target bigint")
-    labelled = points.join(connected_components(links).toDF("movie_id", "component"), "movie_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "movie_id"))
+    labelled = _with_component(points, _links(_on_grid(points, radius, dimensions), radius))
     groups = labelled.groupBy("component").agg(F.min("movie_id").alias("group_id"), F.sum("copies").alias("group_size"))
-    by_vector = lookup(labelled, groups, "component").select("emb", "group_id", "group_size")
-    return lookup(movies, by_vector, "emb").select("movie_id", "group_id", "group_size")
+    by_vector = lookup(labelled, groups, "component", skewed_like=labelled).select("emb", "group_id", "group_size")
+    return lookup(movies, by_vector, "emb", skewed_like=movies).select("movie_id", "group_id", "group_size")
+
+
+def _links(placed: DataFrame, radius: float) -> DataFrame:
+    """Edges that connect exactly what all near pairs would.
+
+    In a crowded cell everything first meets a few scouts, which is enough to chain a dense crowd together. Pairs within
+    the largest such chain can add nothing, so its members then only meet the rest of the cell.
+    """
+    kernel, placed = partial(close_links, radius=radius), materialize(placed)
+    crowded = placed.groupBy("cell").count().where(F.col("count") > settings.TILE_ROWS.get(placed.sparkSession))
+    if crowded.isEmpty():
+        return _meet(placed, placed, kernel, EDGE_SCHEMA)
+
+    crowds = lookup(placed, crowded, "cell", how="inner", skewed_like=placed)
+    scouts = crowds.where(F.pmod(F.xxhash64("movie_id"), F.col("count")) < SCOUTS)
+    scouted = materialize(_meet(crowds, scouts, kernel, EDGE_SCHEMA))
+    chained = _with_component(crowds.select("cell", "movie_id"), scouted)
+    sizes = chained.groupBy("cell", "component").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    settled = lookup(chained, largest, "cell", "component", how="left_semi", skewed_like=chained)
+    rest = placed.join(settled, ["cell", "movie_id"], "left_anti")
+    return scouted.unionByName(_meet(rest, placed, kernel, EDGE_SCHEMA))
+
+
+def _with_component(points: DataFrame, links: DataFrame) -> DataFrame:
+    labelled = points.join(connected_components(links).toDF("movie_id", "component"), "movie_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "movie_id"))
+
+
+def _meet(queries: DataFrame, targets: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    return scan_tiles(
+        queries.withColumnRenamed("movie_id", "query_id"),
+        targets.withColumnRenamed("movie_id", "target_id"),
+        kernel,
+        schema,
+    )
 
 
-def _scan_grid(points: DataFrame, radius: float, dimensions: int, kernel: Kernel, schema: str) -> DataFrame:
-    """Run a kernel on the vectors of every cell. Each close pair is in exactly one cell without a common copy bit."""
+def _on_grid(points: DataFrame, radius: float, dimensions: int) -> DataFrame:
+    """Each vector once per ``cell`` that it is in. A close pair is in exactly one cell without a common copy bit."""
     reach = radius * (1 + 1e-9)
     placed = points.select("movie_id", "emb", *(F.lit(0).cast("bigint").alias(name) for name in ("cell", "copied")))
     for value, walls in zip(components(F.col("emb"), dimensions), _walls(points, radius, dimensions)):
@@ -59,8 +97,7 @@ def _scan_grid(points: DataFrame, radius: float, dimensions: int, kernel: Kernel
             placed = placed.withColumn("piece", F.explode(F.sequence(home, _piece(value + reach, walls))))
             cell, copied = F.col("cell") * (len(walls) + 1) + piece, F.col("copied") * 2 + (piece > home).cast("int")
             placed = placed.withColumns({"cell": cell, "copied": copied}).drop("piece")
-    queries, targets = (placed.withColumnRenamed("movie_id", name) for name in ("query_id", "target_id"))
-    return scan_tiles(queries, targets, kernel, schema)
+    return placed
 
 
 def _piece(value: Column, walls: list[float]) -> Column:

@@ -49,9 +49,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
-    """``spread`` an input so small that its scan would leave most cores idle. A larger one is not shuffled."""
-    is_small = _estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * SMALL_BYTES_PER_CORE
-    return spread(rows, *rows.columns) if is_small else rows
+    """Deal out an input so small that its scan would leave most cores idle. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE else rows
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

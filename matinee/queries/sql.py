@@ -38,6 +38,12 @@ def cosine(left: str, right: str) -> str:
         THEN {dot(left, right)} / (sqrt({dot(left, left)}) * sqrt({dot(right, right)})) ELSE -1 END"""
 
 
+def deviation(value: str, over: str = "") -> str:
+    """The sample deviation from exact sums. ``stddev_samp`` can miss a value such as 0.875 by enough to round wrong."""
+    count, total, squares = f"count({value}) {over}", f"sum({value}) {over}", f"sum({value} * {value}) {over}"
+    return f"coalesce(sqrt(({count} * {squares} - {total} * {total}) / nullif({count} * ({count} - 1), 0)), 0)"
+
+
 def favourite_genres(genres: str) -> str:
     tallies = f"[(-len(list_filter({genres}, lambda other: other = name)), name) FOR name IN list_distinct({genres})]"
     return ", ".join(f"list_sort({tallies})[{slot}][2] AS user_genre{slot}" for slot in range(1, 6))
@@ -65,15 +71,15 @@ def samples_of(rows: str) -> str:
             genres[1] AS movie_genre1, genres[2] AS movie_genre2, genres[3] AS movie_genre3,
             count(*) OVER movie AS movie_rating_count,
             coalesce(avg(rating) OVER movie, 0) AS movie_avg_rating,
-            coalesce(stddev_samp(rating) OVER movie, 0) AS movie_rating_stddev,
+            {deviation("rating", "OVER movie")} AS movie_rating_stddev,
             user_avg_rating, user_rating_stddev, user_avg_release_year, user_release_year_stddev, user_rating_count,
             {favourite_genres("liked_genres")}, position
         FROM (
             SELECT *, row_number() OVER frame AS position,
                 coalesce(avg(rating) OVER frame, 0) AS user_avg_rating,
-                coalesce(stddev_samp(rating) OVER frame, 0) AS user_rating_stddev,
+                {deviation("rating", "OVER frame")} AS user_rating_stddev,
                 coalesce(floor(avg(release_year) OVER frame), 0)::INT AS user_avg_release_year,
-                coalesce(stddev_samp(release_year) OVER frame, 0) AS user_release_year_stddev,
+                {deviation("release_year", "OVER frame")} AS user_release_year_stddev,
                 count(*) OVER frame AS user_rating_count,
                 flatten(list(genres) FILTER (label = 1) OVER frame) AS liked_genres
             FROM (SELECT r.*, coalesce(rating >= 3.5, false)::INT AS label, coalesce(year, 1990) AS release_year, genres

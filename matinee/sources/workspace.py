@@ -13,7 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.files import hadoop_path
+from matinee.sources.files import hadoop_path, write_table
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
@@ -58,12 +58,9 @@ def scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows once and return a scan of them, in the session ``spark`` if one is given."""
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows once and return a scan of them."""
+    return write_table(rows, new_folder(rows.sparkSession, "table"))
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Answering requests as they arrive. Answers are appended to a table, which each job returns when its stream stops."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matinee.operators.requests import answer_foryou_requests, requests_to
 from matinee.operators.retrieval import USER_POOL_SIZE
@@ -37,9 +38,10 @@ def follow_foryou_requests(
     pool = best_rated_pool(tables, USER_POOL_SIZE, load_ranker(spark, ranker_dir) if ranker_dir else None)
     users = materialize(served_users(tables))
 
-    def apply(asked: DataFrame, batch: int) -> None:
-        # A stateful stream's session has adaptive execution off, so the batch is handed over to the job's own.
-        answers.write(answer_foryou_requests(materialize(asked, spark), pool, users), batch)
+    def apply(rows: DataFrame, batch: int) -> None:
+        answered = answers.read(before=batch).where(F.col("rank") == 1)
+        asked = materialize(requests_to(rows, "foryou").join(answered, "request_id", "left_anti"))
+        answers.write(answer_foryou_requests(asked, pool, users), batch)
 
-    run(requests_to(api_requests, "foryou"), output, apply, interval)
+    run(api_requests, output, apply, interval)
     return answers.read()

@@ -1,11 +1,12 @@
 """Column expressions on the values where they are easy to get wrong."""
 
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.functions.aggregates import by_frequency
+from matinee.functions.aggregates import by_frequency, deviation_of
 from matinee.functions.formats import csv_fields, payload_pairs
 from matinee.functions.movies import bare_title, genre_list, release_year
 from matinee.functions.text import fixed_point, parse_digits, parse_number, star_text, trimmed
@@ -53,6 +54,12 @@ def test_two_decimals_round_the_binary_value_half_to_even(spark):
     assert_maps(spark, lambda value: fixed_point(value, 2), cases, "double")
 
 
+def test_a_deviation_that_is_exact_in_binary_comes_out_exact(spark):
+    ratings = [0.5, *[4.0] * 15]
+    totals = (F.lit(total) for total in (len(ratings), sum(ratings), sum(rating**2 for rating in ratings)))
+    assert spark.range(1).select(deviation_of(*totals)).first()[0] == statistics.stdev(ratings) == 0.875
+
+
 def test_stars_round_the_binary_value_half_up_to_two_digits(spark):
     cases = {3.25: "3.3", 3.15: "3.1", 0.5: "0.50", 0.625: "0.63", 0.995: "0.99", 0.997: "1.0", 5.0: "5.0", 0.0: "0.0"}
     assert_maps(spark, star_text, cases, "double")

@@ -105,6 +105,6 @@ def test_spreading_survives_an_earlier_shuffle_on_the_same_key(spark, rows):
 
 
 def test_only_a_small_input_is_fanned_out(spark):
-    assert fan_out(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == settings.task_count(spark)
+    assert fan_out(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     large = spark.range(10**10)
     assert fan_out(large) is large
