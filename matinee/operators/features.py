@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from matinee import settings
 from matinee.functions.aggregates import by_frequency, deviation_of, mean_of, slots
 from matinee.functions.movies import genre_list, release_year
 from matinee.functions.ratings import USER_ORDER, is_like
@@ -179,6 +180,7 @@ def _with_trailing_statistics(rows: DataFrame, history: Lookback) -> DataFrame:
 
 def _with_trailing_genres(rows: DataFrame, history: Lookback) -> DataFrame:
     """Running counts per genre over the sorted partitions; SQL would build and count a long list for each row."""
+    settings.batch_arrow_by_rows(rows.sparkSession)
     framed = rows.withColumns({"labels": F.when(is_like(), F.col("genres")), "reach": history.rows_behind()})
     schema = StructType(rows.drop("genres").schema.fields + [StructField(name, StringType()) for name in USER_GENRES])
     count_genres = partial(trailing_favourites, depth=history.depth, slot_names=USER_GENRES)

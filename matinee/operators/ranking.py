@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee import settings
 from matinee.kernels.network import Layers, pair_logits
 from matinee.operators.search import collect_if_small
 from matinee.operators.skew import lookup, top_per_key
@@ -52,6 +53,7 @@ class Ranker:
 
     def with_logit(self, pairs: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add ``logit`` to rows with a ``user_id`` and a ``movie_id``; null if either has no factors."""
+        settings.batch_arrow_by_rows(pairs.sparkSession)
         layers = self.layers
 
         @F.arrow_udf("double")

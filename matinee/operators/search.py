@@ -47,6 +47,7 @@ class Targets:
 
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
+        settings.batch_arrow_by_rows(spark)
         table = collect_if_small(rows, settings.BROADCAST_VECTORS.get(spark), MAX_BROADCAST_LENGTH)
         self.rows = rows
         self.is_broadcast = table is not None
@@ -109,6 +110,7 @@ def scan_tiles(
     A crowded cell is cut into blocks of queries and shards of targets, and every block meets every shard in a tile of
     its own. No task holds more than a tile, however many vectors fall into one cell.
     """
+    settings.batch_arrow_by_rows(queries.sparkSession)
     tile_rows = settings.TILE_ROWS.get(queries.sparkSession)
     members = union_all([queries.select("cell", "query_id"), targets.select("cell", "target_id")])
     grid = members.groupBy("cell").agg(

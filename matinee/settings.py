@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+ARROW_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -35,3 +37,13 @@ SHARD_ROWS = Limit("spark.matinee.shardRows", 500_000)
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which adaptive execution would judge by its few bytes."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def batch_arrow_by_rows(spark: SparkSession) -> None:
+    """Lift the byte limit on batches sent to Python, unless the session has set one. The row limit stays.
+
+    Spark enforces that limit by measuring the whole batch again after every row, which makes sending the narrow rows of
+    a kernel many times slower. The option is read when a query runs, so it has to remain set.
+    """
+    if spark.conf.get(ARROW_BYTES_OPTION, None) is None:
+        spark.conf.set(ARROW_BYTES_OPTION, 2**31 - 1)
