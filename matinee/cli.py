@@ -47,12 +47,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 JOBS = (
     release.run_release,
     run_query,
+    ingest.load_tables,
     ingest.ingest_ratings,
     ingest.append_ratings,
     ingest.merge_movies,
     ingest.merge_links,
     ingest.load_vectors,
     ingest.quarantine_lines,
+    ingest.report_load,
     catalog.write_catalog,
     catalog.write_profiles,
     catalog.write_genre_index,

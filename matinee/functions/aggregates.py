@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Equal values that are not exact in binary leave up to this share of their squares over, where there should be none.
+ROUNDING_NOISE = 1e-14
+
 
 def mean_of(count: Column, total: Column) -> Column:
     """The mean of ``count`` values; 0 if there are none."""
@@ -15,8 +18,9 @@ def deviation_of(count: Column, total: Column, squares: Column) -> Column:
     Half stars and years have exact sums in binary, so the result does not depend on the order of the rows.
     """
     count, total = count.cast("double"), total.cast("double")
-    scatter = F.greatest(count * squares - total * total, F.lit(0.0))
-    return F.when(count > 1, F.sqrt(scatter / (count * (count - 1)))).otherwise(0.0)
+    scatter = count * squares - total * total
+    is_spread = (count > 1) & (scatter > ROUNDING_NOISE * count * squares)
+    return F.when(is_spread, F.sqrt(scatter / (count * (count - 1)))).otherwise(0.0)
 
 
 def ordered_list(place: Column, value: Column) -> Column:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from matinee.kernels.arrays import lengths, to_matrix
+from matinee.kernels.forest import stars
 from matinee.kernels.similarity import dot, row_blocks
 
 
@@ -22,11 +23,7 @@ def close_pairs(queries: pa.Table, targets: pa.Table, radius: float) -> Iterator
 def close_links(queries: pa.Table, targets: pa.Table, radius: float) -> Iterator[pa.RecordBatch]:
     """At most one edge per vector, to the lowest id it is chained to: they connect just what all close pairs would."""
     ids = np.union1d(queries["query_id"].to_numpy(), targets["target_id"].to_numpy())
-    roots = np.arange(len(ids))
-    for source, target, _ in _close(queries, targets, radius, np.not_equal):
-        roots = _united(roots, np.searchsorted(ids, source), np.searchsorted(ids, target))
-    linked = ids[roots] != ids
-    yield pa.record_batch({"source": ids[roots[linked]], "target": ids[linked]})
+    yield stars(ids, (block[:2] for block in _close(queries, targets, radius, np.not_equal)))
 
 
 def _close(
@@ -50,13 +47,3 @@ def _close(
         distance = np.sqrt(dot(difference, difference))
         close = distance < radius
         yield left_ids[row[close]], right_ids[column[close]], distance[close]
-
-
-def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The lowest index of every element's set, once the sets of ``first[i]`` and ``second[i]`` are one."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(roots, shortened := roots[roots]):
-            roots = shortened
-    return roots

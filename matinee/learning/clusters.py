@@ -1,5 +1,7 @@
 """Taste clusters: k-means over the movie vectors."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from matinee.sources.tables import empty_table
 
 CLUSTERS = 20
 
-# Refining stops once no centre moves further than this share of the vectors' spread.
+# Refining stops once no centre moves further than this share of the distance between the quartiles.
 SETTLED = 0.005
 MAX_STEPS = 100
 
@@ -23,10 +25,11 @@ def cluster_movies(
     """Each usable vector's ``cluster_no`` and its ``distance`` to the mean of that cluster's members."""
     values = components(F.col("emb"), dimensions)
     movies = usable(vectors, dimensions)
-    scatter = movies.agg(F.sqrt(sum(map(F.var_pop, values)))).first()[0]
-    if scatter is None:
+    quartiles = movies.agg(*(F.percentile_approx(value, [0.25, 0.75], 100) for value in values)).first()
+    if quartiles[0] is None:
         return empty_table(vectors.sparkSession, "movie_id bigint, cluster_no int, distance double")
 
+    scatter = math.dist(*zip(*quartiles))
     movies = movies.withColumn("features", array_to_vector("emb"))
     # MLlib's block solver fails if there are fewer different vectors than clusters.
     estimator = KMeans(

@@ -44,35 +44,37 @@ def orphan_audit(known: DataFrame, key: str, tables: Mapping[str, DataFrame]) ->
     return per_id.agg(F.array(*map(audit, tables)).alias("audits")).select(F.inline("audits"))
 
 
-def load_report(lines: DataFrame) -> DataFrame:
-    """Per feed, what a fresh start from these lines alone would reject, find orphaned, load and load twice.
+def load_report(lines: Mapping[str, DataFrame]) -> DataFrame:
+    """What a fresh start from the lines of each feed alone would reject, find orphaned, load and load twice.
 
     Movies are known from the movie lines and users from the rating lines. Orphan ratings load; other orphans don't.
     """
-    feed, count = F.col("feed"), F.col("count")
-    tallies = materialize(union_all([_line_ids(lines, name) for name in FEEDS]).groupBy(*_LINE_IDS).count())
-    is_good = F.col("reason").isNull()
-    line_counts = tallies.select(
-        feed,
-        count.alias("data_lines"),
-        F.when(~is_good, count).alias("rejected_lines"),
-        F.when(is_good, count).alias("loaded_lines"),
-        F.when(is_good, count - 1).alias("repeated_lines"),
+    feed, count, is_good = F.col("feed"), F.col("lines"), F.col("reason").isNull()
+    per_record = materialize(union_all([_line_ids(lines[name], name) for name in FEEDS]).groupBy(*_LINE_IDS).count())
+
+    is_by_user = (feed == "user_vectors").alias("is_user")
+    checked_id = F.when(is_by_user, F.col("user_id")).otherwise(F.col("movie_id")).alias("id")
+    per_id = per_record.groupBy(feed, "reason", is_by_user, checked_id).agg(
+        F.sum("count").alias("lines"), F.count("*").alias("records")
     )
+    defining = accepted(per_record).where(feed.isin("movies", "ratings"))
+    known = defining.select(feed == "ratings", F.coalesce("user_id", "movie_id"), F.lit(True)).distinct()
+    judged = per_id.join(known.toDF("is_user", "id", "known"), ["is_user", "id"], "left")
 
-    # Orphans were counted as loaded above; these rows take that back for every feed but the ratings.
-    good = accepted(tallies)
-    orphans = _orphans(good, "movie_id", "movies", "links", "ratings", "movie_vectors")
-    corrections = orphans.unionByName(_orphans(good, "user_id", "ratings", "user_vectors")).select(
-        feed,
-        count.alias("orphan_lines"),
-        F.when(feed != "ratings", -count).alias("loaded_lines"),
-        F.when(feed != "ratings", 1 - count).alias("repeated_lines"),
+    is_orphan = is_good & F.col("known").isNull()
+    is_loaded = is_good & ((feed == "ratings") | ~is_orphan)
+    every_feed = per_record.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("feed"))
+    return (
+        union_all([judged, every_feed])
+        .groupBy(feed)
+        .agg(
+            _total(count).alias("data_lines"),
+            _total(F.when(~is_good, count)).alias("rejected_lines"),
+            _total(F.when(is_orphan, count)).alias("orphan_lines"),
+            _total(F.when(is_loaded, count)).alias("loaded_lines"),
+            _total(F.when(is_loaded, count - F.col("records"))).alias("repeated_lines"),
+        )
     )
-    every_feed = lines.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(FEEDS))).alias("feed"))
-    columns = ("data_lines", "rejected_lines", "orphan_lines", "loaded_lines", "repeated_lines")
-    report = union_all([line_counts, corrections, every_feed]).groupBy(feed)
-    return report.agg(*(_total(F.col(name)).alias(name) for name in columns))
 
 
 def genre_coverage(movies: DataFrame, ratings: DataFrame, vectors: DataFrame, factors: DataFrame) -> DataFrame:
@@ -125,10 +127,3 @@ def _line_ids(lines: DataFrame, feed: str) -> DataFrame:
     parsed = parse_feed(lines, feed)
     absent = {name: F.lit(None).cast("bigint") for name in ("movie_id", "user_id") if name not in parsed.columns}
     return parsed.withColumns(absent).select(*_LINE_IDS)
-
-
-def _orphans(tallies: DataFrame, key: str, defining_feed: str, *feeds: str) -> DataFrame:
-    """``feed`` and line ``count`` of each id of the feeds that the defining feed doesn't have."""
-    per_id = tallies.groupBy("feed", key).agg(F.sum("count").alias("count"))
-    known = per_id.where(F.col("feed") == defining_feed).select(key)
-    return per_id.where(F.col("feed").isin(*feeds)).join(known, key, "left_anti").drop(key)

@@ -32,8 +32,9 @@ def ranking_quality(ratings: DataFrame, movies: DataFrame, ranker: Ranker) -> Da
     """
     logit, likes, others = F.col("logit"), F.col("likes"), F.col("others")
     pairs = rating_totals(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating_count", "like_count")
+    scored = ranker.with_logit(pairs, skewed_like=ratings)
     tallies = materialize(
-        lookup(ranker.with_logit(pairs, ratings), _genre_sets(movies), "movie_id", skewed_like=ratings)
+        lookup(scored, _genre_sets(movies), "movie_id", skewed_like=ratings)
         .groupBy(logit, "genres")
         .agg(F.sum("like_count").alias("likes"), F.sum(F.col("rating_count") - F.col("like_count")).alias("others"))
     ).where(logit.isNotNull())
@@ -78,12 +79,11 @@ def hit_rate(liked: DataFrame, pool: Pool, cutoffs: Sequence[int] = HIT_CUTOFFS)
     ``ranked_hits`` judges the vectors alone; ``served_hits`` also needs the movie to be in the pool.
     """
     tastes = taste_totals(hold_out_last(liked), pool.vectors, "target_id").where(F.col("vector_count") > 0)
-    users = tastes.select("user_id", "total", "target_id").toDF("query_id", "emb", "probe_id")
-    users = materialize(lookup(users, pool.vectors.toDF("probe_id", "probe_emb"), "probe_id"))
+    users = materialize(tastes.select("user_id", "total", "target_id").toDF("query_id", "emb", "probe_id"))
+    probing = lookup(users, pool.vectors.toDF("probe_id", "probe_emb"), "probe_id", skewed_like=users)
     pooled = pool.members.select(F.col("movie_id").alias("probe_id"), F.lit(True).alias("pooled"))
-    outcomes = lookup(users.select("query_id", "probe_id"), pooled, "probe_id").join(
-        pool.targets.places(users), "query_id", "left"
-    )
+    outcomes = lookup(users, pooled, "probe_id", skewed_like=users)
+    outcomes = outcomes.join(pool.targets.places(probing), "query_id", "left")
 
     def counts(cutoff: int) -> Column:
         is_hit = F.coalesce("place", F.lit(1)) <= cutoff

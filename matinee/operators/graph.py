@@ -5,10 +5,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee import settings
+from matinee.kernels.forest import as_stars
 from matinee.operators.skew import lookup
 from matinee.sources.batches import BatchTable
 from matinee.sources.workspace import materialize, new_folder
 
+EDGE_SCHEMA = "source bigint, target bigint"
+
 
 def hop_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node`` and ``depth``: the fewest edges, followed forwards, from any ``node`` of ``starts``.
@@ -30,37 +34,45 @@ def hop_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another; the component is named by one of its nodes.
 
-    Randomised contraction (Bögeholz et al., 2020): every node merges into the first of itself and its neighbours in a
-    fresh random order. That shrinks any graph, a long chain too, by a constant share per step.
+    In each step every node merges into the first of itself and its neighbours. Even steps order the nodes by id, which
+    folds stars at once. Odd ones use a fresh random order, which shrinks any graph, a long chain too, by a constant
+    share (Bögeholz et al., 2020). The merges are then followed backwards to label the original nodes.
     """
+    settings.batch_arrow_by_rows(edges.sparkSession)
     merges = []
-    edges = _simplified(edges)
+    edges = _thinned(edges)
     while not edges.isEmpty():
         merges.append(materialize(_leaders(edges, step=len(merges))))
-        for end in ("source", "target"):
-            edges = lookup(edges, merges[-1].toDF(end, "leader"), end).withColumn(end, F.col("leader")).drop("leader")
-        edges = _simplified(edges)
+        edges = _thinned(_contracted(edges, merges[-1]))
 
-    components = merges.pop() if merges else edges.toDF("node", "leader")
+    components = merges.pop() if merges else edges
     for earlier in reversed(merges):
-        followed = lookup(earlier, components.toDF("leader", "last"), "leader")
+        followed = lookup(earlier, components.toDF("leader", "last"), "leader", skewed_like=earlier)
         components = materialize(followed.select("node", F.coalesce("last", "leader").alias("leader")))
     return components.toDF("node", "component")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
+def _thinned(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes, without loops, repeats or the cycles that lie within a partition."""
     ends = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    return materialize(ends.where(F.col("source") != F.col("target")).distinct())
+    return materialize(ends.where(F.col("source") != F.col("target")).distinct().mapInArrow(as_stars, EDGE_SCHEMA))
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """The node that each node merges into. The first step goes by id, which folds a star into its lowest id."""
+    """The ``leader`` that each ``node`` merges into."""
     source, target = F.col("source"), F.col("target")
 
     def priority(node: Column) -> Column:
-        return F.xxhash64(node, F.lit(step)) if step else node
+        return F.xxhash64(node, F.lit(step)) if step % 2 else node
 
     first = F.when(priority(source) < priority(target), source).otherwise(target)
     offers = edges.select(F.explode(F.array(source, target)).alias("node"), first.alias("leader"))
     return offers.groupBy("node").agg(F.min_by("leader", priority(F.col("leader"))).alias("leader"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges with each end replaced by its leader."""
+    moved = edges
+    for end in ("source", "target"):
+        moved = lookup(moved, leaders.toDF(end, f"new_{end}"), end, skewed_like=edges)
+    return moved.select("new_source", "new_target").toDF("source", "target")

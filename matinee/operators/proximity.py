@@ -15,7 +15,7 @@ from matinee import settings
 from matinee.functions.vectors import DIMENSIONS, components
 from matinee.kernels.proximity import close_links, close_pairs
 from matinee.operators.embeddings import BUCKET_LENGTH, usable
-from matinee.operators.graph import connected_components
+from matinee.operators.graph import EDGE_SCHEMA, connected_components
 from matinee.operators.search import Kernel, scan_tiles
 from matinee.operators.skew import lookup
 from matinee.sources.workspace import materialize
@@ -27,8 +27,6 @@ MAX_PIECES = 60
 # About this many vectors of a crowded cell are met by all the others first.
 SCOUTS = 64
 
-EDGE_SCHEMA = "source bigint, target bigint"
-
 
 def near_pairs(vectors: DataFrame, radius: float = BUCKET_LENGTH, dimensions: int = DIMENSIONS) -> DataFrame:
     """``movie_a`` < ``movie_b`` and their ``distance``, for all usable vectors less than ``radius`` apart."""

@@ -118,8 +118,9 @@ def scan_tiles(
         F.ceil(F.count("target_id") / tile_rows).alias("shards"),
     )
     grid = materialize(grid.where((F.col("blocks") > 0) & (F.col("shards") > 0)))
-    queries = lookup(queries, grid, "cell", how="inner").withColumn("block", _piece("query_id", "blocks"))
-    targets = lookup(targets, grid, "cell", how="inner").withColumn("shard", _piece("target_id", "shards"))
+    queries, targets = (lookup(side, grid, "cell", how="inner", skewed_like=side) for side in (queries, targets))
+    queries = queries.withColumn("block", _piece("query_id", "blocks"))
+    targets = targets.withColumn("shard", _piece("target_id", "shards"))
 
     left = queries.withColumn("shard", _every_piece("shards"))
     right = targets.withColumn("block", _every_piece("blocks"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.movies import genre_list
 from matinee.functions.ratings import is_like, rating_date
 from matinee.operators.histories import rating_gaps
-from matinee.operators.skew import fan_out, lookup, union_all
+from matinee.operators.skew import lookup, union_all
 from matinee.operators.statistics import rating_totals
 
 # 2^14 HyperLogLog registers give a standard error below one percent.
@@ -28,7 +28,7 @@ def genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """
     genres = movies.select("movie_id", F.array_distinct(genre_list(F.col("genres"))).alias("genres"))
     yearly = (
-        lookup(fan_out(ratings), genres, "movie_id", skewed_like=ratings)
+        lookup(ratings, genres, "movie_id", skewed_like=ratings)
         .select("user_id", "rating", F.year(rating_date()).alias("year"), F.explode("genres").alias("genre"))
         .groupBy("genre", "year")
         .agg(

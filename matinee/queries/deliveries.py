@@ -1,8 +1,9 @@
 """Loading the delivered files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matinee.operators import audits
+from matinee.operators.catalog import build_catalog
 from matinee.operators.embeddings import components_by_kind
 from matinee.plans import ingest
 from matinee.queries import sql
@@ -13,7 +14,7 @@ from matinee.sources.workspace import new_folder
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a fresh start from the five feeds would reject, find orphaned and load."""
-    return audits.load_report(Tables(spark, data_dir)["file_lines"])
+    return ingest.report_load(spark, Tables(spark, data_dir).path("file_lines"), new_folder(spark, "load-report"))
 
 
 LOAD_REPORT_SQL = sql.statement("""
@@ -33,6 +34,29 @@ LOAD_REPORT_SQL = sql.statement("""
 """)
 
 
+def catalog_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all five feeds into new tables, as on a first start, and show the catalog that they alone give."""
+    tables = ingest.load_tables(spark, Tables(spark, data_dir).path("file_lines"), new_folder(spark, "tables"))
+    catalog = build_catalog(tables["movies"], tables["movie_links"], tables["ratings"], tables["movie_vectors"])
+    return catalog.withColumn("vector_length", F.array_size("emb")).drop("genres", "top_ratings", "emb")
+
+
+DELIVERED_CATALOG_SQL = sql.statement(f"""
+    SELECT m.id AS movie_id, if({sql.trim("m.f[2]")} = '', NULL, {sql.bare_title("m.f[2]")}) AS title,
+        coalesce({sql.year("m.f[2]")}, 0) AS release_year,
+        coalesce(rating_count, 0) AS rating_count, coalesce(avg_rating, 0) AS avg_rating,
+        nullif({sql.trim("l.f[2]")}, '') AS imdb_id, nullif({sql.trim("l.f[3]")}, '') AS tmdb_id,
+        len(v.emb)::INT AS vector_length
+    FROM last_lines m
+    LEFT JOIN last_lines l ON l.id = m.id AND l.feed = 'links'
+    LEFT JOIN last_lines v ON v.id = m.id AND v.feed = 'movie_vectors'
+    LEFT JOIN (
+        SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating FROM delivered_ratings
+        WHERE rating IS NULL OR 2 * rating IN (FROM range(1, 11)) GROUP BY movie_id) r ON r.movie_id = m.id
+    WHERE m.feed = 'movies'
+""")
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line that can't be loaded, with its place and the reason, so that the sender can repair it."""
     return ingest.quarantine_lines(spark, Tables(spark, data_dir).path("file_lines"), new_folder(spark, "quarantine"))

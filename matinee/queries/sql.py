@@ -1,6 +1,7 @@
 """Building blocks for the DuckDB statements that define the queries' results. They favour plainness over speed."""
 
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+YEAR_SUFFIX = r"\(([0-9]{4})\)$"
 CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 USER_ORDER = "ts, movie_id, rating NULLS FIRST"
 HOME_GENRES = "('Thriller', 'Action', 'Adventure', 'Romance', 'Animation', 'Comedy', 'Drama')"
@@ -10,6 +11,14 @@ def trim(text: str) -> str:
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
+def bare_title(title: str) -> str:
+    return trim(f"regexp_replace({trim(title)}, '{YEAR_SUFFIX}', '')")
+
+
+def year(title: str) -> str:
+    return f"TRY_CAST(regexp_extract({trim(title)}, '{YEAR_SUFFIX}', 1) AS INT)"
+
+
 def digits(text: str, most: int = 18) -> str:
     return f"CASE WHEN regexp_full_match({trim(text)}, '[0-9]{{1,{most}}}') THEN TRY_CAST({trim(text)} AS BIGINT) END"
 
@@ -95,9 +104,7 @@ def field(name: str) -> str:
 
 VIEWS = rf"""
 parsed_movies AS (
-    SELECT movie_id,
-        {trim(rf"regexp_replace({trim('title')}, '\([0-9]{{4}}\)$', '')")} AS title,
-        TRY_CAST(regexp_extract({trim("movies.title")}, '\(([0-9]{{4}})\)$', 1) AS INT) AS year,
+    SELECT movie_id, {bare_title("movies.title")} AS title, {year("movies.title")} AS year,
         [name FOR name IN string_split(coalesce(genres, ''), '|') IF {trim("name")} <> ''] AS genres
     FROM movies),
 movie_genres AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM parsed_movies),

@@ -70,14 +70,13 @@ class KeyedTable(BatchTable):
             rows = self._latest(self.read_batches(live).unionByName(changes))
         return super().write(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is or was before a batch: all of it, or just the rows whose key occurs in ``only``."""
         live = self._live_batches(before)
         versions = self.read_batches(live)
-        return self._latest(versions) if len(live) > 1 else versions.drop("batch")
-
-    def rows_for(self, changes: DataFrame, before: int) -> DataFrame:
-        """The rows that the keys occurring in ``changes`` had before a batch."""
-        return self.read(before).join(changes.select(self.keys).distinct(), self.keys, "left_semi")
+        if only is not None:
+            versions = versions.join(only.select(self.keys).distinct(), self.keys, "left_semi")
+        return self._latest(versions) if len(live) > 1 else versions.select(self.columns)
 
     def _live_batches(self, before: int | None) -> list[int]:
         batches = self.batches(before)

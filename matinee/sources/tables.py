@@ -37,12 +37,16 @@ CSV_OPTIONS = {
 }
 
 
+def path_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def read_table(spark: SparkSession, name: str, paths: Paths) -> DataFrame:
     """The table ``name`` from Parquet, or from header CSV if its paths end in ``.csv``.
 
     A CSV table is trusted, and a bad row stops the job. Files from outside go through ``sources.deliveries``.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
+    paths = path_list(paths)
     reader = spark.read.schema(SCHEMAS[name])
     if all(path.rstrip("/").endswith(".csv") for path in paths):
         return reader.options(**CSV_OPTIONS, mode="FAILFAST").csv(paths)

@@ -87,7 +87,7 @@ def follow_monthly_genres(ratings: Stream, movies: DataFrame, output: str, inter
         dated = rows.withColumn("month_start", F.trunc(rating_date(), "month"))
         per_movie = rating_totals(dated, "month_start", "movie_id")
         added = per_movie.join(movie_genres(movies), "movie_id").drop("movie_id").withColumn("changes", F.lit(1))
-        totals = combine_totals(union_all([added, table.read(batch)]), *table.keys)
+        totals = combine_totals(union_all([added, table.read(before=batch)]), *table.keys)
         table.write(totals.where(F.col("changes") > 0), batch)
 
     run(ratings, output, apply, interval)
@@ -100,7 +100,7 @@ def follow_top_ratings(ratings: Stream, movies: DataFrame, output: str, interval
     table = KeyedTable(ratings.sparkSession, f"{output}/top_ratings", schema, "movie_id")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        holders = table.rows_for(rows, batch).select("movie_id", F.inline("top_ratings"))
+        holders = table.read(before=batch, only=rows).select("movie_id", F.inline("top_ratings"))
         table.write(top_rating_lists(ratings_of(rows, movies).unionByName(holders)), batch)
 
     run(ratings, output, apply, interval)
@@ -119,7 +119,7 @@ def follow_user_features(ratings: Stream, movies: DataFrame, output: str, interv
     table = KeyedTable(ratings.sparkSession, f"{output}/user_features", schema, "user_id")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        remembered = table.rows_for(rows, batch).select("user_id", F.inline("recent"))
+        remembered = table.read(before=batch, only=rows).select("user_id", F.inline("recent"))
         to_remember = F.collect_list(F.struct(*USER_ORDER)).alias("recent")
         table.write(latest_user_features(rows.unionByName(remembered), movies, to_remember), batch)
 
@@ -137,7 +137,7 @@ def follow_user_vectors(
 
     def apply(rows: DataFrame, batch: int) -> None:
         added = taste_totals(rows, movie_vectors).select(sums.columns)
-        per_user = added.unionByName(sums.rows_for(rows, batch)).groupBy("user_id")
+        per_user = added.unionByName(sums.read(before=batch, only=rows)).groupBy("user_id")
         totals = per_user.agg(F.sum("like_count").alias("like_count"), vector_sum(F.col("total")).alias("total"))
         vectors = mean_vectors(sums.write(totals, batch)).withColumn("emb", F.col("emb").cast("array<float>"))
         records.write(store.vector_entries(vectors, store.USER_VECTOR_KEYS), batch)

@@ -54,10 +54,10 @@ def test_two_decimals_round_the_binary_value_half_to_even(spark):
     assert_maps(spark, lambda value: fixed_point(value, 2), cases, "double")
 
 
-def test_a_deviation_that_is_exact_in_binary_comes_out_exact(spark):
-    ratings = [0.5, *[4.0] * 15]
+@pytest.mark.parametrize("ratings, expected", [([0.5, *[4.0] * 15], 0.875), ([3.7] * 3, 0), ([0.1] * 7, 0)])
+def test_a_deviation_that_is_exact_in_binary_comes_out_exact(spark, ratings, expected):
     totals = (F.lit(total) for total in (len(ratings), sum(ratings), sum(rating**2 for rating in ratings)))
-    assert spark.range(1).select(deviation_of(*totals)).first()[0] == statistics.stdev(ratings) == 0.875
+    assert spark.range(1).select(deviation_of(*totals)).first()[0] == statistics.stdev(ratings) == expected
 
 
 def test_stars_round_the_binary_value_half_up_to_two_digits(spark):

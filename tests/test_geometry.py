@@ -56,8 +56,10 @@ def test_groups_are_the_components_of_the_near_pairs(spark, points):
 
 def test_a_long_chain_of_rising_ids_is_one_component(spark):
     edges = [*((node, node + 1) for node in range(300)), (-5, -6), (-6, -5), (400, 400)]
-    components = connected_components(frame(spark, edges, EDGES)).toPandas().groupby("component").node.apply(sorted)
-    assert sorted(components) == [[-6, -5], list(range(301))]
+    # Keeping the partitions apart means that no task sees enough of the chain to solve it alone.
+    with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labelled = connected_components(frame(spark, edges, EDGES)).toPandas()
+    assert sorted(labelled.groupby("component").node.apply(sorted)) == [[-6, -5], list(range(301))]
 
 
 def test_depth_follows_edges_forwards_by_the_shortest_way(spark):

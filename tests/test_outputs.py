@@ -177,6 +177,11 @@ def test_published_vectors_read_back_and_other_entries_stay(spark, tables):
     }
 
 
+def test_only_unreadable_vector_records_of_known_ids_are_quarantined(spark, tables, tmp_path):
+    publish.load_store_vectors(spark, *tables.paths("store_entries", "movies", "ratings"), str(tmp_path))
+    assert pd.read_parquet(tmp_path / "quarantine").to_numpy().tolist() == [["i2vEmb:2", "", "n/a"]]
+
+
 @pytest.mark.parametrize(
     "job, prefix", [(publish.publish_movie_features, "mf:"), (publish.publish_user_features, "uf:")]
 )

@@ -6,7 +6,7 @@ import pytest
 from matinee import cli
 from matinee.plans.release import Release, run_release
 from matinee.sources.tables import Tables
-from tests.support import Stop, rows_of, stopping_at, write_rows
+from tests.support import Stop, deliver, rows_of, stopping_at, write_rows
 
 
 def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_dir, tmp_path):
@@ -32,6 +32,18 @@ def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_d
     assert keys <= set(outputs["store_entries.parquet"].store_key)
 
 
+def test_log_ranker_and_deliveries_can_lie_outside_the_data_folder(spark, command, awkward_dir, tmp_path):
+    previous, inbox, output = tmp_path / "previous", tmp_path / "inbox", tmp_path / "next"
+    for name, rows in {"movies": [(1, "A", "War")], "movie_links": [], "store_entries": []}.items():
+        write_rows(previous / f"{name}.parquet", rows, name)
+    logs = [write_rows(tmp_path / f"{user}.parquet", [(user, 1, 4.0, 1)], "ratings") for user in (1, 2)]
+    deliver(inbox / "ratings" / "late.csv", "userId,movieId,rating,timestamp", "3,1,5.0,0")
+    inputs = ["--data-dir", previous, "--deliveries", inbox, "--ratings-path", *logs, "--ranker-dir", awkward_dir]
+    command("run-release", *inputs, "--output", output)
+    lists = spark.read.parquet(str(output / "recommendations"))
+    assert rows_of(lists.select("user_id", "movie_id")) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_a_release_will_not_replace_its_input(spark, awkward_dir):
     with pytest.raises(ValueError, match="would replace the input"):
         run_release(spark, awkward_dir, awkward_dir)
