@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matinee.functions.aggregates import slots
 from matinee.functions.ratings import LIKE_THRESHOLD, USER_ORDER
 from matinee.operators.features import (
+    DEFAULT_YEAR,
     MOVIE_GENRES,
     MOVIE_STATISTIC_NAMES,
     SAMPLE_COLUMNS,
@@ -38,7 +39,7 @@ TERMS = {
     "user_experience": "ln(1 + user_rating_count)",
     "movie_spread": "movie_rating_stddev",
     "user_spread": "user_rating_stddev",
-    "movie_age": "release_year - 1990",
+    "movie_newness": f"release_year - {DEFAULT_YEAR}",
     "year_gap": "sign(user_rating_count) * abs(release_year - user_avg_release_year) / (user_release_year_stddev + 5)",
     **{f"has_{name}": f"int(coalesce(array_contains({_MOVIE_GENRES}, {name}), false))" for name in USER_GENRES},
 }
@@ -59,6 +60,7 @@ def held_out_samples(split_ratings: DataFrame, movies: DataFrame) -> tuple[DataF
     states = trailing_features(union_all([train, closing]), per_movie)
     states = materialize(_samples(_without_own_rating(states), "position"))
 
+    # A test row's place among all rows, less its place among the test rows, counts the training rows before it.
     placed = with_position(split_ratings, ["user_id"], USER_ORDER, "place").where(F.col("split") == "test")
     placed = with_position(materialize(placed), ["user_id"], ["place"], "test_place")
     placed = placed.withColumn("position", F.col("place") - F.col("test_place") + 1)

@@ -1,13 +1,21 @@
 """Writing output folders, on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator
+from itertools import islice
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 # Whatever the cluster's defaults: a write replaces all of its folder and ends with the marker that reruns look for.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What Spark leaves in an output folder: part files, partition folders, and hidden markers and work in progress.
+OUTPUT_ENTRY = re.compile(r"part-.*|.+=.*|[_.].*", re.DOTALL)
+INSPECTED_ENTRIES = 100
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path in its fully qualified form."""
@@ -16,16 +24,21 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return file_system, file_system.makeQualified(location)
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def find(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern."""
     file_system, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    file_system, marker = hadoop_path(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
@@ -36,12 +49,22 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"the output {output} would replace the input {source}; write it to a new folder")
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. A file, or a folder of other things, is refused."""
+    file_system, location = hadoop_path(rows.sparkSession, path)
+    if file_system.exists(location):
+        names = (entry.rsplit("/", 1)[1] for entry in islice(find(rows.sparkSession, f"{path}/*"), INSPECTED_ENTRIES))
+        if file_system.isFile(location) or not all(map(OUTPUT_ENTRY.fullmatch, names)):
+            raise FileExistsError(f"{path} holds something other than an earlier output, and won't be replaced")
+    return rows.write.mode("overwrite").options(**WRITE_OPTIONS)
+
+
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Replace the Parquet table at ``path`` as a whole and return a scan of it."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_columns).parquet(path)
+    replacing(rows, path).partitionBy(*partition_columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_lines(rows: DataFrame, line: Column, path: str, compression: str = "none") -> None:
     """Replace the folder at ``path`` with UTF-8 text, one line per row."""
-    rows.select(line).write.mode("overwrite").options(**WRITE_OPTIONS).text(path, compression=compression)
+    replacing(rows.select(line), path).text(path, compression=compression)

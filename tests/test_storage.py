@@ -10,6 +10,7 @@ from pyspark.sql.conf import RuntimeConfig
 
 from matinee.sources import workspace
 from matinee.sources.batches import SNAPSHOT_INTERVAL, BatchTable, KeyedTable
+from matinee.sources.files import write_table
 from tests.support import frame, rows_of
 
 SCHEMA = "key bigint, value bigint"
@@ -41,6 +42,17 @@ def test_precedence_outranks_a_later_batch_also_in_a_snapshot(spark, tmp_path):
         assert rows_of(table.read()) == [(1, 9), (2, 5)]
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    rows = frame(spark, [(1, 2)], SCHEMA)
+    for _ in range(2):
+        assert rows_of(write_table(rows, str(tmp_path / "table"), "key")) == [(1, 2)]
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(rows, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     def folder_of(table):
         return Path(urlparse(table.inputFiles()[0]).path).parent
