@@ -5,6 +5,7 @@ in several of its closest cells. How many is measured, not guessed: a sample of
 number is the smallest that would have found the wanted share of their neighbours.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -21,6 +22,9 @@ from matinee.operators.search import MATCH_SCHEMA, Targets, merge_matches, scan_
 from matinee.operators.skew import lookup, spread, top_per_key
 from matinee.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+# The share of true neighbours aimed at. The trial that measures it is itself off by a point or two.
 RECALL = 0.96
 
 # The most cells, which bounds what is broadcast, and the sampled vectors per cell that the cells are learnt from.
@@ -74,6 +78,7 @@ def approximate_nearest(
     centres = _learn_centres(indexed, seed)
     # Exclusions push a list outwards, so the trial looks further than the list does.
     cells_per_target = _calibrate(queries, indexed, centres, size + 1 if excluded is None else 2 * size, recall, seed)
+    logger.info("entering each target in %d of %d cells", cells_per_target, len(centres))
 
     placed_queries = materialize(spread(queries, "query_id").withColumn("cell", _each_cell(centres, 1)))
     placed_targets = spread(indexed.drop("copy"), "target_id").withColumn("cell", _each_cell(centres, cells_per_target))

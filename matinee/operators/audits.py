@@ -52,6 +52,7 @@ def load_report(lines: Mapping[str, DataFrame]) -> DataFrame:
     feed, count, is_good = F.col("feed"), F.col("lines"), F.col("reason").isNull()
     per_record = materialize(union_all([_line_ids(lines[name], name) for name in FEEDS]).groupBy(*_LINE_IDS).count())
 
+    # A user vector is checked against the users, and any other line against the movies.
     is_by_user = (feed == "user_vectors").alias("is_user")
     checked_id = F.when(is_by_user, F.col("user_id")).otherwise(F.col("movie_id")).alias("id")
     per_id = per_record.groupBy(feed, "reason", is_by_user, checked_id).agg(

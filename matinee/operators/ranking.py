@@ -36,6 +36,7 @@ class Ranker:
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "Ranker":
+        """The ranker whose three tables lie in a data folder."""
         return cls.from_frames(tables["ranker_movies"], tables["ranker_users"], tables["ranker_layers"])
 
     def check_factors(self) -> None:

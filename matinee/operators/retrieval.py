@@ -41,6 +41,7 @@ class Pool:
 
     @cached_property
     def targets(self) -> Targets:
+        """The pool's movies with their vectors and, if there is a ranker, their factors."""
         rows = self.members
         for table in [self.vectors] if self.ranker is None else [self.vectors, self.ranker.movie_factors]:
             # Filtering the large table by the pool first keeps it out of the outer join's shuffle.
@@ -81,16 +82,22 @@ class Pool:
         closest = Targets(rows).audiences(users.withColumnRenamed("user_id", "query_id"), size, as_exclusions(seen))
         return closest.toDF("movie_id", "rank", "user_id", "cosine")
 
+    def with_factors(self, users: DataFrame) -> DataFrame:
+        """The users with the ranker's ``factors``. Users that are asked about again and again can keep them."""
+        if self.ranker is None or "factors" in users.columns:
+            return users
+        return users.join(self.ranker.user_factors, "user_id", "left")
+
     def _rerank_in_place(self, users: DataFrame, seen: DataFrame | None) -> DataFrame:
         """Retrieve and rank in one pass, so that the candidates never leave the task that found them."""
-        queries = users.join(self.ranker.user_factors, "user_id", "left").withColumnRenamed("user_id", "query_id")
+        queries = self.with_factors(users).withColumnRenamed("user_id", "query_id")
         kernel = partial(recommended_targets, layers=self.ranker.layers, candidates=MAX_CANDIDATES)
         return self.targets.scan(queries, kernel, RECOMMENDATION_SCHEMA, as_exclusions(seen))
 
     def _rerank_by_joins(self, users: DataFrame, size: int, seen: DataFrame | None) -> DataFrame:
-        candidates = self.candidates(users.drop("list_size"), seen=seen).withColumnRenamed("rank", "retrieval_rank")
-        lists = self.ranker.rerank(candidates, size).join(users.select("user_id", "list_size"), "user_id")
-        return lists.where(F.col("rank") <= F.col("list_size"))
+        candidates = self.candidates(users.select("user_id", "emb"), seen=seen)
+        lists = self.ranker.rerank(candidates.withColumnRenamed("rank", "retrieval_rank"), size)
+        return lists.join(users.select("user_id", "list_size"), "user_id").where(F.col("rank") <= F.col("list_size"))
 
 
 def as_exclusions(seen: DataFrame | None) -> DataFrame | None:

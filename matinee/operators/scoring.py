@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.aggregates import ordered_list
-from matinee.functions.evaluation import evaluated_once
+from matinee.functions.barriers import evaluated_once
 from matinee.functions.formats import compact_json, payload_pairs
 from matinee.functions.text import spaced
 from matinee.operators.features import MOVIE_FEATURES, USER_FEATURES, fill_missing_features

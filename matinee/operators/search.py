@@ -125,7 +125,8 @@ def scan_tiles(
     left = queries.withColumn("shard", _every_piece("shards"))
     right = targets.withColumn("block", _every_piece("blocks"))
     if excluded is not None:
-        located = lookup(excluded, queries.select("query_id", "cell"), "query_id", how="inner", skewed_like=excluded)
+        homes = queries.select("query_id", "cell")
+        located = lookup(excluded.distinct(), homes, "query_id", how="inner", skewed_like=excluded)
         located = lookup(located, targets.select("cell", "target_id", "shard"), "cell", "target_id", how="inner")
         left = _hide(left, located, "query_id", "shard")
 

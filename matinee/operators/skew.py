@@ -7,6 +7,7 @@ Hot keys are found by a small sample. Where the rows at hand are costly to compu
 sample instead: one that is cheap to scan and in which the same keys are hot, usually the rating log itself.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from matinee import settings
 from matinee.functions.aggregates import ordered_list
 from matinee.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 Order = Sequence[str | Column]
 
 # A key at the size limit shows up about this often in the sample that looks for hot keys.
@@ -121,9 +124,11 @@ class Lookback:
 
     @property
     def window(self) -> WindowSpec:
+        """The rows of one block, in order."""
         return Window.partitionBy(self.key, "_rows_before").orderBy(*self.order)
 
     def split(self, rows: DataFrame) -> DataFrame:
+        """Name each row's block by ``_rows_before``, the number of the key's rows that precede the block's own."""
         ordinary, hot = _separate_hot_rows(rows, [self.key], self.order, "_position")
         ordinary = ordinary.withColumn("_rows_before", F.lit(0).cast("bigint"))
         if hot is None:
@@ -136,6 +141,7 @@ class Lookback:
         return ordinary.unionByName(hot.withColumn("_rows_before", F.explode(blocks)).drop("_position"))
 
     def arrange(self, blocks: DataFrame) -> DataFrame:
+        """Add ``position``, which counts from 1 over all blocks of the key."""
         skipped = F.greatest(F.col("_rows_before") - self.depth, F.lit(0))
         placed = blocks.withColumn("_place", F.row_number().over(self.window))
         return placed.withColumn("position", skipped + F.col("_place"))
@@ -149,6 +155,7 @@ class Lookback:
         return arranged.sortWithinPartitions(self.key, "_rows_before", *self.order)
 
     def merge(self, arranged: DataFrame) -> DataFrame:
+        """Keep every row only in its own block."""
         return arranged.where(F.col("position") > F.col("_rows_before")).drop("_rows_before", "_place")
 
 
@@ -171,7 +178,10 @@ def _hot_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(_fingerprint(keys))).count()
     hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {fingerprint: count / fraction for fingerprint, count in hottest.collect()}
+    sizes = {fingerprint: count / fraction for fingerprint, count in hottest.collect()}
+    if sizes:
+        logger.info("spreading %d hot values of %s, about %d rows", len(sizes), ", ".join(keys), sum(sizes.values()))
+    return sizes
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -8,41 +8,50 @@ HOME_GENRES = "('Thriller', 'Action', 'Adventure', 'Romance', 'Animation', 'Come
 
 
 def trim(text: str) -> str:
+    """The text without characters up to U+0020 at either end."""
     return rf"regexp_replace({text}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
 def bare_title(title: str) -> str:
+    """The trimmed title without its year."""
     return trim(f"regexp_replace({trim(title)}, '{YEAR_SUFFIX}', '')")
 
 
 def year(title: str) -> str:
+    """The year that ends the title, or null."""
     return f"TRY_CAST(regexp_extract({trim(title)}, '{YEAR_SUFFIX}', 1) AS INT)"
 
 
 def digits(text: str, most: int = 18) -> str:
+    """The value of a short run of digits, or null."""
     return f"CASE WHEN regexp_full_match({trim(text)}, '[0-9]{{1,{most}}}') THEN TRY_CAST({trim(text)} AS BIGINT) END"
 
 
 def number(text: str) -> str:
+    """The value of a finite decimal number, or null."""
     return f"""CASE WHEN regexp_full_match({trim(text)}, '{NUMBER}') AND isfinite(TRY_CAST({trim(text)} AS FLOAT))
         THEN TRY_CAST({trim(text)} AS DOUBLE) END"""
 
 
 def vector(text: str) -> str:
+    """The floats of a vector text, or null."""
     values = f"TRY_CAST(string_split({trim(text)}, ' ') AS FLOAT[])"
     return f"""CASE WHEN regexp_full_match({trim(text)}, '{NUMBER}( {NUMBER})*')
         AND list_bool_and([coalesce(isfinite(x), false) FOR x IN {values}]) THEN {values} END"""
 
 
 def dot(left: str, right: str) -> str:
+    """The dot product in double precision."""
     return f"list_dot_product({left}::DOUBLE[], {right}::DOUBLE[])"
 
 
 def comparable(left: str, right: str) -> str:
+    """Whether there is an angle between the vectors."""
     return f"coalesce(len({left}) = len({right}) AND {dot(left, left)} > 0 AND {dot(right, right)} > 0, false)"
 
 
 def cosine(left: str, right: str) -> str:
+    """The cosine, or -1 without an angle."""
     return f"""CASE WHEN {comparable(left, right)}
         THEN {dot(left, right)} / (sqrt({dot(left, left)}) * sqrt({dot(right, right)})) ELSE -1 END"""
 
@@ -54,6 +63,7 @@ def deviation(value: str, over: str = "") -> str:
 
 
 def favourite_genres(genres: str) -> str:
+    """The columns ``user_genre1`` to ``user_genre5`` from a list of genres with repeats."""
     tallies = f"[(-len(list_filter({genres}, lambda other: other = name)), name) FOR name IN list_distinct({genres})]"
     return ", ".join(f"list_sort({tallies})[{slot}][2] AS user_genre{slot}" for slot in range(1, 6))
 

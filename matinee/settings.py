@@ -15,6 +15,7 @@ class Limit:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The session's value."""
         value = int(spark.conf.get(self.option, str(self.default)))
         if value < 1:
             raise ValueError(f"{self.option} must be positive, not {value}")

@@ -33,6 +33,7 @@ class BatchTable:
         return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:
+        """The number after that of the last complete batch."""
         return max(self.batches(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -65,6 +66,7 @@ class KeyedTable(BatchTable):
         self.precedence = precedence
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Upsert rows with different keys, and return what the batch stored: these rows, or the whole table."""
         if batch % SNAPSHOT_INTERVAL == 0 and (live := self._live_batches(batch)):
             changes = rows.select(*self.columns, F.lit(batch).alias("batch"))
             rows = self._latest(self.read_batches(live).unionByName(changes))

@@ -29,6 +29,7 @@ class RatingLog:
         self._ledger = BatchTable(spark, f"{folder}/ledger", LEDGER_SCHEMA)
 
     def next_batch(self) -> int:
+        """The number after that of the last committed batch."""
         return self._ledger.next_batch()
 
     def ratings(self) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.evaluation import evaluated_once
+from matinee.functions.barriers import evaluated_once
 from matinee.functions.text import camel_case, fixed_point, parse_digits, parse_number, spaced
 from matinee.functions.vectors import norm, parse_vector
 
@@ -25,9 +25,11 @@ class Namespace:
     id_column: str
 
     def key(self) -> Column:
+        """The key of the row's id."""
         return F.concat(F.lit(f"{self.prefix}:"), F.col(self.id_column).cast("string"))
 
     def has_prefix(self) -> Column:
+        """Whether the row's ``store_key`` starts like a key of this namespace."""
         return F.col("store_key").startswith(f"{self.prefix}:")
 
     def entries(self, store: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ CSV_OPTIONS = {
 
 
 def path_list(paths: Paths) -> list[str]:
+    """One or several paths as a list."""
     return [paths] if isinstance(paths, str) else list(paths)
 
 
@@ -67,9 +68,11 @@ class Tables:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where the table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def paths(self, *names: str) -> list[str]:
+        """Where each of the tables lies."""
         return [self.path(name) for name in names]
 
     def __getitem__(self, name: str) -> DataFrame:

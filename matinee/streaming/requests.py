@@ -36,7 +36,7 @@ def follow_foryou_requests(
     tables = Tables(spark, data_dir)
     answers = BatchTable(spark, f"{output}/answers", "request_id bigint, rank int, movie_id bigint, logit double")
     pool = best_rated_pool(tables, USER_POOL_SIZE, load_ranker(spark, ranker_dir) if ranker_dir else None)
-    users = materialize(served_users(tables))
+    users = materialize(pool.with_factors(served_users(tables)))
 
     def apply(rows: DataFrame, batch: int) -> None:
         answered = answers.read(before=batch).where(F.col("rank") == 1)

@@ -12,6 +12,7 @@ TEST_OPTIONS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "8",
     # Far from UTC, to show up any result that depends on the session's zone.
     "spark.sql.session.timeZone": "Asia/Tokyo",
 }

@@ -88,6 +88,14 @@ def test_a_salted_lookup_spreads_hot_keys(rows):
     assert "hashpartitioning(_join_key" not in plan
 
 
+def test_lost_shuffle_output_is_recomputed_to_the_same_rows(spark, rows):
+    result = lookup(with_position(rows, ["key"], ["value"]), rows.groupBy("key").count(), "key", skewed_like=rows)
+    before = rows_of(result)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
+
+
 def test_spark_can_split_a_lookup_against_an_aggregate(spark, rows):
     eager_splitting = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
