@@ -3,8 +3,9 @@
 A shared guest account or a blockbuster would make one task of a plain join or window handle a third of the log. The
 operators here give exactly the result of the plain form while spreading such keys over many tasks.
 
-Hot keys are found by a small sample. Where the rows at hand are costly to compute, ``skewed_like`` names a table to
-sample instead: one that is cheap to scan and in which the same keys are hot, usually the rating log itself.
+Hot keys are found by a small sample, once per DataFrame and key. Where the rows at hand are costly to compute,
+``skewed_like`` names a table to sample instead: one that is cheap to scan and in which the same keys are hot, usually
+the rating log itself.
 """
 
 import logging
@@ -12,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,14 +30,11 @@ Order = Sequence[str | Column]
 # A key at the size limit shows up about this often in the sample that looks for hot keys.
 SAMPLED_ROWS_AT_LIMIT = 200
 
-# Any key beyond the hottest ones holds less than one part in this many, and is handled the plain way.
-MAX_HOT_KEYS = 50_000
-
 # Hot rows are cut into this many pieces per task's worth, so that they even out when hashed to partitions.
 PIECES_PER_TASK = 10
 
-# Half of the smallest split that Spark gives to a scan task by default.
-SMALL_BYTES_PER_CORE = 2 << 20
+# The hot keys found so far, by table and key columns. An entry lives as long as its DataFrame.
+_found_hot: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -52,9 +51,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
-    """Deal out an input so small that its scan would leave most cores idle. A larger one is not shuffled."""
+    """Deal out a scan so small that it would leave most cores idle. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
@@ -67,11 +66,11 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to the one row of ``dimension`` with their key, without sending a hot key to one task.
 
-    A dimension within the session's broadcast limit is broadcast. Otherwise the keys that are hot in ``skewed_like``
-    are salted. Failing that, Spark splits a partition that turns out too large, but only if the join has both of its
-    shuffles to itself. So the join is on an opaque copy of the keys, whose shuffle no grouping can share.
+    The keys that are hot in ``skewed_like`` are salted. Without any, Spark broadcasts a dimension within the session's
+    limit, or else splits a partition that turns out too large, but only if the join has both of its shuffles to
+    itself. So the join is on an opaque copy of the keys, whose shuffle no grouping can share.
     """
-    hot = {} if skewed_like is None or _fits_broadcast(dimension) else _hot_sizes(skewed_like, keys)
+    hot = {} if skewed_like is None else _hot_sizes(skewed_like, keys)
     copies = {f"_join_{key}": F.greatest(key, key) for key in keys}
     facts, dimension, on = facts.withColumns(copies), dimension.withColumns(copies).drop(*keys), list(copies)
     if hot:
@@ -174,25 +173,29 @@ def _hot_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
     This only decides how rows are handled, never the result, so an estimate over hashed keys is good enough.
     """
+    found = _found_hot.setdefault(rows, {})
+    if tuple(keys) not in found:
+        found[tuple(keys)] = _sample_hot_sizes(rows, keys)
+    return found[tuple(keys)]
+
+
+def _sample_hot_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """A key is hot if it exceeds the size limit and also holds more than one piece's share of all rows.
+
+    There can't be as many such keys as pieces, so that many of the largest counts hold the total and all of them.
+    """
     limit = settings.GROUP_ROWS.get(rows.sparkSession)
+    pieces = settings.task_count(rows.sparkSession) * PIECES_PER_TASK
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(_fingerprint(keys))).count()
-    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    sizes = {fingerprint: count / fraction for fingerprint, count in hottest.collect()}
+    sample = rows.select(F.expr(_fingerprint(keys)).alias("key")).sample(fraction, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(pieces))
+    least = max(limit * fraction, counts.pop(None, 0) / pieces)
+    sizes = {fingerprint: count / fraction for fingerprint, count in counts.items() if count > least}
     if sizes:
         logger.info("spreading %d hot values of %s, about %d rows", len(sizes), ", ".join(keys), sum(sizes.values()))
     return sizes
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark itself plans with: that of the files for a scan, and a generous bound beyond a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: dict[int, float]
 ) -> tuple[DataFrame, DataFrame]:
@@ -205,7 +208,7 @@ def _salted(
     slots = settings.task_count(spark)
     piece_rows = max(settings.GROUP_ROWS.get(spark), sum(hot.values()) / slots) / PIECES_PER_TASK
     runs = {"_hot_key": list(hot), "_run": [min(math.ceil(size / piece_rows), slots) for size in hot.values()]}
-    # At most MAX_HOT_KEYS pairs of numbers.
+    # At most PIECES_PER_TASK pairs of numbers for each task.
     runs = F.broadcast(spark.createDataFrame(pa.table(runs)))
     run = F.coalesce("_run", F.lit(1))
 

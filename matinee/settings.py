@@ -1,10 +1,14 @@
 """Size limits that decide how work is divided. Each can be set like any other Spark option."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 ARROW_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+UNLIMITED_BATCH_BYTES = str(2**31 - 1)
+TEXT_BATCH_BYTES = str(4 * 2**20 - 1)
 
 
 @dataclass(frozen=True)
@@ -46,5 +50,27 @@ def batch_arrow_by_rows(spark: SparkSession) -> None:
     Spark enforces that limit by measuring the whole batch again after every row, which makes sending the narrow rows of
     a kernel many times slower. The option is read when a query runs, so it has to remain set.
     """
-    if spark.conf.get(ARROW_BYTES_OPTION, None) is None:
-        spark.conf.set(ARROW_BYTES_OPTION, 2**31 - 1)
+    _set_batch_bytes(spark, UNLIMITED_BATCH_BYTES)
+
+
+def batch_arrow_by_bytes(spark: SparkSession) -> None:
+    """Keep batches of wide rows, such as texts, to a few megabytes, unless the session has set its own limit."""
+    _set_batch_bytes(spark, TEXT_BATCH_BYTES)
+
+
+def _set_batch_bytes(spark: SparkSession, limit: str) -> None:
+    if spark.conf.get(ARROW_BYTES_OPTION, None) in (None, UNLIMITED_BATCH_BYTES, TEXT_BATCH_BYTES):
+        spark.conf.set(ARROW_BYTES_OPTION, limit)
+
+
+@contextmanager
+def by_default(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give an option that the session leaves unset a value for the length of a block."""
+    is_unset = spark.conf.get(option, None) is None
+    if is_unset:
+        spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(option)

@@ -4,35 +4,36 @@ Whatever is used twice, or would make a plan grow without end, is written there.
 executor, and its real size lets Spark choose the right join for it.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee import settings
 from matinee.sources.files import hadoop_path, write_table
 
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
+LOCAL_ROOT_VARIABLE = "MATINEE_WORK_DIR"
+SHUFFLE_CLEANUP_OPTION = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without one."""
+    """The folder that every executor can reach.
+
+    Only a local session may do without one. It uses the folder that its caller names in ``MATINEE_WORK_DIR``, or else
+    its warehouse.
+    """
     root = spark.conf.get(CHECKPOINT_OPTION, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_OPTION} to a folder that all executors share")
-    return _local_root()
-
-
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="matinee-")
+    return (os.environ.get(LOCAL_ROOT_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,9 +59,10 @@ def scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows once and return a scan of them."""
-    return write_table(rows, new_folder(rows.sparkSession, "table"))
+def materialize(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    """Write the rows once and return a scan of them. Spark frees the shuffles that led to them right away."""
+    with settings.by_default(rows.sparkSession, SHUFFLE_CLEANUP_OPTION, "true"):
+        return write_table(rows, new_folder(rows.sparkSession, "table"), *partition_columns)
 
 
 @contextmanager

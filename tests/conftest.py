@@ -5,7 +5,7 @@ import os
 import pytest
 
 from matinee.session import build_session
-from matinee.sources.workspace import scope
+from matinee.sources.workspace import CHECKPOINT_OPTION, scope
 from tests.awkward import write_awkward_tables, write_empty_tables
 
 TEST_OPTIONS = {
@@ -19,8 +19,8 @@ TEST_OPTIONS = {
 
 
 @pytest.fixture(scope="session")
-def session():
-    spark = build_session("matinee tests", TEST_OPTIONS)
+def session(tmp_path_factory):
+    spark = build_session("matinee tests", {**TEST_OPTIONS, CHECKPOINT_OPTION: str(tmp_path_factory.mktemp("shared"))})
     spark.sparkContext.setLogLevel("OFF")
     yield spark
     spark.stop()

@@ -64,10 +64,11 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outer.parent == Path(urlparse(workspace.shared_root(spark)).path)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(RuntimeConfig, "get", lambda self, key, default=None: default)
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda self: None)
-    assert Path(workspace.shared_root(spark)).is_dir()
+    monkeypatch.setenv(workspace.LOCAL_ROOT_VARIABLE, str(tmp_path))
+    assert workspace.shared_root(spark) == str(tmp_path)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_root(spark)
