@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.functions.aggregates import ordered_list
+from matinee.sources.files import input_bytes
 from matinee.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ SAMPLED_ROWS_AT_LIMIT = 200
 # Hot rows are cut into this many pieces per task's worth, so that they even out when hashed to partitions.
 PIECES_PER_TASK = 10
 
+# Half of the smallest split that Spark gives to a scan task by default.
+SMALL_BYTES_PER_CORE = 2 << 20
+
 # The hot keys found so far, by table and key columns. An entry lives as long as its DataFrame.
 _found_hot: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
@@ -53,7 +57,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal out a scan so small that it would leave most cores idle. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    is_small = rows.rdd.getNumPartitions() <= cores and input_bytes(rows) < cores * SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -36,6 +37,12 @@ def find(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from."""
+    located = (hadoop_path(rows.sparkSession, unquote(name)) for name in rows.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

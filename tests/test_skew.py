@@ -114,5 +114,5 @@ def test_spreading_survives_an_earlier_shuffle_on_the_same_key(spark, rows):
 
 def test_only_a_small_input_is_fanned_out(spark):
     assert fan_out(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    large = spark.range(10**10)
+    large = materialize(spark.range(3_000_000).select(F.xxhash64("id").alias("noise")))
     assert fan_out(large) is large
