@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.bpe import BytePairCodec, read_ranks
+from matinee.llm.class_model import ClassModelTrainer
 from matinee.llm.columns import through_kernel
+from matinee.llm.decontamination import Decontamination, completion_items
 from matinee.llm.kernels.digests import crc32_of_ids
+from matinee.llm.lines import LineDedup
+from matinee.llm.minhash import MinHash
 from matinee.llm.quality import assess_quality
 from matinee.llm.tables import read_corpus_table, tokenizer_file
 from matinee.llm.token_counts import count_tokens
 from matinee.llm.token_files import read_token_files, write_token_files
+from matinee.llm.urls import UrlFilter, UrlRule, label_by_content
 from matinee.sources.workspace import new_folder
 
 # Files in the tokenizer folder.
@@ -17,6 +22,14 @@ MERGE_RANKS = "byte_bpe_multi_50k.tiktoken"
 STREAM_TOKENIZER = "byte_bpe_50k.json"
 SCORED_PIECES = "piece_bpe_32k.model"
 
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; the digests let another tokenizer be compared with this one."""
@@ -52,3 +65,48 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of unigram tokens in every document."""
     counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(SCORED_PIECES))
     return counted.select("doc_id", "n_tokens", "lang", "source")
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a class-based model learned from four fifths of them, chosen by a hash of the id."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    scored = ClassModelTrainer().fit(documents.where(~held_out)).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by a rule, or else by how good the pages under its path template are."""
+    return UrlFilter(URL_RULES).judge(label_by_content(read_corpus_table(spark, data_dir, "pages")))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 85% similarity of their three-word shingles."""
+    return MinHash(shingle_words=3, percent=85).components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, and how many it lost in each way."""
+    n_exact = F.size(F.filter("removed", lambda line: line["is_exact"])).cast("bigint")
+    return LineDedup().report(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_lines",
+        F.size("removed").cast("bigint").alias("n_removed"),
+        n_exact.alias("n_exact"),
+        (F.size("removed") - n_exact).alias("n_near"),
+        "text",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and the one that it reproduces most fully."""
+    items = completion_items(read_corpus_table(spark, data_dir, "benchmark"))
+    found = Decontamination().find_leaks(read_corpus_table(spark, data_dir, "documents"), items)
+    measures = ("question_overlap", "answer_overlap", "item_id")
+    fullest = F.array_max(F.transform("leaks", lambda leak: F.struct(*(leak[name].alias(name) for name in measures))))
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("bigint").alias("n_items"),
+        *(fullest[name].alias(name) for name in reversed(measures)),
+    )
