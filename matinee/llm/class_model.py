@@ -105,7 +105,7 @@ class ClassModelTrainer:
     sweeps: int = 12
     min_count: int = 10
     min_share: float = 1e-5
-    n_endings: int = 2_048
+    n_endings: int = 4_096
     broadcast_share: float = 1e-6
 
     def fit(self, documents: DataFrame) -> ClassModel:

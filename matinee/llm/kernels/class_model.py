@@ -14,7 +14,7 @@ from matinee.llm.kernels.texts import Pieces, byte_view, mixed, split_words
 
 # The token that ends a text. No word is empty. It is unit 0 and the only member of class 0.
 END = ""
-ENDING_BYTES = 4
+ENDING_BYTES = 3
 
 
 class Lexicon(NamedTuple):

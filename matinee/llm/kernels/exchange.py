@@ -96,7 +96,7 @@ def best_class(transitions: np.ndarray, home: int, after: np.ndarray, before: np
     rest[:, home] -= before
     rest[home, home] -= repeats
 
-    unchanged, inner, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1)
+    unchanged, inner, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1) + before
     gains = (_x_log_x(rest + after) - unchanged).sum(axis=1) + (_x_log_x(rest + before[:, None]) - unchanged).sum(axis=0)
     gains += _x_log_x(inner + after + before + repeats) - _x_log_x(inner + after) - _x_log_x(inner + before)
     gains += _x_log_x(inner) - 2 * (_x_log_x(sizes + count) - _x_log_x(sizes))
