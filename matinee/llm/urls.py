@@ -27,6 +27,9 @@ HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 HEX_ID = r"(?<![0-9a-zA-Z-])(?=[a-fA-F-]*+[0-9])(?=[0-9-]*+[a-fA-F])[0-9a-fA-F-]{8,}+(?![0-9a-zA-Z])"
 VARIABLE, DEEPER = "{*}", "{**}"
 
+# A node of the tree is a host and a template so far.
+NODE = ("host", "template")
+
 # Parts of a page that are not its content, tags that end a line, and all other tags.
 FURNITURE = r"(?is)<!--.*?(?:-->|\z)|<(head|script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
 LINE_TAG = r"(?i)</?(?:p|br|div|li|tr|h[1-6])\b[^<>]*+>"
@@ -102,24 +105,25 @@ class UrlFilter:
         return F.transform(segments, lambda segment, level: F.when(level < self.depth, segment).otherwise(DEEPER))
 
     def _generalised(self, shapes: DataFrame) -> DataFrame:
-        """Extend every shape's ``template`` level by level. A node of the tree is a host and a template so far."""
-        node = ("host", "template")
+        """Extend every shape's ``template`` level by level."""
         for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
             shapes = shapes.withColumn("segment", F.get("segments", level))
-            children = _totals(shapes.where(F.col("segment").isNotNull()), *node, "segment")
-            children = children.where(F.col("labelled") >= self.min_labelled)
-            families = children.groupBy(*node).agg(
-                F.max(F.struct("labelled", "segment", "bad")).alias("largest"), F.count("*").alias("siblings")
-            )
-            stays = (F.col("siblings") == 1) | self._differs(F.col("largest"))
-            branch = F.when(stays, F.col("segment")).otherwise(F.format_string("{~%s}", "largest.segment"))
-            branches = lookup(children, families, *node).select(*node, "segment", branch.alias("branch"))
-            routed = lookup(shapes, branches, *node, "segment", skewed_like=shapes)
+            routed = lookup(shapes, self._branches(shapes), *NODE, "segment", skewed_like=shapes)
             variable = F.when(F.col("segment").isin("", DEEPER), F.col("segment")).when(F.isnotnull("segment"), VARIABLE)
             longer = F.concat_ws("/", "template", F.coalesce("branch", variable))
             shapes = materialize(routed.withColumn("template", longer).drop("segment", "branch"))
         return shapes
 
+    def _branches(self, shapes: DataFrame) -> DataFrame:
+        """The ``branch`` of each node's segments that have enough labelled pages."""
+        children = _totals(shapes.where(F.col("segment").isNotNull()), *NODE, "segment")
+        children = materialize(children.where(F.col("labelled") >= self.min_labelled))
+        families = children.groupBy(*NODE).agg(F.max(F.struct("labelled", "segment", "bad")).alias("largest"))
+        children = lookup(children, families, *NODE).withColumn("is_alike", ~self._differs(F.col("largest")))
+        children = lookup(children, children.groupBy(*NODE).agg(F.count_if("is_alike").alias("alike")), *NODE)
+        merged = F.when(F.col("is_alike") & (F.col("alike") > 1), F.format_string("{~%s}", "largest.segment"))
+        return children.select(*NODE, "segment", F.coalesce(merged, "segment").alias("branch"))
+
     def _differs(self, other: Column) -> Column:
         """The two-proportion z test between a child and another."""
         pooled = (F.col("bad") + other["bad"]) / (F.col("labelled") + other["labelled"])
