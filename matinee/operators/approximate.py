@@ -1,8 +1,9 @@
 """Approximate nearest neighbours among all movies, for catalogs too large to compare with every query.
 
-Directions are clustered into about 2 * sqrt(n) cells. A query searches only its own cell, and each target is entered
-in several of its closest cells. How many is measured, not guessed: a sample of queries is answered exactly, and the
-number is the smallest that would have found the wanted share of their neighbours.
+Each different vector is indexed once. Directions are clustered into about 2 * sqrt(n) cells. A query searches its own
+cell, and each vector is entered in several of its closest cells. How many is measured, not guessed: a sample of
+queries is answered exactly, and the number is the smallest that would have found the wanted share of their neighbours.
+A query whose list stays short goes on to its next cells. The method is the same at every size.
 """
 
 import logging
@@ -19,7 +20,8 @@ from matinee.kernels.similarity import centres_ahead, closest_centres, direction
 from matinee.operators.embeddings import usable
 from matinee.operators.retrieval import SIMILAR_LIST_SIZE, USER_LIST_SIZE, as_exclusions
 from matinee.operators.search import MATCH_SCHEMA, Targets, merge_matches, scan_tiles, with_list_size
-from matinee.operators.skew import lookup, spread, top_per_key
+from matinee.operators.skew import lookup, spread, union_all, with_position
+from matinee.sources.tables import empty_table
 from matinee.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,14 +29,13 @@ logger = logging.getLogger(__name__)
 # The share of true neighbours aimed at. The trial that measures it is itself off by a point or two.
 RECALL = 0.96
 
-# The most cells, which bounds what is broadcast, and the sampled vectors per cell that the cells are learnt from.
-MAX_CELLS = 32_768
+# The sampled vectors per cell that the cells are learnt from, and the sampled queries that calibrate them.
 SAMPLE_PER_CELL = 16
 CENTRE_STEPS = 3
 TRIAL_QUERIES = 500
 
-# Of targets with the very same vector only the lowest ids can reach a list, so only this many enter the cells.
-INDEXED_COPIES = 1_000
+# Each further search of a query covers this many times the cells.
+WIDENING = 4
 
 
 def closest_movies(movies: DataFrame, size: int = SIMILAR_LIST_SIZE, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -65,36 +66,67 @@ def approximate_nearest(
 ) -> DataFrame:
     """Like ``Targets.nearest``, finding about the share ``recall`` of the true neighbours; cosines are exact.
 
-    All vectors must have one length and not be all zero. Targets few enough to broadcast are searched exactly, which
-    is faster than building cells. So is any query that its cell can't give a full list.
+    All vectors must have one length and not be all zero.
     """
-    everything = Targets(targets)
-    if everything.is_broadcast or size >= INDEXED_COPIES:
-        return everything.nearest(queries, size, excluded)
-
+    spark = targets.sparkSession
+    distinct = targets.groupBy("emb").agg(F.min("target_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct)
+    if distinct.isEmpty():
+        return empty_table(spark, MATCH_SCHEMA).drop("list_size")
     queries = materialize(with_list_size(queries, size))
-    hashed = targets.withColumn("hash", F.xxhash64("emb"))
-    indexed = materialize(top_per_key(hashed, ["hash", "emb"], ["target_id"], INDEXED_COPIES, "copy").drop("hash"))
-    centres = _learn_centres(indexed, seed)
+    excluded = empty_table(spark, "query_id bigint, target_id bigint") if excluded is None else excluded
+    if "hidden" in queries.columns:
+        excluded = excluded.union(queries.select("query_id", F.explode("hidden")))
+
+    members = lookup(targets, distinct, "emb", skewed_like=targets).select("first_id", "copies", "target_id")
+    members = materialize(with_position(materialize(members), ["first_id"], ["target_id"], "copy"))
+    barred = materialize(lookup(excluded.distinct(), members, "target_id", how="inner", skewed_like=excluded))
+    bars = materialize(barred.groupBy("query_id", "first_id", "copies").agg(F.count("*").alias("barred")))
+    used_up = bars.where(F.col("barred") == F.col("copies")).select("query_id", F.col("first_id").alias("target_id"))
+    vectors = distinct.select(F.col("first_id").alias("target_id"), "emb")
+    found = _search_cells(queries.drop("hidden"), vectors, size, used_up, recall, seed)
+
+    # A vector stands for as many of its lowest ids as the query could need.
+    found = found.withColumnRenamed("target_id", "first_id")
+    found = lookup(found, distinct.drop("emb"), "first_id", skewed_like=found)
+    found = found.join(bars.drop("copies"), ["query_id", "first_id"], "left")
+    needed = F.sequence(F.lit(1), F.least("copies", size + F.coalesce("barred", F.lit(0))))
+    wanted = materialize(found.select("query_id", "first_id", "cosine", F.explode(needed).alias("copy")))
+    matches = lookup(wanted, members, "first_id", "copy", skewed_like=wanted)
+    matches = matches.join(barred, ["query_id", "target_id"], "left_anti")
+    return merge_matches(matches.join(queries.select("query_id", "list_size"), "query_id"), size)
+
+
+def _search_cells(
+    queries: DataFrame, vectors: DataFrame, size: int, excluded: DataFrame, recall: float, seed: int
+) -> DataFrame:
+    """About the nearest of the different vectors; fewer than a query's list size only if there are no more."""
+    centres = _learn_centres(vectors, seed)
     # Exclusions push a list outwards, so the trial looks further than the list does.
-    cells_per_target = _calibrate(queries, indexed, centres, size + 1 if excluded is None else 2 * size, recall, seed)
-    logger.info("entering each target in %d of %d cells", cells_per_target, len(centres))
-
-    placed_queries = materialize(spread(queries, "query_id").withColumn("cell", _each_cell(centres, 1)))
-    placed_targets = spread(indexed.drop("copy"), "target_id").withColumn("cell", _each_cell(centres, cells_per_target))
-    found = scan_tiles(placed_queries, materialize(placed_targets), nearest_targets, MATCH_SCHEMA, excluded)
-    found = materialize(merge_matches(found, size))
-
-    unserved = materialize(_unserved(queries, found, indexed, size, excluded))
-    if unserved.isEmpty():
-        return found
-    return found.join(unserved, "query_id", "left_anti").unionByName(everything.nearest(unserved, size, excluded))
+    cells = _calibrate(queries, vectors, centres, 2 * size, recall, seed)
+    logger.info("entering each vector in %d of %d cells", cells, len(centres))
+
+    def search(asking: DataFrame, query_cells: int, vector_cells: int) -> DataFrame:
+        left = materialize(spread(asking, "query_id").withColumn("cell", _each_cell(centres, query_cells)))
+        right = materialize(spread(vectors, "target_id").withColumn("cell", _each_cell(centres, vector_cells)))
+        return materialize(merge_matches(scan_tiles(left, right, nearest_targets, MATCH_SCHEMA, excluded), size))
+
+    settled, found = [], search(queries, 1, cells)
+    while cells < len(centres):
+        filled = found.select("query_id", F.col("rank").alias("list_size"))
+        queries = materialize(queries.join(filled, ["query_id", "list_size"], "left_anti"))
+        if queries.isEmpty():
+            break
+        settled.append(found.join(queries, "query_id", "left_anti"))
+        cells = min(WIDENING * cells, len(centres))
+        found = search(queries, cells, 1)
+    return union_all([*settled, found])
 
 
 def _learn_centres(targets: DataFrame, seed: int) -> np.ndarray:
     """Unit-length cell centres: sampled directions, moved by a few steps of k-means over a larger sample."""
     total, dimensions = targets.agg(F.count("*"), F.max(F.size("emb"))).first()
-    cells = min(math.ceil(2 * math.sqrt(total)), MAX_CELLS)
+    cells = math.ceil(2 * math.sqrt(total))
     sample = _sample(targets, "target_id", SAMPLE_PER_CELL * cells / total, seed).withColumn("norm", norm(F.col("emb")))
     sample = sample.select("target_id", divided(F.col("emb"), F.col("norm")).alias("emb"))
 
@@ -126,19 +158,6 @@ def _calibrate(queries: DataFrame, targets: DataFrame, centres: np.ndarray, size
     return needed.agg(F.percentile_approx("cells", recall)).first()[0] or 1
 
 
-def _unserved(
-    queries: DataFrame, found: DataFrame, indexed: DataFrame, size: int, excluded: DataFrame | None
-) -> DataFrame:
-    """The queries whose list is short, or that exclude so many equal targets that the unindexed ones could matter."""
-    served = found.select("query_id", F.col("rank").alias("list_size"))
-    crowded = indexed.where(F.col("copy") == INDEXED_COPIES).select("emb")
-    if excluded is not None and not crowded.isEmpty():
-        copies = lookup(indexed, crowded, "emb", how="left_semi").select("target_id")
-        used_up = lookup(excluded, copies, "target_id", how="left_semi").groupBy("query_id").count()
-        served = served.join(used_up.where(F.col("count") >= INDEXED_COPIES - size), "query_id", "left_anti")
-    return queries.join(served, ["query_id", "list_size"], "left_anti")
-
-
 def _sample(rows: DataFrame, id_column: str, share: float, seed: int) -> DataFrame:
     """About ``share`` of the rows, the same ones however often and in whatever order they are read."""
     return rows.where(F.pmod(F.xxhash64(id_column, F.lit(seed)), F.lit(2**48)) < share * 2**48)

@@ -128,7 +128,7 @@ def scan_tiles(
         homes = queries.select("query_id", "cell")
         located = lookup(excluded.distinct(), homes, "query_id", how="inner", skewed_like=excluded)
         located = lookup(located, targets.select("cell", "target_id", "shard"), "cell", "target_id", how="inner")
-        left = _hide(left, located, "query_id", "shard")
+        left = _hide(left, located, "query_id", "cell", "shard")
 
     tiles = union_all([_with_hidden(left), right]).drop("blocks", "shards")
     return cluster_by(tiles, *TILE_KEYS).groupBy(*TILE_KEYS).applyInArrow(tasks.on_tile(kernel), schema)

@@ -101,9 +101,10 @@ def all_cosines_sql(key, queries, condition):
         {condition}"""
 
 
-def test_approximate_similar_movies(spark, medium_dir):
+@pytest.mark.parametrize("limits", [{}, SHUFFLED], ids=["default", "small tiles"])
+def test_approximate_similar_movies(spark, medium_dir, limits):
     exact = all_cosines_sql("movie_id", "FROM movie_vectors SEMI JOIN movies USING (movie_id)", "WHERE query <> target")
-    with options(spark, SHUFFLED):
+    with options(spark, limits):
         found = neighbours.approx_similar_movies(spark, medium_dir).toPandas()
     assert found["rank"].max() == 20
     assert_close_to_exact(found, run_sql(exact, medium_dir).to_pandas())
@@ -112,14 +113,23 @@ def test_approximate_similar_movies(spark, medium_dir):
 def test_approximate_recommendations_leave_out_rated_movies(spark, medium_dir):
     unrated = "ANTI JOIN ratings ON query = user_id AND target = movie_id"
     exact = all_cosines_sql("user_id", "FROM user_vectors SEMI JOIN ratings USING (user_id)", unrated)
-    with options(spark, SHUFFLED):
-        found = neighbours.approx_user_recommendations(spark, medium_dir).toPandas()
+    found = neighbours.approx_user_recommendations(spark, medium_dir).toPandas()
     assert found["rank"].max() == 18
     assert_close_to_exact(found, run_sql(exact, medium_dir).to_pandas())
 
 
-def test_unindexed_copies_are_still_found_when_the_indexed_ones_are_excluded(spark):
-    copies = approximate.INDEXED_COPIES + 200
+def test_a_query_that_excludes_its_whole_neighbourhood_goes_on_to_further_cells(spark):
+    targets = list(enumerate(np.random.default_rng(1).normal(size=(1_500, 3)).astype(np.float32).tolist()))
+    queries = [(1, [1.0, 0.0, 0.0]), *((key + 2, vector) for key, vector in targets[:100])]
+    excluded = {(1, key) for key, vector in targets if cosine(queries[0][1], vector) > -0.99}
+    frames = frame(spark, queries, QUERIES), frame(spark, targets, TARGETS)
+    found = approximate.approximate_nearest(*frames, 12, frame(spark, list(excluded), EXCLUDED)).where("query_id = 1")
+    expected = brute_force(queries[:1], targets, 12, excluded)
+    assert 0 < len(expected) < 12 and [row[:3] for row in rows_of(found)] == [row[:3] for row in expected]
+
+
+def test_later_copies_of_a_vector_are_found_when_the_first_ones_are_excluded(spark):
+    copies = 1_200
     others = np.random.default_rng(0).normal(size=(800, 3)).tolist()
     targets = frame(spark, list(enumerate([[1.0, 2.0, 3.0]] * copies + others)), TARGETS)
     queries = frame(spark, [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0])], QUERIES)
