@@ -39,12 +39,12 @@ def is_cold(rows, train):
     return ~(rows.user_id.isin(train.user_id) & rows.movie_id.isin(train.movie_id))
 
 
-@pytest.fixture
-def two_camps(spark):
+@pytest.fixture(params=[10_000, 300], ids=["3 shards", "97 shards"])
+def two_camps(request, spark):
     """Users love the movies of their own parity and hate the others, so no offset can explain any rating."""
     user, movie = F.floor(F.col("id") / 120), F.col("id") % 120
     rating = F.when(user % 2 == movie % 2, 5.0).otherwise(1.0)
-    with options(spark, {settings.SHARD_ROWS.option: 10_000}):
+    with options(spark, {settings.SHARD_ROWS.option: request.param}):
         yield spark.range(300 * 120).select(user, movie + 2**40, rating, F.xxhash64("id")).toDF(*RATING)
 
 
@@ -121,7 +121,7 @@ def test_the_ranker_scores_exactly_the_warm_test_rows(spark, awkward_dir):
 
 def test_the_ranker_learns_an_interaction(two_camps):
     train, test = train_and_test(with_split(two_camps))
-    ranker = Ranker.from_frames(*fit_ranker(train, passes=4, sweeps=10).values())
+    ranker = Ranker.from_frames(*fit_ranker(train).values())
     assert auc(ranker.score(with_label(test)).toPandas()) > 0.95
 
 
@@ -135,6 +135,17 @@ def test_the_factors_learn_an_interaction(spark, two_camps):
     assert rows_of(model.predict(strangers).select("cold", "prediction")) == [(True, mean)] * 2
 
 
+@pytest.mark.parametrize("two_camps", [10_000], indirect=True)
+def test_the_starting_values_alone_do_not_explain_an_interaction(two_camps, monkeypatch):
+    for module in ("ranker", "factors"):
+        monkeypatch.setattr(f"matinee.learning.{module}.LEARNING_RATE", 0.0)
+    train, test = train_and_test(with_split(two_camps))
+    ranker = Ranker.from_frames(*fit_ranker(train, passes=1).values())
+    assert auc(ranker.score(with_label(test)).toPandas()) < 0.6
+    predicted = fit_factors(train, passes=1).predict(test).toPandas()
+    assert np.sqrt(((predicted.prediction - predicted.rating) ** 2).mean()) > 1.9
+
+
 def test_the_factors_beat_the_mean_on_held_out_rows(spark, medium_dir):
     predicted = training.train_rating_factors(spark, medium_dir).toPandas()
     train, test = (rows.dropna() for rows in split_log(medium_dir))
