@@ -1,11 +1,13 @@
 """Movies with nearly equal vectors, found exactly without comparing every movie with every other.
 
 Space is cut into a grid along quantiles of the data, as finely as the number of vectors calls for. A vector near the
-upper wall of its cell is copied into the next one, so that any two close vectors share a cell.
+upper wall of its cell is copied into the next one, so that any two close vectors share a cell. Vectors cluster, which
+a grid can't follow, so cells that are still crowded are then cut again and again by their own contents.
 """
 
 import math
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,13 @@ from matinee.sources.workspace import materialize
 CELL_ROWS = 512
 MAX_PIECES = 60
 
+# A crowded cell is cut along up to this many axes at once, if its vectors deviate along them by so many radii.
+CUTS_AT_ONCE = 3
+MIN_DEVIATION = 1.25
+
+# Every cut needs a bit to mark its copies.
+COPY_BITS = 63
+
 # About this many vectors of a crowded cell are met by all the others first.
 SCOUTS = 64
 
@@ -55,7 +64,7 @@ def _links(placed: DataFrame, radius: float) -> DataFrame:
     In a crowded cell everything first meets a few scouts, which is enough to chain a dense crowd together. Pairs within
     the largest such chain can add nothing, so its members then only meet the rest of the cell.
     """
-    kernel, placed = partial(close_links, radius=radius), materialize(placed)
+    kernel = partial(close_links, radius=radius)
     crowded = placed.groupBy("cell").count().where(F.col("count") > settings.TILE_ROWS.get(placed.sparkSession))
     if crowded.isEmpty():
         return _meet(placed, placed, kernel, EDGE_SCHEMA)
@@ -95,9 +104,39 @@ def _on_grid(points: DataFrame, radius: float, dimensions: int) -> DataFrame:
             placed = placed.withColumn("piece", F.explode(F.sequence(home, _piece(value + reach, walls))))
             cell, copied = F.col("cell") * (len(walls) + 1) + piece, F.col("copied") * 2 + (piece > home).cast("int")
             placed = placed.withColumns({"cell": cell, "copied": copied}).drop("piece")
+    for _ in range((COPY_BITS - dimensions) // CUTS_AT_ONCE):
+        placed = materialize(placed)
+        cuts = materialize(_cuts(placed, reach, dimensions))
+        if cuts.isEmpty():
+            break
+        placed = _cut_again(lookup(placed, cuts, "cell", skewed_like=placed), reach)
     return placed
 
 
+def _cuts(placed: DataFrame, reach: float, dimensions: int) -> DataFrame:
+    """For each crowded ``cell`` that is wide enough: its widest axes, each with a wall that halves the cell."""
+
+    def summary(axis: int, value: Column) -> Column:
+        wall = F.avg(value) + reach / 2
+        return F.struct(F.stddev(value).alias("deviation"), F.lit(axis).alias("axis"), wall.alias("wall"))
+
+    axes = F.array(*starmap(summary, enumerate(components(F.col("emb"), dimensions))))
+    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.sort_array(axes, asc=False).alias("axes"))
+    wide = F.filter("axes", lambda axis: axis["deviation"] >= MIN_DEVIATION * reach)
+    halvings = F.least(F.floor(F.log2(F.greatest(F.col("size") / CELL_ROWS, F.lit(1)))), F.lit(CUTS_AT_ONCE))
+    return cells.select("cell", F.slice(wide, 1, halvings.cast("int")).alias("cuts")).where(F.size("cuts") > 0)
+
+
+def _cut_again(placed: DataFrame, reach: float) -> DataFrame:
+    for number in range(CUTS_AT_ONCE):
+        cut, side = F.get("cuts", number), F.col("side")
+        value = F.get("emb", cut["axis"]).cast("double")
+        home, furthest = (F.when(place >= cut["wall"], 1).otherwise(0) for place in (value, value + reach))
+        placed = placed.withColumn("side", F.explode(F.sequence(home, furthest)))
+        placed = placed.withColumns({"cell": F.xxhash64("cell", side), "copied": F.col("copied") * 2 + side - home})
+    return placed.drop("cuts", "side")
+
+
 def _piece(value: Column, walls: list[float]) -> Column:
     return sum((value >= wall).cast("int") for wall in walls)
 

@@ -1,11 +1,14 @@
 """Near pairs, groups, buckets, clusters and the graph steps under them."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from matinee import settings
 from matinee.learning.clusters import cluster_movies
+from matinee.operators import proximity
 from matinee.operators.embeddings import projection_buckets
 from matinee.operators.graph import connected_components, hop_depths
 from matinee.operators.proximity import near_groups, near_pairs
@@ -43,6 +46,17 @@ def test_every_near_pair_is_found_once(spark, points):
     np.testing.assert_allclose([row[2] for row in found], distances)
 
 
+def test_a_cluster_that_the_grid_misses_is_cut_by_its_own_contents(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "CELL_ROWS", 100)
+    rng = np.random.default_rng(4)
+    # A flat patch askew to the axes fills few cells of any grid.
+    points = rng.uniform(-1, 1, (3_000, 2)).repeat(5, axis=1).astype(np.float32).astype(float)
+    vectors = frame(spark, list(enumerate(points.tolist())), "movie_vectors")
+    with patch.object(proximity, "scan_tiles", wraps=proximity.scan_tiles) as scan:
+        assert [list(row[:2]) for row in rows_of(near_pairs(vectors))] == close_pairs(points).tolist()
+    assert scan.call_args.args[0].toPandas().cell.value_counts().max() < 200
+
+
 def test_groups_are_the_components_of_the_near_pairs(spark, points):
     first, second = close_pairs(points).T
     groups = np.arange(len(points))
