@@ -75,13 +75,13 @@ def lookup(
     limit, or else splits a partition that turns out too large, but only if the join has both of its shuffles to
     itself. So the join is on an opaque copy of the keys, whose shuffle no grouping can share.
     """
-    hot = {} if skewed_like is None else _hot_sizes(skewed_like, keys)
-    copies = {f"_join_{key}": F.greatest(key, key) for key in keys}
-    facts, dimension, on = facts.withColumns(copies), dimension.withColumns(copies).drop(*keys), list(copies)
-    if hot:
-        facts, dimension = _salted(facts, dimension, on, hot)
-        on.append("_slot")
-    return facts.join(dimension, on, how).drop(*on)
+    return _join(facts, dimension, keys, how, {} if skewed_like is None else _hot_sizes(skewed_like, keys))
+
+
+def lookup_counted(facts: DataFrame, dimension: DataFrame, key: str, count: str) -> DataFrame:
+    """An inner ``lookup`` in a written table that holds the ``count`` of each key's facts, and so needs no sample."""
+    counts = dimension.select(F.expr(_fingerprint([key])).alias("key"), F.col(count).alias("rows"))
+    return _join(facts, dimension.hint("shuffle_hash"), [key], "inner", _largest(counts))
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, size: int, name: str = "rank") -> DataFrame:
@@ -185,22 +185,34 @@ def _hot_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
 
 def _sample_hot_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """A key is hot if it exceeds the size limit and also holds more than one piece's share of all rows.
+    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / settings.GROUP_ROWS.get(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return _largest(sample.select(F.expr(_fingerprint(keys)).alias("key"), F.lit(1 / fraction).alias("rows")))
+
 
-    There can't be as many such keys as pieces, so that many of the largest counts hold the total and all of them.
+def _largest(counts: DataFrame) -> dict[int, float]:
+    """The total ``rows`` of each hot ``key``: above the size limit, and also above one piece's share of all rows.
+
+    There can't be as many such keys as pieces, so that many of the largest totals hold the grand total and all of them.
     """
-    limit = settings.GROUP_ROWS.get(rows.sparkSession)
-    pieces = settings.task_count(rows.sparkSession) * PIECES_PER_TASK
-    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sample = rows.select(F.expr(_fingerprint(keys)).alias("key")).sample(fraction, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(pieces))
-    least = max(limit * fraction, counts.pop(None, 0) / pieces)
-    sizes = {fingerprint: count / fraction for fingerprint, count in counts.items() if count > least}
+    pieces = settings.task_count(counts.sparkSession) * PIECES_PER_TASK
+    totals = dict(counts.rollup("key").agg(F.sum("rows").alias("rows")).orderBy(F.desc("rows")).take(pieces))
+    least = max(settings.GROUP_ROWS.get(counts.sparkSession), totals.pop(None, 0) / pieces)
+    sizes = {fingerprint: float(total) for fingerprint, total in totals.items() if total > least}
     if sizes:
-        logger.info("spreading %d hot values of %s, about %d rows", len(sizes), ", ".join(keys), sum(sizes.values()))
+        logger.info("spreading %d hot keys with about %d rows", len(sizes), sum(sizes.values()))
     return sizes
 
 
+def _join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hot: dict[int, float]) -> DataFrame:
+    copies = {f"_join_{key}": F.greatest(key, key) for key in keys}
+    facts, dimension, on = facts.withColumns(copies), dimension.withColumns(copies).drop(*keys), list(copies)
+    if hot:
+        facts, dimension = _salted(facts, dimension, on, hot)
+        on.append("_slot")
+    return facts.join(dimension, on, how).drop(*on)
+
+
 def _salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: dict[int, float]
 ) -> tuple[DataFrame, DataFrame]:
