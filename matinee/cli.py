@@ -13,6 +13,7 @@ from matinee import queries
 from matinee.plans import catalog, embeddings, exports, ingest, publish, release, samples, serving, training
 from matinee.session import build_session
 from matinee.sources.files import write_table
+from matinee.sources.guard import guarded, require_safe_paths
 from matinee.sources.tables import Paths, read_table
 from matinee.sources.workspace import scope
 from matinee.streaming import ingest as file_streams
@@ -32,6 +33,7 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+@guarded
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a query by name and write its result as Parquet or, without an output, show its first rows."""
     known = find_queries()
@@ -112,6 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
     spark = build_session(f"matinee {_dashed(options.job.__name__)}")
+    require_safe_paths(spark, vars(options))
     with scope(spark):
         parameters = inspect.signature(options.job).parameters
         options.job(**{name: _argument(spark, parameter, options) for name, parameter in parameters.items()})

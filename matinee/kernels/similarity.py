@@ -78,7 +78,7 @@ def targets_ahead(queries: pa.Table, targets: pa.Table) -> Iterator[pa.RecordBat
     """For every query, how many other targets would be listed before its ``probe_id`` with ``probe_emb``."""
     query_ids, probe_ids = queries["query_id"].to_numpy(), queries["probe_id"].to_numpy()
     target_ids = targets["target_id"].to_numpy()
-    for members, left, right in _by_length(queries["emb"], targets["emb"]):
+    for members, left, right in _by_length(queries["emb"], targets["emb"], queries["probe_emb"]):
         bars = cosines(left, to_matrix(queries["probe_emb"].take(members), left.shape[1]))
         for block in row_blocks(len(left), len(right)):
             scores, bar, probe = cosines(left[block, None], right), bars[block, None], probe_ids[members[block], None]
@@ -144,10 +144,13 @@ def row_blocks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
-def _by_length(left: pa.Array, right: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per vector length: the left rows that have it, their matrix, and the right one with other lengths zeroed."""
+def _by_length(left: pa.Array, right: pa.Array, *others: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per vector length: the left rows that have it, their matrix, and the right one with other lengths zeroed.
+
+    Left vectors of a length that no right or other vector has can't be compared with any, and all count as empty.
+    """
     widths = lengths(left)
-    widths = np.where(np.isin(widths, lengths(right)), widths, 0)
+    widths = np.where(np.isin(widths, np.concatenate([lengths(side) for side in (right, *others)])), widths, 0)
     for width in np.unique(widths):
         members = np.flatnonzero(widths == width)
         yield members, to_matrix(left.take(members), width), np.asfortranarray(to_matrix(right, width))

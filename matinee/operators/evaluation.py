@@ -103,7 +103,8 @@ def genre_agreement(movies: DataFrame, pool: Pool, size: int = SIMILAR_LIST_SIZE
     genres = _genre_sets(movies)
     pool_genres = genres.join(pool.members, "movie_id", "left_semi")
     related = pool.similar_movies(pool.vectors.join(genres, "movie_id", "left_semi"), size, exclude_self=True)
-    theirs = lookup(related, pool_genres.toDF("similar_id", "theirs"), "similar_id")
+    related = materialize(related.select("movie_id", "similar_id"))
+    theirs = lookup(related, pool_genres.toDF("similar_id", "theirs"), "similar_id", skewed_like=related)
     neighbourhoods = theirs.groupBy("movie_id").agg(F.collect_list("theirs").alias("neighbours"))
 
     neighbours, genre = F.coalesce("neighbours", F.array()), F.explode("genres").alias("genre")

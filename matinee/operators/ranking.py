@@ -16,6 +16,7 @@ from matinee.kernels.network import Layers, pair_logits
 from matinee.operators.search import collect_if_small
 from matinee.operators.skew import lookup, top_per_key
 from matinee.sources.tables import Tables
+from matinee.sources.workspace import materialize
 
 MAX_LAYERS = 16
 MAX_LAYER_WEIGHTS = 1 << 20
@@ -74,7 +75,8 @@ class Ranker:
     def rerank(self, candidates: DataFrame, size: int) -> DataFrame:
         """Keep each user's ``size`` candidates with the highest logit. Ties and nulls go by ``retrieval_rank``."""
         order = [F.desc_nulls_last("logit"), "retrieval_rank"]
-        return top_per_key(self.with_logit(candidates), ["user_id"], order, size)
+        candidates = materialize(candidates)
+        return top_per_key(self.with_logit(candidates, skewed_like=candidates), ["user_id"], order, size)
 
 
 def probability(logit: Column) -> Column:

@@ -107,13 +107,13 @@ def _deal(asked: DataFrame, lists: DataFrame, *keys: str) -> DataFrame:
     """Give every request the first ``list_size`` rows of its list.
 
     Requests are expanded to exactly the ranks they get and joined on list and rank, so the work equals the output and
-    a list that everyone asks for is spread over its ranks.
+    a list that everyone asks for is spread over its ranks, which are salted in turn.
     """
     lists = materialize(lists)
     lengths = lists.groupBy(*keys).agg(F.max("rank").alias("length"))
     sized = lookup(asked, lengths, *keys, how="inner", skewed_like=asked)
-    sized = sized.withColumn("last", F.least("list_size", "length"))
+    sized = materialize(sized.withColumn("last", F.least("list_size", "length")))
     slices = sized.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(SLICE_RANKS))))
     ranks = F.sequence("first", F.col("first") + F.least(F.col("last") - F.col("first"), F.lit(SLICE_RANKS - 1)))
     wanted = spread(slices, "request_id", "first").select("request_id", *keys, F.explode(ranks).alias("rank"))
-    return lookup(wanted, lists, *keys, "rank").drop(*keys)
+    return lookup(wanted, lists, *keys, "rank", skewed_like=wanted).drop(*keys)

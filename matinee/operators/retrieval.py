@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.network import recommended_targets
-from matinee.operators.catalog import with_rating_summary
 from matinee.operators.charts import first_movies
 from matinee.operators.ranking import Ranker, probability
 from matinee.operators.search import Targets, with_list_size
-from matinee.operators.statistics import movie_statistics
 from matinee.sources.workspace import materialize
 
 # Pool and list lengths for related movies and for recommendations, and the most that retrieval hands on.
@@ -25,16 +23,13 @@ RECOMMENDATION_COLUMNS = ("user_id", "rank", "movie_id", "retrieval_rank", "cosi
 
 
 class Pool:
-    """The ``size`` catalog movies with the highest mean rating, ready to be searched.
+    """The ``size`` movies with the highest mean rating in a movie summary or built catalog, ready to be searched.
 
     A pool movie without a comparable vector stays in every list it reaches, with a cosine of -1. Queries are rows
     with an id and ``emb``; they may carry a ``list_size`` of their own, below the size asked of the method.
     """
 
-    def __init__(
-        self, movies: DataFrame, ratings: DataFrame, vectors: DataFrame, size: int, ranker: Ranker | None = None
-    ):
-        summary = with_rating_summary(movies.select("movie_id"), movie_statistics(ratings))
+    def __init__(self, summary: DataFrame, vectors: DataFrame, size: int, ranker: Ranker | None = None):
         self.members = materialize(first_movies(summary, size).select("movie_id"))
         self.vectors = vectors.select("movie_id", "emb")
         self.ranker = ranker

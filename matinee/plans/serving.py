@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.catalog import of_movies
-from matinee.operators.profiles import of_known_users
+from matinee.operators.catalog import movie_summary, of_movies
+from matinee.operators.profiles import user_profiles
 from matinee.operators.ranking import Ranker
 from matinee.operators.retrieval import SIMILAR_LIST_SIZE, SIMILAR_POOL_SIZE, USER_LIST_SIZE, USER_POOL_SIZE, Pool
 from matinee.operators.scoring import parse_requests, request_pairs, responses
 from matinee.sources.files import write_table
-from matinee.sources.tables import Tables, read_table
+from matinee.sources.guard import guarded
+from matinee.sources.tables import CATALOG, PROFILES, Tables, read_table
 
 
 def served_movies(tables: Tables) -> DataFrame:
@@ -17,14 +18,26 @@ def served_movies(tables: Tables) -> DataFrame:
     return of_movies(tables["movie_vectors"], tables["movies"])
 
 
+def served_summary(tables: Tables) -> DataFrame:
+    """The rows of ``movie_summary``. A release has them built, which spares a pass over the log."""
+    if tables.is_release:
+        return tables.built(CATALOG).drop("imdb_id", "tmdb_id", "top_ratings", "emb")
+    return movie_summary(tables["movies"], tables["ratings"])
+
+
+def served_profiles(tables: Tables) -> DataFrame:
+    """The rows of ``user_profiles``, which a release has built too."""
+    return tables.built(PROFILES).drop("emb") if tables.is_release else user_profiles(tables["ratings"])
+
+
 def served_users(tables: Tables) -> DataFrame:
     """The vectors of users who occur in the log."""
-    return of_known_users(tables["user_vectors"], tables["ratings"])
+    return tables["user_vectors"].join(served_profiles(tables), "user_id", "left_semi")
 
 
 def best_rated_pool(tables: Tables, size: int, ranker: Ranker | None = None) -> Pool:
     """The pool that the tables' catalog, log and movie vectors give."""
-    return Pool(tables["movies"], tables["ratings"], tables["movie_vectors"], size, ranker)
+    return Pool(served_summary(tables), tables["movie_vectors"], size, ranker)
 
 
 def load_ranker(spark: SparkSession, ranker_dir: str) -> Ranker:
@@ -34,6 +47,7 @@ def load_ranker(spark: SparkSession, ranker_dir: str) -> Ranker:
     return ranker
 
 
+@guarded
 def write_similar_movies(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +62,7 @@ def write_similar_movies(
     return write_table(lists, output)
 
 
+@guarded
 def write_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +79,7 @@ def write_recommendations(
     return write_table(lists, output)
 
 
+@guarded
 def score_batches(spark: SparkSession, requests_path: str, ranker_dir: str, output: str) -> DataFrame:
     """Score JSON batches of pairs, writing scores, one response per valid request, and a quarantine of the others."""
     parsed = parse_requests(read_table(spark, "score_requests", requests_path))

@@ -7,6 +7,7 @@ from matinee.functions.text import spaced
 from matinee.operators import catalog, charts, profiles
 from matinee.operators.retrieval import SIMILAR_POOL_SIZE
 from matinee.plans.catalog import write_catalog, write_genre_index, write_profiles
+from matinee.plans.serving import served_summary
 from matinee.queries import sql
 from matinee.sources.tables import Tables
 from matinee.sources.workspace import new_folder
@@ -56,7 +57,7 @@ USER_PROFILES_SQL = sql.statement("""
 
 def home_page_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated movies in each of the home page's seven genres."""
-    shelves = charts.home_page(_summary(Tables(spark, data_dir)))
+    shelves = charts.home_page(served_summary(Tables(spark, data_dir)))
     return shelves.select("genre", "rank", "movie_id", "title", "release_year", "rating_count", "avg_rating")
 
 
@@ -67,7 +68,7 @@ HOME_PAGE_SHELVES_SQL = sql.statement(f"""
 
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10,000 best-rated movies, which retrieval draws from, and the 10,000 newest."""
-    return charts.overall_charts(_summary(Tables(spark, data_dir)), SIMILAR_POOL_SIZE).select(*_CHART_COLUMNS)
+    return charts.overall_charts(served_summary(Tables(spark, data_dir)), SIMILAR_POOL_SIZE).select(*_CHART_COLUMNS)
 
 
 TOP_MOVIES_SQL = sql.statement("""
@@ -82,7 +83,8 @@ TOP_MOVIES_SQL = sql.statement("""
 
 def top_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre page: its hundred best-rated and its hundred newest movies."""
-    pages = charts.genre_charts(_summary(Tables(spark, data_dir)), charts.GENRE_PAGE_SIZE, list(charts.SORT_COLUMNS))
+    summary = served_summary(Tables(spark, data_dir))
+    pages = charts.genre_charts(summary, charts.GENRE_PAGE_SIZE, list(charts.SORT_COLUMNS))
     return pages.select("genre", *_CHART_COLUMNS)
 
 
@@ -120,7 +122,7 @@ TOP_RATINGS_SQL = sql.statement("FROM top_ratings")
 def movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a page shows of every movie: title, year, rounded rating, genres and outside links."""
     tables = Tables(spark, data_dir)
-    return catalog.movie_cards(catalog.with_links(_summary(tables), tables["movie_links"]))
+    return catalog.movie_cards(catalog.with_links(served_summary(tables), tables["movie_links"]))
 
 
 def _star_text_sql(stars: str) -> str:
@@ -146,7 +148,3 @@ USER_CARDS_SQL = sql.statement(f"""
         {_star_text_sql("highest_rating")} AS highest_text, {_star_text_sql("lowest_rating")} AS lowest_text
     FROM profiles
 """)
-
-
-def _summary(tables: Tables) -> DataFrame:
-    return catalog.movie_summary(tables["movies"], tables["ratings"])

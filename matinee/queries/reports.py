@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import audits, evaluation, sketches
-from matinee.operators.catalog import movie_summary
 from matinee.operators.histories import likes
 from matinee.operators.ranking import Ranker
 from matinee.operators.retrieval import SIMILAR_POOL_SIZE, USER_POOL_SIZE
-from matinee.plans.serving import best_rated_pool, served_users
+from matinee.plans.serving import best_rated_pool, served_summary, served_users
 from matinee.queries import sql
 from matinee.sources.tables import Tables
 
@@ -141,7 +140,7 @@ GENRE_AGREEMENT_SQL = sql.statement("""
 def browse_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks on related movies it takes to reach each movie from the home page."""
     tables = Tables(spark, data_dir)
-    summary = movie_summary(tables["movies"], tables["ratings"])
+    summary = served_summary(tables)
     return evaluation.browse_depth(summary, best_rated_pool(tables, SIMILAR_POOL_SIZE))
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import requests
-from matinee.operators.catalog import movie_summary, with_links
-from matinee.operators.profiles import user_profiles
+from matinee.operators.catalog import with_links
 from matinee.operators.ranking import Ranker
 from matinee.operators.retrieval import SIMILAR_POOL_SIZE, USER_POOL_SIZE
-from matinee.plans.serving import best_rated_pool, served_movies, served_users
+from matinee.plans.serving import best_rated_pool, served_movies, served_profiles, served_summary, served_users
 from matinee.queries import sql
 from matinee.sources.tables import Tables
 
@@ -15,7 +14,7 @@ from matinee.sources.tables import Tables
 def lookup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog row for every movie lookup."""
     tables = Tables(spark, data_dir)
-    catalog = with_links(movie_summary(tables["movies"], tables["ratings"]), tables["movie_links"])
+    catalog = with_links(served_summary(tables), tables["movie_links"])
     return requests.answer_lookups(tables["api_requests"], "movie", catalog).select(
         "request_id", "movie_id", "title", "release_year", "imdb_id", "tmdb_id", "rating_count", "avg_rating"
     )
@@ -30,7 +29,7 @@ MOVIE_LOOKUPS_SQL = sql.statement("""
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile for every user lookup."""
     tables = Tables(spark, data_dir)
-    return requests.answer_lookups(tables["api_requests"], "user", user_profiles(tables["ratings"]))
+    return requests.answer_lookups(tables["api_requests"], "user", served_profiles(tables))
 
 
 USER_LOOKUPS_SQL = sql.statement("""
@@ -41,7 +40,7 @@ USER_LOOKUPS_SQL = sql.statement("""
 def answer_genre_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list for every genre request, each with its own sort key and size."""
     tables = Tables(spark, data_dir)
-    return requests.answer_genre_requests(tables["api_requests"], movie_summary(tables["movies"], tables["ratings"]))
+    return requests.answer_genre_requests(tables["api_requests"], served_summary(tables))
 
 
 GENRE_ANSWERS_SQL = sql.statement("""

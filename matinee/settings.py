@@ -32,6 +32,9 @@ GROUP_ROWS = Limit("spark.matinee.groupRows", 100_000)
 # Up to this many vectors are broadcast for a search; more are shuffled into tiles.
 BROADCAST_VECTORS = Limit("spark.matinee.broadcastVectors", 20_000)
 
+# Up to this many bytes of movie documents are broadcast to the lists that embed them; more are joined.
+BROADCAST_TEXT_BYTES = Limit("spark.matinee.broadcastTextBytes", 32 << 20)
+
 # About this many vectors of each side meet in one tile of a shuffled search.
 TILE_ROWS = Limit("spark.matinee.tileRows", 8_192)
 

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.sources.files import SUCCESS_MARKER, find, write_table
+from matinee.sources.files import SUCCESS_MARKER, find, is_complete, write_table
 from matinee.sources.tables import empty_table
 
 # Every so many batches a keyed table is written in full, which bounds how many folders a reader has to merge.
 SNAPSHOT_INTERVAL = 16
 
+# A full batch is stored in this many parts by a hash of the key. The number is part of the format.
+KEY_PARTS = 64
+
 
 class BatchTable:
     """An append-only table: its rows are those of all its batches."""
@@ -67,21 +70,43 @@ class KeyedTable(BatchTable):
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Upsert rows with different keys, and return what the batch stored: these rows, or the whole table."""
-        if batch % SNAPSHOT_INTERVAL == 0 and (live := self._live_batches(batch)):
+        if batch % SNAPSHOT_INTERVAL:
+            return super().write(rows, batch)
+        if live := self._live_batches(batch):
             changes = rows.select(*self.columns, F.lit(batch).alias("batch"))
-            rows = self._latest(self.read_batches(live).unionByName(changes))
-        return super().write(rows, batch)
+            rows = self._latest(self._versions(live).unionByName(changes))
+        parts = rows.select(*self.columns, self._part().alias("part")).hint("rebalance", "part")
+        return write_table(parts, f"{self.path}/batch={batch}", "part").drop("part")
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is or was before a batch: all of it, or just the rows whose key occurs in ``only``."""
+        """The table as it is or was before a batch: all of it, or just the rows whose key occurs in ``only``.
+
+        In the latter case, the parts of the last full batch that hold none of these keys are not opened.
+        """
         live = self._live_batches(before)
-        versions = self.read_batches(live)
-        if only is not None:
-            versions = versions.join(only.select(self.keys).distinct(), self.keys, "left_semi")
+        if only is None or not live:
+            versions = self._versions(live)
+        else:
+            touched = [part for (part,) in only.select(self._part()).distinct().collect()]
+            versions = self._versions(live, touched).join(only.select(self.keys).distinct(), self.keys, "left_semi")
         return self._latest(versions) if len(live) > 1 else versions.select(self.columns)
 
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(KEY_PARTS)).cast("int")
+
+    def _versions(self, live: list[int], parts: list[int] | None = None) -> DataFrame:
+        if not live or live[0] % SNAPSHOT_INTERVAL:
+            return self.read_batches(live)
+        full = self.spark.read.schema(f"{self.schema}, part int").parquet(f"{self.path}/batch={live[0]}")
+        full = full if parts is None else full.where(F.col("part").isin(parts))
+        return self.read_batches(live[1:]).unionByName(full.select(*self.columns, F.lit(live[0]).alias("batch")))
+
     def _live_batches(self, before: int | None) -> list[int]:
-        batches = self.batches(before)
+        """The last full batch and those after it. A stream's next batch finds them without listing older ones."""
+        recent = range((before - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, before) if before else ()
+        batches = [batch for batch in recent if is_complete(self.spark, f"{self.path}/batch={batch}")]
+        if not batches or batches[0] % SNAPSHOT_INTERVAL:
+            batches = self.batches(before)
         snapshot = max((batch for batch in batches if batch % SNAPSHOT_INTERVAL == 0), default=0)
         return [batch for batch in batches if batch >= snapshot]
 

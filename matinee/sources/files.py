@@ -2,11 +2,11 @@
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -15,12 +15,11 @@ WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommit
 
 # What Spark leaves in an output folder: part files, partition folders, and hidden markers and work in progress.
 OUTPUT_ENTRY = re.compile(r"part-.*|.+=.*|[_.].*", re.DOTALL)
-INSPECTED_ENTRIES = 100
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds ``path``, and the path in its fully qualified form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
@@ -37,22 +36,35 @@ def find(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files that the rows are read from."""
+    return [unquote(uri) for uri in rows.inputFiles()]
+
+
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows are read from."""
-    located = (hadoop_path(rows.sparkSession, unquote(name)) for name in rows.inputFiles())
+    """The size of those files."""
+    located = (hadoop_path(rows.sparkSession, path) for path in input_paths(rows))
     return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file under the paths is added, removed or rewritten. No file is opened."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    count, mark = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count}:{mark}"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an output path that is, or contains, an input: replacing it would destroy rows not yet read."""
-    target = hadoop_path(spark, output)[1].toString()
+    """Refuse an output path that is, contains or lies in an input: writing it would destroy or alter rows."""
+    target = f"{hadoop_path(spark, output)[1].toString()}/"
     for source in inputs:
-        if f"{hadoop_path(spark, source)[1].toString()}/".startswith(f"{target}/"):
+        location = f"{hadoop_path(spark, source)[1].toString()}/"
+        if location.startswith(target) or target.startswith(location):
             raise ValueError(f"the output {output} would replace the input {source}; write it to a new folder")
 
 
@@ -60,7 +72,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. A file, or a folder of other things, is refused."""
     file_system, location = hadoop_path(rows.sparkSession, path)
     if file_system.exists(location):
-        names = (entry.rsplit("/", 1)[1] for entry in islice(find(rows.sparkSession, f"{path}/*"), INSPECTED_ENTRIES))
+        names = (entry.rsplit("/", 1)[1] for entry in find(rows.sparkSession, f"{path}/*"))
         if file_system.isFile(location) or not all(map(OUTPUT_ENTRY.fullmatch, names)):
             raise FileExistsError(f"{path} holds something other than an earlier output, and won't be replaced")
     return rows.write.mode("overwrite").options(**WRITE_OPTIONS)
@@ -69,7 +81,8 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:
     """Replace the Parquet table at ``path`` as a whole and return a scan of it."""
     replacing(rows, path).partitionBy(*partition_columns).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return scan.select(rows.columns) if partition_columns else scan
 
 
 def write_lines(rows: DataFrame, line: Column, path: str, compression: str = "none") -> None:

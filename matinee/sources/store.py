@@ -34,9 +34,14 @@ class Namespace:
 
     def entries(self, store: DataFrame) -> DataFrame:
         """The namespace's entries with their id. Look-alikes such as ``mf:07`` and ``mf:7:bak`` are not among them."""
-        entity_id = F.substr("store_key", F.lit(len(self.prefix) + 2)).try_cast("bigint")
-        candidates = store.where(self.has_prefix()).withColumn(self.id_column, entity_id)
-        return candidates.where(self.key() == F.col("store_key"))
+        return store.where(self.has_prefix() & self.holds()).withColumn(self.id_column, self._entity_id())
+
+    def holds(self) -> Column:
+        """Whether the row's ``store_key`` is a key of this namespace."""
+        return F.concat(F.lit(f"{self.prefix}:"), self._entity_id().cast("string")).eqNullSafe(F.col("store_key"))
+
+    def _entity_id(self) -> Column:
+        return F.substr("store_key", F.lit(len(self.prefix) + 2)).try_cast("bigint")
 
 
 # The key prefixes that serving expects.
@@ -81,6 +86,11 @@ def with_vector_measures(entries: DataFrame) -> DataFrame:
     return parsed.withColumns({"vector_length": F.array_size("emb"), "vector_norm": norm(F.col("emb"))}).drop("emb")
 
 
+def without_vectors(store: DataFrame) -> DataFrame:
+    """The store without its movie and user vector records."""
+    return store.where(~((MOVIE_VECTOR_KEYS.holds() | USER_VECTOR_KEYS.holds()) & (F.col("field_name") == "")))
+
+
 def upsert(store: DataFrame, entries: DataFrame) -> DataFrame:
     """The store with the entries put in. ``refreshed`` tells them from the old entries that stay."""
     kept = store.join(entries.select(ENTRY_KEY), ENTRY_KEY, "left_anti")

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.sources.files import is_complete
+
 # A table lies at one path or, like a rating log and its later deliveries, at several.
 Paths = str | Sequence[str]
 
@@ -28,6 +31,10 @@ SCHEMAS = {
     "score_requests": "request_id bigint, received_at timestamp_ntz, payload string",
 }
 
+# What a release folder holds for later jobs besides such tables: how it was made, and its built movies and users.
+RECIPE, CATALOG, PROFILES = RELEASE_TABLES = ("recipe", "catalog", "profiles")
+RECIPE_SCHEMA = "log_paths array<string>, inputs string, seed bigint"
+
 # Header CSV under RFC 4180, with padding kept as part of a value.
 CSV_OPTIONS = {
     "header": "true",
@@ -62,7 +69,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, be that a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, be that a file or a folder of files.
+
+    A release has no copy of the rating log; its recipe says where the parts of the log lie.
+    """
 
     spark: SparkSession
     folder: str
@@ -75,5 +85,24 @@ class Tables:
         """Where each of the tables lies."""
         return [self.path(name) for name in names]
 
+    @cached_property
+    def is_release(self) -> bool:
+        """Whether the folder was written by a release."""
+        return is_complete(self.spark, f"{self.folder}/{RECIPE}")
+
+    @cached_property
+    def log_paths(self) -> list[str]:
+        """Where the rating log lies."""
+        return self.built(RECIPE).first().log_paths if self.is_release else [self.path("ratings")]
+
+    def built(self, name: str) -> DataFrame:
+        """One of the ``RELEASE_TABLES``."""
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, self.path(name))
+        return self._ratings if name == "ratings" else read_table(self.spark, name, self.path(name))
+
+    @cached_property
+    def _ratings(self) -> DataFrame:
+        """One DataFrame for all uses, so that a job looks for its hot keys once."""
+        return read_table(self.spark, "ratings", self.log_paths)

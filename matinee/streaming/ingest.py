@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.sources.guard import guarded
 from matinee.sources.lines import number_lines, scan_text
 from matinee.sources.rating_log import RatingLog
-from matinee.streaming.runner import FILES_PER_BATCH, run
+from matinee.streaming.runner import FILES_PER_BATCH, file_reader, run
 
 
+@guarded
 def follow_rating_files(
     spark: SparkSession, folder: str, output: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
 ) -> DataFrame:
@@ -17,9 +19,9 @@ def follow_rating_files(
     log = RatingLog(spark, output)
 
     def apply(scanned: DataFrame, batch: int) -> None:
-        lines = number_lines(scanned, "ratings")
+        lines = number_lines(scanned, folder, "ratings")
         log.stage(lines, batch)
         log.commit(lines, batch)
 
-    run(scan_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder), output, apply, interval)
+    run(scan_text(file_reader(spark, files_per_batch), folder), output, apply, interval)
     return log.ledger()

@@ -5,7 +5,7 @@ that needs a join, is folded into the written table instead: there the batch ope
 stateful function would be handed all rows of a key in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.ratings import USER_ORDER, rating_date
@@ -21,48 +21,78 @@ from matinee.operators.statistics import TOTALS_SCHEMA, combine_totals, movie_st
 from matinee.sources import store
 from matinee.sources.batches import KeyedTable
 from matinee.sources.files import write_table
+from matinee.sources.guard import guarded
 from matinee.sources.tables import SCHEMAS
+from matinee.sources.workspace import cached, materialize
 from matinee.streaming.runner import Stream, run
 
 SUMMARY_SCHEMA = "movie_id bigint, rating_count bigint, avg_rating double"
 LEADERBOARD_SCHEMA = f"genre string, rank int, {SUMMARY_SCHEMA}"
+TOP_SCHEMA = "movie_id bigint, top_ratings array<struct<user_id: bigint, rating: double, ts: bigint>>"
+FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in USER_FEATURES.items())
+RECENT_SCHEMA = "recent array<struct<ts: bigint, movie_id: bigint, rating: double>>"
 
+# The tables that the jobs keep under their output folder: their columns, and then their keys.
+KEPT_TABLES = {
+    "current_ratings": (SCHEMAS["ratings"], "user_id", "movie_id"),
+    "profiles": (PROFILE_SCHEMA, "user_id"),
+    "movie_statistics": (SUMMARY_SCHEMA, "movie_id"),
+    "monthly_genres": (f"month_start date, genre string, {TOTALS_SCHEMA}", "month_start", "genre"),
+    "top_ratings": (TOP_SCHEMA, "movie_id"),
+    "user_features": (f"user_id bigint, last_ts bigint, {FEATURE_SCHEMA}, {RECENT_SCHEMA}", "user_id"),
+    "sums": ("user_id bigint, like_count bigint, total array<double>", "user_id"),
+    "records": (SCHEMAS["store_entries"], *store.ENTRY_KEY),
+}
 
+
+def read_kept_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The current rows of one of the ``KEPT_TABLES``. Its folder also holds superseded ones, so read it only so."""
+    return _kept_table(spark, output, name).read()
+
+
+def _kept_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
+    precedence = [F.desc("ts"), F.desc("rating")] if name == "current_ratings" else []
+    return KeyedTable(spark, f"{output}/{name}", *KEPT_TABLES[name], precedence=precedence)
+
+
+@guarded
 def follow_current_ratings(ratings: Stream, output: str, interval: str | None = None) -> DataFrame:
     """Keep each user's latest rating of each movie; of two in the same second, the higher.
 
     The table lets the later rating win rather than the later batch, so a batch is upserted without reading the table.
     """
-    spark, path, latest_first = ratings.sparkSession, f"{output}/current_ratings", [F.desc("ts"), F.desc("rating")]
-    table = KeyedTable(spark, path, SCHEMAS["ratings"], "user_id", "movie_id", precedence=latest_first)
+    table = _kept_table(ratings.sparkSession, output, "current_ratings")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        table.write(top_per_key(rows, table.keys, latest_first, 1), batch)
+        table.write(top_per_key(rows, table.keys, table.precedence, 1), batch)
 
     run(ratings, output, apply, interval)
     return table.read()
 
 
+@guarded
 def follow_user_profiles(ratings: Stream, output: str, interval: str | None = None) -> DataFrame:
     """Create a user on their first rating and keep their rating statistics."""
-    table = KeyedTable(ratings.sparkSession, f"{output}/profiles", PROFILE_SCHEMA, "user_id")
+    table = _kept_table(ratings.sparkSession, output, "profiles")
     run(user_profiles(ratings), output, table.write, interval, output_mode="update")
     return table.read()
 
 
+@guarded
 def follow_movie_summary(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the rating count and mean of every catalog movie."""
-    table = KeyedTable(ratings.sparkSession, f"{output}/movie_statistics", SUMMARY_SCHEMA, "movie_id")
+    table = _kept_table(ratings.sparkSession, output, "movie_statistics")
     run(movie_statistics(ratings), output, table.write, interval, output_mode="update")
     return with_rating_summary(movies.select("movie_id"), table.read())
 
 
+@guarded
 def follow_genre_leaderboard(
     ratings: Stream, movies: DataFrame, output: str, size: int = SHELF_SIZE, interval: str | None = None
 ) -> DataFrame:
     """Keep the best-rated movies of every genre. All movies keep their statistics, so one that drops out can return."""
     spark, path = ratings.sparkSession, f"{output}/leaderboard"
-    table = KeyedTable(spark, f"{output}/movie_statistics", SUMMARY_SCHEMA, "movie_id")
+    table = _kept_table(spark, output, "movie_statistics")
 
     def write_leaderboard() -> None:
         charts = genre_charts(with_rating_summary(describe_movies(movies), table.read()), size)
@@ -78,10 +108,10 @@ def follow_genre_leaderboard(
     return spark.read.schema(LEADERBOARD_SCHEMA).parquet(path)
 
 
+@guarded
 def follow_monthly_genres(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep ratings, likes and mean per genre and UTC month of event time, however long past the month is."""
-    schema = f"month_start date, genre string, {TOTALS_SCHEMA}"
-    table = KeyedTable(ratings.sparkSession, f"{output}/monthly_genres", schema, "month_start", "genre")
+    table = _kept_table(ratings.sparkSession, output, "monthly_genres")
 
     def apply(rows: DataFrame, batch: int) -> None:
         dated = rows.withColumn("month_start", F.trunc(rating_date(), "month"))
@@ -94,50 +124,52 @@ def follow_monthly_genres(ratings: Stream, movies: DataFrame, output: str, inter
     return with_statistics(table.read()).select(*table.keys, "rating_count", "like_count", "avg_rating")
 
 
+@guarded
 def follow_top_ratings(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the ten highest ratings of every catalog movie."""
-    schema = "movie_id bigint, top_ratings array<struct<user_id: bigint, rating: double, ts: bigint>>"
-    table = KeyedTable(ratings.sparkSession, f"{output}/top_ratings", schema, "movie_id")
+    table = _kept_table(ratings.sparkSession, output, "top_ratings")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        holders = table.read(before=batch, only=rows).select("movie_id", F.inline("top_ratings"))
-        table.write(top_rating_lists(ratings_of(rows, movies).unionByName(holders)), batch)
+        with cached(rows):
+            holders = table.read(before=batch, only=rows).select("movie_id", F.inline("top_ratings"))
+            table.write(top_rating_lists(ratings_of(rows, movies).unionByName(holders)), batch)
 
     run(ratings, output, apply, interval)
     ranked = table.read().select("movie_id", F.posexplode("top_ratings").alias("place", "top"))
     return ranked.select("movie_id", (F.col("place") + 1).alias("rank"), "top.*")
 
 
+@guarded
 def follow_user_features(ratings: Stream, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep the features of each user's latest sample.
 
     A row also holds the user's last 101 ratings, which is all that a late rating can still displace.
     """
-    features = ", ".join(f"{name} {kind}" for name, kind in USER_FEATURES.items())
-    recent = "recent array<struct<ts: bigint, movie_id: bigint, rating: double>>"
-    schema = f"user_id bigint, last_ts bigint, {features}, {recent}"
-    table = KeyedTable(ratings.sparkSession, f"{output}/user_features", schema, "user_id")
+    table = _kept_table(ratings.sparkSession, output, "user_features")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        remembered = table.read(before=batch, only=rows).select("user_id", F.inline("recent"))
         to_remember = F.collect_list(F.struct(*USER_ORDER)).alias("recent")
-        table.write(latest_user_features(rows.unionByName(remembered), movies, to_remember), batch)
+        with cached(rows):
+            remembered = table.read(before=batch, only=rows).select("user_id", F.inline("recent"))
+            table.write(latest_user_features(rows.unionByName(remembered), movies, to_remember), batch)
 
     run(ratings, output, apply, interval)
     return table.read().drop("recent")
 
 
+@guarded
 def follow_user_vectors(
     ratings: Stream, movie_vectors: DataFrame, output: str, interval: str | None = None
 ) -> DataFrame:
     """Keep every user's vector: its running sum in one table and, in another, the record that serving reads."""
     spark = ratings.sparkSession
-    sums = KeyedTable(spark, f"{output}/sums", "user_id bigint, like_count bigint, total array<double>", "user_id")
-    records = KeyedTable(spark, f"{output}/records", SCHEMAS["store_entries"], *store.ENTRY_KEY)
+    sums = _kept_table(spark, output, "sums")
+    records = _kept_table(spark, output, "records")
 
     def apply(rows: DataFrame, batch: int) -> None:
-        added = taste_totals(rows, movie_vectors).select(sums.columns)
-        per_user = added.unionByName(sums.read(before=batch, only=rows)).groupBy("user_id")
+        with cached(rows):
+            added = materialize(taste_totals(rows, movie_vectors).select(sums.columns))
+        per_user = added.unionByName(sums.read(before=batch, only=added)).groupBy("user_id")
         totals = per_user.agg(F.sum("like_count").alias("like_count"), vector_sum(F.col("total")).alias("total"))
         vectors = mean_vectors(sums.write(totals, batch)).withColumn("emb", F.col("emb").cast("array<float>"))
         records.write(store.vector_entries(vectors, store.USER_VECTOR_KEYS), batch)

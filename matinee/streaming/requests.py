@@ -1,18 +1,19 @@
 """Answering requests as they arrive. Answers are appended to a table, which each job returns when its stream stops."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matinee.operators.requests import answer_foryou_requests, requests_to
 from matinee.operators.retrieval import USER_POOL_SIZE
 from matinee.operators.scoring import rerank_requests
 from matinee.plans.serving import best_rated_pool, load_ranker, served_users
 from matinee.sources.batches import BatchTable
+from matinee.sources.guard import guarded
 from matinee.sources.tables import Tables
 from matinee.sources.workspace import materialize
 from matinee.streaming.runner import Stream, run
 
 
+@guarded
 def follow_score_requests(
     score_requests: Stream, ranker_dir: str, output: str, interval: str | None = None
 ) -> DataFrame:
@@ -25,12 +26,14 @@ def follow_score_requests(
     return answers.read()
 
 
+@guarded
 def follow_foryou_requests(
     api_requests: Stream, data_dir: str, output: str, ranker_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Answer every request for personal recommendations once, however often it is logged.
 
-    The pool and the users are prepared when the job starts, not per batch.
+    The pool and the users are prepared when the job starts, not per batch. The requests seen so far are kept in Spark's
+    state store, without a time limit, so a batch reads no earlier answers.
     """
     spark = api_requests.sparkSession
     tables = Tables(spark, data_dir)
@@ -38,10 +41,8 @@ def follow_foryou_requests(
     pool = best_rated_pool(tables, USER_POOL_SIZE, load_ranker(spark, ranker_dir) if ranker_dir else None)
     users = materialize(pool.with_factors(served_users(tables)))
 
-    def apply(rows: DataFrame, batch: int) -> None:
-        answered = answers.read(before=batch).where(F.col("rank") == 1)
-        asked = materialize(requests_to(rows, "foryou").join(answered, "request_id", "left_anti"))
-        answers.write(answer_foryou_requests(asked, pool, users), batch)
+    def apply(asked: DataFrame, batch: int) -> None:
+        answers.write(answer_foryou_requests(materialize(asked), pool, users), batch)
 
-    run(api_requests, output, apply, interval)
+    run(requests_to(api_requests, "foryou"), output, apply, interval)
     return answers.read()

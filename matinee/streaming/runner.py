@@ -5,6 +5,7 @@ from collections.abc import Callable
 from typing import NewType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from matinee.sources.tables import SCHEMAS, read_table
 from matinee.sources.workspace import new_folder, scope
@@ -14,11 +15,17 @@ Stream = NewType("Stream", DataFrame)
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
+ANY_FILE_AGE = "36500d"
+
+
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of every file that arrives. By default Spark skips those last modified a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
 
 
 def watch(spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Stream:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of the table ``name``."""
-    return Stream(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    return Stream(file_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder))
 
 
 def replay(spark: SparkSession, name: str, path: str, batches: int = REPLAY_BATCHES) -> Stream:

@@ -17,7 +17,7 @@ from matinee.queries import store
 from matinee.sources.sample_files import read_samples
 from matinee.sources.tables import Tables, read_table
 from matinee.sources.vector_files import load_model, read_vector_lines, save_model
-from tests.support import executed_plan, frame, rows_of, text_lines, write_rows
+from tests.support import Stop, executed_plan, frame, rows_of, stopping_at, text_lines, write_rows
 
 SAMPLE_HEADER = (
     "movieId,userId,rating,timestamp,label,releaseYear,movieGenre1,movieGenre2,movieGenre3,movieRatingCount,"
@@ -152,7 +152,9 @@ def test_a_model_is_checked_against_its_metadata(spark, tmp_path):
 
 def test_a_restart_uses_the_saved_model_and_leaves_one_line_per_user(spark, tables, tmp_path, monkeypatch):
     saved = [(1, [1.0, 0.0]), (3, [0.0, 1.0])]
-    save_model(frame(spark, saved, "movie_vectors"), 2, str(tmp_path / "model"))
+    monkeypatch.setattr(Item2Vec, "fit", lambda *_: frame(spark, saved, "movie_vectors"))
+    with stopping_at(embeddings, "write_vector_lines"), pytest.raises(Stop):
+        embeddings.train_embeddings(spark, tables.path("ratings"), str(tmp_path), dimensions=2)
     user_file = str(tmp_path / "user_vectors")
     expected = embeddings.write_user_vectors(spark, tables.path("ratings"), str(tmp_path / "model"), user_file, 2)
     monkeypatch.setattr(Item2Vec, "fit", lambda *_: pytest.fail("trained again"))
@@ -163,6 +165,19 @@ def test_a_restart_uses_the_saved_model_and_leaves_one_line_per_user(spark, tabl
     assert rows_of(read_vector_lines(spark, user_file, "user_id")) == rows_of(as_floats)
 
 
+def test_new_ratings_or_a_new_seed_are_no_restart(spark, tmp_path, monkeypatch):
+    log, output = tmp_path / "log", str(tmp_path / "out")
+    write_rows(log / "1.parquet", [(1, 1, 4.0, 1)], "ratings")
+    monkeypatch.setattr(Item2Vec, "fit", lambda *_: frame(spark, [(1, [1.0])], "movie_vectors"))
+    embeddings.train_embeddings(spark, str(log), output, dimensions=1)
+    with stopping_at(Item2Vec, "fit"):
+        with pytest.raises(Stop):
+            embeddings.train_embeddings(spark, str(log), output, dimensions=1, seed=1)
+        write_rows(log / "2.parquet", [(2, 1, 4.0, 1)], "ratings")
+        with pytest.raises(Stop):
+            embeddings.train_embeddings(spark, str(log), output, dimensions=1)
+
+
 def test_published_vectors_read_back_and_other_entries_stay(spark, tables):
     published = {row[:2]: row[2:] for row in store.publish_vectors(spark, tables.folder).collect()}
     for prefix, table in (("i2vEmb", "movie_vectors"), ("uEmb", "user_vectors")):

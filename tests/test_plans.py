@@ -1,10 +1,17 @@
 """The shape of physical plans, where it decides whether a query scales."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from matinee import settings
+from matinee.learning import sharded
+from matinee.learning.item2vec import Item2Vec
+from matinee.operators import skew
+from matinee.operators.histories import likes
 from matinee.queries import catalog, features, histories, reports, retrieval, scoring, store
+from matinee.sources.tables import Tables
 from tests.support import executed_plan, options
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -50,3 +57,23 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(rating,3.5)" in final_plan(histories.liked_sequences(spark, small_dir))
     assert "StringStartsWith(store_key,mf:)" in final_plan(store.load_store_features(spark, small_dir))
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in final_plan(catalog.movie_cards(spark, small_dir))
+
+
+@pytest.mark.parametrize("query", [histories.user_history_cards, reports.ranker_evaluation])
+def test_the_log_is_searched_for_hot_keys_once_per_key(spark, small_dir, query):
+    with patch.object(skew, "_sample_hot_sizes", wraps=skew._sample_hot_sizes) as sample:
+        query(spark, small_dir)
+    assert sorted(key for call in sample.call_args_list for key in call.args[1]) == ["movie_id", "user_id"]
+
+
+def test_a_training_pass_shuffles_and_sorts_no_examples(spark, small_dir):
+    plans = []
+
+    def recorded(rows, folder):
+        plans.append(final_plan(rows))
+        return rows
+
+    with options(spark, {settings.SHARD_ROWS.option: 500}), patch.object(sharded, "write_table", recorded):
+        Item2Vec(passes=1).fit(likes(Tables(spark, small_dir)["ratings"]))
+    above_examples = plans[0].split("FlatMapCoGroupsInArrow")[1].split("InMemoryTableScan")[0]
+    assert not re.search("Exchange|Sort", above_examples)

@@ -1,12 +1,19 @@
 """The release, and the command line that starts it and every other job."""
 
+import inspect
+from itertools import product
+from pathlib import Path
+
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from matinee import cli
 from matinee.plans.release import Release, run_release
-from matinee.sources.tables import Tables
-from tests.support import Stop, deliver, rows_of, stopping_at, write_rows
+from matinee.sources import store
+from matinee.sources.tables import Paths, Tables
+from matinee.streaming.runner import Stream
+from tests.support import Stop, deliver, rows_of, stopping_at, text_lines, write_rows
 
 
 def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_dir, tmp_path):
@@ -31,6 +38,13 @@ def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_d
     keys = {f"{prefix}:{user}" for prefix in ("uEmb", "uf") for user in users} | {"mf:1", "i2vEmb:1", "visit:1f"}
     assert keys <= set(outputs["store_entries.parquet"].store_key)
 
+    released = Tables(spark, str(tmp_path))
+    for namespace, table in ((store.MOVIE_VECTOR_KEYS, "movie_vectors"), (store.USER_VECTOR_KEYS, "user_vectors")):
+        stored = store.read_vectors(released["store_entries"], namespace).select(namespace.id_column, "emb")
+        assert rows_of(stored) == rows_of(released[table])
+    with pytest.raises(ValueError, match="another seed"):
+        run_release(spark, awkward_dir, str(tmp_path), seed=1)
+
 
 def test_log_ranker_and_deliveries_can_lie_outside_the_data_folder(spark, command, awkward_dir, tmp_path):
     previous, inbox, output = tmp_path / "previous", tmp_path / "inbox", tmp_path / "next"
@@ -43,6 +57,34 @@ def test_log_ranker_and_deliveries_can_lie_outside_the_data_folder(spark, comman
     lists = spark.read.parquet(str(output / "recommendations"))
     assert rows_of(lists.select("user_id", "movie_id")) == [(1, 1), (2, 1), (3, 1)]
 
+    assert Tables(spark, str(output))["ratings"].count() == 3
+    for log in logs:
+        Path(log).write_text("deliberately unreadable: serving from a release must not need the log")
+    for job in ("write-similar-movies", "write-recommendations", "export-genre-lists", "export-movie-documents"):
+        command(job, "--data-dir", output, "--output", tmp_path / job)
+    assert len(pd.read_parquet(tmp_path / "write-recommendations")) == 3
+    assert '"ratingNumber":3' in text_lines(tmp_path / "export-movie-documents")[0]
+    with pytest.raises(ValueError, match="other inputs"):
+        command("run-release", *inputs, "--output", output)
+
+
+@pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
+def test_no_job_writes_over_an_input(spark, command, job, tmp_path):
+    parameters = dict(inspect.signature(job).parameters)
+    paths = [name for name, own in parameters.items() if own.annotation in (str, str | None, Paths, DataFrame, Stream)]
+    paths = {name: f"{tmp_path}/{name}" for name in paths if name not in ("interval", "salt")}
+    outputs = paths.keys() & {"output", "quarantine"}
+    assert outputs and (inputs := paths.keys() - outputs - {"name"})
+    for output, source in product(outputs, inputs):
+        clashing = paths | {output: paths[source] + "/ratings.parquet" * source.endswith("_dir")}
+        words = [f"--{name.replace('_', '-')}={path}" for name, path in clashing.items()]
+        with pytest.raises(ValueError, match="would replace the input"):
+            command(job.__name__.replace("_", "-"), *words)
+        if "spark" in parameters:
+            with pytest.raises(ValueError, match="would replace the input"):
+                job(spark, **clashing)
+    assert not any(tmp_path.iterdir())
+
 
 def test_a_release_will_not_replace_its_input(spark, awkward_dir):
     with pytest.raises(ValueError, match="would replace the input"):

@@ -1,8 +1,10 @@
 """Batch tables and the shared workspace."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -30,10 +32,20 @@ def test_readers_of_a_keyed_table_start_at_its_latest_snapshot(spark, tmp_path):
     for batch in (0, 5, SNAPSHOT_INTERVAL, SNAPSHOT_INTERVAL, SNAPSHOT_INTERVAL + 1):
         table.write(frame(spark, [(-1, batch), (batch, None)], SCHEMA), batch)
     assert rows_of(table.read()) == [(-1, 17), (0, None), (5, None), (16, None), (17, None)]
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=16", "batch=17"}
+    assert {re.search(r"batch=\d+", name)[0] for name in table.read().inputFiles()} == {"batch=16", "batch=17"}
     assert rows_of(table.read(before=SNAPSHOT_INTERVAL)) == [(-1, 5), (0, None), (5, None)]
 
 
+def test_looking_up_keys_opens_only_their_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    table.write(frame(spark, [(key, 0) for key in range(200)], SCHEMA), 0)
+    table.write(frame(spark, [(8, 1)], SCHEMA), 1)
+    others = [part for part in tmp_path.rglob("part-*") if not {7, 8} & set(pq.ParquetFile(part).read()[0].to_pylist())]
+    for part in others:
+        part.write_text("deliberately unreadable")
+    assert len(others) > 50 and rows_of(table.read(2, only=frame(spark, [(7,), (8,)], "key int"))) == [(7, 0), (8, 1)]
+
+
 def test_precedence_outranks_a_later_batch_also_in_a_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", precedence=[F.desc("value")])
     table.write(frame(spark, [(1, 9), (2, 1)], SCHEMA), 0)
@@ -53,6 +65,13 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_one_foreign_file_among_many_parts_protects_a_folder(spark, tmp_path):
+    for name in [*(f"part-{number:05}" for number in range(150)), "thesis.txt"]:
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+
+
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     def folder_of(table):
         return Path(urlparse(table.inputFiles()[0]).path).parent

@@ -1,5 +1,8 @@
 """Streams that are stopped in the middle of a batch and started again."""
 
+import os
+import time
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,12 +14,12 @@ from matinee.functions.vectors import each_component
 from matinee.queries import catalog, embeddings, features, streams
 from matinee.queries.requests import FORYOU_ANSWERS_SQL
 from matinee.sources import store
-from matinee.sources.batches import BatchTable, KeyedTable
+from matinee.sources.batches import BatchTable
 from matinee.sources.rating_log import RatingLog
 from matinee.sources.tables import SCHEMAS, Tables
 from matinee.streaming import ingest, ratings, requests
 from matinee.streaming.runner import replay, run, watch
-from tests.support import assert_same_rows, deliver, rows_of, run_sql, stopping_after_batch, stopping_at
+from tests.support import assert_same_rows, deliver, rows_of, run_sql, stopping_after_batch, stopping_at, write_rows
 
 
 @pytest.fixture
@@ -61,7 +64,7 @@ def test_user_vectors_and_their_records_resume(spark, awkward_dir, interrupted,
     users = interrupted(ratings.follow_user_vectors, "ratings", Tables(spark, awkward_dir)["movie_vectors"])
     components = users.select("user_id", "like_count", each_component(F.col("emb")))
     assert_same_rows(components.toArrow(), run_sql(embeddings.USER_VECTOR_COMPONENTS_SQL, awkward_dir))
-    records = KeyedTable(spark, str(tmp_path / "out" / "records"), SCHEMAS["store_entries"], *store.ENTRY_KEY).read()
+    records = ratings.read_kept_table(spark, str(tmp_path / "out"), "records")
     served = store.read_vectors(records, store.USER_VECTOR_KEYS).select("user_id", "emb")
     assert rows_of(served) == rows_of(users.select("user_id", F.col("emb").cast("array<float>")))
 
@@ -94,6 +97,19 @@ def test_rating_files_are_picked_up_as_they_arrive(spark, tmp_path):
     assert len(pd.read_parquet(f"{output}/ratings")) == len(pd.read_parquet(f"{output}/quarantine")) == 2
 
 
+def test_a_file_that_was_last_modified_long_ago_still_counts(spark, tmp_path):
+    tables, texts = tmp_path / "tables", tmp_path / "texts"
+    for user, age_days in ((1, 0), (2, 10), (3, 400)):
+        write_rows(table := tables / f"{user}.parquet", [(user, 1, 4.0, 1)], "ratings")
+        deliver(text := texts / str(user) / "ratings.csv", "userId,movieId,rating,timestamp", f"{user},1,4.0,1")
+        for path in (table, text):
+            os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        profiles = ratings.follow_user_profiles(watch(spark, "ratings", str(tables)), str(tmp_path / "profiles"))
+        ledger = ingest.follow_rating_files(spark, str(texts), str(tmp_path / "log"))
+    assert rows_of(profiles.select("user_id", "rating_count")) == [(1, 1), (2, 1), (3, 1)]
+    assert [row[:2] for row in rows_of(ledger)] == [(f"{user}/ratings.csv", 1) for user in (1, 2, 3)]
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, awkward_dir, tmp_path):
     tables, copy = Tables(spark, awkward_dir), BatchTable(spark, str(tmp_path / "copy"), SCHEMAS["ratings"])
     run(replay(spark, "ratings", tables.path("ratings")), str(tmp_path), copy.write)

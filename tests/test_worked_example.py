@@ -2,9 +2,12 @@
 
 import pytest
 
+from matinee import settings
 from matinee.operators import catalog, charts, embeddings, features, histories, profiles
-from matinee.operators.retrieval import Pool
-from tests.support import frame, rows_of
+from matinee.operators.evaluation import hit_rate
+from matinee.operators.ranking import Ranker
+from matinee.operators.retrieval import USER_POOL_SIZE, Pool
+from tests.support import frame, options, rows_of
 
 
 @pytest.fixture
@@ -96,7 +99,7 @@ def test_sequences_and_user_vectors(ratings, vectors):
 
 
 def test_retrieval_keeps_movies_without_a_vector_at_the_end(movies, ratings, vectors):
-    pool = Pool(movies, ratings, vectors, size=10)
+    pool = Pool(catalog.movie_summary(movies, ratings), vectors, size=10)
     _, _, similar, cosines = zip(*rows_of(pool.similar_movies(vectors.where("movie_id = 1"))))
     assert similar == (1, 4, 2, 3, 5)
     assert cosines == pytest.approx((1, 0.707107, 0, -1, -1))
@@ -104,3 +107,29 @@ def test_retrieval_keeps_movies_without_a_vector_at_the_end(movies, ratings, vec
     users = embeddings.user_vectors(histories.likes(ratings), vectors, dimensions=2)
     assert [row[2] for row in rows_of(pool.candidates(users))] == [4, 1, 2, 3, 5, 1, 2, 3, 4, 5]
     assert [row[2] for row in rows_of(pool.candidates(users, size=3, seen=ratings))] == [5, 1, 2, 4]
+
+
+def pool_of(spark, movies, vectors, ranker=None):
+    """A pool of 1,000 out of movies that are rated the worse the higher their id."""
+    summary = frame(spark, [(key, 5 - key / 1_000) for key in range(movies)], "movie_id bigint, avg_rating double")
+    return Pool(summary, frame(spark, vectors, "movie_vectors"), USER_POOL_SIZE, ranker)
+
+
+def test_a_target_outranks_a_pool_without_vectors(spark):
+    pool = pool_of(spark, 1_002, [(1_000, [1.0] * 10), (1_001, [2.0] * 10)])
+    liked = frame(spark, [(1, 1_000, 1), (1, 1_001, 2)], "user_id bigint, movie_id bigint, ts bigint")
+    assert rows_of(hit_rate(liked, pool, cutoffs=[1])) == [(1, 1, 0, 1, 0)]
+
+
+@pytest.mark.parametrize("broadcast", [20_000, 10])
+def test_the_ranker_sees_the_closest_500_of_the_best_rated_1000(spark, broadcast):
+    # The higher its id, the closer a movie is to the user and the less the ranker likes it.
+    vectors = [(movie, [1.0, (1_100 - movie) / 1_000]) for movie in range(1_100)]
+    ranker = Ranker.from_frames(
+        frame(spark, [(movie, [-float(movie)]) for movie in range(1_100)], "ranker_movies"),
+        frame(spark, [(1, [0.0])], "ranker_users"),
+        frame(spark, [(0, 2, 1, [1.0, 1.0], [0.0])], "ranker_layers"),
+    )
+    with options(spark, {settings.BROADCAST_VECTORS.option: broadcast}):
+        lists = pool_of(spark, 1_100, vectors, ranker).recommend(frame(spark, [(1, [1.0, 0.0])], "user_vectors"), 600)
+        assert [movie for _, movie in rows_of(lists.select("rank", "movie_id"))] == list(range(500, 1_000))
