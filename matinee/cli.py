@@ -94,11 +94,11 @@ JOBS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable], purpose: str) -> argparse.ArgumentParser:
     """A parser with one subcommand per job, described by the job's docstring."""
-    parser = argparse.ArgumentParser(prog="matinee", description="The data work of a movie recommender.")
+    parser = argparse.ArgumentParser(prog="matinee", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -108,9 +108,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Sequence[Callable] = JOBS,
+    purpose: str = "The data work of a movie recommender.",
+) -> None:
     """Run one job, then remove the intermediate tables that it wrote."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs, purpose).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
     spark = build_session(f"matinee {_dashed(options.job.__name__)}")
