@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from matinee.llm.columns import through_kernel, whole_text
 from matinee.llm.kernels.bpe import decoder, encoder
 
-# The pre-tokens of GPT-2. None of them continues from a visible character into white space.
+# The pre-tokens of GPT-2, and some of the characters into which none of them continues from the end of a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_ENDS = b" \n.,"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,7 +38,7 @@ class BytePairCodec:
     def encode(self, rows: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
         """Add or replace the column ``output``, an array of ids. A null or empty text has none. All rows stay."""
         ranks, pattern = self.ranks, self.pattern
-        separators = b" \n" if pattern == SPLIT_PATTERN else b""
+        separators = WORD_ENDS if pattern == SPLIT_PATTERN else b""
 
         def start():
             return encoder(ranks.value, pattern, separators)

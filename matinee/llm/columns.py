@@ -7,7 +7,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import settings
-from matinee.llm.kernels.texts import per_task
+from matinee.llm.kernels.texts import per_batch
 
 # In Spark's regular expressions white space is U+0020 and U+0009 to U+000D, and nothing else.
 WORD = r"\S+"
@@ -34,6 +34,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def through_kernel(spark: SparkSession, start: Callable[[], Callable], column: Column, result_type: str) -> Column:
-    """Map a column in Arrow batches of a few megabytes. ``start`` is called once per task and returns the mapping."""
+    """Map a column in Arrow batches of a few megabytes. ``start`` runs once per worker and returns the mapping."""
     settings.batch_arrow_by_bytes(spark)
-    return F.arrow_udf(per_task(start), result_type)(column)
+    return F.arrow_udf(per_batch(start, spark.sparkContext.broadcast([])), result_type)(column)

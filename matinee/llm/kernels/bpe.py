@@ -1,16 +1,15 @@
 """Byte-pair merging driven by a bucket queue over merge ranks."""
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 
 from matinee.kernels.arrays import is_present, lengths
-from matinee.llm.kernels.ranges import as_lists, bounds_of, from_lists, sums
+from matinee.llm.kernels.ranges import as_lists, bounds_of, sums
 from matinee.llm.kernels.texts import Memo, as_list, byte_view, from_bytes, split_chunks
 
 # A leaf of the bitmap covers 256 ranks.
@@ -96,29 +95,32 @@ def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
     return ids
 
 
-def ids_by_chunk(texts: pa.Array, separators: bytes, encode: Callable[[list[str]], list[bytes]]) -> pa.ListArray:
-    """The ids of each text, given a function from its chunks to their ids as packed 32-bit integers."""
+def ids_by_chunk(texts: pa.Array, separators: bytes, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, given the mapping from different chunks to their ids."""
     chunks = split_chunks(texts, separators)
-    data, bounds = byte_view(pa.array(encode(as_list(chunks.distinct)), pa.large_binary()))
-    ids, chunk_bounds = from_lists(as_lists(data.view(np.int32), bounds // 4).take(chunks.codes))
-    return as_lists(ids, chunk_bounds[chunks.bounds])
+    ids = encode(chunks.distinct).take(chunks.codes)
+    return pa.ListArray.from_arrays(ids.offsets.take(chunks.bounds), ids.values)
+
+
+def id_lists(lists: Iterable[Iterable[int]]) -> pa.ListArray:
+    """Lists of ids as an Arrow array, without holding them all as Python objects."""
+    ids, bounds = array("i"), [0]
+    for own in lists:
+        ids.extend(own)
+        bounds.append(len(ids))
+    return as_lists(np.array(ids, np.int32), np.array(bounds))
 
 
 def encoder(ranks: dict[bytes, int], pattern: str, separators: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """The mapping from texts to ids. No match of the pattern may reach across a cut at the separators."""
-    queue, find_pieces = RankQueue(max(ranks.values())), regex.compile(pattern).findall
-
-    @Memo
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        return [array("i", merge(piece.encode(), ranks, queue)).tobytes() for piece in pieces]
+    queue, find_pieces = RankQueue(max(ranks.values())), regex.compile(pattern).finditer
 
-    @Memo
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        pieces = [find_pieces(chunk) for chunk in chunks]
-        encoded = iter(encode_pieces(list(chain.from_iterable(pieces))))
-        return [b"".join(islice(encoded, len(own))) for own in pieces]
+    def encode(chunk: str) -> Iterator[int]:
+        for piece in find_pieces(chunk):
+            yield from merge(piece[0].encode(), ranks, queue)
 
-    return lambda texts: ids_by_chunk(texts, separators, encode_chunks)
+    memo = Memo(lambda chunks: id_lists(map(encode, as_list(chunks))))
+    return lambda texts: ids_by_chunk(texts, separators, memo)
 
 
 def decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.BinaryArray]:

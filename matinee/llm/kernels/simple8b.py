@@ -33,30 +33,27 @@ def pack(values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     Packing is greedy. The best selector is worked out for every position, and then all blocks step from word to word
     together.
     """
-    values = values.astype(np.uint64)
     selectors = _widest_selectors(values, blocks)
-    run_bounds = runs(values)
-    run_ends = np.repeat(run_bounds[1:], np.diff(run_bounds))
+    values = values.astype(np.uint64)
+    taken = COUNT_BY_SELECTOR.take(selectors)
+    repeats, run = _runs_ahead(values, blocks)
+    as_run = (run > taken[repeats]) & (values[repeats] >> RUN_VALUE_BITS == 0)
+    selectors[repeats[as_run]], taken[repeats[as_run]] = RUN, run[as_run]
 
-    taken = np.zeros(len(values), np.int32)
+    is_start = np.zeros(len(values), bool)
     cursors, ends = blocks[:-1], blocks[1:]
-    while (unfinished := cursors < ends).any():
-        cursors, ends = cursors[unfinished], ends[unfinished]
-        count = COUNT_BY_SELECTOR[selectors[cursors]]
-        run = np.minimum(np.minimum(run_ends[cursors], ends) - cursors, LONGEST_RUN)
-        as_run = (run > count) & (values[cursors] >> RUN_VALUE_BITS == 0)
-        selectors[cursors[as_run]] = RUN
-        taken[cursors] = np.where(as_run, run, count)
-        cursors = cursors + taken[cursors]
-
-    starts = np.flatnonzero(taken)
+    while len(cursors := cursors[unfinished := cursors < ends]):
+        is_start[cursors] = True
+        cursors, ends = cursors + taken[cursors], ends[unfinished]
+
+    starts = np.flatnonzero(is_start)
     selectors = selectors[starts]
     words = selectors.astype(np.uint64) << PAYLOAD_BITS
     for selector, width in enumerate(WIDTHS, FIRST_PACKED):
         if len(own := np.flatnonzero(selectors == selector)):
             first, payload = starts[own], words[own]
             for slot in range(PAYLOAD_BITS // width):
-                payload |= _low_bits(values[first + slot], width) << slot * width
+                payload |= _low_bits(values[slot:].take(first), width) << slot * width
             words[own] = payload
     own = np.flatnonzero(selectors == RUN)
     words[own] |= taken[starts[own]].astype(np.uint64) << RUN_VALUE_BITS | values[starts[own]]
@@ -92,14 +89,25 @@ def _low_bits(values: np.ndarray, count: int) -> np.ndarray:
 
 def _widest_selectors(values: np.ndarray, blocks: np.ndarray) -> np.ndarray:
     """For each position, the selector that packs the most values of its block from there on."""
-    capacity = COUNT_BY_BITS[np.frexp(values.astype(np.float64))[1]]
-    left_in_block = np.repeat(blocks[1:], np.diff(blocks)) - np.arange(len(values))
-    allowed = np.minimum(capacity, left_in_block).astype(np.uint8)
+    # Rounding to a float may overstate a bit length, but never understates it.
+    allowed = COUNT_BY_BITS.take(np.frexp(values.astype(np.float32))[1])
+    joining = np.pad(allowed, (0, PAYLOAD_BITS))
+    joining[blocks] = 0
     selectors = np.full(len(values), FIRST_PACKED, np.uint8)
     for count in range(2, PAYLOAD_BITS + 1):
-        np.minimum(allowed[: 1 - count], capacity[count - 1 :], out=allowed[: 1 - count])
+        np.minimum(allowed, joining[count - 1 :][: len(values)], out=allowed)
         if not (fits := allowed >= count).any():
             break
         if count in COUNTS:
             selectors += fits
     return selectors
+
+
+def _runs_ahead(values: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions whose value is repeated next in their block, and the length of the run from each."""
+    continues = np.zeros(len(values) + 1, bool)
+    continues[1:-1] = values[1:] == values[:-1]
+    continues[blocks] = False
+    repeats = np.flatnonzero(continues) - 1
+    bounds = runs(repeats - np.arange(len(repeats)))
+    return repeats, np.minimum(np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(repeats)) + 1, LONGEST_RUN)

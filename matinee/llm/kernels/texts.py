@@ -7,16 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 
 from matinee.llm.kernels.ranges import bounds_of
 
 # White space beyond ASCII is two bytes long and starts with the first of these, or three and starts with another.
 TWO_BYTE_SPACE_LEAD = 0xC2
-THREE_BYTE_SPACE_LEADS = (0xE1, 0xE2, 0xE3)
+IS_THREE_BYTE_SPACE_LEAD = np.isin(np.arange(256), (0xE1, 0xE2, 0xE3))
+IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-# A memo forgets everything once its keys weigh this much; each weighs its length plus a fixed amount.
-MEMO_WEIGHT = 20_000_000
-MEMO_ENTRY_WEIGHT = 32
+# A memo that outgrows this many bytes forgets the half of its entries that were used longest ago.
+MEMO_BYTES = 40_000_000
 
 # The multipliers of the SplitMix64 finalizer.
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -36,26 +37,45 @@ class Pieces(NamedTuple):
 
 
 class Memo:
-    """A function of a list of strings that computes each string's result once, in bounded memory."""
-
-    def __init__(self, compute: Callable[[list], list]):
-        self.compute, self.known, self.weight = compute, {}, 0
-
-    def __call__(self, keys: list) -> list:
-        if self.weight > MEMO_WEIGHT:
-            self.known, self.weight = {}, 0
-        known = self.known
-        missing = list({key for key in keys if key not in known})
-        known.update(zip(missing, self.compute(missing), strict=True))
-        self.weight += sum(map(len, missing)) + MEMO_ENTRY_WEIGHT * len(missing)
-        return [known[key] for key in keys]
-
-
-def per_task(start: Callable[[], Callable[[pa.Array], pa.Array]]) -> Callable:
-    """The iterator function that sets up a mapping once and applies it to each batch."""
+    """A mapping of an array of different strings that remembers its results from call to call, in bounded memory."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self.compute, self.calls = compute, 0
+        self.keys, self.last_used = pa.array([], pa.string()), np.empty(0, np.int32)
+        self.values = compute(self.keys)
+
+    def __call__(self, wanted: pa.Array) -> pa.Array:
+        if self.keys.nbytes + self.values.nbytes + self.last_used.nbytes > MEMO_BYTES:
+            kept = np.argsort(self.last_used, kind="stable")[(len(self.keys) + 1) // 2 :]
+            self.keys, self.values, self.last_used = self.keys.take(kept), self.values.take(kept), self.last_used[kept]
+        asked_at = pc.index_in(self.keys, wanted).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_at >= 0)
+        places = np.full(len(wanted), -1)
+        places[asked_at[known]] = known
+
+        missing = wanted.filter(places < 0)
+        places[places < 0] = len(self.keys) + np.arange(len(missing))
+        self.values = pa.concat_arrays([self.values, self.compute(missing)])
+        self.keys = pa.concat_arrays([self.keys, missing])
+        self.calls += 1
+        self.last_used = np.pad(self.last_used, (0, len(missing)))
+        self.last_used[places] = self.calls
+        return self.values.take(places)
+
+
+def started(start: Callable[[], Callable], slot: Broadcast) -> Callable:
+    """The result of ``start``, kept in a broadcast empty list, of which a Python worker has one copy for all its tasks."""
+    if not slot.value:
+        slot.value.append(start())
+    return slot.value[0]
+
+
+def per_batch(start: Callable[[], Callable[[pa.Array], pa.Array]], slot: Broadcast) -> Callable:
+    """The iterator function that applies the mapping which ``start`` returns to each batch."""
 
     def kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(start(), batches)
+        for batch in batches:
+            yield started(start, slot)(batch)
 
     return kernel
 
@@ -81,14 +101,20 @@ def split_words(texts: pa.Array) -> Pieces:
 
 
 def split_chunks(texts: pa.Array, separators: bytes) -> Pieces:
-    """Cut the texts before every separator that directly follows something other than white space. Nothing is lost."""
+    """Cut the texts before separators that end a word. Nothing is lost.
+
+    White space ends a word if something else precedes it, and any other separator if an ASCII letter does.
+    """
     data, bounds = byte_view(texts)
     is_start = np.zeros(len(data) + 1, bool)
+    padded = np.pad(data, (3, 0))
     for separator in separators:
         found = np.flatnonzero(data == separator)
-        last, second_last, third_last = (data[np.maximum(found - back, 0)] for back in (1, 2, 3))
-        maybe_space = (last <= 0x20) | (second_last == TWO_BYTE_SPACE_LEAD) | np.isin(third_last, THREE_BYTE_SPACE_LEADS)
-        is_start[found[~maybe_space]] = True
+        third_last, second_last, last = (padded[skipped:].take(found) for skipped in range(3))
+        if separator > 0x20:
+            is_start[found] = IS_ASCII_LETTER.take(last)
+        else:
+            is_start[found] = (last > 0x20) & (second_last != TWO_BYTE_SPACE_LEAD) & ~IS_THREE_BYTE_SPACE_LEAD[third_last]
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return _pieces(from_bytes(data, starts).view(pa.string()), np.searchsorted(starts, bounds))

@@ -1,50 +1,66 @@
 """From texts to records of packed token ids, and back to ids."""
 
-from array import array
+import os
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
-from itertools import batched
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from matinee.llm.kernels import simple8b
-from matinee.llm.kernels.bpe import ids_by_chunk
+from matinee.llm.kernels.bpe import id_lists, ids_by_chunk
 from matinee.llm.kernels.ranges import as_lists, bounds_of, expand, from_lists, portions
-from matinee.llm.kernels.texts import Memo, byte_view, from_bytes
+from matinee.llm.kernels.texts import Memo, as_list, byte_view, from_bytes, started
 
 BLOCK_IDS = 1_024
 WORD_TYPE = np.dtype("<u8")
+PACKED_AT_ONCE = 400_000
 
-# Chunks handed to the tokenizer at once, and ids packed at once.
-TOKENIZED_CHUNKS = 5_000
-PACKED_IDS = 400_000
+# A chunk that is certainly one pre-token of a byte-level tokenizer.
+PLAIN_WORD = r"\A ?\p{L}+\z"
 
+# Such a tokenizer spells a visible byte as its Latin-1 character, and the others, in order, from U+0100 on.
+HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_SPELLING = "".join(chr(256 + HIDDEN_BYTES.index(byte) if byte in HIDDEN_BYTES else byte) for byte in range(256))
 
-def text_encoder(tokenizer: Tokenizer, separators: bytes) -> Callable[[pa.Array], pa.ListArray]:
-    """The mapping from texts to ids, which gives each different chunk to the tokenizer once."""
+
+def text_encoder(definition: str, separators: bytes, match_special: bool) -> Callable[[pa.Array], pa.ListArray]:
+    """The mapping from texts to ids, which gives each different chunk to the tokenizer once.
+
+    Separators are for a byte-level tokenizer only. Its plain words go straight to its model, which is much faster.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not match_special
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
+
+    def encode(chunk: bytes, is_plain: bool) -> Iterator[int]:
+        if is_plain and separators:
+            return map(id_of, tokenize(charmap_decode(chunk, "strict", BYTE_SPELLING)[0]))
+        return tokenizer.encode_batch_fast([chunk.decode()], add_special_tokens=False)[0].ids
 
     @Memo
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        return [
-            array("i", encoding.ids).tobytes()
-            for some in batched(chunks, TOKENIZED_CHUNKS)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def encode_all(chunks: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(chunks, PLAIN_WORD)
+        return id_lists(map(encode, as_list(chunks.view(pa.binary())), as_list(is_plain)))
 
-    return lambda texts: ids_by_chunk(texts, separators, encode_chunks)
+    return lambda texts: ids_by_chunk(texts, separators, encode_all)
 
 
 def shard_records(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, separators: bytes, end_id: int, match_special: bool
+    batches: Iterator[pa.RecordBatch], start: Callable[[], Callable], slot: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn one shard's ordered ``doc_id`` and ``text`` into its records."""
-    tokenizer.value.encode_special_tokens = not match_special
-    encode, written = text_encoder(tokenizer.value, separators), 0
+    """Turn one shard's ordered ``doc_id`` and ``text`` into its records, by the encoder that ``start`` returns."""
+    written = 0
     for batch in batches:
-        lists = encode(batch["text"])
-        for part in portions(np.diff(lists.offsets), PACKED_IDS):
+        lists = started(start, slot)(batch["text"])
+        for part in portions(np.diff(lists.offsets), PACKED_AT_ONCE):
             ids, bounds = from_lists(lists[part])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             places = {"doc_id": batch["doc_id"][part], "offset": written + bounds[:-1], "n_tokens": np.diff(bounds)}

@@ -70,11 +70,11 @@ def safe_separators(scores: dict[str, float], byte_fallback: bool) -> bytes:
 def chunk_counter(scores: dict[str, float], byte_fallback: bool) -> Callable[[pa.Array], pa.Array]:
     """The mapping from normalized texts to their numbers of pieces."""
     counter, separators = PieceCounter(scores, byte_fallback), safe_separators(scores, byte_fallback)
-    count_chunks = Memo(lambda chunks: [counter.count(chunk) for chunk in chunks])
+    count_chunks = Memo(lambda chunks: pa.array(map(counter.count, as_list(chunks)), pa.int64()))
 
     def count(texts: pa.Array) -> pa.Array:
         chunks = split_chunks(texts, separators)
-        counts = np.array(count_chunks(as_list(chunks.distinct)), np.int64)
+        counts = count_chunks(chunks.distinct).to_numpy()
         return pa.array(sums(counts[chunks.codes], chunks.bounds))
 
     return count

@@ -12,16 +12,17 @@ executor leaves no half-written shard.
 """
 
 import json
+import re
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from matinee import settings
+from matinee.llm.bpe import WORD_ENDS
 from matinee.llm.columns import through_kernel, whole_text
-from matinee.llm.kernels.token_files import BLOCK_IDS, WORD_TYPE, shard_records, unpack_ids
+from matinee.llm.kernels.token_files import BLOCK_IDS, WORD_TYPE, shard_records, text_encoder, unpack_ids
 from matinee.sources.files import WRITE_OPTIONS
 
 RECORD_SCHEMA = "doc_id bigint, offset bigint, n_tokens bigint, block_offsets array<int>, words binary"
@@ -42,15 +43,13 @@ def write_token_files(
     spark = documents.sparkSession
     settings.batch_arrow_by_bytes(spark)
     definition = Path(tokenizer_path).read_text("utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    separators = WORD_ENDS if _splits_after_words(json.loads(definition)) else b""
+    shared = spark.sparkContext.broadcast(definition)
     kernel = partial(
         shard_records,
-        tokenizer=spark.sparkContext.broadcast(tokenizer),
-        separators=b" \n" if _splits_before_white_space(json.loads(definition)) else b"",
+        start=lambda: text_encoder(shared.value, separators, match_special),
+        slot=spark.sparkContext.broadcast([]),
         end_id=end_id,
-        match_special=match_special,
     )
     # The source partition comes last in the order, so that even a run of identical rows is divided among shards.
     order = {"tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
@@ -99,8 +98,8 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{RECORD_SCHEMA}, shard int").parquet(f"{folder}/shards")
 
 
-def _splits_before_white_space(definition: dict) -> bool:
-    """Whether a text may be cut between a word and the white space after it without changing its ids."""
+def _splits_after_words(definition: dict) -> bool:
+    """Whether a text may be cut after its words without changing its ids, and no word holds an added token."""
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
     return (
@@ -108,5 +107,5 @@ def _splits_before_white_space(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and all(re.fullmatch(r"<[^\s.,]+>", token["content"]) and not token["rstrip"] for token in added)
     )
