@@ -44,21 +44,21 @@ def completion_items(passages: DataFrame) -> DataFrame:
 class Decontamination:
     """Searches documents for test items with an ``item_id``, a ``question`` and an ``answer``.
 
-    Questions, and answers of ``min_answer_words`` or more, are indexed in entries of up to ``stride`` words. A passage
+    Questions, and answers of ``telling_words`` or more, are indexed in entries of up to ``stride`` words. A passage
     of twice that length starts at every stride, so a copied entry lies whole in one of them. A passage retrieves all
     entries on which it scores ``min_score`` of what they score on themselves.
 
-    A field's overlap is the share of its words in runs of ``run_words`` that occur around the passage. An item has
-    leaked if its question or an indexed answer reaches ``min_overlap``. Case, punctuation and spacing don't matter.
-    A null field is empty, a question of one word is not looked for, and repeated items count once. A shard of the
-    index holds about ``shard_words`` words.
+    A field's overlap is the share of its words in runs of ``run_words`` that occur around the passage. A retrieved item
+    has leaked if its question or an indexed answer reaches ``min_overlap``, or if ``telling_words`` of it are quoted in
+    a row. Case, punctuation and spacing don't matter. A null field is empty, a question of one word is not looked for,
+    and repeated items count once. A shard of the index holds about ``shard_words`` words.
     """
 
     stride: int = 64
-    min_score: float = 0.35
+    min_score: float = 0.25
     run_words: int = 4
     min_overlap: float = 0.7
-    min_answer_words: int = 13
+    telling_words: int = 13
     shard_words: int = 1_000_000
 
     def find_leaks(self, documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ class Decontamination:
         items = items.select(F.col("item_id").cast("bigint"), *words).withColumns(words).distinct()
         items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
-        long_answer = F.when(F.size("answer") >= self.min_answer_words, F.col("answer"))
+        long_answer = F.when(F.size("answer") >= self.telling_words, F.col("answer"))
         fields = items.select("item", F.explode(F.array("question", long_answer)).alias("words"))
         fields = fields.where(F.size("words") >= TERM_WORDS)
         # The last entry of a field reaches back, so that it is as long as the others.
@@ -111,7 +111,7 @@ class Decontamination:
             min_score=self.min_score,
             run_words=self.run_words,
             min_overlap=self.min_overlap,
-            min_answer_words=self.min_answer_words,
+            telling_words=self.telling_words,
         )
         for number in range(shards):
             if len(own := index.where(F.pmod(F.xxhash64("item"), F.lit(shards)) == number).toArrow()):

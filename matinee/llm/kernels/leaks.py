@@ -56,10 +56,10 @@ class LeakSearch:
     """
 
     def __init__(
-        self, items: pa.Table, stride: int, min_score: float, run_words: int, min_overlap: float, min_answer_words: int
+        self, items: pa.Table, stride: int, min_score: float, run_words: int, min_overlap: float, telling_words: int
     ):
         self.stride, self.min_score, self.run_words = stride, min_score, run_words
-        self.min_overlap, self.min_answer_words = min_overlap, min_answer_words
+        self.min_overlap, self.telling_words = min_overlap, telling_words
         self.item_ids = items["item_id"].to_pylist()
         self.fields = [from_lists(items[name].combine_chunks()) for name in ("question", "answer")]
         entries = items["entries"].combine_chunks()
@@ -101,16 +101,22 @@ class LeakSearch:
         reach = len(question) + len(answer)
         around = text[max(word_no - reach, 0) : word_no + 2 * self.stride + reach]
         asked, answered = self._overlap(question, around), self._overlap(answer, around)
-        is_leak = asked >= self.min_overlap or (answered >= self.min_overlap and len(answer) >= self.min_answer_words)
-        return (asked, answered) if is_leak else None
+        is_leak = asked >= self.min_overlap or (answered >= self.min_overlap and len(answer) >= self.telling_words)
+        if is_leak or _shared_runs(np.append(question, answer), around, self.telling_words).any():
+            return asked, answered
+        return None
 
     def _overlap(self, field: np.ndarray, text: np.ndarray) -> float:
         """The share of the field's words that lie in a run of words which the text has too."""
         if not len(field):
             return 0.0
         size = min(self.run_words, len(field))
-        is_found = locate(np.sort(ngram_hashes(text, size)), ngram_hashes(field, size))[0]
-        return np.count_nonzero(np.convolve(is_found, np.ones(size))) / len(field)
+        return np.count_nonzero(np.convolve(_shared_runs(field, text, size), np.ones(size))) / len(field)
+
+
+def _shared_runs(words: np.ndarray, text: np.ndarray, size: int) -> np.ndarray:
+    """Which runs of ``size`` of the words the text has too."""
+    return locate(np.sort(ngram_hashes(text, size)), ngram_hashes(words, size))[0]
 
 
 def _terms(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -137,7 +137,8 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, search):
         ("«" + "»,\n«".join(words).upper(), [(1, 1.0, 0.0)]),
         (" ".join([*words[:10], "changed", *words[11:]]), [(1, 29 / 30, 0.0)]),
         (f"{prose(6, 70)} {essay} {solution}", [(2, 1.0, 0.0), (3, 0.0, 1.0)]),
-        (" ".join(words[:15]) + " forty two", []),
+        (" ".join(words[5:18]), [(1, 13 / 30, 0.0)]),
+        (" ".join(words[:12]) + " forty two", []),
         (" ".join(sorted(words)), []),
     ]
     documents = cluttered(spark, odd_rows() + [(100 + n, text) for n, (text, _) in enumerate(cases)])
