@@ -43,6 +43,12 @@ class UrlRule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, verdict: Literal["allow", "block"], rule: str) -> "UrlRule":
+        """The rule that is written as a host and a path, such as ``example.com/ads/``."""
+        host, slash, path = rule.strip().partition("/")
+        return cls(verdict, host, slash + path)
+
 
 def label_by_content(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``is_bad``: whether the quality rules reject the text of ``html``; null if it has none."""
