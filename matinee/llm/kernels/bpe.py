@@ -1,98 +1,132 @@
-"""Byte-pair merging driven by a bucket queue over merge ranks."""
+"""Byte-pair merging driven by a bucket queue over merge ranks, for many pre-tokens at once."""
 
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 
 from matinee.kernels.arrays import is_present, lengths
-from matinee.llm.kernels.ranges import as_lists, bounds_of, sums
+from matinee.llm.kernels.ranges import as_lists, bounds_of, expand, runs, sums
 from matinee.llm.kernels.texts import Memo, as_list, byte_view, from_bytes, split_chunks
 
 # A leaf of the bitmap covers 256 ranks.
 LEAF_SHIFT = 8
 LEAF_MASK = (1 << LEAF_SHIFT) - 1
 
+# In place of a token: a wall between pre-tokens, or a position merged away. In place of a rank: no such merge.
+NONE = 2**31 - 1
+
 
 class RankQueue:
-    """Positions by ascending rank, and within a rank from left to right.
+    """Buckets of positions, taken out by ascending rank.
 
-    Each rank has a bucket of positions. A leaf has a bit for each rank with a bucket and the summary one for each leaf
-    with a bit, so two find-first-set steps give the lowest rank however many positions wait.
+    A leaf has a bit for each rank with a bucket and the summary one for each leaf with a bit, so two find-first-set
+    steps give the lowest rank however many positions wait.
     """
 
-    __slots__ = ("buckets", "leaves", "summary")
-
     def __init__(self, highest_rank: int):
         self.buckets, self.leaves, self.summary = {}, [0] * ((highest_rank >> LEAF_SHIFT) + 1), 0
 
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-        else:
-            self.buckets[rank] = [position]
-            leaf = rank >> LEAF_SHIFT
-            self.leaves[leaf] |= 1 << (rank & LEAF_MASK)
-            self.summary |= 1 << leaf
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the first (rank, position) until none is left, also of those pushed meanwhile."""
-        buckets, leaves = self.buckets, self.leaves
-        while summary := self.summary:
-            leaf_bit = summary & -summary
-            leaf = leaf_bit.bit_length() - 1
-            bits = leaves[leaf]
-            rank_bit = bits & -bits
-            rank = (leaf << LEAF_SHIFT) + rank_bit.bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) == 1:
-                del buckets[rank]
-                leaves[leaf] = bits ^ rank_bit
-                if bits == rank_bit:
-                    self.summary = summary ^ leaf_bit
-            yield rank, heappop(bucket)
-
-
-def merge(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token: itself if it has a rank, or else what is left when no two neighbours have one.
-
-    The tokens form a linked list over the positions at which they start. A merge leaves the queue entries of the pairs
-    that it breaks in place; they are recognised and skipped because their position has another rank by then.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 1)), list(range(-1, size - 1))
-    pair_ranks = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_ranks):
-        if rank is not None:
-            push(rank, start)
-
-    for queued_rank, start in queue.drain():
-        if pair_ranks[start] != queued_rank:
-            continue
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        pair_ranks[start] = pair_ranks[absorbed] = None
-        if end < size:
-            preceding[end] = start
-            rank = pair_ranks[start] = rank_of(piece[start : following[end]])
-            if rank is not None:
-                push(rank, start)
-        if start:
-            before = preceding[start]
-            rank = pair_ranks[before] = rank_of(piece[before:end])
-            if rank is not None:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put each position that has a rank into its bucket."""
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        bounds = runs(ranks)
+        for rank, start, end in zip(ranks[bounds[:-1]].tolist(), bounds.tolist(), bounds[1:].tolist()):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start:end])
+            elif rank != NONE:
+                self.buckets[rank] = [positions[start:end]]
+                self.leaves[rank >> LEAF_SHIFT] |= 1 << (rank & LEAF_MASK)
+                self.summary |= 1 << (rank >> LEAF_SHIFT)
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the lowest rank with its positions until none is left, also of those pushed meanwhile."""
+        while self.summary:
+            leaf = _first_set(self.summary)
+            rank = (leaf << LEAF_SHIFT) + _first_set(self.leaves[leaf])
+            self.leaves[leaf] &= self.leaves[leaf] - 1
+            if not self.leaves[leaf]:
+                self.summary &= self.summary - 1
+            yield rank, np.concatenate(self.buckets.pop(rank))
+
+
+class Merger:
+    """Encodes a pre-token as itself if it has a rank, or else by always merging the leftmost pair of lowest rank."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.highest_rank = ranks, max(ranks.values())
+        merges = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self.pairs, self.pair_ranks = np.array([*sorted(merges), (2**63 - 1, NONE)]).T.copy()
+
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and the bounds of each piece among them."""
+        data, bounds = byte_view(pa.array(pieces, pa.large_binary()))
+        starts, sizes = bounds + np.arange(1, len(bounds) + 1), np.diff(bounds)
+        tokens = np.full(starts[-1], NONE)
+        tokens[expand(starts[:-1], sizes)] = np.array([self.ranks[bytes([byte])] for byte in range(256)])[data]
+        whole = np.array([self.ranks.get(piece, NONE) for piece in pieces], np.int64)
+        known = np.flatnonzero(whole != NONE)
+        tokens[expand(starts[known], sizes[known])] = NONE
+        tokens[starts[known]] = whole[known]
+        self._merge(tokens)
+        return tokens[tokens != NONE].astype(np.int32), bounds_of(tokens != NONE)[starts]
+
+    def _rank_of(self, pairs: np.ndarray) -> np.ndarray:
+        places = self.pairs.searchsorted(pairs)
+        return np.where(self.pairs[places] == pairs, self.pair_ranks[places], NONE)
+
+    def _merge(self, tokens: np.ndarray) -> None:
+        """Merge in place. The tokens form a linked list over the positions at which they start.
+
+        A merge leaves the queue entries of the pairs that it breaks in place; they are skipped because their position
+        has another rank by then. A whole bucket is merged at once, which is the same as from left to right unless a
+        merge opens one of a lower rank. Then the bucket is cut short there and the rest of it waits.
+        """
+        following, preceding = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        ranks, queue = self._rank_of(tokens[:-1] << 32 | tokens[1:]), RankQueue(self.highest_rank)
+        queue.push(ranks, np.arange(len(ranks)))
+        for rank, queued in queue.drain():
+            if not len(live := queued[ranks[queued] == rank]):
+                continue
+            live.sort()
+            lefts = _without_overlaps(live, following)
+            rights = following[lefts]
+            before, after = preceding[lefts], following[rights]
+            pairs = np.stack([rank << 32 | tokens[after], tokens[before] << 32 | rank])
+            if len(chained := np.flatnonzero(after[:-1] == lefts[1:])):
+                before[chained + 1], pairs[1, chained + 1] = lefts[chained], rank << 32 | rank
+            opened = self._rank_of(pairs)
+            if opened.min() < rank:
+                done = (opened < rank).any(axis=0).argmax() + 1
+                lefts, rights, before, after = (own[:done] for own in (lefts, rights, before, after))
+                opened = opened[:, :done]
+                queue.push(ranks[live], live)
+
+            tokens[lefts], tokens[rights] = rank, NONE
+            following[lefts], preceding[after] = after, lefts
+            ranks[rights], ranks[lefts], ranks[before] = NONE, opened[0], opened[1]
+            queue.push(opened.ravel(), np.concatenate([lefts, before]))
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
+def _without_overlaps(lefts: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Of each chain of ascending pairs that share tokens, as in ``aaaa``, every other one."""
+    overlaps = following[lefts[:-1]] == lefts[1:]
+    if not overlaps.any():
+        return lefts
+    return lefts[expand(0, np.diff(runs(bounds_of(~overlaps)))) % 2 == 0]
 
 
 def ids_by_chunk(texts: pa.Array, separators: bytes, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
@@ -113,14 +147,15 @@ def id_lists(lists: Iterable[Iterable[int]]) -> pa.ListArray:
 
 def encoder(ranks: dict[bytes, int], pattern: str, separators: bytes) -> Callable[[pa.Array], pa.ListArray]:
     """The mapping from texts to ids. No match of the pattern may reach across a cut at the separators."""
-    queue, find_pieces = RankQueue(max(ranks.values())), regex.compile(pattern).finditer
+    merger, find_pieces = Merger(ranks), regex.compile(pattern).findall
 
-    def encode(chunk: str) -> Iterator[int]:
-        for piece in find_pieces(chunk):
-            yield from merge(piece[0].encode(), ranks, queue)
+    @Memo
+    def encode(chunks: pa.Array) -> pa.ListArray:
+        pieces = list(map(find_pieces, as_list(chunks)))
+        ids, bounds = merger.encode(list(map(str.encode, chain.from_iterable(pieces))))
+        return as_lists(ids, bounds[bounds_of(list(map(len, pieces)))])
 
-    memo = Memo(lambda chunks: id_lists(map(encode, as_list(chunks))))
-    return lambda texts: ids_by_chunk(texts, separators, memo)
+    return lambda texts: ids_by_chunk(texts, separators, encode)
 
 
 def decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.BinaryArray]:
