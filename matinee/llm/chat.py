@@ -65,7 +65,7 @@ def _fold(changes: DataFrame, *keys: str) -> DataFrame:
     together = Window.partitionBy(*keys)
     step = F.col("step")
     numbered = changes.withColumn("step", F.row_number().over(together.orderBy("order"))).drop("order")
-    numbered = numbered.withColumn("since", F.max(F.when(F.col("restart").isNotNull(), step).otherwise(0)).over(together))
+    numbered = numbered.withColumn("since", F.max(F.when(F.isnotnull("restart"), step).otherwise(0)).over(together))
     last_given = (F.max_by(name, F.when(F.col(name).isNotNull(), step)).alias(name) for name in ("restart", "role"))
     surviving = ordered_list(step, F.when(step >= F.col("since"), F.col("text")))
     return numbered.groupBy(*keys).agg(*last_given, F.concat_ws("", surviving).alias("text"))

@@ -28,6 +28,9 @@ from matinee.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 COUNTS_SCHEMA = "key bigint, count bigint"
+NEIGHBOURS_SCHEMA = "unit int, after binary, before binary"
+MOVES_SCHEMA = "unit int, target int"
+SUMS_TYPE = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_steps: double, rare: array<string>>"
 
 # Added to the count of every word of a class, and of one more that stands for all unseen words of the class.
 ADDED_COUNT = 0.5
@@ -50,15 +53,16 @@ class ClassModel:
         return words.withColumn("class", through_kernel(words.sparkSession, start, F.col("word"), "int"))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
+        """For each row: ``doc_id``, the text's log10 probability as ``score``, and its ``perplexity``.
 
-        ``score`` is the text's log10 probability, and ``base_score`` that under a unigram model with the same added
-        count. A null or empty text is the end token alone. Repeated rows and null ids are scored like any others, other
-        columns are ignored, and an empty table gives no rows. Only the rare words of a text are shuffled.
+        ``n_known`` of its ``n_tokens`` are among the ``train_tokens``, and ``base_score`` is its score under a unigram
+        model with the same added count. A null or empty text is the end token alone. Repeated rows and null ids are
+        scored like any others, other columns are ignored, and an empty table gives no rows. Only the rare words of a
+        text are shuffled.
         """
         start = partial(kernels.scorer, self.lexicon, self.classes, self._log_steps(), ADDED_COUNT)
-        kind = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, log_steps: double, rare: array<string>>"
-        rows = documents.select("doc_id", through_kernel(documents.sparkSession, start, whole_text(), kind).alias("sums"))
+        sums = through_kernel(documents.sparkSession, start, whole_text(), SUMS_TYPE)
+        rows = documents.select("doc_id", sums.alias("sums"))
         rows = materialize(rows.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("row")))
 
         rare = rows.select("row", F.explode("rare").alias("word"))
@@ -133,7 +137,7 @@ class ClassModelTrainer:
         lists = (
             texts.mapInArrow(partial(kernels.count_pairs, lexicon=lexicon, side=side), "cell int, pairs binary")
             .repartitionById(side * side, "cell")
-            .mapInArrow(partial(exchange.neighbour_lists, n_units=lexicon.n_units), "unit int, after binary, before binary")
+            .mapInArrow(partial(exchange.neighbour_lists, n_units=lexicon.n_units), NEIGHBOURS_SCHEMA)
         )
         sides = (F.collect_list(name).alias(name) for name in ("after", "before"))
         return materialize(cluster_by(lists, "unit").groupBy("unit").agg(*sides))
@@ -157,17 +161,18 @@ class ClassModelTrainer:
         for sweep in range(self.sweeps):
             has_turn = F.pmod(F.xxhash64("unit", F.lit(sweep // turns)), F.lit(turns)) == sweep % turns
             choose = partial(exchange.best_moves, classes=classes, transitions=transitions)
-            moves = neighbours.where(has_turn & (F.col("unit") > 0)).mapInArrow(choose, "unit int, target int").toArrow()
+            moves = neighbours.where(has_turn & (F.col("unit") > 0)).mapInArrow(choose, MOVES_SCHEMA).toArrow()
             if not len(moves):
                 continue
             proposed = classes.value.copy()
             proposed[moves["unit"].to_numpy()] = moves["target"].to_numpy()
             proposed, counts = tried(proposed)
-            if exchange.mutual_information(counts) > exchange.mutual_information(transitions):
+            gain = exchange.mutual_information(counts) - exchange.mutual_information(transitions)
+            logger.info("sweep %d: %d moves gain %.4f nats per token", sweep + 1, len(moves), gain)
+            if gain > 0:
                 classes, transitions = proposed, counts
             else:
                 turns *= 2
-            logger.info("sweep %d: %d moves, %.4f nats", sweep + 1, len(moves), exchange.mutual_information(transitions))
         return classes.value, transitions
 
 

@@ -37,7 +37,8 @@ def by_cell(pairs: np.ndarray, n_units: int, side: int) -> pa.RecordBatch:
     cells = (first % side * side + second % side).astype(np.min_scalar_type(side * side))
     order = np.argsort(cells, kind="stable")
     bounds = runs(cells[order])
-    return pa.record_batch({"cell": cells[order][bounds[:-1]].astype(np.int32), "pairs": from_bytes(pairs[order], bounds)})
+    filled = cells[order[bounds[:-1]]].astype(np.int32)
+    return pa.record_batch({"cell": filled, "pairs": from_bytes(pairs[order], bounds)})
 
 
 def neighbour_lists(batches: Iterator[pa.RecordBatch], n_units: int) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,9 @@ def transition_counts(batches: Iterator[pa.RecordBatch], classes: Broadcast, siz
     yield pa.record_batch({"key": keys, "count": totals.ravel()[keys].astype(np.int64)})
 
 
-def best_moves(batches: Iterator[pa.RecordBatch], classes: Broadcast, transitions: np.ndarray) -> Iterator[pa.RecordBatch]:
+def best_moves(
+    batches: Iterator[pa.RecordBatch], classes: Broadcast, transitions: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """``unit`` and ``target`` for each unit whose move to another class would, by itself, raise the likelihood."""
     for batch in batches:
         units = batch["unit"].to_numpy()
@@ -97,7 +100,8 @@ def best_class(transitions: np.ndarray, home: int, after: np.ndarray, before: np
     rest[home, home] -= repeats
 
     unchanged, inner, sizes = _x_log_x(rest), rest.diagonal(), rest.sum(axis=1) + before
-    gains = (_x_log_x(rest + after) - unchanged).sum(axis=1) + (_x_log_x(rest + before[:, None]) - unchanged).sum(axis=0)
+    gains = (_x_log_x(rest + after) - unchanged).sum(axis=1)
+    gains += (_x_log_x(rest + before[:, None]) - unchanged).sum(axis=0)
     gains += _x_log_x(inner + after + before + repeats) - _x_log_x(inner + after) - _x_log_x(inner + before)
     gains += _x_log_x(inner) - 2 * (_x_log_x(sizes + count) - _x_log_x(sizes))
     best = 1 + int(gains[1:].argmax())

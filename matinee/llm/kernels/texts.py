@@ -64,7 +64,7 @@ class Memo:
 
 
 def started(start: Callable[[], Callable], slot: Broadcast) -> Callable:
-    """The result of ``start``, kept in a broadcast empty list, of which a Python worker has one copy for all its tasks."""
+    """The result of ``start``, kept in a broadcast empty list, which a Python worker shares among its tasks."""
     if not slot.value:
         slot.value.append(start())
     return slot.value[0]
@@ -114,7 +114,8 @@ def split_chunks(texts: pa.Array, separators: bytes) -> Pieces:
         if separator > 0x20:
             is_start[found] = IS_ASCII_LETTER.take(last)
         else:
-            is_start[found] = (last > 0x20) & (second_last != TWO_BYTE_SPACE_LEAD) & ~IS_THREE_BYTE_SPACE_LEAD[third_last]
+            maybe_wide_space = (second_last == TWO_BYTE_SPACE_LEAD) | IS_THREE_BYTE_SPACE_LEAD[third_last]
+            is_start[found] = (last > 0x20) & ~maybe_wide_space
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return _pieces(from_bytes(data, starts).view(pa.string()), np.searchsorted(starts, bounds))

@@ -33,11 +33,11 @@ SET_OVERHEAD = 200
 
 @dataclass(frozen=True)
 class MinHash:
-    """Links texts whose sets of ``shingle_words`` words, A to Z in lower case, have a Jaccard similarity of ``percent``.
+    """Links texts whose sets of shingles have a Jaccard similarity of ``percent`` or more.
 
-    No link is false. A pair right at the threshold is missed with a chance below ``miss_rate`` by the bands and again by
-    the signatures; the number of bands and the agreement asked for follow from that. A block holds about
-    ``block_signatures`` signatures or ``block_shingles`` shingles.
+    A shingle is ``shingle_words`` words with A to Z in lower case. No link is false. A pair right at the threshold is
+    missed with a chance below ``miss_rate`` by the bands and again by the signatures; the number of bands and the
+    agreement asked for follow from that. A block holds about ``block_signatures`` or ``block_shingles``.
     """
 
     shingle_words: int = 5
@@ -67,7 +67,7 @@ class MinHash:
         return sum(at_most <= self.miss_rate for at_most in accumulate(exactly))
 
     def components(self, documents: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable) and ``kept`` (it is that).
+        """For each row: ``doc_id``, ``n_shingles``, ``component_id``, the lowest id reachable, and ``kept`` if its own.
 
         A text with fewer words than a shingle is one shingle. A text without words and a row without an id are linked
         with nothing and kept. Rows that share an id are one document, linked through any of its texts. Other columns
@@ -138,7 +138,9 @@ class MinHash:
         """The members of every bucket that has more than one."""
         banded = distinct.select("label", "item", F.lit(1).alias("weight"), F.explode("bands").alias("group"))
         shapes = banded.groupBy("group").agg(
-            F.count("*").alias("size"), block_count(self.block_signatures).alias("blocks"), F.min("item").alias("anchor")
+            F.count("*").alias("size"),
+            block_count(self.block_signatures).alias("blocks"),
+            F.min("item").alias("anchor"),
         )
         shapes = materialize(shapes.where(F.col("size") > 1))
         return materialize(lookup(banded, shapes.hint("shuffle_hash"), "group", how="inner", skewed_like=banded))
@@ -188,8 +190,8 @@ class MinHash:
 
 def _within_blocks(members: DataFrame) -> DataFrame:
     """Add ``tile``: a member's own block of its group. The group's anchor is in every block and ties them together."""
-    blocks = F.col("blocks")
-    own = F.when(F.col("item") == F.col("anchor"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block(blocks)))
+    blocks, is_anchor = F.col("blocks"), F.col("item") == F.col("anchor")
+    own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block(blocks)))
     return members.withColumn("block", F.explode(own)).withColumn("tile", F.xxhash64("group", "block"))
 
 

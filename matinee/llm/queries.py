@@ -51,8 +51,8 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and read back each one's place in the stream, length and checksum."""
-    folder = new_folder(spark, "tokens")
-    write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, tokenizer_file(STREAM_TOKENIZER), end_id=0)
+    documents, folder = read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    write_token_files(documents, folder, tokenizer_file(STREAM_TOKENIZER), end_id=0)
     return read_token_files(spark, folder).select(
         "doc_id",
         "start",

@@ -51,7 +51,7 @@ class UrlRule(NamedTuple):
 
 
 def label_by_content(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``is_bad``: whether the quality rules reject the text of ``html``; null if it has none."""
+    """``page_id``, ``url`` and ``is_bad``: whether the quality rules reject the text of ``html``, if it has any."""
     text = F.regexp_replace(F.regexp_replace(whole_text("html"), FURNITURE, ""), LINE_TAG, "\n")
     signals = text_signals(F.regexp_replace(F.regexp_replace(text, TAG, ""), "&amp;", "&"))
     measured = materialize(pages.select("page_id", "url", signals.alias("signals")))
@@ -88,7 +88,8 @@ class UrlFilter:
         host, path = (F.regexp_extract(whole_text("url"), HOST_AND_PATH, part) for part in (1, 2))
         pages = pages.select("page_id", "is_bad", ascii_lower(host).alias("host"), path.alias("path"))
         pages = pages.withColumn("segments", self._segments(F.col("path")))
-        shapes = pages.groupBy("host", "segments").agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
+        labels = F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
+        shapes = pages.groupBy("host", "segments").agg(*labels)
         templates = self._with_bad_share(self._generalised(materialize(shapes.withColumn("template", F.lit("")))))
 
         rule = self._rule(F.col("host"), F.col("path"))
@@ -100,7 +101,8 @@ class UrlFilter:
     def _rule(self, host: Column, path: Column) -> Column:
         def fitting(rule: UrlRule) -> Column:
             fits = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path)
-            return F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
+            name = F.lit(rule.host + rule.path).alias("rule")
+            return F.when(fits, F.struct(name, F.lit(rule.verdict).alias("verdict")))
 
         ranked = sorted(self.rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict))
         return F.coalesce(*map(fitting, reversed(ranked)), F.lit(None).cast("struct<rule: string, verdict: string>"))
@@ -115,7 +117,7 @@ class UrlFilter:
         for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
             shapes = shapes.withColumn("segment", F.get("segments", level))
             routed = lookup(shapes, self._branches(shapes), *NODE, "segment", skewed_like=shapes)
-            variable = F.when(F.col("segment").isin("", DEEPER), F.col("segment")).when(F.isnotnull("segment"), VARIABLE)
+            variable = F.when(~F.col("segment").isin("", DEEPER), VARIABLE).otherwise(F.col("segment"))
             longer = F.concat_ws("/", "template", F.coalesce("branch", variable))
             shapes = materialize(routed.withColumn("template", longer).drop("segment", "branch"))
         return shapes

@@ -17,7 +17,8 @@ KINDS = ["message", "edit", "regenerate", "delete", *["delta"] * 8]
 @pytest.mark.parametrize("stretch", [10_000, 7])
 def test_a_shuffled_log_folds_like_a_replay_in_order(spark, stretch):
     rng = random.Random(0)
-    choices = ([1, 2, None], [0, 1, 2, None], [0, 1], [*range(40), None], [*KINDS, "typing", None], ["user", "tool", None])
+    keys = ([1, 2, None], [0, 1, 2, None], [0, 1])
+    choices = (*keys, [*range(40), None], [*KINDS, "typing", None], ["user", "tool", None])
     events = [(*map(rng.choice, choices), rng.choice([f"<{n}>", f"<{n}>", "", None])) for n in range(400)]
 
     def order(event):

@@ -76,7 +76,8 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     rows = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    judged = UrlFilter(queries.URL_RULES, depth=2).judge(cluttered(spark, [(n, case[0], None) for n, case in rows], PAGES))
+    pages = cluttered(spark, [(key, case[0], None) for key, case in rows], PAGES)
+    judged = UrlFilter(queries.URL_RULES, depth=2).judge(pages)
     assert [row[:5] for row in rows_of(judged)] == in_order((key, *case[1:]) for key, case in rows)
     assert UrlFilter().judge(cluttered(spark, [], PAGES)).isEmpty()
 
@@ -142,9 +143,10 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, search):
         (" ".join(sorted(words)), []),
     ]
     documents = cluttered(spark, odd_rows() + [(100 + n, text) for n, (text, _) in enumerate(cases)])
-    expected = [(key, False, []) for key, _ in odd_rows()] + [(100 + n, bool(own), own) for n, (_, own) in enumerate(cases)]
-    found = [(*row[:2], [(leak[0], *leak[3:]) for leak in row[2]]) for row in search.find_leaks(documents, items).collect()]
-    assert in_order(found) == in_order(expected)
+    expected = [(key, False, []) for key, _ in odd_rows()]
+    expected += [(100 + n, bool(own), own) for n, (_, own) in enumerate(cases)]
+    found = search.find_leaks(documents, items).collect()
+    assert in_order((*row[:2], [(leak[0], *leak[3:]) for leak in row.leaks]) for row in found) == in_order(expected)
     kept = search.drop_leaks(documents, items)
     assert kept.dtypes == documents.dtypes and kept.count() == len(odd_rows()) + 2
 

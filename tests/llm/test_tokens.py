@@ -160,7 +160,8 @@ def test_any_stretch_of_the_written_stream_reads_back(spark, tmp_path, name, mat
     tokenizer.encode_special_tokens = not match_special
     write_token_files(cluttered(spark, odd_rows()), folder, tokenizer_file(name), 7, match_special)
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    expected = in_order((key, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]) for key, text in odd_rows())
+    encodings = ((key, tokenizer.encode(text or "", add_special_tokens=False)) for key, text in odd_rows())
+    expected = in_order((key, [*encoding.ids, 7]) for key, encoding in encodings)
     assert [row.doc_id for row in found] == [key for key, _ in expected]
     assert in_order((row.doc_id, row.ids) for row in found) == expected
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) for row in found)][:-1]
