@@ -8,6 +8,7 @@ Hot keys are found by a small sample, once per DataFrame and key. Where the rows
 the rating log itself.
 """
 
+import json
 import logging
 import math
 from collections.abc import Sequence
@@ -15,13 +16,12 @@ from dataclasses import dataclass
 from functools import reduce
 from weakref import WeakKeyDictionary
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.functions.aggregates import ordered_list
-from matinee.sources.files import input_bytes
+from matinee.sources.files import input_paths, total_bytes
 from matinee.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal out a scan so small that it would leave most cores idle. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.rdd.getNumPartitions() <= cores and input_bytes(rows) < cores * SMALL_BYTES_PER_CORE
+    files = input_paths(rows)
+    is_small = len(files) <= cores and total_bytes(rows.sparkSession, files) < cores * SMALL_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 
@@ -224,9 +225,10 @@ def _salted(
     spark = facts.sparkSession
     slots = settings.task_count(spark)
     piece_rows = max(settings.GROUP_ROWS.get(spark), sum(hot.values()) / slots) / PIECES_PER_TASK
-    runs = {"_hot_key": list(hot), "_run": [min(math.ceil(size / piece_rows), slots) for size in hot.values()]}
+    runs = [{"_hot_key": key, "_run": min(math.ceil(size / piece_rows), slots)} for key, size in hot.items()]
     # At most PIECES_PER_TASK pairs of numbers for each task.
-    runs = F.broadcast(spark.createDataFrame(pa.table(runs)))
+    runs = F.inline(F.from_json(F.lit(json.dumps(runs)), "array<struct<_hot_key: bigint, _run: bigint>>"))
+    runs = F.broadcast(spark.range(1, numPartitions=1).select(runs))
     run = F.coalesce("_run", F.lit(1))
 
     def slotted(rows: DataFrame, salt: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writing output folders, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -41,9 +41,9 @@ def input_paths(rows: DataFrame) -> list[str]:
     return [unquote(uri) for uri in rows.inputFiles()]
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of those files."""
-    located = (hadoop_path(rows.sparkSession, path) for path in input_paths(rows))
+def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """The size of the files."""
+    located = (hadoop_path(spark, path) for path in files)
     return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
 
 
