@@ -98,7 +98,7 @@ class MinHash:
         """
         verdicts = self.components(documents).groupBy("doc_id", "kept").count().where(F.col("doc_id").isNotNull())
         unusual = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-        rows = documents.select("doc_id", F.struct("*").alias("row"))
+        rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
         single = lookup(rows, unusual.hint("shuffle_hash"), "doc_id", how="left_anti", skewed_like=rows)
         repeated = unusual.where("kept")
         if repeated.isEmpty():
