@@ -14,6 +14,8 @@ Layers = Sequence[tuple[np.ndarray, np.ndarray]]
 # Pairs sent through the layers at a time: few enough for their activations to stay in the processor's cache.
 BLOCK_PAIRS = 2_048
 
+EXPOSURE_COUNTS = ("candidate_users", "fallback_users", "shown_users")
+
 
 def pair_logits(layers: Layers, movie_factors: pa.Array, user_factors: pa.Array) -> pa.Array:
     """The logit of each row's movie and user; null if either has no factors."""
@@ -53,6 +55,18 @@ def recommended_targets(
         )
 
 
+def exposure_counts(
+    queries: pa.Table, targets: pa.Table, layers: Layers, candidates: int, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Per target, how many of the lists hold it: at all, in the first ``size`` retrieved, and in the first ranked."""
+    target_ids, counts = targets["target_id"].to_numpy(), np.zeros((3, len(targets)), np.int64)
+    for lists in recommended_targets(queries, targets, layers, candidates):
+        listed = np.searchsorted(target_ids, lists["movie_id"].to_numpy())
+        leading = (listed[lists[order].to_numpy() <= size] for order in ("retrieval_rank", "rank"))
+        counts += [np.bincount(own, minlength=len(targets)) for own in (listed, *leading)]
+    yield pa.record_batch([target_ids, *counts], names=["movie_id", *EXPOSURE_COUNTS])
+
+
 def _first_layer(layers: Layers, movie_factors: pa.Array, user_factors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The first layer is linear, so each movie's and each user's share of it is computed once, not once per pair."""
     weights, bias = layers[0]

@@ -124,20 +124,6 @@ def genre_agreement(movies: DataFrame, pool: Pool, size: int = SIMILAR_LIST_SIZE
     return counts.join(shares, "genre", "left").fillna({"pool_share": 0.0})
 
 
-def exposure(users: DataFrame, pool: Pool, size: int = USER_LIST_SIZE) -> DataFrame:
-    """Per pool movie, for how many users it is a candidate, and is shown without and with the ranker."""
-    counts = (
-        pool.recommend(users, MAX_CANDIDATES)
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("candidate_users"),
-            F.count_if(F.col("retrieval_rank") <= size).alias("fallback_users"),
-            F.count_if(F.col("rank") <= size).alias("shown_users"),
-        )
-    )
-    return pool.members.join(counts, "movie_id", "left").fillna(0)
-
-
 def browse_depth(summary: DataFrame, pool: Pool, size: int = SIMILAR_LIST_SIZE) -> DataFrame:
     """Per catalog movie, the fewest clicks on related movies that lead to it from the home page; null if none do.
 

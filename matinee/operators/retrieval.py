@@ -5,7 +5,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.kernels.network import recommended_targets
+from matinee.kernels.network import EXPOSURE_COUNTS, exposure_counts, recommended_targets
 from matinee.operators.charts import first_movies
 from matinee.operators.ranking import Ranker, probability
 from matinee.operators.search import Targets, with_list_size
@@ -71,6 +71,20 @@ class Pool:
             lists = self._rerank_by_joins(with_list_size(users, size), size, seen)
         return lists.select(*RECOMMENDATION_COLUMNS, probability(F.col("logit")).alias("score"))
 
+    def exposure(self, users: DataFrame, size: int = USER_LIST_SIZE) -> DataFrame:
+        """Per pool movie, for how many users it is a candidate, and is shown without and with the ranker."""
+        if self.ranker is not None and self.targets.is_broadcast:
+            queries = self.with_factors(with_list_size(users, MAX_CANDIDATES)).withColumnRenamed("user_id", "query_id")
+            kernel = partial(exposure_counts, layers=self.ranker.layers, candidates=MAX_CANDIDATES, size=size)
+            schema = ", ".join(f"{name} bigint" for name in ("movie_id", *EXPOSURE_COUNTS))
+            counts = self.targets.scan(queries, kernel, schema)
+        else:
+            shown = ((F.col(order) <= size).cast("int") for order in ("retrieval_rank", "rank"))
+            counts = self.recommend(users, MAX_CANDIDATES).select("movie_id", F.lit(1), *shown)
+        totals = (F.sum(name).alias(name) for name in EXPOSURE_COUNTS)
+        counts = counts.toDF("movie_id", *EXPOSURE_COUNTS).groupBy("movie_id").agg(*totals)
+        return self.members.join(counts, "movie_id", "left").fillna(0)
+
     def audiences(self, users: DataFrame, size: int, seen: DataFrame | None = None) -> DataFrame:
         """``movie_id``, ``rank``, ``user_id`` and ``cosine`` of the users closest to each pool movie with a vector."""
         rows = self.vectors.join(self.members, "movie_id", "left_semi").withColumnRenamed("movie_id", "target_id")

@@ -74,7 +74,8 @@ def lookup(
 
     The keys that are hot in ``skewed_like`` are salted. Without any, Spark broadcasts a dimension within the session's
     limit, or else splits a partition that turns out too large, but only if the join has both of its shuffles to
-    itself. So the join is on an opaque copy of the keys, whose shuffle no grouping can share.
+    itself. So the join is on an opaque copy of the keys, whose shuffle no grouping can share. The keys must have the
+    same types on both sides.
     """
     return _join(facts, dimension, keys, how, {} if skewed_like is None else _hot_sizes(skewed_like, keys))
 

@@ -59,7 +59,7 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each pool movie is retrieved and shown, with and without the ranker, to expose poor coverage."""
     tables = Tables(spark, data_dir)
     pool = best_rated_pool(tables, USER_POOL_SIZE, Ranker.from_tables(tables))
-    return evaluation.exposure(served_users(tables), pool)
+    return pool.exposure(served_users(tables))
 
 
 EXPOSURE_SQL = sql.statement("""
