@@ -1,17 +1,18 @@
 """Byte-level BPE encoding and decoding by a file of merge ranks, with the results of the tiktoken library.
 
-Both directions map rows where they lie, without a shuffle. Merging a pre-token of n bytes takes about n steps of a
+Both directions map rows where they lie, without a shuffle. All pairs of one rank are merged in one step of a
 bucket queue (``kernels.bpe``), so a megabyte without a space costs no more than a megabyte of different words.
 """
 
 import base64
+from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import through_kernel, whole_text
-from matinee.llm.kernels.bpe import decoder, encoder
+from matinee.llm.kernels.bpe import decoder, encoder, round_tripper
 
 # The pre-tokens of GPT-2, and some of the characters into which none of them continues from the end of a word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,13 +38,7 @@ class BytePairCodec:
 
     def encode(self, rows: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
         """Add or replace the column ``output``, an array of ids. A null or empty text has none. All rows stay."""
-        ranks, pattern = self.ranks, self.pattern
-        separators = WORD_ENDS if pattern == SPLIT_PATTERN else b""
-
-        def start():
-            return encoder(ranks.value, pattern, separators)
-
-        return rows.withColumn(output, through_kernel(rows.sparkSession, start, whole_text(text), "array<int>"))
+        return rows.withColumn(output, self._applied(rows.sparkSession, encoder, text, "array<int>"))
 
     def decode(self, rows: DataFrame, ids: str = "ids", output: str = "decoded") -> DataFrame:
         """Add or replace the column ``output``: bytes, as a slice of ids may end inside a character.
@@ -53,3 +48,13 @@ class BytePairCodec:
         ranks = self.ranks
         decoded = through_kernel(rows.sparkSession, lambda: decoder(ranks.value), F.col(ids), "binary")
         return rows.withColumn(output, decoded)
+
+    def round_trip(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """``decode(encode(rows))`` in one worker, so that the ids cross between Python and Spark only once."""
+        both = self._applied(rows.sparkSession, round_tripper, text, "struct<ids: array<int>, decoded: binary>")
+        return rows.withColumn("ids", both).withColumns({"decoded": F.col("ids.decoded"), "ids": F.col("ids.ids")})
+
+    def _applied(self, spark: SparkSession, kernel: Callable, text: str, result_type: str) -> Column:
+        ranks, pattern = self.ranks, self.pattern
+        separators = WORD_ENDS if pattern == SPLIT_PATTERN else b""
+        return through_kernel(spark, lambda: kernel(ranks.value, pattern, separators), whole_text(text), result_type)

@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matinee import settings
 from matinee.functions.aggregates import ordered_list
-from matinee.llm.columns import whole_text
+from matinee.llm.columns import map_batches, whole_text
 from matinee.llm.kernels.chat import AUDIT_SCHEMA, audit
 from matinee.operators.skew import cluster_by, paginate
 
@@ -124,11 +123,10 @@ class ChatTemplate:
 
         A SHA-256 can't be computed in pieces, so the parts of a conversation stream through one task, one at a time.
         """
-        settings.batch_arrow_by_bytes(parts.sparkSession)
         parts = parts.select(F.col("conv_id").cast("bigint"), "part", "text", "loss_spans")
         kernel = partial(audit, marks=dict(self.marks), other=self.other)
         ordered = cluster_by(parts, "conv_id").sortWithinPartitions("conv_id", "part")
-        return ordered.mapInArrow(kernel, from_arrow_schema(AUDIT_SCHEMA))
+        return map_batches(ordered, kernel, from_arrow_schema(AUDIT_SCHEMA))
 
     def _controls(self) -> list[str]:
         return list(chain(self.other, *self.marks.values()))

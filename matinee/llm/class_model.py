@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee import settings
-from matinee.llm.columns import through_kernel, whole_text
+from matinee.llm.columns import map_batches, through_kernel, whole_text
 from matinee.llm.kernels import class_model as kernels
 from matinee.llm.kernels import exchange
 from matinee.llm.kernels.class_model import END, Lexicon
@@ -114,9 +114,8 @@ class ClassModelTrainer:
 
     def fit(self, documents: DataFrame) -> ClassModel:
         """Learn from the ``text`` of all rows; repeated rows count again. Without rows every token is unseen."""
-        settings.batch_arrow_by_bytes(documents.sparkSession)
         texts = documents.select(whole_text().alias("text"))
-        counted = texts.mapInArrow(kernels.count_words, "word string, count bigint")
+        counted = map_batches(texts, kernels.count_words, "word string, count bigint")
         vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
         lexicon = self._lexicon(vocabulary)
         classes, transitions = self._cluster(self._neighbours(texts, lexicon), lexicon.n_units)
@@ -135,7 +134,7 @@ class ClassModelTrainer:
         """For each ``unit``, the counts of the units ``after`` and ``before`` it: at most one record for each."""
         side = math.isqrt(settings.task_count(texts.sparkSession) - 1) + 1
         lists = (
-            texts.mapInArrow(partial(kernels.count_pairs, lexicon=lexicon, side=side), "cell int, pairs binary")
+            map_batches(texts, partial(kernels.count_pairs, lexicon=lexicon, side=side), "cell int, pairs binary")
             .repartitionById(side * side, "cell")
             .mapInArrow(partial(exchange.neighbour_lists, n_units=lexicon.n_units), NEIGHBOURS_SCHEMA)
         )

@@ -1,13 +1,13 @@
-"""Column expressions shared by the text operators."""
+"""Column expressions shared by the text operators, and the ways into their kernels."""
 
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import settings
-from matinee.llm.kernels.texts import per_batch
+from matinee.llm.kernels.workers import per_batch, per_partition
 
 # In Spark's regular expressions white space is U+0020 and U+0009 to U+000D, and nothing else.
 WORD = r"\S+"
@@ -37,3 +37,9 @@ def through_kernel(spark: SparkSession, start: Callable[[], Callable], column: C
     """Map a column in Arrow batches of a few megabytes. ``start`` runs once per worker and returns the mapping."""
     settings.batch_arrow_by_bytes(spark)
     return F.arrow_udf(per_batch(start, spark.sparkContext.broadcast([])), result_type)(column)
+
+
+def map_batches(rows: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    """Stream each partition through a kernel in Arrow batches of a few megabytes."""
+    settings.batch_arrow_by_bytes(rows.sparkSession)
+    return rows.mapInArrow(per_partition(kernel), schema)

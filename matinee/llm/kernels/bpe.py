@@ -172,3 +172,9 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.BinaryArray]:
         return from_bytes(data, token_bounds[bounds]).take(pa.array(np.arange(len(lists)), mask=unreadable))
 
     return decode
+
+
+def round_tripper(ranks: dict[bytes, int], pattern: str, separators: bytes) -> Callable[[pa.Array], pa.StructArray]:
+    """The mapping from texts to their ``ids`` and to what those are ``decoded`` to."""
+    encode, decode = encoder(ranks, pattern, separators), decoder(ranks)
+    return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from matinee.llm.kernels import simple8b
 from matinee.llm.kernels.bpe import id_lists, ids_by_chunk
 from matinee.llm.kernels.ranges import as_lists, bounds_of, expand, from_lists, portions
-from matinee.llm.kernels.texts import Memo, as_list, byte_view, from_bytes, started
+from matinee.llm.kernels.texts import Memo, as_list, byte_view, from_bytes
+from matinee.llm.kernels.workers import started
 
 BLOCK_IDS = 1_024
 WORD_TYPE = np.dtype("<u8")

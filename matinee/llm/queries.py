@@ -34,7 +34,7 @@ URL_RULES = (
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; the digests let another tokenizer be compared with this one."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file(MERGE_RANKS)))
-    return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).select(
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee import settings
+from matinee.llm.columns import map_batches
 from matinee.operators.skew import cluster_by, lookup
 
 
@@ -40,5 +40,4 @@ def across_blocks(members: DataFrame, capacity: int) -> DataFrame:
 
 def on_tiles(rows: DataFrame, kernel: Callable, schema: str, *order: str) -> DataFrame:
     """Run a kernel over Arrow batches in which the rows of each ``tile`` lie together, in the given order."""
-    settings.batch_arrow_by_bytes(rows.sparkSession)
-    return cluster_by(rows, "tile").sortWithinPartitions("tile", *order).mapInArrow(kernel, schema)
+    return map_batches(cluster_by(rows, "tile").sortWithinPartitions("tile", *order), kernel, schema)

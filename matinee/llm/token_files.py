@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.llm.bpe import WORD_ENDS
-from matinee.llm.columns import through_kernel, whole_text
+from matinee.llm.columns import map_batches, through_kernel, whole_text
 from matinee.llm.kernels.token_files import BLOCK_IDS, WORD_TYPE, shard_records, text_encoder, unpack_ids
 from matinee.sources.files import WRITE_OPTIONS
 
@@ -41,7 +41,6 @@ def write_token_files(
     shuffled once, into as many shards as the session has shuffle partitions.
     """
     spark = documents.sparkSession
-    settings.batch_arrow_by_bytes(spark)
     definition = Path(tokenizer_path).read_text("utf-8")
     separators = WORD_ENDS if _splits_after_words(json.loads(definition)) else b""
     shared = spark.sparkContext.broadcast(definition)
@@ -58,7 +57,7 @@ def write_token_files(
         .withColumns(order)
         .repartitionByRange(settings.task_count(spark), "doc_id", *order)
         .sortWithinPartitions("doc_id", "tie")
-        .mapInArrow(kernel, RECORD_SCHEMA)
+        .transform(map_batches, kernel, RECORD_SCHEMA)
         .withColumn("shard", F.spark_partition_id())
     )
     records.write.options(**WRITE_OPTIONS).parquet(f"{folder}/shards", compression="none")

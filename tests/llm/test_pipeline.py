@@ -61,7 +61,8 @@ def test_jobs_run_from_the_command_line(spark, data_dir, monkeypatch):
     documents = "--documents-path", write_rows(data_dir / "texts.parquet", texts, DOCUMENTS)
     pages = write_rows(data_dir / "pages.parquet", [(1, "http://a.org/ads/1", None)], SCHEMAS["pages"])
     events = write_rows(data_dir / "events.parquet", [(1, 0, 0, 0, "message", "user", "hi")], EVENTS)
-    ranks, model, tokenizer = map(tokenizer_file, (queries.MERGE_RANKS, queries.SCORED_PIECES, queries.STREAM_TOKENIZER))
+    names = queries.MERGE_RANKS, queries.SCORED_PIECES, queries.STREAM_TOKENIZER
+    ranks, model, tokenizer = map(tokenizer_file, names)
 
     assert sorted(run("filter-quality", *documents).doc_id) == [1, 2, 3]
     assert sorted(run("dedup-lines", *documents).doc_id) == [1, 3, 4]
@@ -70,6 +71,6 @@ def test_jobs_run_from_the_command_line(spark, data_dir, monkeypatch):
     assert run("judge-urls", "--pages-path", pages, "--block", "b.org,org/ads/").verdict.tolist() == ["block"]
     assert run("format-chats", "--events-path", events).text.tolist() == ["[INST]hi[/INST]"]
     assert (run("score-documents", *documents, "--training-path", documents[1], "--n-classes", 2).score < 0).all()
-    assert run("count-tokens", *documents, "--model", model, "--by", "doc_id").n_tokens.min() == 1
+    assert run("count-tokens", *documents, "--model", model, "--by", "doc_id").n_tokens.nunique() == 3
     assert list(run("encode-documents", *documents, "--ranks", ranks)) == ["doc_id", "ids"]
     assert len(run("pack-tokens", *documents, "--tokenizer", tokenizer, "--end-id", 0, table="shards")) == 4

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer, models
 
 from matinee.llm import queries
 from matinee.llm.bpe import SPLIT_PATTERN, WORD_ENDS, BytePairCodec, read_ranks
-from matinee.llm.kernels import bpe, simple8b, texts, token_files, unigram
+from matinee.llm.kernels import bpe, simple8b, texts, token_files, unigram, workers
 from matinee.llm.tables import tokenizer_file
 from matinee.llm.token_counts import count_tokens, token_totals
 from matinee.llm.token_files import read_token_files, write_token_files
@@ -90,6 +91,20 @@ def test_a_memo_stays_small_and_right(monkeypatch):
     assert len(memo.keys) < 200
 
 
+def test_a_stalled_consumer_makes_one_batch_be_read_ahead_and_errors_surface(monkeypatch):
+    def source():
+        yield 1
+        was_read.set()
+        yield 2
+        raise OSError("cut off")
+
+    monkeypatch.setattr(workers, "STALL_SECONDS", 0.01)
+    was_read, batches = Event(), workers.read_ahead(source())
+    assert next(batches) == 1 and was_read.wait(30) and next(batches) == 2
+    with pytest.raises(OSError, match="cut off"):
+        next(batches)
+
+
 def test_round_trip_digests(spark, small_dir, ranks):
     def digests(text):
         ids = encode(text)
