@@ -45,7 +45,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, and ``round_trip``: whether they decode to its text."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file(MERGE_RANKS)))
-    return codec.decode(codec.encode(docs.select("doc_id", "text"))).select(
+    return codec.round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
