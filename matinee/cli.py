@@ -70,12 +70,14 @@ JOBS = (
     training.train_classifier,
     serving.write_similar_movies,
     serving.write_recommendations,
+    serving.serve_requests,
     serving.score_batches,
     publish.publish_movie_features,
     publish.publish_user_features,
     publish.publish_vectors,
     publish.load_store_vectors,
     exports.export_movie_documents,
+    exports.export_movie_pages,
     exports.export_user_documents,
     exports.export_genre_lists,
     exports.export_similar_lists,

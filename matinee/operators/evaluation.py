@@ -1,6 +1,8 @@
 """Offline measures of how good retrieval and ranking are."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from matinee.operators.catalog import of_movies
 from matinee.operators.charts import home_page
 from matinee.operators.embeddings import taste_totals
 from matinee.operators.graph import hop_depths
-from matinee.operators.histories import hold_out_last
+from matinee.operators.histories import hold_out_last, likes
 from matinee.operators.ranking import Ranker, probability
 from matinee.operators.retrieval import MAX_CANDIDATES, SIMILAR_LIST_SIZE, USER_LIST_SIZE, Pool
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, union_all
 from matinee.operators.statistics import rating_totals
 from matinee.sources.workspace import materialize
 
@@ -98,6 +100,40 @@ def hit_rate(liked: DataFrame, pool: Pool, cutoffs: Sequence[int] = HIT_CUTOFFS)
     return outcomes.agg(F.array(*map(counts, cutoffs)).alias("counts")).select(F.inline("counts"))
 
 
+def list_quality(train: DataFrame, test: DataFrame, movies: DataFrame, users: DataFrame, pool: Pool) -> DataFrame:
+    """Mean precision, recall and NDCG of three ways to list movies, over the ``users`` with a like in ``test``.
+
+    The ``method`` is ``popular`` (the most liked in ``train``), ``retrieval`` or ``reranked``. All three measures are
+    sums over the liked movies that a list holds, so no list is ever gathered. The means are null without users.
+    """
+    size, rank = USER_LIST_SIZE, F.col("rank")
+    liked = lookup(likes(test), users.select("user_id"), "user_id", how="left_semi", skewed_like=test)
+    targets = materialize(liked.select("user_id", "movie_id").distinct())
+    judged = materialize(users.join(targets.groupBy("user_id").agg(F.count("*").alias("targets")), "user_id"))
+
+    popularity = movies.select("movie_id").join(likes(train).groupBy("movie_id").count(), "movie_id", "left")
+    order = [F.desc_nulls_last("count"), "movie_id"]
+    chart = popularity.orderBy(*order).limit(size).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    hits = {
+        "popular": targets.join(F.broadcast(chart), "movie_id"),
+        "retrieval": targets.join(pool.candidates(judged.drop("targets"), size), ["user_id", "movie_id"]),
+        "reranked": targets.join(pool.recommend(judged.drop("targets"), size), ["user_id", "movie_id"]),
+    }
+    found = union_all([rows.select(F.lit(method).alias("method"), "user_id", rank) for method, rows in hits.items()])
+    every_method = train.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(hits))).alias("method"))
+    best_gains = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(size))))
+    best_gain = F.get(best_gains, (F.least("targets", F.lit(size)) - 1).cast("int"))
+    user_count = F.lit(judged.count()).cast("bigint")
+    totals = {
+        "mean_precision": F.count(rank) / size,
+        "mean_recall": F.sum(1 / F.col("targets")),
+        "mean_ndcg": F.sum(1 / F.log2(rank + 1) / best_gain),
+    }
+    means = (F.try_divide(F.coalesce(total, F.lit(0.0)), user_count).alias(name) for name, total in totals.items())
+    scored = union_all([found.join(judged.drop("emb"), "user_id"), every_method])
+    return scored.groupBy("method").agg(user_count.alias("user_count"), *means)
+
+
 def genre_agreement(movies: DataFrame, pool: Pool, size: int = SIMILAR_LIST_SIZE) -> DataFrame:
     """Per genre, how many of its movies' related movies share it. Chance would give its ``pool_share``."""
     genres = _genre_sets(movies)

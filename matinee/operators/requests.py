@@ -7,10 +7,14 @@ or a shared account costs one search however often it is asked about.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.catalog import movie_genres
+from matinee.functions.aggregates import ordered_list
+from matinee.functions.text import spaced
+from matinee.operators.catalog import movie_genres, of_movies
 from matinee.operators.charts import SORT_COLUMNS, genre_charts
+from matinee.operators.documents import list_documents, movie_documents, profile_json
 from matinee.operators.profiles import known_users
-from matinee.operators.retrieval import MAX_CANDIDATES, Pool
+from matinee.operators.ranking import Ranker
+from matinee.operators.retrieval import MAX_CANDIDATES, SIMILAR_POOL_SIZE, USER_POOL_SIZE, Pool
 from matinee.operators.skew import lookup, spread, union_all
 from matinee.sources.workspace import materialize
 
@@ -46,10 +50,12 @@ def answer_genre_requests(requests: DataFrame, summary: DataFrame) -> DataFrame:
     return _deal(asked, charts.select("genre", "sort_by", "rank", "movie_id"), "genre", "sort_by")
 
 
-def answer_similar_requests(requests: DataFrame, pool: Pool, movie_vectors: DataFrame) -> DataFrame:
-    """``request_id``, ``rank``, ``similar_id`` and ``cosine``, never naming the movie that was asked about."""
+def answer_similar_requests(
+    requests: DataFrame, pool: Pool, movie_vectors: DataFrame, exclude_self: bool = True
+) -> DataFrame:
+    """``request_id``, ``rank``, ``similar_id`` and ``cosine``, by default without the movie that was asked about."""
     asked = requests_to(requests, "similar")
-    lists = pool.similar_movies(_questions(asked, movie_vectors, "movie_id"), MAX_CANDIDATES, exclude_self=True)
+    lists = pool.similar_movies(_questions(asked, movie_vectors, "movie_id"), MAX_CANDIDATES, exclude_self)
     return _deal(asked, lists, "movie_id")
 
 
@@ -59,6 +65,41 @@ def answer_foryou_requests(asked: DataFrame, pool: Pool, user_vectors: DataFrame
     return _deal(asked, lists.select("user_id", "rank", "movie_id", "logit"), "user_id")
 
 
+def respond(requests: DataFrame, catalog: DataFrame, profiles: DataFrame, ranker: Ranker) -> DataFrame:
+    """One JSON ``response`` per ``request_id`` of any ``route``, from a built catalog and built profiles alone.
+
+    ``ids`` names the movies or the user of the answer, and ``rating_total`` counts their ratings. A request that has no
+    answer gets empty texts and 0.
+    """
+    movies, users = (rows.select(key, "emb").dropna() for rows, key in ((catalog, "movie_id"), (profiles, "user_id")))
+    similar = answer_similar_requests(requests, Pool(catalog, movies, SIMILAR_POOL_SIZE), movies, exclude_self=False)
+    lists = [
+        answer_lookups(requests, "movie", catalog.select("movie_id", F.lit(1).alias("rank"))),
+        answer_genre_requests(requests, catalog),
+        similar.withColumnRenamed("similar_id", "movie_id"),
+        answer_foryou_requests(requests_to(requests, "foryou"), Pool(catalog, movies, USER_POOL_SIZE, ranker), users),
+    ]
+    lists = materialize(union_all(lists).select("request_id", "rank", "movie_id"))
+    counted = lookup(lists, catalog.select("movie_id", "rating_count"), "movie_id", skewed_like=lists)
+    ids = spaced(ordered_list(F.col("rank"), F.col("movie_id"))).alias("ids")
+    documents = materialize(movie_documents(of_movies(catalog, lists.select("movie_id").distinct())))
+    of_lists = counted.groupBy("request_id").agg(ids, F.sum("rating_count").alias("rating_count"))
+    of_lists = of_lists.join(list_documents(lists, "request_id", "movie_id", documents), "request_id")
+    of_users = profiles.select("user_id", F.col("user_id").cast("string").alias("ids"), "rating_count", profile_json())
+    answers = union_all([of_lists, answer_lookups(requests, "user", of_users)])
+
+    document = F.col("document")
+    response = F.when(F.col("route") == "movie", F.substr(document, F.lit(2), F.length(document) - 2))
+    answered = requests.select("request_id", "route").distinct().join(answers, "request_id", "left")
+    return answered.select(
+        "request_id",
+        "route",
+        F.coalesce("ids", F.lit("")).alias("ids"),
+        F.coalesce("rating_count", F.lit(0)).alias("rating_total"),
+        F.coalesce(response, document, F.lit("")).alias("response"),
+    )
+
+
 def outcome_report(
     requests: DataFrame, movies: DataFrame, ratings: DataFrame, movie_vectors: DataFrame, user_vectors: DataFrame
 ) -> DataFrame:

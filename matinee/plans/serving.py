@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matinee.operators.catalog import movie_summary, of_movies
 from matinee.operators.profiles import user_profiles
 from matinee.operators.ranking import Ranker
+from matinee.operators.requests import respond
 from matinee.operators.retrieval import SIMILAR_LIST_SIZE, SIMILAR_POOL_SIZE, USER_LIST_SIZE, USER_POOL_SIZE, Pool
 from matinee.operators.scoring import parse_requests, request_pairs, responses
 from matinee.sources.files import write_table
@@ -79,6 +80,16 @@ def write_recommendations(
     return write_table(lists, output)
 
 
+@guarded
+def serve_requests(spark: SparkSession, built_dir: str, ranker_dir: str, requests_path: str, output: str) -> DataFrame:
+    """Write one JSON response for every request of a log, whatever its route, without reading any ratings.
+
+    ``built_dir`` is a release, or any folder that holds a written catalog and written profiles under those names.
+    """
+    built, requests = Tables(spark, built_dir).built, read_table(spark, "api_requests", requests_path)
+    return write_table(respond(requests, built(CATALOG), built(PROFILES), load_ranker(spark, ranker_dir)), output)
+
+
 @guarded
 def score_batches(spark: SparkSession, requests_path: str, ranker_dir: str, output: str) -> DataFrame:
     """Score JSON batches of pairs, writing scores, one response per valid request, and a quarantine of the others."""

@@ -52,7 +52,7 @@ DELIVERED_CATALOG_SQL = sql.statement(f"""
     LEFT JOIN last_lines v ON v.id = m.id AND v.feed = 'movie_vectors'
     LEFT JOIN (
         SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating FROM delivered_ratings
-        WHERE rating IS NULL OR 2 * rating IN (FROM range(1, 11)) GROUP BY movie_id) r ON r.movie_id = m.id
+        GROUP BY movie_id) r ON r.movie_id = m.id
     WHERE m.feed = 'movies'
 """)
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import audits, evaluation, sketches
+from matinee.operators.catalog import movie_summary
 from matinee.operators.histories import likes
 from matinee.operators.ranking import Ranker
-from matinee.operators.retrieval import SIMILAR_POOL_SIZE, USER_POOL_SIZE
+from matinee.operators.retrieval import SIMILAR_POOL_SIZE, USER_POOL_SIZE, Pool
+from matinee.operators.sampling import train_and_test, with_split
 from matinee.plans.serving import best_rated_pool, served_summary, served_users
 from matinee.queries import sql
 from matinee.sources.tables import Tables
+from matinee.sources.workspace import materialize
 
 _BY_MOVIE = ("ratings", "movie_links", "movie_vectors", "ranker_movies")
 _BY_USER = ("user_vectors", "ranker_users")
@@ -164,3 +167,47 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of history length, movie popularity and time between ratings, to size frames and pools."""
     return sketches.activity_quantiles(Tables(spark, data_dir)["ratings"])
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the final lists foresee held-out likes: with the ranker, without it, and for the most liked movies."""
+    tables = Tables(spark, data_dir)
+    train, test = train_and_test(materialize(with_split(tables["ratings"]), "split"))
+    summary = movie_summary(tables["movies"], train)
+    pool = Pool(summary, tables["movie_vectors"], USER_POOL_SIZE, Ranker.from_tables(tables))
+    return evaluation.list_quality(train, test, tables["movies"], tables["user_vectors"], pool)
+
+
+LIST_QUALITY_SQL = sql.statement(f"""
+    WITH sides AS (
+        SELECT *, ('0x' || md5(concat_ws(':', 'split', user_id, movie_id, ts))[:8])::BIGINT / 2 ^ 32 < 0.8 AS is_train
+        FROM ratings),
+    targets AS (
+        SELECT DISTINCT user_id, movie_id FROM sides SEMI JOIN user_vectors USING (user_id)
+        WHERE NOT is_train AND rating >= 3.5),
+    judged AS (SELECT user_id, emb, count(*) AS n FROM targets JOIN user_vectors USING (user_id) GROUP BY ALL),
+    trained AS (
+        SELECT movie_id, coalesce(avg(rating), 0) AS mean, count(*) FILTER (rating >= 3.5) AS liked
+        FROM movies LEFT JOIN (FROM sides WHERE is_train) USING (movie_id) GROUP BY movie_id),
+    pool AS (FROM trained LEFT JOIN movie_vectors USING (movie_id) ORDER BY mean DESC, movie_id LIMIT 1000),
+    retrieved AS (
+        SELECT user_id, movie_id,
+            row_number() OVER (PARTITION BY user_id ORDER BY {sql.cosine("q.emb", "p.emb")} DESC, movie_id) AS place
+        FROM judged q, pool p QUALIFY place <= 500),
+    lists AS (
+        SELECT 'retrieval' AS method, * FROM retrieved
+        UNION ALL SELECT 'reranked', user_id, movie_id,
+            row_number() OVER (PARTITION BY user_id ORDER BY logit DESC NULLS LAST, place)
+        FROM {sql.with_logit("retrieved")}
+        UNION ALL SELECT 'popular', user_id, movie_id,
+            row_number() OVER (PARTITION BY user_id ORDER BY liked DESC, movie_id)
+        FROM judged, trained),
+    found AS (
+        SELECT method, user_id, count(*) AS hits, sum(1 / log2(place + 1)) AS gain
+        FROM lists SEMI JOIN targets USING (user_id, movie_id) WHERE place <= 18 GROUP BY ALL)
+    SELECT method, count(n) AS user_count, avg(coalesce(hits, 0 * n) / 18) AS mean_precision,
+        avg(coalesce(hits, 0) / n) AS mean_recall,
+        avg(coalesce(gain, 0) / list_sum([1 / log2(i + 2) FOR i IN range(n) IF i < 18])) AS mean_ndcg
+    FROM (SELECT unnest(['popular', 'retrieval', 'reranked']) AS method)
+    LEFT JOIN judged ON true LEFT JOIN found USING (method, user_id) GROUP BY method
+""")

@@ -6,9 +6,12 @@ from matinee.operators import requests
 from matinee.operators.catalog import with_links
 from matinee.operators.ranking import Ranker
 from matinee.operators.retrieval import SIMILAR_POOL_SIZE, USER_POOL_SIZE
+from matinee.plans import serving
+from matinee.plans.catalog import write_catalog, write_profiles
 from matinee.plans.serving import best_rated_pool, served_movies, served_profiles, served_summary, served_users
 from matinee.queries import sql
-from matinee.sources.tables import Tables
+from matinee.sources.tables import CATALOG, PROFILES, Tables
+from matinee.sources.workspace import new_folder
 
 
 def lookup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +109,40 @@ REQUEST_OUTCOMES_SQL = sql.statement("""
         FROM requests)
     GROUP BY ALL
 """)
+
+
+def serve_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the catalog and the profiles once, then answer every request of every route from them alone."""
+    tables, built = Tables(spark, data_dir), new_folder(spark, "built")
+    movies, links, movie_vectors, user_vectors = tables.paths("movies", "movie_links", "movie_vectors", "user_vectors")
+    write_catalog(spark, movies, links, tables.log_paths, movie_vectors, f"{built}/{CATALOG}")
+    write_profiles(spark, tables.log_paths, user_vectors, f"{built}/{PROFILES}")
+    output = new_folder(spark, "responses")
+    return serving.serve_requests(spark, built, data_dir, tables.path("api_requests"), output).drop("response")
+
+
+RESPONSES_SQL = sql.statement("""
+    WITH closest AS (
+        SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY cosine DESC, similar_id) AS rank
+        FROM movie_cosines QUALIFY rank <= 500),
+    listed AS (
+        SELECT request_id, 1 AS rank, movie_id FROM requests WHERE route = 'movie'
+        UNION ALL SELECT request_id, rank, similar_id
+        FROM requests JOIN closest USING (movie_id) WHERE route = 'similar' AND rank <= list_size
+        UNION ALL SELECT request_id, rank, r.movie_id
+        FROM requests JOIN reranked r USING (user_id) WHERE route = 'foryou' AND rank <= list_size
+        UNION ALL SELECT request_id,
+            row_number() OVER (PARTITION BY request_id ORDER BY
+                CASE sort_by WHEN 'rating' THEN avg_rating WHEN 'releaseYear' THEN release_year END DESC, s.movie_id
+            ) AS rank,
+            s.movie_id
+        FROM requests JOIN movie_genres g USING (genre) JOIN movie_summary s ON s.movie_id = g.movie_id
+        WHERE route = 'genre' QUALIFY rank <= list_size),
+    answers AS (
+        SELECT request_id, rank, movie_id AS id, rating_count FROM listed JOIN movie_summary USING (movie_id)
+        UNION ALL SELECT request_id, 1, user_id, rating_count
+        FROM requests JOIN profiles USING (user_id) WHERE route = 'user')
+    SELECT request_id, route, coalesce(string_agg(id, ' ' ORDER BY rank), '') AS ids,
+        coalesce(sum(rating_count), 0)::BIGINT AS rating_total
+    FROM requests LEFT JOIN answers USING (request_id) GROUP BY ALL
+""")

@@ -42,8 +42,6 @@ def _inputs(spark: SparkSession, name: str, value: object) -> Iterator[str]:
         yield from () if value.isStreaming else input_paths(value)
     elif name.endswith("_dir"):
         tables = Tables(spark, value)
-        yield from (*tables.paths(*SCHEMAS), *tables.log_paths)
-        if tables.is_release:
-            yield from (f"{value}/{built}" for built in RELEASE_TABLES)
+        yield from (*tables.paths(*SCHEMAS), *tables.log_paths, *(f"{value}/{built}" for built in RELEASE_TABLES))
     elif name.endswith("_path") or name in ("deliveries", "folder", *SCHEMAS):
         yield from path_list(value)

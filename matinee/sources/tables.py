@@ -31,9 +31,9 @@ SCHEMAS = {
     "score_requests": "request_id bigint, received_at timestamp_ntz, payload string",
 }
 
-# What a release folder holds for later jobs besides such tables: how it was made, and its built movies and users.
-RECIPE, CATALOG, PROFILES = RELEASE_TABLES = ("recipe", "catalog", "profiles")
-RECIPE_SCHEMA = "log_paths array<string>, inputs string, seed bigint"
+# What a release folder holds for later jobs besides such tables: how it was made, and what it has built.
+RECIPE, CATALOG, PROFILES, RELATED = RELEASE_TABLES = ("recipe", "catalog", "profiles", "similar_movies")
+RECIPE_SCHEMA = "log_paths array<string>, inputs string, seed bigint, stars_only boolean"
 
 # Header CSV under RFC 4180, with padding kept as part of a value.
 CSV_OPTIONS = {

@@ -102,6 +102,19 @@ def test_every_request_gets_a_response_or_is_quarantined(spark, tables, tmp_path
         assert json.loads(response) == {"data": scores} and len(scores) == len(json.loads(payloads[key]))
 
 
+def test_responses_hold_the_documents_of_their_ids(spark, tables, tmp_path):
+    inputs = tables.paths("movies", "movie_links", "ratings", "movie_vectors")
+    catalog.write_catalog(spark, *inputs, f"{tmp_path}/catalog")
+    catalog.write_profiles(spark, *tables.paths("ratings", "user_vectors"), f"{tmp_path}/profiles")
+    serving.serve_requests(spark, str(tmp_path), tables.folder, tables.path("api_requests"), f"{tmp_path}/out")
+    responses = pd.read_parquet(tmp_path / "out")
+    assert responses.request_id.is_unique and ((responses.ids == "") == (responses.response == "")).all()
+    assert responses.query("ids != ''").route.nunique() == 5
+    for row in responses.query("ids != ''").itertuples():
+        documents = [json.loads(row.response)] if row.route in ("movie", "user") else json.loads(row.response)
+        assert " ".join(str(own["userId" if row.route == "user" else "movieId"]) for own in documents) == row.ids
+
+
 def test_lists_hold_whole_movie_documents(spark, tables, tmp_path):
     exports.export_movie_documents(spark, tables.folder, str(tmp_path / "movies"))
     documents = {document["movieId"]: document for document in map(json.loads, text_lines(tmp_path / "movies"))}

@@ -1,24 +1,31 @@
 """The release, and the command line that starts it and every other job."""
 
 import inspect
+import json
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
 from matinee import cli
+from matinee.plans.exports import export_movie_pages
 from matinee.plans.release import Release, run_release
 from matinee.sources import store
 from matinee.sources.tables import Paths, Tables
 from matinee.streaming.runner import Stream
 from tests.support import Stop, deliver, rows_of, stopping_at, text_lines, write_rows
+from tests.test_search import cosine
 
 
-def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_dir, tmp_path):
+def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_dir, tmp_path, tmp_path_factory):
     with stopping_at(Release, "publish_store"), pytest.raises(Stop):
         run_release(spark, awkward_dir, str(tmp_path))
+    pages = tmp_path_factory.mktemp("pages")
+    with pytest.raises(ValueError, match="no finished release"):
+        export_movie_pages(spark, str(tmp_path), str(pages))
     finished = {part: part.stat().st_mtime_ns for part in tmp_path.rglob("part-*")}
     manifest = run_release(spark, awkward_dir, str(tmp_path)).toPandas().sort_values("stage_no")
     assert {part: part.stat().st_mtime_ns for part in finished} == finished
@@ -29,7 +36,7 @@ def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_d
     assert all(len(rows) == row_counts[name] for name, rows in outputs.items())
     log_rows = Tables(spark, awkward_dir)["ratings"].count() + len(outputs["delivered_ratings.parquet"])
     assert outputs["profiles"].rating_count.sum() == log_rows
-    assert outputs["quarantine"].query("reason == 'scale'").line_text.tolist() == ["6,2,7.25,8"]
+    assert 7.25 in set(outputs["delivered_ratings.parquet"].rating)
     assert outputs["catalog"].set_index("movie_id").imdb_id[700] == "1"
 
     users, lists = set(outputs["user_vectors.parquet"].user_id), outputs["recommendations"]
@@ -45,15 +52,26 @@ def test_a_stopped_release_resumes_and_its_outputs_fit_together(spark, awkward_d
     with pytest.raises(ValueError, match="another seed"):
         run_release(spark, awkward_dir, str(tmp_path), seed=1)
 
+    summary = {row.movie_id: row for row in export_movie_pages(spark, str(tmp_path), str(pages)).collect()}
+    vectors = {key: np.float32((row.vector_text or "").split()).tolist() for key, row in summary.items()}
+    assert len(text_lines(pages)) == len(summary) == len(outputs["catalog"]) and any(vectors.values())
+    for page in map(json.loads, text_lines(pages)):
+        own = vectors[key := page["movie"]["movieId"]]
+        closest = sorted(vectors, key=lambda other: (-cosine(own, vectors[other]), other))[:20] if own else []
+        assert [movie["movieId"] for movie in page["related"]] == closest
+        assert summary[key].related_ids == (" ".join(map(str, closest)) or None) and summary[key].vector_text != ""
+
 
 def test_log_ranker_and_deliveries_can_lie_outside_the_data_folder(spark, command, awkward_dir, tmp_path):
     previous, inbox, output = tmp_path / "previous", tmp_path / "inbox", tmp_path / "next"
     for name, rows in {"movies": [(1, "A", "War")], "movie_links": [], "store_entries": []}.items():
         write_rows(previous / f"{name}.parquet", rows, name)
     logs = [write_rows(tmp_path / f"{user}.parquet", [(user, 1, 4.0, 1)], "ratings") for user in (1, 2)]
-    deliver(inbox / "ratings" / "late.csv", "userId,movieId,rating,timestamp", "3,1,5.0,0")
+    deliver(inbox / "ratings" / "late.csv", "userId,movieId,rating,timestamp", "3,1,5.0,0", "6,2,7.25,8")
     inputs = ["--data-dir", previous, "--deliveries", inbox, "--ratings-path", *logs, "--ranker-dir", awkward_dir]
+    inputs.append("--stars-only")
     command("run-release", *inputs, "--output", output)
+    assert pd.read_parquet(output / "quarantine").query("reason == 'scale'").line_text.tolist() == ["6,2,7.25,8"]
     lists = spark.read.parquet(str(output / "recommendations"))
     assert rows_of(lists.select("user_id", "movie_id")) == [(1, 1), (2, 1), (3, 1)]
 
