@@ -26,6 +26,9 @@ from matinee.sources.workspace import materialize
 CELL_ROWS = 512
 MAX_PIECES = 60
 
+# Cutting a cell copies about a third of it. A copy costs thousands of comparisons, so only cells this full gain by it.
+CROWDED_ROWS = 4_096
+
 # A crowded cell is cut along up to this many axes at once, if its vectors deviate along them by so many radii.
 CUTS_AT_ONCE = 3
 MIN_DEVIATION = 1.25
@@ -123,7 +126,7 @@ def _cuts(placed: DataFrame, reach: float, dimensions: int) -> DataFrame:
     axes = F.array(*starmap(summary, enumerate(components(F.col("emb"), dimensions))))
     cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.sort_array(axes, asc=False).alias("axes"))
     wide = F.filter("axes", lambda axis: axis["deviation"] >= MIN_DEVIATION * reach)
-    halvings = F.least(F.floor(F.log2(F.greatest(F.col("size") / CELL_ROWS, F.lit(1)))), F.lit(CUTS_AT_ONCE))
+    halvings = F.least(F.ceil(F.log2(F.greatest(F.col("size") / CROWDED_ROWS, F.lit(1)))), F.lit(CUTS_AT_ONCE))
     return cells.select("cell", F.slice(wide, 1, halvings.cast("int")).alias("cuts")).where(F.size("cuts") > 0)
 
 

@@ -48,6 +48,7 @@ def test_every_near_pair_is_found_once(spark, points):
 
 def test_a_cluster_that_the_grid_misses_is_cut_by_its_own_contents(spark, monkeypatch):
     monkeypatch.setattr(proximity, "CELL_ROWS", 100)
+    monkeypatch.setattr(proximity, "CROWDED_ROWS", 199)
     rng = np.random.default_rng(4)
     # A flat patch askew to the axes fills few cells of any grid.
     points = rng.uniform(-1, 1, (3_000, 2)).repeat(5, axis=1).astype(np.float32).astype(float)
