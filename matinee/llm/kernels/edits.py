@@ -1,12 +1,28 @@
-"""Finding, within a tile of lines, those that lie within a few edits of an earlier one."""
+"""The keys under which lines within a few edits meet, and the search for such lines within a tile."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from matinee.llm.kernels.ranges import owners, portions, whole_groups
-from matinee.llm.kernels.texts import as_list
+from matinee.llm.kernels.ranges import bounds_of, owners, portions, whole_groups
+from matinee.llm.kernels.texts import as_list, mixed
+
+# Segment widths keep this many significant bits, so that lines of nearly equal length mostly share one index.
+WIDTH_BITS = 4
+
+# The second index of a crowded group has this many times the segments of the first.
+FINENESS = 4
+REMEMBERED_LAYOUTS = 4_096
+
+# An odd number, and the characters that are hashed together.
+HASH_BASE = 0x9E3779B97F4A7C15
+HASHED_AT_ONCE = 250_000
+
+# The substrings that a line of some size probes: segment number, start, width, and whether it is indexed under them.
+Layout = list[tuple[int, int, int, bool]]
 
 # Pairs of neighbouring characters are counted in this many bins. One edit changes the counts by at most four in all.
 PROFILE_BINS = 128
@@ -14,6 +30,66 @@ PROFILE_CHANGE_PER_EDIT = 4
 PROFILED_AT_ONCE = 1_000_000
 
 
+def segment_layout(size: int, limit: int, shortest: int) -> Layout:
+    """One segment more than the edits allowed, the first half laid from the start of a line and the rest from its end.
+
+    Some segment i is intact with at most i edits before it and ``limit - i`` after it, which limits its shift. It is
+    enough that the longer of two lines probes the index of the shorter.
+    """
+    layout = []
+    for rank, width in enumerate(_widths(size, range(size - limit, size), shortest, limit + 1)):
+        for before in range(limit + 1):
+            after = limit - before
+            start = before * width if before <= after else size - (after + 1) * width
+            for shift in range(-min(before, after), min(before, after) + 1):
+                layout.append((before, start + shift, width, rank == shift == 0))
+    return layout
+
+
+def fine_layout(size: int, limit: int, shortest: int) -> Layout:
+    """Several times as many segments, so that any ``limit + 1`` of them can be chosen. Each may have any shift."""
+    widths = _widths(size, range(size - limit, size + limit + 1), shortest, FINENESS * (limit + 1))
+    return [
+        (number, number * width + shift, width, rank == shift == 0)
+        for rank, width in enumerate(widths)
+        for number in range((size + limit) // width)
+        for shift in range(-limit, limit + 1)
+        if 0 <= number * width + shift <= size - width
+    ]
+
+
+class SubstringHasher:
+    """Polynomial hashes modulo 2^64 of many substrings, from one running sum. A collision only adds a candidate."""
+
+    def __init__(self):
+        self.powers = self.inverses = np.empty(0, np.uint64)
+
+    def __call__(self, text: str, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        points = np.frombuffer(f"\0{text}".encode("utf-32-le"), "<u4")
+        if len(points) > len(self.powers):
+            bases = (np.full(2 * len(points), pow(HASH_BASE, sign, 2**64), np.uint64) for sign in (1, -1))
+            self.powers, self.inverses = map(np.cumprod, bases)
+        running = np.cumsum(points * self.powers[: len(points)])
+        return (running[starts + widths] - running[starts]) * self.inverses[starts]
+
+
+def segment_keys(batches: Iterator[pa.RecordBatch], layout: Callable[[int], Layout]) -> Iterator[pa.RecordBatch]:
+    """A row for each substring in each line's layout. Its ``group`` is a hash of it within the line's ``parent``."""
+    layout_of = lru_cache(REMEMBERED_LAYOUTS)(lambda size: np.array(layout(size), np.int64).reshape(-1, 4))
+    hasher = SubstringHasher()
+    for batch in batches:
+        lines, sizes = as_list(batch["line"]), pc.utf8_length(batch["line"]).to_numpy().astype(np.int64)
+        rows = batch.select(["item", "parent"]).append_column("size", pa.array(sizes))
+        for part in portions(sizes, HASHED_AT_ONCE):
+            layouts = list(map(layout_of, sizes[part].tolist()))
+            numbers, starts, widths, is_indexed = np.concatenate(layouts).T
+            line = owners(list(map(len, layouts)))
+            keys = rows[part].take(line)
+            hashes = hasher("".join(lines[part]), bounds_of(sizes[part])[line] + starts, widths)
+            groups = mixed(hashes + mixed((keys["parent"].to_numpy() ^ numbers).view(np.uint64))).view(np.int64)
+            yield keys.append_column("group", pa.array(groups)).append_column("is_indexed", pa.array(is_indexed > 0))
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one into the other.
 
@@ -56,7 +132,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
 
 
 def near_repeats(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """For each line that ``is_open``: its ``item``, and as ``source`` the first earlier one of its tile that is near."""
+    """For each line that ``is_open``: its ``item``, and as ``source`` the first earlier near one of its tile."""
     for rows, tiles in whole_groups(batches, "tile"):
         lines, is_open = as_list(rows["line"]), as_list(rows["is_open"])
         sizes = np.array([len(line) for line in lines])
@@ -75,6 +151,12 @@ def near_repeats(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
             yield pa.record_batch({"item": rows["item"].take(repeats), "source": rows["first"].take(sources)})
 
 
+def _widths(size: int, others: range, shortest: int, segments: int) -> list[int]:
+    """The segment width of a line, followed by the different ones of lines with the other sizes."""
+    widest = (max(length // segments, 1) for length in (size, *others) if min(size, length) >= shortest)
+    return list(dict.fromkeys(width - width % (1 << max(width.bit_length() - WIDTH_BITS, 0)) for width in widest))
+
+
 def _profiles(lines: list[str], sizes: np.ndarray) -> np.ndarray:
     """Each line's pairs of characters by bin. Counts wrap around, which can only make two profiles look closer."""
     points = np.frombuffer("".join(f"{line}\n" for line in lines).encode("utf-32-le"), "<u4")

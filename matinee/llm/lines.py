@@ -5,24 +5,23 @@ al., 2011): if a line is cut into one segment more than the edits allowed, every
 segments intact, at almost the same place. Lines that meet under a segment are verified in ``kernels.edits``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.columns import let, row_key, whole_text
-from matinee.llm.kernels.edits import near_repeats
+from matinee.llm.columns import let, map_batches, row_key, whole_text
+from matinee.llm.kernels.edits import fine_layout, near_repeats, segment_keys, segment_layout
 from matinee.llm.tiles import across_blocks, block_count, on_tiles, own_block
-from matinee.operators.skew import lookup
+from matinee.operators.skew import lookup, lookup_counted, top_per_key
 from matinee.sources.workspace import materialize
 
+KEY_SCHEMA = "item bigint, parent bigint, size bigint, group bigint, is_indexed boolean"
 REPEAT_SCHEMA = "item bigint, source struct<doc_id: bigint, document: bigint, line_no: int>"
 REMOVED_TYPE = "array<struct<line_no: int, is_exact: boolean, source_doc_id: bigint, source_line_no: int>>"
 
-# Segment widths keep this many significant bits, so that lines of nearly equal length mostly share one index.
-WIDTH_BITS = 4
-
 # A line weighs its characters and this much more, which limits the number of short lines in a block.
 LINE_OVERHEAD = 1_000
 
@@ -57,7 +56,7 @@ class LineDedup:
         return cleaned.select("row.doc_id", "text", n_lines.alias("n_lines"), "removed")
 
     def drop_repeats(self, documents: DataFrame) -> DataFrame:
-        """The rows with all their columns and ``text`` cleaned, but for those that the removal leaves without a word."""
+        """The rows with all their columns and ``text`` cleaned, but for those that this leaves without a word."""
         cleaned = self._cleaned(documents).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
         return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -72,28 +71,27 @@ class LineDedup:
 
         text = F.when(F.col("removed").isNull(), F.col("row.text"))
         text = text.otherwise(let(F.split(whole_text("row.text"), "\n"), remaining))
-        return rows.select("row", text.alias("text"), F.coalesce("removed", F.array().cast(REMOVED_TYPE)).alias("removed"))
+        removed = F.coalesce("removed", F.array().cast(REMOVED_TYPE))
+        return rows.select("row", text.alias("text"), removed.alias("removed"))
 
     def _removals(self, documents: DataFrame) -> DataFrame:
         """``key`` and ``removed`` for every document that loses a line."""
-        keyed = documents.select(F.col("doc_id").cast("bigint"), row_key().alias("document"), whole_text().alias("text"))
-        lines = keyed.select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = lines.where(F.length(F.btrim("line", F.lit(" \t\r"))) >= self.min_chars)
+        keyed = documents.select(F.col("doc_id").cast("bigint"), row_key().alias("document"), "text")
+        lines = keyed.select("doc_id", "document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
+        lines = lines.where(F.substring(F.btrim("line", F.lit(" \t\r")), self.min_chars, 1) != "")
         lines = lines.select("line", F.struct("doc_id", "document", "line_no").alias("place"))
-        digest = F.unhex(F.md5("line")).alias("digest")
+        digest = F.struct(*(F.xxhash64(F.lit(half), "line") for half in range(2))).alias("digest")
 
         distinct = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        distinct = materialize(distinct.select("*", digest, F.monotonically_increasing_id().alias("item")))
-        near = self._near_repeats(distinct.where(F.length("line") >= self.near_chars))
-        verdicts = distinct.drop("line").join(near, "item", "left")
-        verdicts = verdicts.where((F.col("copies") > 1) | F.col("source").isNotNull()).select("digest", "first", "source")
+        distinct = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
+        verdicts = distinct.select("item", digest, "first", "copies").join(self._near_repeats(distinct), "item", "left")
+        verdicts = materialize(verdicts.where((F.col("copies") > 1) | F.col("source").isNotNull()))
 
-        places = materialize(lines.select(digest, "place"))
         is_exact = F.col("place") != F.col("first")
         source = F.when(is_exact, F.col("first")).otherwise(F.col("source"))
         removal = F.struct("place.line_no", is_exact, source["doc_id"], source["line_no"])
         removals = (
-            lookup(places, verdicts, "digest", how="inner", skewed_like=places)
+            lookup_counted(lines.select(digest, "place"), verdicts, "digest", "copies")
             .where(source.isNotNull())
             .groupBy(F.struct("place.doc_id", "place.document").alias("key"))
             .agg(F.sort_array(F.collect_set(removal)).cast(REMOVED_TYPE).alias("removed"))
@@ -102,53 +100,52 @@ class LineDedup:
 
     def _near_repeats(self, lines: DataFrame) -> DataFrame:
         """``item`` and ``source`` for each of the different lines that is near an earlier one."""
-        keys = lines.select("item", "line", F.length("line").alias("size"))
-        keys = keys.withColumn("width", F.explode(self._widths(F.col("size"))))
-        keys = keys.select("item", (F.col("size") + LINE_OVERHEAD).alias("weight"), F.inline(self._segments()))
-        shapes = keys.groupBy("group").agg(
-            (F.bool_or("is_indexed") & (F.min("item") < F.max("item"))).alias("is_met"),
-            block_count(self.block_chars).alias("blocks"),
-        )
-        shapes = materialize(shapes.where("is_met").select("group", "blocks"))
-        met = lookup(keys.select("item", "group"), shapes.hint("shuffle_hash"), "group", how="inner", skewed_like=keys)
-        met = materialize(met.distinct())
-        members = materialize(met.hint("shuffle_hash").join(lines.select("item", "first", "line"), "item"))
+        lines = lines.select("item", "first", "line")
+        keys = self._keys(lines.withColumn("parent", F.lit(0).cast("bigint")), segment_layout)
+        shapes = self._shapes(keys)
+        met = materialize(lookup_counted(keys, shapes, "group", "count").select("item", "group", "blocks").distinct())
+        members = materialize(met.hint("shuffle_hash").join(lines, "item"))
 
         blocks = members.withColumns({"tile": F.xxhash64("group", own_block(F.col("blocks"))), "is_open": F.lit(True)})
         repeats = self._verify(blocks)
         if shapes.where(F.col("blocks") > 1).isEmpty():
             return repeats
-        divided = members.where(F.col("blocks") > 1).join(repeats, "item", "left")
-        divided = divided.withColumns({"is_open": F.col("source").isNull(), "weight": F.length("line") + LINE_OVERHEAD})
-        return repeats.union(self._verify(across_blocks(materialize(divided), self.block_chars)))
+        divided = members.where(F.col("blocks") > 1).select(F.col("group").alias("parent"), *lines.columns)
+        return repeats.union(self._repeats_across_blocks(divided, repeats))
+
+    def _repeats_across_blocks(self, members: DataFrame, settled: DataFrame) -> DataFrame:
+        """The repeats among the ``members`` of divided groups that their own blocks have not ``settled``.
+
+        Such a group may be a crowd of different lines with one part in common. So each open line is indexed anew under
+        the rarest of many finer segments, and only where even those are common does it have to meet many lines.
+        """
+        keys = self._keys(members, fine_layout)
+        shapes = self._shapes(keys)
+        own = materialize(keys.where("is_indexed").join(settled, "item", "left_anti"))
+        own = lookup(own, shapes.select("group", "count"), "group", skewed_like=own)
+        rarest = top_per_key(own, ["item", "parent"], [F.asc_nulls_first("count"), "group"], self.max_edits + 1)
+        rarest = materialize(rarest.where(F.col("count").isNotNull()).select("item", "group", "count"))
+
+        met = lookup_counted(keys, materialize(rarest.drop("item").distinct()), "group", "count")
+        met = met.select("item", "parent", "group", "weight").distinct().join(rarest, ["item", "group"], "left")
+        tiles = across_blocks(materialize(met.withColumn("is_open", F.col("count").isNotNull())), self.block_chars)
+        return self._verify(tiles.join(members, ["item", "parent"]))
+
+    def _keys(self, lines: DataFrame, layout: Callable) -> DataFrame:
+        kernel = partial(segment_keys, layout=partial(layout, limit=self.max_edits, shortest=self.near_chars))
+        keys = map_batches(lines.select("item", "parent", "line"), kernel, KEY_SCHEMA)
+        return keys.withColumn("weight", F.col("size") + LINE_OVERHEAD)
+
+    def _shapes(self, keys: DataFrame) -> DataFrame:
+        """The ``count`` and ``blocks`` of every ``group`` in which an indexed line meets another."""
+        shapes = keys.groupBy("group").agg(
+            F.bool_or("is_indexed").alias("is_used"),
+            F.count("*").alias("count"),
+            block_count(self.block_chars).alias("blocks"),
+        )
+        return materialize(shapes.where(F.col("is_used") & (F.col("count") > 1)).drop("is_used"))
 
     def _verify(self, tiles: DataFrame) -> DataFrame:
         kernel = partial(near_repeats, limit=self.max_edits)
         found = on_tiles(tiles.select("tile", "item", "first", "line", "is_open"), kernel, REPEAT_SCHEMA, "first")
         return materialize(found.groupBy("item").agg(F.min("source").alias("source")))
-
-    def _width(self, size: Column) -> Column:
-        """The width of the segments under which a line of that length is indexed."""
-        widest = F.floor(F.greatest(size, F.lit(self.near_chars)) / (self.max_edits + 1)).cast("int")
-        step = F.pow(2, F.greatest(F.floor(F.log2(widest + 0.5)) + 1 - WIDTH_BITS, F.lit(0))).cast("int")
-        return widest - widest % step
-
-    def _widths(self, size: Column) -> Column:
-        """The indexes that a line probes: its own, and those of the shorter lines that may be near it."""
-        return F.array_distinct(F.array(*(self._width(size - less) for less in range(self.max_edits + 1))))
-
-    def _segments(self) -> Column:
-        """The keys of a ``line`` of ``size`` characters in the index of one ``width``, and which of them index it.
-
-        The first half of the segments are laid from the start of a line and the rest from its end. Some segment i is
-        intact with at most i edits before it and ``max_edits - i`` after it, which limits how far it can have moved.
-        """
-        size, width, keys = F.col("size"), F.col("width"), []
-        for before in range(self.max_edits + 1):
-            after = self.max_edits - before
-            start = before * width if before <= after else size - (after + 1) * width
-            for shift in range(-min(before, after), min(before, after) + 1):
-                group = F.xxhash64(F.lit(before), F.substring("line", start + shift + 1, width))
-                is_indexed = width == self._width(size) if shift == 0 else F.lit(False)
-                keys.append(F.struct(group.alias("group"), is_indexed.alias("is_indexed")))
-        return F.array(*keys)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from matinee.llm.components import star_components
 from matinee.llm.kernels.edits import within_edits
 from matinee.llm.lines import LineDedup
 from matinee.llm.minhash import MinHash
+from matinee.llm.tiles import on_tiles
 from tests.llm.corpus import cluttered, in_order, lower_words, odd_rows, prose, stored_rows
 from tests.support import LARGE_DATA_PATHS, frame, options, rows_of
 
@@ -52,7 +54,7 @@ def test_stars_close_chains_cycles_and_hubs(spark):
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(200, 500)), (-1, -2), (-2, -1), (7, 7), (None, 3)]
     with options(spark, LARGE_DATA_PATHS):
         found = rows_of(star_components(frame(spark, edges, "a bigint, b bigint")))
-    assert found == [(-1, -2), *((node, 0) for node in range(1, 100)), *((node, 200) for node in [*range(201, 500), 999])]
+    assert found == [(-1, -2), *((n, 0) for n in range(1, 100)), *((n, 200) for n in [*range(201, 500), 999])]
 
 
 def test_groups_of_the_stored_documents(spark, small_dir):
@@ -81,7 +83,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_no_documents(spark):
-    assert MinHash().drop_duplicates(cluttered(spark, [])).isEmpty() and LineDedup().report(cluttered(spark, [])).isEmpty()
+    assert MinHash().drop_duplicates(cluttered(spark, [])).isEmpty()
+    assert LineDedup().report(cluttered(spark, [])).isEmpty()
 
 
 @settings(max_examples=3_000, deadline=None, database=None, derandomize=True)
@@ -116,6 +119,17 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, dedup):
     assert sum(not line.is_exact for row in found for line in row.removed) > 20
 
 
+def test_a_crowd_of_lines_with_one_start_is_not_compared_with_itself(spark):
+    lines = [f"{prose(0, 30)[:70]}{prose(n, 30)[:73]}" for n in range(1, 1_001)]
+    # The longer twins lie beyond a step in the segment width.
+    twins = [f"{line[:80]}++{line[80:]}!" for line in lines[:5]]
+    documents = cluttered(spark, list(enumerate(lines + twins)))
+    with patch("matinee.llm.lines.on_tiles", wraps=on_tiles) as verified:
+        report = LineDedup(block_chars=20_000).report(documents)
+    assert rows_of(report.where("text = ''").select("doc_id")) == [(key,) for key in range(1_000, 1_005)]
+    assert verified.call_count == 2 and verified.call_args.args[0].count() < 200
+
+
 def test_lines_of_odd_rows(spark):
     footer = "A footer that every page repeats, word for word."
     hot = [(key, f"page {key}\n\n{footer}\n") for key in range(100, 500)]
