@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,8 +131,8 @@ class LabelModel:
 
     rules: Sequence[Rule]
     good_share: float
-    on_good: Sequence[Sequence[float]]
-    on_bad: Sequence[Sequence[float]]
+    on_good: np.ndarray
+    on_bad: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame, signals: Column, rules: Sequence[Rule] = RULES) -> "LabelModel":
@@ -139,61 +140,41 @@ class LabelModel:
         if len(rules) > MAX_RULES:
             raise ValueError(f"a label model takes at most {MAX_RULES} rules")
         votes = let(signals, lambda own: F.array(*(rule.vote(own) for rule in rules)))
-        patterns = sorted(map(tuple, rows.select(votes.alias("votes")).groupBy("votes").count().collect()))
-        model = cls(rules, PRIOR_GOOD, [PRIOR_VOTES[::-1]] * len(rules), [PRIOR_VOTES] * len(rules))
-        # All-must-pass filtering is the first guess.
-        beliefs = [float(BAD not in pattern) for pattern, _ in patterns]
+        counted = sorted(rows.select(votes.alias("votes")).groupBy("votes").count().collect())
+        texts = np.array([count for _, count in counted])
+        # By pattern, rule and vote: whether the rule votes so in the pattern.
+        patterns = np.array([pattern for pattern, _ in counted]).reshape(-1, len(rules), 1) == VOTES
+
+        def tally(shares: np.ndarray, prior: Sequence[float]) -> tuple[float, np.ndarray]:
+            total = PRIOR_TEXTS + texts @ shares
+            return total, (PRIOR_TEXTS * np.array(prior) + np.tensordot(texts * shares, patterns, 1)) / total
+
+        # All-must-pass filtering is the first guess at which patterns are good.
+        beliefs = 1.0 - patterns[:, :, BAD].any(axis=1)
         for _ in range(MAX_STEPS):
-            model = model._maximised(patterns, beliefs)
-            earlier, beliefs = beliefs, [model._belief(pattern) for pattern, _ in patterns]
-            if math.dist(earlier, beliefs) < SETTLED:
+            (good, on_good), (bad, on_bad) = tally(beliefs, PRIOR_VOTES[::-1]), tally(1 - beliefs, PRIOR_VOTES)
+            odds = math.log(good / bad) + np.tensordot(patterns, np.log(on_good / on_bad), 2)
+            earlier, beliefs = beliefs, 1 / (1 + np.exp(-odds))
+            if np.linalg.norm(beliefs - earlier) < SETTLED:
                 break
-        return model
+        return cls(rules, good / (good + bad), on_good, on_bad)
 
     def accuracies(self) -> dict[str, float]:
         """For each rule, the estimated share of its votes that are right."""
-        accuracies = {}
-        for rule, on_good, on_bad in zip(self.rules, self.on_good, self.on_bad, strict=True):
-            right = self.good_share * on_good[GOOD] + (1 - self.good_share) * on_bad[BAD]
-            wrong = self.good_share * on_good[BAD] + (1 - self.good_share) * on_bad[GOOD]
-            accuracies[rule.name] = right / (right + wrong)
-        return accuracies
+        good, bad = self.good_share * self.on_good, (1 - self.good_share) * self.on_bad
+        right, wrong = good[:, GOOD] + bad[:, BAD], good[:, BAD] + bad[:, GOOD]
+        return dict(zip((rule.name for rule in self.rules), (right / (right + wrong)).tolist()))
 
     def probability(self, signals: Column) -> Column:
         """The posterior probability that a text with these signals is good."""
-        evidence = (F.get(F.lit(own), rule.vote(signals)) for rule, own in zip(self.rules, self._weights()))
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(self._prior_odds()))))
+        weights = np.log(self.on_good / self.on_bad).tolist()
+        evidence = (F.get(F.lit(own), rule.vote(signals)) for rule, own in zip(self.rules, weights))
+        return 1 / (1 + F.exp(-sum(evidence, F.lit(math.log(self.good_share / (1 - self.good_share))))))
 
     def keeps(self, signals: Column, min_probability: float) -> Column:
         """Whether a text neither fails outright nor is too unlikely to be good."""
         return let(signals, lambda own: ~fails_outright(own) & (self.probability(own) >= min_probability))
 
-    def _prior_odds(self) -> float:
-        return math.log(self.good_share / (1 - self.good_share))
-
-    def _weights(self) -> list[list[float]]:
-        """For each rule and vote, what it adds to the log odds of being good."""
-        return [[math.log(good[vote] / bad[vote]) for vote in VOTES] for good, bad in zip(self.on_good, self.on_bad)]
-
-    def _belief(self, pattern: Sequence[int]) -> float:
-        odds = self._prior_odds() + sum(own[vote] for own, vote in zip(self._weights(), pattern, strict=True))
-        return 1 / (1 + math.exp(-odds))
-
-    def _maximised(self, patterns: Sequence[tuple[list[int], int]], beliefs: Sequence[float]) -> "LabelModel":
-        """The most probable model, if the texts of each pattern are good in the share believed."""
-
-        def tally(shares: Sequence[float], prior: Sequence[float]) -> tuple[float, list[list[float]]]:
-            total, tallies = PRIOR_TEXTS, [[PRIOR_TEXTS * chance for chance in prior] for _ in self.rules]
-            for (pattern, texts), share in zip(patterns, shares, strict=True):
-                total += texts * share
-                for own, vote in zip(tallies, pattern, strict=True):
-                    own[vote] += texts * share
-            return total, [[count / total for count in own] for own in tallies]
-
-        good, on_good = tally(beliefs, PRIOR_VOTES[::-1])
-        bad, on_bad = tally([1 - belief for belief in beliefs], PRIOR_VOTES)
-        return LabelModel(self.rules, good / (good + bad), on_good, on_bad)
-
 
 def assess_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
     """For each row: ``doc_id``, its signals, ``base_failed``, ``kept``, ``p_good``, and the rules ``voted_against`` it.
@@ -216,17 +197,25 @@ def assess_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_prob
 
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with all their columns. The texts are read twice and never shuffled."""
-    signals = text_signals(whole_text())
-    return documents.where(LabelModel.fit(documents, signals, rules).keeps(signals, min_probability))
+    """The rows that ``assess_quality`` keeps, with all their columns.
+
+    They are written once beside their signals, which costs far less than measuring them again and needs no shuffle.
+    """
+    measured = materialize(documents.select(F.struct("*").alias("row"), text_signals(whole_text()).alias("signals")))
+    signals = F.col("signals")
+    return measured.where(LabelModel.fit(measured, signals, rules).keeps(signals, min_probability)).select("row.*")
 
 
 def _repeat_words(words: Column) -> Column:
     """Sort the windows so that equal ones are neighbours, and measure what those cover. Most texts skip the sort."""
     count = F.size(words) - REPEAT_WINDOW + 1
 
+    def window_at(start: Column) -> Column:
+        # Inside a lambda, ``slice`` would copy the whole array for every window.
+        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+
     def in_order(windows: Column) -> Column:
-        return F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
+        return F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -236,12 +225,11 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
     def measure(windows: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == count
         return F.when(all_differ, 0).otherwise(let(let(in_order(windows), repeated_starts), covered))
 
-    windows = F.transform(F.sequence(F.lit(1), count), lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(count > 1, let(windows, measure)).otherwise(0)
+    return F.when(count > 1, let(F.transform(F.sequence(F.lit(0), count - 1), window_at), measure)).otherwise(0)
