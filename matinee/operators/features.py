@@ -106,19 +106,18 @@ def latest_user_features(
 ) -> DataFrame:
     """``last_ts`` and the user features of each user's last rating.
 
-    Only that rating and the ``depth`` before it leave the task that read them; ``extra`` aggregates cover these rows.
+    Movies are joined first, so that ranking and summing share one shuffle by user. A task sends only a user's last
+    rating and the ``depth`` before it into that shuffle; ``extra`` aggregates cover these rows.
     """
-    recent = top_per_key(ratings, ["user_id"], [F.desc(name) for name in USER_ORDER], depth + 1, "recency")
+    described = with_movie_columns(ratings, movie_attributes(movies), skewed_like=ratings)
+    described = described.withColumn("genres", F.when(is_like(), F.col("genres")))
+    recent = top_per_key(described, ["user_id"], [F.desc(name) for name in USER_ORDER], depth + 1, "recency")
     in_frame = F.col("recency") > 1
-    totals = (
-        with_movie_columns(recent, movie_attributes(movies), skewed_like=ratings)
-        .groupBy("user_id")
-        .agg(
-            F.max("ts").alias("last_ts"),
-            *(F.sum(F.when(in_frame, term).otherwise(0)).alias(name) for name, term in _frame_terms().items()),
-            F.flatten(F.collect_list(F.when(in_frame & is_like(), F.col("genres")))).alias("liked_genres"),
-            *extra,
-        )
+    totals = recent.groupBy("user_id").agg(
+        F.max("ts").alias("last_ts"),
+        *(F.sum(F.when(in_frame, term).otherwise(0)).alias(name) for name, term in _frame_terms().items()),
+        F.flatten(F.collect_list(F.when(in_frame, F.col("genres")))).alias("liked_genres"),
+        *extra,
     )
     return (
         _with_user_statistics(totals)
