@@ -17,8 +17,6 @@ from matinee.sources.workspace import materialize
 # A stored mean has two decimals, so it may be off by half of the last one and still be current.
 STORED_MEAN_TOLERANCE = 0.0051
 
-_LINE_IDS = ("feed", "reason", "movie_id", "user_id")
-
 
 def orphan_audit(known: DataFrame, key: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its rows, the rows and ids that are not in ``known``, and the known ids that it lacks.
@@ -44,13 +42,13 @@ def orphan_audit(known: DataFrame, key: str, tables: Mapping[str, DataFrame]) ->
     return per_id.agg(F.array(*map(audit, tables)).alias("audits")).select(F.inline("audits"))
 
 
-def load_report(lines: Mapping[str, DataFrame]) -> DataFrame:
-    """What a fresh start from the lines of each feed alone would reject, find orphaned, load and load twice.
+def load_report(lines: DataFrame) -> DataFrame:
+    """What a fresh start from the delivered lines alone would reject, find orphaned, load and load twice, by feed.
 
     Movies are known from the movie lines and users from the rating lines. Orphan ratings load; other orphans don't.
     """
     feed, count, is_good = F.col("feed"), F.col("lines"), F.col("reason").isNull()
-    per_record = materialize(union_all([_line_ids(lines[name], name) for name in FEEDS]).groupBy(*_LINE_IDS).count())
+    per_record = materialize(parse_feed(lines, *FEEDS).groupBy(feed, "reason", "movie_id", "user_id").count())
 
     # A user vector is checked against the users, and any other line against the movies.
     is_by_user = (feed == "user_vectors").alias("is_user")
@@ -121,10 +119,3 @@ def feature_store_drift(ratings: DataFrame, store: DataFrame) -> DataFrame:
 
 def _total(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def _line_ids(lines: DataFrame, feed: str) -> DataFrame:
-    """The ``reason``, ``movie_id`` and ``user_id`` of a feed's lines; null for an id that the feed doesn't have."""
-    parsed = parse_feed(lines, feed)
-    absent = {name: F.lit(None).cast("bigint") for name in ("movie_id", "user_id") if name not in parsed.columns}
-    return parsed.withColumns(absent).select(*_LINE_IDS)

@@ -11,6 +11,8 @@ from matinee.learning.item2vec import Item2Vec
 from matinee.operators import skew
 from matinee.operators.histories import likes
 from matinee.queries import catalog, features, histories, reports, retrieval, scoring, store
+from matinee.sources.deliveries import FEEDS, parse_feed
+from matinee.sources.lines import read_all_feeds
 from matinee.sources.tables import Tables
 from tests.support import executed_plan, options
 
@@ -53,6 +55,17 @@ def test_ordinary_histories_are_shuffled_and_sorted_once(spark, small_dir, query
     assert plan.count("Exchange hashpartitioning") == plan.count(" Sort [") == 1
 
 
+def test_latest_features_shuffle_the_log_by_user_once(spark, small_dir):
+    with options(spark, NO_BROADCASTS):
+        plan = final_plan(features.latest_user_features(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_all_feeds_are_parsed_in_one_scan(spark, small_dir):
+    lines = read_all_feeds(spark, Tables(spark, small_dir).path("file_lines"))
+    assert final_plan(parse_feed(lines, *FEEDS)).count("FileScan") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(rating,3.5)" in final_plan(histories.liked_sequences(spark, small_dir))
     assert "StringStartsWith(store_key,mf:)" in final_plan(store.load_store_features(spark, small_dir))
