@@ -11,6 +11,8 @@ the power of the number of rules, so fitting is one small aggregate and judging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from string import ascii_lowercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,13 +40,20 @@ PRIOR_TEXTS = 4.0
 MAX_STEPS = 500
 SETTLED = 1e-9
 
-# Signals that are the number of matches of a pattern.
+# A window's place in its text takes up this many low bits of its sort key, and its hash the others.
+PLACE_BITS = 32
+
+SHORT_WORD = r" \p{Ll}{1,3}+(?= )"
+
+# A text's outline has one letter for each stretch of plain words. A listed class matches faster than a range does.
+PLAIN_STRETCH = f"[a-z][{ascii_lowercase} ]*[a-z]"
+
+# Signals that are the number of matches of a pattern, which is the same in a text and in its much shorter outline.
 COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_symbol_runs": r"[!?#*$%&|<>=~^]{2,}",
     "n_capital_runs": r"\p{Lu}{2,}",
     "n_letterless_words": r"(?<!\S)[^\s\p{L}]++(?!\S)",
-    "n_short_words": r" \p{Ll}{1,3}+(?= )",
     "n_sentence_ends": r"""[.!?。](?<![.!?]{2})["')”’]?+(?!\S)""",
 }
 
@@ -93,7 +102,7 @@ RULES = (
 def text_signals(text: Column) -> Column:
     """A struct of counts over a whole text: those of ``COUNTED``, and
 
-    - ``n_words``, ``n_distinct_words``, and ``word_chars``, the code points in words;
+    - ``n_words``, ``n_distinct_words``, ``n_short_words``, and ``word_chars``, the code points in words;
     - ``n_lines`` that hold a word, and ``n_dup_lines``, those of them that equal an earlier one;
     - ``n_repeat_words``, the words in any window of five that occurs more than once.
     """
@@ -107,14 +116,16 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
-            **{name: F.regexp_count(parts["text"], F.lit(pattern)) for name, pattern in COUNTED.items()},
+            "n_short_words": F.regexp_count(parts["text"], F.lit(SHORT_WORD)),
+            **{name: F.regexp_count(parts["outline"], F.lit(pattern)) for name, pattern in COUNTED.items()},
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in signals.items()))
 
     def parts(whole: Column) -> Column:
-        words = F.regexp_extract_all(whole, F.lit(WORD), 0)
+        words = F.array_remove(F.split(F.regexp_replace(whole, r"[\t-\r]", " "), " "), "")
         lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-        return F.struct(whole.alias("text"), words.alias("words"), lines.alias("lines"))
+        outline = F.regexp_replace(whole, PLAIN_STRETCH, "a")
+        return F.struct(whole.alias("text"), words.alias("words"), lines.alias("lines"), outline.alias("outline"))
 
     return let(let(text, parts), counts)
 
@@ -207,29 +218,51 @@ def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, min_pr
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, and measure what those cover. Most texts skip the sort."""
+    """Spell out the windows that share a hash, sort them so that equal ones meet, and measure what those cover."""
     count = F.size(words) - REPEAT_WINDOW + 1
 
     def window_at(start: Column) -> Column:
         # Inside a lambda, ``slice`` would copy the whole array for every window.
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-
-    def in_order(windows: Column) -> Column:
-        return F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start"))))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["text"] for step in (-1, 1))
-            return (window["text"] == before) | (window["text"] == after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    def measure(windows: Column) -> Column:
-        all_differ = F.size(F.array_distinct(windows)) == count
-        return F.when(all_differ, 0).otherwise(let(let(in_order(windows), repeated_starts), covered))
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), lambda own: _window_hashes(own, count))
+    repeated = _with_twins(F.transform(_shared_places(hashes), window_at), lambda window: window["text"])
+    return F.when(count > 1, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _window_hashes(word_hashes: Column, count: Column) -> Column:
+    """A hash of each window's first words: as many as doubling reaches within it, which takes few passes."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        def combined(first: Column, second: Column) -> Column:
+            return F.shiftleft(first, span).bitwiseXOR(second)
+
+        return let(hashes, lambda own: F.zip_with(own, F.slice(own, span + 1, F.size(own)), combined))
+
+    spans = (2**step for step in range(REPEAT_WINDOW.bit_length() - 1))
+    return F.slice(reduce(doubled, spans, word_hashes), 1, count)
+
+
+def _shared_places(hashes: Column) -> Column:
+    """The places of all hashes that occur more than once, and by chance a few others."""
+    keys = F.transform(hashes, lambda own, place: F.shiftleft(own, PLACE_BITS).bitwiseOR(place))
+    shared = _with_twins(keys, lambda key: F.shiftright(key, PLACE_BITS))
+    return F.transform(shared, lambda key: key.bitwiseAND(2**PLACE_BITS - 1).cast("int"))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. They must sort by their key first."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
 
-    return F.when(count > 1, let(F.transform(F.sequence(F.lit(0), count - 1), window_at), measure)).otherwise(0)
+    return let(F.sort_array(items), among)

@@ -31,7 +31,7 @@ VARIABLE, DEEPER = "{*}", "{**}"
 NODE = ("host", "template")
 
 # Parts of a page that are not its content, tags that end a line, and all other tags.
-FURNITURE = r"(?is)<!--.*?(?:-->|\z)|<(head|script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
+FURNITURE = r"<(?is:!--.*?(?:-->|\z)|(head|script|style|nav|footer)\b.*?(?:</\1\s*>|\z))"
 LINE_TAG = r"(?i)</?(?:p|br|div|li|tr|h[1-6])\b[^<>]*+>"
 TAG = r"<[^<>]*+>"
 
@@ -53,7 +53,7 @@ class UrlRule(NamedTuple):
 def label_by_content(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``is_bad``: whether the quality rules reject the text of ``html``, if it has any."""
     text = F.regexp_replace(F.regexp_replace(whole_text("html"), FURNITURE, ""), LINE_TAG, "\n")
-    signals = text_signals(F.regexp_replace(F.regexp_replace(text, TAG, ""), "&amp;", "&"))
+    signals = text_signals(F.replace(F.regexp_replace(text, TAG, ""), F.lit("&amp;"), F.lit("&")))
     measured = materialize(pages.select("page_id", "url", signals.alias("signals")))
     has_text = F.col("signals.n_words") > 0
     is_good = LabelModel.fit(measured.where(has_text), F.col("signals")).keeps(F.col("signals"), 0.5)

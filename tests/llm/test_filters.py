@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.llm import queries
+from matinee.llm import quality, queries
 from matinee.llm.decontamination import Decontamination
 from matinee.llm.kernels import wand
-from matinee.llm.quality import LabelModel, Rule, assess_quality, drop_low_quality
+from matinee.llm.quality import COUNTED, LabelModel, Rule, assess_quality, drop_low_quality, text_signals
 from matinee.llm.urls import UrlFilter, label_by_content
 from tests.llm.corpus import cluttered, in_order, odd_rows, prose, stored_rows, words_of
 from tests.support import LARGE_DATA_PATHS, executed_plan, frame, options, rows_of
@@ -43,6 +43,24 @@ def test_signals_are_those_of_a_plain_count(spark, small_dir):
     assert "Python" not in executed_plan(kept) and assess_quality(cluttered(spark, [])).isEmpty()
 
 
+def test_an_outline_has_the_matches_of_its_text(spark):
+    rng, pieces = np.random.default_rng(0), [*"abzABÉé7.!?#$\")。,\n\t    ", "some plain words", "of a"]
+    texts = ["".join(rng.choice(pieces, size)) for size in rng.integers(0, 40, 3_000)]
+    rows = cluttered(spark, list(enumerate(texts))).select("text", text_signals(F.col("text")).alias("own"))
+    plain = F.array(*(F.regexp_count("text", F.lit(pattern)) for pattern in COUNTED.values()))
+    counts = rows.select(plain, F.array(*(F.col("own")[name] for name in COUNTED))).collect()
+    assert all(expected == found for expected, found in counts)
+    assert np.array([expected for expected, _ in counts]).any(axis=0).all()
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_window_hashes", lambda words, count: F.slice(words, 1, count))
+    rng = np.random.default_rng(0)
+    texts = [" ".join(rng.choice([*"abc"], size)) for size in range(80)]
+    found = cluttered(spark, list(enumerate(texts))).select("doc_id", text_signals(F.col("text"))["n_repeat_words"])
+    assert rows_of(found) == [(key, base_signals(text)[4]) for key, text in enumerate(texts)]
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, medium_dir):
     labels = dict(stored_rows(medium_dir, "labels"))
     verdicts = queries.quality_votes(spark, medium_dir).where("NOT base_failed").select("doc_id", "kept").collect()
