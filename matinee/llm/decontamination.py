@@ -44,9 +44,10 @@ def completion_items(passages: DataFrame) -> DataFrame:
 class Decontamination:
     """Searches documents for test items with an ``item_id``, a ``question`` and an ``answer``.
 
-    Questions, and answers of ``telling_words`` or more, are indexed in entries of up to ``stride`` words. A passage
-    of twice that length starts at every stride, so a copied entry lies whole in one of them. A passage retrieves all
-    entries on which it scores ``min_score`` of what they score on themselves.
+    Questions, and answers of ``telling_words`` or more, are indexed in entries of up to ``stride`` words. So is each
+    item as a whole, in entries that overlap enough to hold every run of ``telling_words``. A passage of two strides
+    starts at every stride, so a copied entry lies whole in one of them. A passage retrieves all entries on which it
+    scores ``min_score`` of what they score on themselves, or as much as their weakest run of ``telling_words`` does.
 
     A field's overlap is the share of its words in runs of ``run_words`` that occur around the passage. A retrieved item
     has leaked if its question or an indexed answer reaches ``min_overlap``, or if ``telling_words`` of it are quoted in
@@ -61,6 +62,10 @@ class Decontamination:
     telling_words: int = 13
     shard_words: int = 1_000_000
 
+    def __post_init__(self):
+        if not TERM_WORDS <= self.telling_words <= self.stride:
+            raise ValueError(f"telling_words must lie between {TERM_WORDS} and stride")
+
     def find_leaks(self, documents: DataFrame, items: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``contaminated``, and ``leaks``, the best match of each leaked item by its id.
 
@@ -79,7 +84,7 @@ class Decontamination:
         return documents
 
     def build_index(self, items: DataFrame) -> DataFrame:
-        """A row for each item that can be found: its id, the words of its fields, and the postings of its entries."""
+        """A row for each item that can be found: its id, its fields' words, and its entries' postings and thresholds."""
         spark = items.sparkSession
         words = {
             field: through_kernel(spark, lambda: plain_words, whole_text(field), "array<bigint>")
@@ -91,15 +96,35 @@ class Decontamination:
         long_answer = F.when(F.size("answer") >= self.telling_words, F.col("answer"))
         fields = items.select("item", F.explode(F.array("question", long_answer)).alias("words"))
         fields = fields.where(F.size("words") >= TERM_WORDS)
-        # The last entry of a field reaches back, so that it is as long as the others.
+        wholes = items.select("item", F.concat("question", "answer").alias("words"))
+        wholes = wholes.where(F.size("words") >= self.telling_words)
+        entries = self._cut(fields, self.stride).union(self._cut(wholes, self.stride - self.telling_words + 1))
+        terms = through_kernel(spark, lambda: terms_of, F.col("words"), "array<bigint>")
+        entries = entries.distinct().select("item", terms.alias("terms"))
+        entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()))
+
+        entries = entries.join(_postings(entries), ["item", "entry"]).withColumn("threshold", self._threshold())
+        index = entries.groupBy("item").agg(F.collect_list(F.struct("postings", "threshold")).alias("own"))
+        index = index.select("item", F.col("own.postings").alias("entries"), F.col("own.threshold").alias("thresholds"))
+        return materialize(items.join(index, "item"))
+
+    def _cut(self, texts: DataFrame, step: int) -> DataFrame:
+        """An entry for every ``step`` of the ``words``. The last reaches back, so that it is as long as the others."""
         last_start = F.greatest(F.size("words") - self.stride, F.lit(0))
-        starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(self.stride))
+        starts = F.sequence(F.lit(0), last_start + step - 1, F.lit(step))
         cut = F.transform(starts, lambda start: F.slice("words", F.least(start, last_start) + 1, self.stride))
-        entries = fields.select("item", F.explode(cut).alias("words"))
-        terms = through_kernel(spark, lambda: terms_of, F.col("words"), "array<bigint>")
-        entries = entries.select("item", terms.alias("terms")).withColumn("entry", F.monotonically_increasing_id())
-        postings = _postings(materialize(entries)).groupBy("item").agg(F.collect_list("postings").alias("entries"))
-        return materialize(items.join(postings, "item"))
+        return texts.select("item", F.explode(cut).alias("words"))
+
+    def _threshold(self) -> Column:
+        """The score that retrieves an entry. As in a passage, a term that a run repeats counts once."""
+        run_terms, impacts = self.telling_words - TERM_WORDS + 1, F.map_from_entries("postings")
+        starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - run_terms + 1, F.lit(1)))
+        runs = F.transform(starts, lambda start: F.array_distinct(F.slice("terms", start, run_terms)))
+
+        def scores(impact: Column) -> Column:
+            return F.transform(runs, lambda run: F.aggregate(run, F.lit(0.0), lambda total, term: total + impact[term]))
+
+        return F.least(F.array_min(let(impacts, scores)), F.lit(self.min_score))
 
     def _searches(self, items: DataFrame) -> Iterator[Column]:
         """For each shard of the index, the leaks of ``text`` among its items."""
@@ -108,7 +133,6 @@ class Decontamination:
         search = partial(
             LeakSearch,
             stride=self.stride,
-            min_score=self.min_score,
             run_words=self.run_words,
             min_overlap=self.min_overlap,
             telling_words=self.telling_words,

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from matinee.kernels.arrays import locate
 from matinee.llm.kernels.ranges import as_lists, bounds_of, from_lists, owners
 from matinee.llm.kernels.texts import byte_view, from_bytes, hash_strings, ngram_hashes, split_words
-from matinee.llm.kernels.wand import BlockMaxIndex
+from matinee.llm.kernels.wand import ROUNDING, BlockMaxIndex
 
 # A term of the index is a pair of neighbouring words, which unrelated texts share far less often than single words.
 TERM_WORDS = 2
@@ -52,13 +52,12 @@ def terms_of(words: pa.Array) -> pa.ListArray:
 class LeakSearch:
     """The mapping from texts to the test items that they leak, out of one shard of the index.
 
-    ``items`` has ``item_id``, the words of ``question`` and ``answer``, and ``entries``, lists of postings.
+    ``items`` has ``item_id``, the words of ``question`` and ``answer``, ``entries``, lists of postings, and
+    ``thresholds``, the score at which each entry is retrieved.
     """
 
-    def __init__(
-        self, items: pa.Table, stride: int, min_score: float, run_words: int, min_overlap: float, telling_words: int
-    ):
-        self.stride, self.min_score, self.run_words = stride, min_score, run_words
+    def __init__(self, items: pa.Table, stride: int, run_words: int, min_overlap: float, telling_words: int):
+        self.stride, self.run_words = stride, run_words
         self.min_overlap, self.telling_words = min_overlap, telling_words
         self.item_ids = items["item_id"].to_pylist()
         self.fields = [from_lists(items[name].combine_chunks()) for name in ("question", "answer")]
@@ -67,7 +66,10 @@ class LeakSearch:
         postings = entries.flatten().flatten()
         self.terms, term_numbers = np.unique(postings.field("term").to_numpy(), return_inverse=True)
         entry_numbers = pc.list_parent_indices(entries.flatten()).to_numpy()
-        self.index = BlockMaxIndex(term_numbers, entry_numbers, postings.field("impact").to_numpy())
+        # Impacts are indexed as shares of their entry's threshold, so that one search for a score of 1 serves all.
+        self.thresholds = items["thresholds"].combine_chunks().flatten().to_numpy()
+        shares = postings.field("impact").to_numpy() / self.thresholds[entry_numbers]
+        self.index = BlockMaxIndex(term_numbers, entry_numbers, shares)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = from_lists(plain_words(texts))
@@ -91,7 +93,8 @@ class LeakSearch:
         strides = (starts - bounds[texts]) // self.stride
         passages = np.concatenate([strides, np.maximum(strides - 1, 0)]) + np.tile(first_passages[texts], 2)
         pairs = np.unique(passages * len(self.terms) + np.tile(terms, 2))
-        for passage, entry, score in self.index.search(*np.divmod(pairs, len(self.terms)), self.min_score):
+        for passage, entry, share in self.index.search(*np.divmod(pairs, len(self.terms)), 1 - ROUNDING):
+            score = share * float(self.thresholds[entry])
             text = int(np.searchsorted(first_passages, passage, "right")) - 1
             yield text, int(passage - first_passages[text]) * self.stride, int(self.item_of_entry[entry]), score
 

@@ -169,6 +169,25 @@ def test_leaks_are_found_wherever_and_however_they_are_written(spark, search):
     assert kept.dtypes == documents.dtypes and kept.count() == len(odd_rows()) + 2
 
 
+def test_a_quote_at_any_offset_leaks_exactly_if_it_has_thirteen_words(spark):
+    def telling_runs(words):
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    sizes = [(30, 10), (39, 12), (60, 20), (150, 70), (200, 0)]
+    items = [(n, prose(40 + n, asked), prose(50 + n, answered)) for n, (asked, answered) in enumerate(sizes)]
+    items.append((5, f"{prose(45, 40)} {'tick tock ' * 7}{prose(46, 40)}", prose(55, 5)))
+    wholes = [f"{question} {answer}".split() for _, question, answer in items]
+    quotes = [words[start : start + size] for words in wholes for size in (12, 13) for start in range(len(words) - 11)]
+    texts = [["before"] * (n % 131) + quote + ["after"] * (n % 3) for n, quote in enumerate(quotes)]
+    item_runs = list(map(telling_runs, wholes))
+    expected = [[n for n, runs in enumerate(item_runs) if runs & telling_runs(words)] for words in texts]
+
+    documents = cluttered(spark, list(enumerate(map(" ".join, texts))))
+    found = Decontamination().find_leaks(documents, frame(spark, items, ITEMS)).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == expected
+    assert Decontamination().drop_leaks(documents, frame(spark, items, ITEMS)).count() == expected.count([])
+
+
 def test_nothing_leaks_without_items_or_documents(spark):
     search, items = Decontamination(), frame(spark, [(1, "a b c", "d")], ITEMS)
     assert search.find_leaks(cluttered(spark, odd_rows()), items.limit(0)).where("contaminated").isEmpty()
