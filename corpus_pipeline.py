@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within three edits of an earlier one, and documents left without a word. ``n_chars`` follows."""
+    """Remove lines within three edits or 3% of an earlier one, and documents left wordless. ``n_chars`` follows."""
     cleaned = LineDedup().drop_repeats(docs)
     if "n_chars" not in docs.columns:
         return cleaned

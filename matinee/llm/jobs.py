@@ -23,9 +23,12 @@ def filter_quality(spark: SparkSession, documents_path: str, output: str, min_pr
 
 
 @guarded
-def dedup_lines(spark: SparkSession, documents_path: str, output: str, max_edits: int = 3) -> DataFrame:
+def dedup_lines(
+    spark: SparkSession, documents_path: str, output: str, max_edits: int = 3, edit_percent: int = 3
+) -> DataFrame:
     """Write the documents without the lines that repeat an earlier line, exactly or within a few edits."""
-    return write_table(LineDedup(max_edits).drop_repeats(spark.read.parquet(documents_path)), output)
+    dedup = LineDedup(max_edits, edit_percent=edit_percent)
+    return write_table(dedup.drop_repeats(spark.read.parquet(documents_path)), output)
 
 
 @guarded

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.llm.kernels.ranges import bounds_of, owners, portions, whole_groups
+from matinee.llm.kernels.ranges import bounds_of, expand, owners, portions, whole_groups
 from matinee.llm.kernels.texts import as_list, mixed
 
 # Segment widths keep this many significant bits, so that lines of nearly equal length mostly share one index.
@@ -24,12 +24,20 @@ HASHED_AT_ONCE = 250_000
 # The substrings that a line of some size probes: segment number, start, width, and whether it is indexed under them.
 Layout = list[tuple[int, int, int, bool]]
 
+# A gram's rank is the first byte of its hash. A line takes its grams up to one of these ranks.
+RANK_STEPS = np.array([10, 14, 17, 19, 21, 23, 25, 28, 31, 35, 40, 47, 58, 76, 110, 255], np.uint8)
+
 # Pairs of neighbouring characters are counted in this many bins. One edit changes the counts by at most four in all.
 PROFILE_BINS = 128
 PROFILE_CHANGE_PER_EDIT = 4
 PROFILED_AT_ONCE = 1_000_000
 
 
+def edit_limits(sizes: np.ndarray, least: int, percent: int) -> np.ndarray:
+    """The edits allowed in lines of these sizes. Of two lines, the shorter one's limit holds."""
+    return np.maximum(sizes * percent // 100, least)
+
+
 def segment_layout(size: int, limit: int, shortest: int) -> Layout:
     """One segment more than the edits allowed, the first half laid from the start of a line and the rest from its end.
 
@@ -64,7 +72,7 @@ class SubstringHasher:
     def __init__(self):
         self.powers = self.inverses = np.empty(0, np.uint64)
 
-    def __call__(self, text: str, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    def __call__(self, text: str, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
         points = np.frombuffer(f"\0{text}".encode("utf-32-le"), "<u4")
         if len(points) > len(self.powers):
             bases = (np.full(2 * len(points), pow(HASH_BASE, sign, 2**64), np.uint64) for sign in (1, -1))
@@ -90,6 +98,38 @@ def segment_keys(batches: Iterator[pa.RecordBatch], layout: Callable[[int], Layo
             yield keys.append_column("group", pa.array(groups)).append_column("is_indexed", pa.array(is_indexed > 0))
 
 
+def gram_keys(batches: Iterator[pa.RecordBatch], percent: int, width: int, is_fine: bool) -> Iterator[pa.RecordBatch]:
+    """Keys like those of ``segment_keys`` for a limit that grows with the line: grams of ``width``, at any place.
+
+    A line takes its lowest ranking grams until one more than its limit lie side by side. A near line holds one of those
+    intact, so the line that went up to the higher rank takes it too. The longer line probes the shorter's size class.
+    If ``is_fine``, a line is indexed under grams laid end to end, and probes with all its grams in both directions.
+    """
+    hasher = SubstringHasher()
+    for batch in batches:
+        lines, all_sizes = as_list(batch["line"]), pc.utf8_length(batch["line"]).to_numpy().astype(np.int64)
+        rows = batch.select(["item", "parent"]).append_column("size", pa.array(all_sizes))
+        for part in portions(all_sizes, HASHED_AT_ONCE):
+            sizes = all_sizes[part]
+            bounds, counts, limits = bounds_of(sizes), sizes - width + 1, edit_limits(sizes, 0, percent)
+            line, starts = owners(counts), expand(bounds[:-1], counts)
+            hashes = hasher("".join(lines[part]), starts, width)
+            if is_fine:
+                indexed = np.flatnonzero((starts - bounds[line]) % width == 0)
+                taken = np.append(indexed, np.arange(len(starts)))
+            else:
+                taken = indexed = _lowest_grams((hashes >> 56).astype(np.uint8), starts, bounds, limits, width)
+            once = np.sort(np.unique(mixed(hashes[taken]) + line[taken].view(np.uint64), return_index=True)[1])
+            line, hashes, is_indexed = line[taken[once]], hashes[taken[once]], once < len(indexed)
+
+            lowest, own, highest = (_size_class(size)[line] for size in (sizes - limits, sizes, sizes + limits))
+            spans = (highest if is_fine else own) - lowest + 1
+            gram, classes = owners(spans), expand(lowest, spans)
+            groups = mixed(hashes[gram] + mixed(classes.view(np.uint64))).view(np.int64)
+            keys = rows[part].take(line[gram]).append_column("group", pa.array(groups))
+            yield keys.append_column("is_indexed", pa.array(is_indexed[gram] & (classes == own[gram])))
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one into the other.
 
@@ -131,19 +171,46 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
-def near_repeats(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def line_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``item``, ``size`` and ``profile`` of each line."""
+    for batch in batches:
+        lines, sizes = as_list(batch["line"]), pc.utf8_length(batch["line"]).to_numpy().astype(np.int64)
+        for part in portions(sizes, PROFILED_AT_ONCE):
+            profiles = [profile.tobytes() for profile in _profiles(lines[part], sizes[part])]
+            yield pa.record_batch({"item": batch["item"][part], "size": sizes[part], "profile": profiles})
+
+
+def plausible_members(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``size`` and ``profile`` allow a near line in their ``group``, without those two columns."""
+    for rows, groups in whole_groups(batches, "group"):
+        sizes, is_plausible = rows["size"].to_numpy(), np.zeros(len(rows), bool)
+        profiles = np.frombuffer(b"".join(as_list(rows["profile"])), np.int8).reshape(-1, PROFILE_BINS)
+        limits, counts = edit_limits(sizes, least, percent), expand(0, [group.stop - group.start for group in groups])
+        for part in portions(counts, PROFILED_AT_ONCE // PROFILE_BINS):
+            later = part.start + owners(counts[part])
+            earlier = later - expand(1, counts[part])
+            fits = abs(sizes[earlier] - sizes[later]) <= limits[later]
+            earlier, later = earlier[fits], later[fits]
+            change = np.abs(profiles[earlier] - profiles[later]).view(np.uint8).sum(axis=1, dtype=np.uint16)
+            fits = change <= PROFILE_CHANGE_PER_EDIT * limits[later]
+            is_plausible[earlier[fits]] = is_plausible[later[fits]] = True
+        yield rows.drop_columns(["size", "profile"]).filter(is_plausible)
+
+
+def near_repeats(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iterator[pa.RecordBatch]:
     """For each line that ``is_open``: its ``item``, and as ``source`` the first earlier near one of its tile."""
     for rows, tiles in whole_groups(batches, "tile"):
         lines, is_open = as_list(rows["line"]), as_list(rows["is_open"])
         sizes = np.array([len(line) for line in lines])
         profiles = np.vstack([_profiles(lines[part], sizes[part]) for part in portions(sizes, PROFILED_AT_ONCE)])
-        repeats, sources = [], []
+        limits, repeats, sources = edit_limits(sizes, least, percent).tolist(), [], []
         for tile in tiles:
             for later in filter(is_open.__getitem__, range(tile.start + 1, tile.stop)):
+                limit = limits[later]
                 earlier = tile.start + np.flatnonzero(abs(sizes[tile.start : later] - sizes[later]) <= limit)
                 change = np.abs(profiles[earlier] - profiles[later]).view(np.uint8).sum(axis=1, dtype=np.uint16)
                 for source in earlier[change <= PROFILE_CHANGE_PER_EDIT * limit].tolist():
-                    if within_edits(lines[source], lines[later], limit):
+                    if within_edits(lines[source], lines[later], min(limit, limits[source])):
                         repeats.append(later)
                         sources.append(source)
                         break
@@ -151,6 +218,30 @@ def near_repeats(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
             yield pa.record_batch({"item": rows["item"].take(repeats), "source": rows["first"].take(sources)})
 
 
+def _lowest_grams(
+    ranks: np.ndarray, starts: np.ndarray, bounds: np.ndarray, limits: np.ndarray, width: int
+) -> np.ndarray:
+    """The grams of each line up to the first of ``RANK_STEPS`` at which more than its limit don't overlap."""
+    counts = np.diff(bounds) - width + 1
+    low, high = np.zeros_like(limits), np.full_like(limits, len(RANK_STEPS) - 1)
+    while (low < high).any():
+        middle = (low + high) // 2
+        places = np.append(starts[ranks <= np.repeat(RANK_STEPS[middle], counts)], bounds[-1])
+        # From each line's first gram, go on ``limit`` times to the next that is clear of it, in jumps that double.
+        reached, jumps = np.searchsorted(places, bounds[:-1]), np.searchsorted(places[:-1], places + width)
+        for bit in range(int(limits.max()).bit_length()):
+            reached, jumps = np.where(limits >> bit & 1, jumps[reached], reached), jumps[jumps]
+        fits = places[reached] < bounds[1:]
+        low, high = np.where(fits, low, middle + 1), np.where(fits, middle, high)
+    return np.flatnonzero(ranks <= np.repeat(RANK_STEPS[high], counts))
+
+
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    """Consecutive numbers for the sizes that differ in their first ``WIDTH_BITS`` bits."""
+    fractions, exponents = np.frexp(sizes)
+    return (exponents << WIDTH_BITS - 1) + (fractions * (1 << WIDTH_BITS)).astype(np.int64)
+
+
 def _widths(size: int, others: range, shortest: int, segments: int) -> list[int]:
     """The segment width of a line, followed by the different ones of lines with the other sizes."""
     widest = (max(length // segments, 1) for length in (size, *others) if min(size, length) >= shortest)

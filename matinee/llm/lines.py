@@ -2,23 +2,35 @@
 
 Exact repeats collapse in a partial aggregate. The different lines then go through a partition-based edit join (Li et
 al., 2011): if a line is cut into one segment more than the edits allowed, every line that near holds one of those
-segments intact, at almost the same place. Lines that meet under a segment are verified in ``kernels.edits``.
+segments intact, at almost the same place. Long lines are allowed more edits, and the places to try would grow with
+their square, so they meet under a prefix of their grams instead (Xiao et al., 2008). Neither way loses a pair. Lines
+that meet are verified in ``kernels.edits``.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.columns import let, map_batches, row_key, whole_text
-from matinee.llm.kernels.edits import fine_layout, near_repeats, segment_keys, segment_layout
+from matinee.llm.kernels.edits import (
+    fine_layout,
+    gram_keys,
+    line_profiles,
+    near_repeats,
+    plausible_members,
+    segment_keys,
+    segment_layout,
+)
 from matinee.llm.tiles import across_blocks, block_count, on_tiles, own_block
-from matinee.operators.skew import lookup, lookup_counted, top_per_key
+from matinee.operators.skew import cluster_by, lookup, lookup_counted, union_all
 from matinee.sources.workspace import materialize
 
 KEY_SCHEMA = "item bigint, parent bigint, size bigint, group bigint, is_indexed boolean"
+MET_SCHEMA = "item bigint, group bigint, blocks bigint, scheme int"
+PROFILE_SCHEMA = "item bigint, size bigint, profile binary"
 REPEAT_SCHEMA = "item bigint, source struct<doc_id: bigint, document: bigint, line_no: int>"
 REMOVED_TYPE = "array<struct<line_no: int, is_exact: boolean, source_doc_id: bigint, source_line_no: int>>"
 
@@ -26,9 +38,21 @@ REMOVED_TYPE = "array<struct<line_no: int, is_exact: boolean, source_doc_id: big
 LINE_OVERHEAD = 1_000
 
 
+@dataclass(frozen=True)
+class _Scheme:
+    """How the lines that it ``takes`` meet. Those of divided groups get ``fine_keys`` within their ``parent``."""
+
+    takes: Column
+    first_keys: Callable
+    fine_keys: Callable
+    parent: Column
+
+
 @dataclass(frozen=True)
 class LineDedup:
-    """Removes a line if an earlier one equals it or, both having ``near_chars`` characters, is within ``max_edits``.
+    """Removes a line if an earlier one equals it or, both having ``near_chars`` characters, is within a few edits.
+
+    Those are ``edit_percent`` of the shorter line's characters, rounded down, or ``max_edits`` if that is more.
 
     Lines end at a line feed, and are ordered by ``doc_id``, nulls first, and then by their place. The earlier line
     counts even if it is removed itself. Lines with fewer than ``min_chars`` characters between their outer spaces stay,
@@ -39,10 +63,13 @@ class LineDedup:
     min_chars: int = 10
     near_chars: int = 32
     block_chars: int = 4_000_000
+    edit_percent: int = 3
 
     def __post_init__(self):
         if not 0 <= self.max_edits < self.near_chars:
             raise ValueError("near_chars must exceed max_edits, which can't be negative")
+        if not 0 <= self.edit_percent < 100:
+            raise ValueError("edit_percent must lie between 0 and 99")
 
     def report(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the ``text`` that is left, the ``n_lines`` it had, and the lines ``removed``.
@@ -100,39 +127,83 @@ class LineDedup:
 
     def _near_repeats(self, lines: DataFrame) -> DataFrame:
         """``item`` and ``source`` for each of the different lines that is near an earlier one."""
-        lines = lines.select("item", "first", "line")
-        keys = self._keys(lines.withColumn("parent", F.lit(0).cast("bigint")), segment_layout)
-        shapes = self._shapes(keys)
-        met = materialize(lookup_counted(keys, shapes, "group", "count").select("item", "group", "blocks").distinct())
-        members = materialize(met.hint("shuffle_hash").join(lines, "item"))
+        lines, schemes = lines.select("item", "first", "line"), self._schemes()
+        met = union_all([self._met(lines, scheme).withColumn("scheme", F.lit(n)) for n, scheme in enumerate(schemes)])
+        met = _different_groups(met.withColumn("group", F.xxhash64("group", "scheme")))
+        met = _different_groups(self._screened(met, lines))
+        members = met.hint("shuffle_hash").join(lines, "item")
 
         blocks = members.withColumns({"tile": F.xxhash64("group", own_block(F.col("blocks"))), "is_open": F.lit(True)})
-        repeats = self._verify(blocks)
-        if shapes.where(F.col("blocks") > 1).isEmpty():
+        repeats, divided, tiles = self._verify(blocks), met.where(F.col("blocks") > 1), []
+        for (number,) in divided.select("scheme").distinct().collect():
+            own = divided.where(F.col("scheme") == number).select("item", schemes[number].parent.alias("parent"))
+            own = materialize(own.distinct().hint("shuffle_hash").join(lines, "item"))
+            tiles.append(self._tiles_across_blocks(own, repeats, schemes[number].fine_keys))
+        if not tiles:
             return repeats
-        divided = members.where(F.col("blocks") > 1).select(F.col("group").alias("parent"), *lines.columns)
-        return repeats.union(self._repeats_across_blocks(divided, repeats))
-
-    def _repeats_across_blocks(self, members: DataFrame, settled: DataFrame) -> DataFrame:
-        """The repeats among the ``members`` of divided groups that their own blocks have not ``settled``.
+        return repeats.union(self._verify(union_all(tiles)))
+
+    def _schemes(self) -> list[_Scheme]:
+        """Segments for the pairs whose limit is ``max_edits``, and grams for those with a higher one."""
+        segments = [
+            partial(segment_keys, layout=partial(layout, limit=self.max_edits, shortest=self.near_chars))
+            for layout in (segment_layout, fine_layout)
+        ]
+        if not self.edit_percent:
+            return [_Scheme(F.lit(True), *segments, F.col("group"))]
+
+        # From this size on the limit exceeds max_edits. The grams that must lie side by side fill three quarters of it.
+        long_chars = -(-100 * (self.max_edits + 1) // self.edit_percent)
+        width = 3 * long_chars // (4 * (self.max_edits + 2))
+        grams = [
+            partial(gram_keys, percent=self.edit_percent, width=max(chars, 1), is_fine=is_fine)
+            for chars, is_fine in ((width, False), (width // 2, True))
+        ]
+        # Joining three bands of sizes in turn lowers the peak on disk. Each reaches as far as its lines' partners.
+        lows = [max(long_chars, self.near_chars) * factor for factor in (1, 3, 6)]
+        highs = [low * (100 + self.edit_percent) // 100 for low in lows[1:]]
+        bands = [*map(F.length("line").between, lows, highs), F.length("line") >= lows[-1]]
+        return [
+            _Scheme(F.length("line") < long_chars + self.max_edits, *segments, F.col("group")),
+            # A crowd shares many grams, so its lines are indexed anew once for all their groups.
+            *(_Scheme(band, *grams, F.lit(0).cast("bigint")) for band in bands),
+        ]
+
+    def _met(self, lines: DataFrame, scheme: _Scheme) -> DataFrame:
+        """``item``, ``group`` and its ``blocks`` wherever a line meets another under the scheme's first keys."""
+        keys = self._keys(lines.where(scheme.takes).withColumn("parent", F.lit(0).cast("bigint")), scheme.first_keys)
+        met = lookup_counted(keys, self._shapes(keys), "group", "count")
+        return materialize(met.select("item", "group", "blocks").distinct())
+
+    def _screened(self, met: DataFrame, lines: DataFrame) -> DataFrame:
+        """Without the members of undivided groups that their profiles rule out, whose text then needs no copy."""
+        profiles = map_batches(lines.select("item", "line"), line_profiles, PROFILE_SCHEMA)
+        members = cluster_by(met.where(F.col("blocks") == 1).hint("shuffle_hash").join(profiles, "item"), "group")
+        kernel = partial(plausible_members, least=self.max_edits, percent=self.edit_percent)
+        plausible = map_batches(members.sortWithinPartitions("group"), kernel, MET_SCHEMA)
+        return materialize(plausible.unionByName(met.where(F.col("blocks") > 1)))
+
+    def _tiles_across_blocks(self, members: DataFrame, settled: DataFrame, fine_keys: Callable) -> DataFrame:
+        """The tiles for the ``members`` of divided groups that their own blocks have not ``settled``.
 
         Such a group may be a crowd of different lines with one part in common. So each open line is indexed anew under
         the rarest of many finer segments, and only where even those are common does it have to meet many lines.
         """
-        keys = self._keys(members, fine_layout)
+        keys = self._keys(members, fine_keys)
         shapes = self._shapes(keys)
         own = materialize(keys.where("is_indexed").join(settled, "item", "left_anti"))
         own = lookup(own, shapes.select("group", "count"), "group", skewed_like=own)
-        rarest = top_per_key(own, ["item", "parent"], [F.asc_nulls_first("count"), "group"], self.max_edits + 1)
+        rank = F.row_number().over(Window.partitionBy("item", "parent").orderBy(F.asc_nulls_first("count"), "group"))
+        limit = F.greatest(F.floor(F.col("size") * self.edit_percent / 100), F.lit(self.max_edits))
+        rarest = own.withColumn("rank", rank).where(F.col("rank") <= limit + 1)
         rarest = materialize(rarest.where(F.col("count").isNotNull()).select("item", "group", "count"))
 
         met = lookup_counted(keys, materialize(rarest.drop("item").distinct()), "group", "count")
         met = met.select("item", "parent", "group", "weight").distinct().join(rarest, ["item", "group"], "left")
         tiles = across_blocks(materialize(met.withColumn("is_open", F.col("count").isNotNull())), self.block_chars)
-        return self._verify(tiles.join(members, ["item", "parent"]))
+        return tiles.join(members, ["item", "parent"])
 
-    def _keys(self, lines: DataFrame, layout: Callable) -> DataFrame:
-        kernel = partial(segment_keys, layout=partial(layout, limit=self.max_edits, shortest=self.near_chars))
+    def _keys(self, lines: DataFrame, kernel: Callable) -> DataFrame:
         keys = map_batches(lines.select("item", "parent", "line"), kernel, KEY_SCHEMA)
         return keys.withColumn("weight", F.col("size") + LINE_OVERHEAD)
 
@@ -146,6 +217,13 @@ class LineDedup:
         return materialize(shapes.where(F.col("is_used") & (F.col("count") > 1)).drop("is_used"))
 
     def _verify(self, tiles: DataFrame) -> DataFrame:
-        kernel = partial(near_repeats, limit=self.max_edits)
+        kernel = partial(near_repeats, least=self.max_edits, percent=self.edit_percent)
         found = on_tiles(tiles.select("tile", "item", "first", "line", "is_open"), kernel, REPEAT_SCHEMA, "first")
         return materialize(found.groupBy("item").agg(F.min("source").alias("source")))
+
+
+def _different_groups(met: DataFrame) -> DataFrame:
+    """The rows of one ``group`` for each set of items, so that near lines are not copied for every key they share."""
+    sets = met.groupBy("group").agg(F.bit_xor(F.xxhash64("item")).alias("items"), F.count("*").alias("count"))
+    chosen = materialize(sets.groupBy("items", "count").agg(F.min("group").alias("group")).drop("items"))
+    return materialize(lookup_counted(met, chosen, "group", "count").select(*met.columns))

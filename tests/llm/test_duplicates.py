@@ -101,8 +101,10 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, dedup):
     texts = [["".join(edited(rng, rng.choice(bases), rng.randint(0, 6), "aé🎉 ")) for _ in range(5)] for _ in range(50)]
 
     def repeats(line, earlier):
-        is_comparable = min(len(line), len(earlier)) >= dedup.near_chars and abs(len(line) - len(earlier)) <= 3
-        return line == earlier or (is_comparable and edit_distance(line, earlier) <= dedup.max_edits)
+        shorter = min(len(line), len(earlier))
+        limit = max(dedup.max_edits, shorter * dedup.edit_percent // 100)
+        is_comparable = shorter >= dedup.near_chars and abs(len(line) - len(earlier)) <= limit
+        return line == earlier or (is_comparable and edit_distance(line, earlier) <= limit)
 
     found, seen = dedup.report(cluttered(spark, list(enumerate(map("\n".join, texts))))).orderBy("doc_id").collect(), []
     for row, lines in zip(found, texts, strict=True):
@@ -119,6 +121,28 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, dedup):
     assert sum(not line.is_exact for row in found for line in row.removed) > 20
 
 
+@pytest.mark.parametrize("dedup", [LineDedup(), LineDedup(block_chars=3_000)], ids=["whole", "divided"])
+def test_the_edit_limit_grows_with_the_line(spark, dedup):
+    # Made up for the test: copies damaged at even distances, which leaves the fewest parts intact.
+    rng, lines = random.Random(3), []
+    for seed, size in enumerate([131, 134, 137, 143, 167, 198, 255, 258, 553, 2_040] * 6):
+        lines.append(base := prose(seed, 500)[:size])
+        for edits in (size * 3 // 100, size * 3 // 100 + 1):
+            copy = list(base)
+            for place in ((2 * number + 1) * size // (2 * edits) for number in range(edits)):
+                copy[place] = ["", "🎉", f"é{copy[place]}"][seed % 3]
+            lines.append("".join(copy))
+    lines += ["ab" * 150, "ab" * 154, "ab" * 160]
+    rng.shuffle(lines)
+
+    def is_near(line, earlier):
+        return within_edits(line, earlier, max(3, min(len(line), len(earlier)) * 3 // 100))
+
+    expected = [(key,) for key, line in enumerate(lines) if any(is_near(line, earlier) for earlier in lines[:key])]
+    report = dedup.report(cluttered(spark, list(enumerate(lines))))
+    assert rows_of(report.where("text = ''").select("doc_id")) == expected and len(expected) > 50
+
+
 def test_a_crowd_of_lines_with_one_start_is_not_compared_with_itself(spark):
     lines = [f"{prose(0, 30)[:70]}{prose(n, 30)[:73]}" for n in range(1, 1_001)]
     # The longer twins lie beyond a step in the segment width.

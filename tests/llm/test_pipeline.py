@@ -26,6 +26,7 @@ def test_each_stage_removes_its_own_case_and_nothing_clean(spark, data_dir, monk
         3: f"{article}\n{footer}",
         4: f"{prose(34, 90)}\n{footer}!",
         5: f"{article} and a different ending.",
+        9: f"{article} {prose(37, 20)}",
         6: f"{prose(35, 90)} {prose(30, 40)}",
         7: None,
         8: prose(36, 5_000),
@@ -37,7 +38,7 @@ def test_each_stage_removes_its_own_case_and_nothing_clean(spark, data_dir, monk
 
     encoded = corpus_pipeline.run(spark, str(data_dir))
     survivors = [[row[0] for row in rows_of(docs)] for docs in written]
-    assert survivors == [[1, 3, 4, 5, 6, 8, 8], [1, 4, 5, 6, 8, 8], [1, 4, 6, 8], [1, 4, 8], [1, 4, 8]]
+    assert survivors == [[1, 3, 4, 5, 6, 8, 8, 9], [1, 4, 6, 8, 8, 9], [1, 4, 6, 8], [1, 4, 8], [1, 4, 8]]
     assert rows_of(written[3]) == [rows[0], (4, prose(34, 90), None, "web", len(prose(34, 90))), rows[-1]]
     assert all(row.round_trip and row.n_tokens == len(row.ids) > 0 for row in encoded.collect())
 
