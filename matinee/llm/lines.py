@@ -7,6 +7,7 @@ their square, so they meet under a prefix of their grams instead (Xiao et al., 2
 that meet are verified in ``kernels.edits``.
 """
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -55,8 +56,9 @@ class LineDedup:
     Those are ``edit_percent`` of the shorter line's characters, rounded down, or ``max_edits`` if that is more.
 
     Lines end at a line feed, and are ordered by ``doc_id``, nulls first, and then by their place. The earlier line
-    counts even if it is removed itself. Lines with fewer than ``min_chars`` characters between their outer spaces stay,
-    as they repeat by chance. A block of the join weighs about ``block_chars``, which does not affect what is removed.
+    counts even if it is removed itself. A line with fewer than ``min_chars`` characters between its outer spaces may
+    repeat by chance, so only its exact repeats go, and only if it stands in more than ``chance_copies`` places. Blank
+    lines stay. A block of the join weighs about ``block_chars``, which does not affect what is removed.
     """
 
     max_edits: int = 3
@@ -64,6 +66,7 @@ class LineDedup:
     near_chars: int = 32
     block_chars: int = 4_000_000
     edit_percent: int = 3
+    chance_copies: int = 3
 
     def __post_init__(self):
         if not 0 <= self.max_edits < self.near_chars:
@@ -105,13 +108,22 @@ class LineDedup:
         """``key`` and ``removed`` for every document that loses a line."""
         keyed = documents.select(F.col("doc_id").cast("bigint"), row_key().alias("document"), "text")
         lines = keyed.select("doc_id", "document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-        lines = lines.where(F.substring(F.btrim("line", F.lit(" \t\r")), self.min_chars, 1) != "")
+        lines = lines.where(F.btrim("line", F.lit(string.whitespace)) != "")
         lines = lines.select("line", F.struct("doc_id", "document", "line_no").alias("place"))
         digest = F.struct(*(F.xxhash64(F.lit(half), "line") for half in range(2))).alias("digest")
 
-        distinct = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        distinct = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
+        # Short lines are first counted by place, so that repeated rows, being one document, don't make them common.
+        is_short = F.substring(F.btrim("line", F.lit(" \t\r")), self.min_chars, 1) == ""
+        counted = lines.groupBy("line", F.when(is_short, F.col("place")).alias("short_place"))
+        counted = counted.agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        counted = materialize(counted.withColumn("item", F.monotonically_increasing_id()))
+        short = counted.where(F.col("short_place").isNotNull()).groupBy("line")
+        short = short.agg(F.min("first").alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("places"))
+        common = short.where(F.col("places") > self.chance_copies).select(digest, "first", "copies")
+
+        distinct = counted.where(F.col("short_place").isNull())
         verdicts = distinct.select("item", digest, "first", "copies").join(self._near_repeats(distinct), "item", "left")
+        verdicts = verdicts.unionByName(common, allowMissingColumns=True)
         verdicts = materialize(verdicts.where((F.col("copies") > 1) | F.col("source").isNotNull()))
 
         is_exact = F.col("place") != F.col("first")

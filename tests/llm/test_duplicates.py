@@ -110,7 +110,8 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, dedup):
     for row, lines in zip(found, texts, strict=True):
         kept = []
         for line in lines:
-            if len(line.strip()) < dedup.min_chars or not any(repeats(line, earlier) for earlier in seen):
+            is_rare = sum(own.count(line) for own in texts) <= dedup.chance_copies
+            if (len(line.strip()) < dedup.min_chars and is_rare) or not any(repeats(line, earlier) for earlier in seen):
                 kept.append(line)
             seen.append(line)
         assert (row.text, row.n_lines, len(row.removed)) == ("\n".join(kept), 5, 5 - len(kept))
@@ -154,6 +155,13 @@ def test_a_crowd_of_lines_with_one_start_is_not_compared_with_itself(spark):
     assert verified.call_count == 2 and verified.call_args.args[0].count() < 200
 
 
+def test_short_lines_go_if_they_are_common(spark):
+    rows = [(key, "Share\n\n \t\nYes.") for key in range(3)] + [(3, "Share")] + [(4, "No.\nNo.")] * 5
+    report = LineDedup().report(cluttered(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in report] == [rows[0][1], *["\n \t\nYes."] * 2, "", *["No.\nNo."] * 5]
+    assert [row.removed for row in report] == [[], *[[(0, True, 0, 0)]] * 3, *[[]] * 5]
+
+
 def test_lines_of_odd_rows(spark):
     footer = "A footer that every page repeats, word for word."
     hot = [(key, f"page {key}\n\n{footer}\n") for key in range(100, 500)]
