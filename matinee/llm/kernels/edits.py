@@ -1,13 +1,14 @@
 """The keys under which lines within a few edits meet, and the search for such lines within a tile."""
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.llm.kernels.ranges import bounds_of, expand, owners, portions, whole_groups
+from matinee.llm.kernels.diagonals import LineSet
+from matinee.llm.kernels.ranges import bounds_of, expand, owners, portions, runs, whole_groups
 from matinee.llm.kernels.texts import as_list, mixed
 
 # Segment widths keep this many significant bits, so that lines of nearly equal length mostly share one index.
@@ -24,13 +25,20 @@ HASHED_AT_ONCE = 250_000
 # The substrings that a line of some size probes: segment number, start, width, and whether it is indexed under them.
 Layout = list[tuple[int, int, int, bool]]
 
-# A gram's rank is the first byte of its hash. A line takes its grams up to one of these ranks.
-RANK_STEPS = np.array([10, 14, 17, 19, 21, 23, 25, 28, 31, 35, 40, 47, 58, 76, 110, 255], np.uint8)
+# A gram's rank is one byte of a hash of its start. A line takes its grams up to one of these ranks.
+RANK_STEPS = np.array([10, 14, 17, 19, 21, 23, 25, 28, 31, 35, 40, 47, 58, 76, 110, 254], np.uint8)
+
+# A gram's place is the share of its line that lies before it, in this many bits.
+PLACE_BITS = 8
 
 # Pairs of neighbouring characters are counted in this many bins. One edit changes the counts by at most four in all.
 PROFILE_BINS = 128
 PROFILE_CHANGE_PER_EDIT = 4
-PROFILED_AT_ONCE = 1_000_000
+PROFILED_AT_ONCE = 250_000
+
+# The pairs that are listed at a time, and the fewest for which comparing them together beats one after the other.
+PAIRS_AT_ONCE = 250_000
+MIN_JOINT_PAIRS = 4
 
 
 def edit_limits(sizes: np.ndarray, least: int, percent: int) -> np.ndarray:
@@ -98,36 +106,38 @@ def segment_keys(batches: Iterator[pa.RecordBatch], layout: Callable[[int], Layo
             yield keys.append_column("group", pa.array(groups)).append_column("is_indexed", pa.array(is_indexed > 0))
 
 
-def gram_keys(batches: Iterator[pa.RecordBatch], percent: int, width: int, is_fine: bool) -> Iterator[pa.RecordBatch]:
-    """Keys like those of ``segment_keys`` for a limit that grows with the line: grams of ``width``, at any place.
+def prefix_keys(batches: Iterator[pa.RecordBatch], percent: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Keys like those of ``segment_keys`` for a limit that grows with the line: grams of ``width``, at any ``place``.
 
     A line takes its lowest ranking grams until one more than its limit lie side by side. A near line holds one of those
     intact, so the line that went up to the higher rank takes it too. The longer line probes the shorter's size class.
-    If ``is_fine``, a line is indexed under grams laid end to end, and probes with all its grams in both directions.
     """
-    hasher = SubstringHasher()
-    for batch in batches:
-        lines, all_sizes = as_list(batch["line"]), pc.utf8_length(batch["line"]).to_numpy().astype(np.int64)
-        rows = batch.select(["item", "parent"]).append_column("size", pa.array(all_sizes))
-        for part in portions(all_sizes, HASHED_AT_ONCE):
-            sizes = all_sizes[part]
-            bounds, counts, limits = bounds_of(sizes), sizes - width + 1, edit_limits(sizes, 0, percent)
-            line, starts = owners(counts), expand(bounds[:-1], counts)
-            hashes = hasher("".join(lines[part]), starts, width)
-            if is_fine:
-                indexed = np.flatnonzero((starts - bounds[line]) % width == 0)
-                taken = np.append(indexed, np.arange(len(starts)))
-            else:
-                taken = indexed = _lowest_grams((hashes >> 56).astype(np.uint8), starts, bounds, limits, width)
-            once = np.sort(np.unique(mixed(hashes[taken]) + line[taken].view(np.uint64), return_index=True)[1])
-            line, hashes, is_indexed = line[taken[once]], hashes[taken[once]], once < len(indexed)
-
-            lowest, own, highest = (_size_class(size)[line] for size in (sizes - limits, sizes, sizes + limits))
-            spans = (highest if is_fine else own) - lowest + 1
-            gram, classes = owners(spans), expand(lowest, spans)
-            groups = mixed(hashes[gram] + mixed(classes.view(np.uint64))).view(np.int64)
-            keys = rows[part].take(line[gram]).append_column("group", pa.array(groups))
-            yield keys.append_column("is_indexed", pa.array(is_indexed[gram] & (classes == own[gram])))
+    for rows, sizes, octets in _line_parts(batches, width):
+        bounds, limits = bounds_of(sizes), edit_limits(sizes, 0, percent)
+        ranks = np.minimum((octets * np.uint64(HASH_BASE) >> 56).astype(np.uint8), RANK_STEPS[-1])
+        ranks[bounds[1:, None] - np.arange(1, width)] = RANK_STEPS[-1] + 1
+        starts = _lowest_grams(ranks, bounds, limits, width)
+        line = owners(np.diff(np.searchsorted(starts, bounds)))
+        places = (starts - bounds[line] << PLACE_BITS) // sizes[line]
+        gram, groups, is_own = _by_size_class(_gram_hashes(octets, starts, width), line, sizes - limits, sizes, sizes)
+        items = rows["item"].to_numpy()[line[gram]]
+        yield pa.record_batch({"item": items, "group": groups, "is_indexed": is_own, "place": places[gram]})
+
+
+def gram_keys(batches: Iterator[pa.RecordBatch], percent: int, width: int) -> Iterator[pa.RecordBatch]:
+    """Finer keys for such a limit: a line is indexed under grams laid end to end, and probes with all its grams."""
+    for rows, sizes, octets in _line_parts(batches, width):
+        bounds, counts, limits = bounds_of(sizes), sizes - width + 1, edit_limits(sizes, 0, percent)
+        line, starts = owners(counts), expand(bounds[:-1], counts)
+        hashes = _gram_hashes(octets, starts, width)
+        indexed = np.flatnonzero((starts - bounds[line]) % width == 0)
+        taken = np.append(indexed, np.arange(len(starts)))
+        once = np.sort(np.unique(mixed(hashes[taken]) + line[taken].view(np.uint64), return_index=True)[1])
+        line, hashes, is_indexed = line[taken[once]], hashes[taken[once]], once < len(indexed)
+
+        gram, groups, is_own = _by_size_class(hashes, line, sizes - limits, sizes, sizes + limits)
+        keys = rows.take(line[gram]).append_column("group", pa.array(groups))
+        yield keys.append_column("is_indexed", pa.array(is_indexed[gram] & is_own))
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
@@ -181,52 +191,106 @@ def line_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def plausible_members(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """The rows whose ``size`` and ``profile`` allow a near line in their ``group``, without those two columns."""
-    for rows, groups in whole_groups(batches, "group"):
-        sizes, is_plausible = rows["size"].to_numpy(), np.zeros(len(rows), bool)
+    """The rows whose ``size`` and ``profile`` allow a near line in their ``tile``, and those that are alone in one."""
+    for rows, tiles in whole_groups(batches, "tile"):
+        sizes, counts = rows["size"].to_numpy(), np.array([tile.stop - tile.start for tile in tiles])
         profiles = np.frombuffer(b"".join(as_list(rows["profile"])), np.int8).reshape(-1, PROFILE_BINS)
-        limits, counts = edit_limits(sizes, least, percent), expand(0, [group.stop - group.start for group in groups])
-        for part in portions(counts, PROFILED_AT_ONCE // PROFILE_BINS):
-            later = part.start + owners(counts[part])
-            earlier = later - expand(1, counts[part])
-            fits = abs(sizes[earlier] - sizes[later]) <= limits[later]
-            earlier, later = earlier[fits], later[fits]
-            change = np.abs(profiles[earlier] - profiles[later]).view(np.uint8).sum(axis=1, dtype=np.uint16)
-            fits = change <= PROFILE_CHANGE_PER_EDIT * limits[later]
-            is_plausible[earlier[fits]] = is_plausible[later[fits]] = True
-        yield rows.drop_columns(["size", "profile"]).filter(is_plausible)
+        starts, counts = np.repeat(bounds_of(counts)[:-1], counts), np.repeat(counts, counts)
+        limits = edit_limits(sizes, least, percent)
+        partners = _first_passing(starts, counts, partial(_plausible, profiles, sizes, limits))
+        yield rows.drop_columns(["tile", "profile"]).filter((partners >= 0) | (counts == 1))
 
 
 def near_repeats(batches: Iterator[pa.RecordBatch], least: int, percent: int) -> Iterator[pa.RecordBatch]:
     """For each line that ``is_open``: its ``item``, and as ``source`` the first earlier near one of its tile."""
     for rows, tiles in whole_groups(batches, "tile"):
-        lines, is_open = as_list(rows["line"]), as_list(rows["is_open"])
-        sizes = np.array([len(line) for line in lines])
-        profiles = np.vstack([_profiles(lines[part], sizes[part]) for part in portions(sizes, PROFILED_AT_ONCE)])
-        limits, repeats, sources = edit_limits(sizes, least, percent).tolist(), [], []
-        for tile in tiles:
-            for later in filter(is_open.__getitem__, range(tile.start + 1, tile.stop)):
-                limit = limits[later]
-                earlier = tile.start + np.flatnonzero(abs(sizes[tile.start : later] - sizes[later]) <= limit)
-                change = np.abs(profiles[earlier] - profiles[later]).view(np.uint8).sum(axis=1, dtype=np.uint16)
-                for source in earlier[change <= PROFILE_CHANGE_PER_EDIT * limit].tolist():
-                    if within_edits(lines[source], lines[later], min(limit, limits[source])):
-                        repeats.append(later)
-                        sources.append(source)
-                        break
-        if repeats:
-            yield pa.record_batch({"item": rows["item"].take(repeats), "source": rows["first"].take(sources)})
-
-
-def _lowest_grams(
-    ranks: np.ndarray, starts: np.ndarray, bounds: np.ndarray, limits: np.ndarray, width: int
+        earlier = expand(0, [tile.stop - tile.start for tile in tiles])
+        counts = earlier * rows["is_open"].to_numpy(zero_copy_only=False)
+        sources = _first_passing(np.arange(len(rows)) - earlier, counts, _near_test(rows["line"], least, percent))
+        if len(repeats := np.flatnonzero(sources >= 0)):
+            yield pa.record_batch({"item": rows["item"].take(repeats), "source": rows["first"].take(sources[repeats])})
+
+
+def _first_passing(starts: np.ndarray, counts: np.ndarray, passing: Callable) -> np.ndarray:
+    """For each row, the first in its range of rows with which it passes a test of pairs, or else -1.
+
+    Ranges are tried in growing stretches, so a row with many partners costs few tests.
+    """
+    found, rows, tried = np.full(len(counts), -1), np.flatnonzero(counts), 0
+    while len(rows):
+        upto = 4 * tried + 2
+        taken = np.minimum(counts[rows], upto) - tried
+        for part in portions(taken, PAIRS_AT_ONCE):
+            own, other = np.repeat(rows[part], taken[part]), expand(starts[rows[part]] + tried, taken[part])
+            passed = passing(own, other)
+            firsts = passed[runs(own[passed])[:-1]]
+            found[own[firsts]] = other[firsts]
+        rows, tried = rows[(found[rows] < 0) & (counts[rows] > upto)], upto
+    return found
+
+
+def _plausible(
+    profiles: np.ndarray, sizes: np.ndarray, limits: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> np.ndarray:
+    """The indices of the pairs of two lines that their sizes and profiles don't rule out."""
+    gaps, allowed = abs(sizes[first] - sizes[second]), np.minimum(limits[first], limits[second])
+    fits = (gaps <= allowed) & (first != second)
+    for pairs in np.array_split(np.flatnonzero(fits), 1 + fits.sum() * PROFILE_BINS // PROFILED_AT_ONCE):
+        change = np.abs(profiles.take(first[pairs], axis=0) - profiles.take(second[pairs], axis=0))
+        fits[pairs] = change.view(np.uint8).sum(axis=1, dtype=np.uint16) <= PROFILE_CHANGE_PER_EDIT * allowed[pairs]
+    return np.flatnonzero(fits)
+
+
+def _near_test(texts: pa.Array, least: int, percent: int) -> Callable:
+    """The function that gives the indices of the pairs of these lines that are within their limit."""
+    lines, sizes = as_list(texts), pc.utf8_length(texts).to_numpy().astype(np.int64)
+    profiles = np.vstack([_profiles(lines[part], sizes[part]) for part in portions(sizes, PROFILED_AT_ONCE)])
+    limits, joint = edit_limits(sizes, least, percent), LineSet(lines, sizes)
+
+    def near(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pairs = _plausible(profiles, sizes, limits, first, second)
+        left = first[pairs], second[pairs], np.minimum(limits[first[pairs]], limits[second[pairs]])
+        if len(pairs) >= MIN_JOINT_PAIRS:
+            return pairs[joint.within_edits(*left)]
+        return pairs[[within_edits(lines[one], lines[other], int(limit)) for one, other, limit in zip(*left)]]
+
+    return near
+
+
+def _line_parts(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some lines at a time: their rows, their sizes, and at each place the low bytes of a gram's first 8 characters."""
+    for batch in batches:
+        lines, sizes = as_list(batch["line"]), pc.utf8_length(batch["line"]).to_numpy().astype(np.int64)
+        rows = batch.select(["item", "parent"]).append_column("size", pa.array(sizes))
+        for part in portions(sizes, HASHED_AT_ONCE):
+            low = np.frombuffer("".join([*lines[part], "\n" * 7]).encode("utf-32-le"), "<u4").astype(np.uint8)
+            octets = np.ndarray(len(low) - 7, "<u8", low, strides=(1,))
+            yield rows[part], sizes[part], octets & np.uint64(256 ** min(width, 8) - 1)
+
+
+def _gram_hashes(octets: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = mixed(octets[starts])
+    for offset in range(width - 8, 0, -8):
+        hashes = mixed(hashes + octets[offset:][starts])
+    return hashes
+
+
+def _by_size_class(hashes: np.ndarray, line: np.ndarray, *sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each gram in every class from its line's least over its own to its greatest size: gram, group, and if its own."""
+    lowest, own, highest = (_size_class(size)[line] for size in sizes)
+    gram, classes = owners(highest - lowest + 1), expand(lowest, highest - lowest + 1)
+    return gram, mixed(hashes[gram] + classes.view(np.uint64)).view(np.int64), classes == own[gram]
+
+
+def _lowest_grams(ranks: np.ndarray, bounds: np.ndarray, limits: np.ndarray, width: int) -> np.ndarray:
     """The grams of each line up to the first of ``RANK_STEPS`` at which more than its limit don't overlap."""
-    counts = np.diff(bounds) - width + 1
+    counts = np.diff(bounds)
     low, high = np.zeros_like(limits), np.full_like(limits, len(RANK_STEPS) - 1)
     while (low < high).any():
         middle = (low + high) // 2
-        places = np.append(starts[ranks <= np.repeat(RANK_STEPS[middle], counts)], bounds[-1])
+        places = np.append(np.flatnonzero(ranks <= np.repeat(RANK_STEPS[middle], counts)), bounds[-1])
         # From each line's first gram, go on ``limit`` times to the next that is clear of it, in jumps that double.
         reached, jumps = np.searchsorted(places, bounds[:-1]), np.searchsorted(places[:-1], places + width)
         for bit in range(int(limits.max()).bit_length()):

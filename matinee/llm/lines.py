@@ -3,11 +3,12 @@
 Exact repeats collapse in a partial aggregate. The different lines then go through a partition-based edit join (Li et
 al., 2011): if a line is cut into one segment more than the edits allowed, every line that near holds one of those
 segments intact, at almost the same place. Long lines are allowed more edits, and the places to try would grow with
-their square, so they meet under a prefix of their grams instead (Xiao et al., 2008). Neither way loses a pair. Lines
-that meet are verified in ``kernels.edits``.
+their square, so they meet under a prefix of their grams instead (Xiao et al., 2008). Neither way loses a pair. Near lines
+meet under many keys, so their groups are merged before they are verified in ``kernels.edits``.
 """
 
 import string
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee import settings
 from matinee.llm.columns import let, map_batches, row_key, whole_text
 from matinee.llm.kernels.edits import (
     fine_layout,
@@ -22,15 +24,19 @@ from matinee.llm.kernels.edits import (
     line_profiles,
     near_repeats,
     plausible_members,
+    prefix_keys,
     segment_keys,
     segment_layout,
 )
+from matinee.llm.kernels.meetings import met_keys, packed_keys
+from matinee.llm.kernels.workers import per_partition
 from matinee.llm.tiles import across_blocks, block_count, on_tiles, own_block
 from matinee.operators.skew import cluster_by, lookup, lookup_counted, union_all
 from matinee.sources.workspace import materialize
 
 KEY_SCHEMA = "item bigint, parent bigint, size bigint, group bigint, is_indexed boolean"
-MET_SCHEMA = "item bigint, group bigint, blocks bigint, scheme int"
+PACKED_SCHEMA = "bucket bigint, codes binary, items binary"
+MET_SCHEMA = "item bigint, group bigint, scheme int"
 PROFILE_SCHEMA = "item bigint, size bigint, profile binary"
 REPEAT_SCHEMA = "item bigint, source struct<doc_id: bigint, document: bigint, line_no: int>"
 REMOVED_TYPE = "array<struct<line_no: int, is_exact: boolean, source_doc_id: bigint, source_line_no: int>>"
@@ -38,12 +44,15 @@ REMOVED_TYPE = "array<struct<line_no: int, is_exact: boolean, source_doc_id: big
 # A line weighs its characters and this much more, which limits the number of short lines in a block.
 LINE_OVERHEAD = 1_000
 
+# There is one bucket of keys, which a task holds at a time, for this weight of lines.
+BUCKET_WEIGHT = 10_000_000
+
 
 @dataclass(frozen=True)
 class _Scheme:
-    """How the lines that it ``takes`` meet. Those of divided groups get ``fine_keys`` within their ``parent``."""
+    """How lines of these ``sizes`` meet. Those of divided groups get ``fine_keys`` within their ``parent``."""
 
-    takes: Column
+    sizes: range
     first_keys: Callable
     fine_keys: Callable
     parent: Column
@@ -116,13 +125,19 @@ class LineDedup:
         is_short = F.substring(F.btrim("line", F.lit(" \t\r")), self.min_chars, 1) == ""
         counted = lines.groupBy("line", F.when(is_short, F.col("place")).alias("short_place"))
         counted = counted.agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        counted = materialize(counted.withColumn("item", F.monotonically_increasing_id()))
+        counted = counted.withColumns({"item": F.monotonically_increasing_id(), "bytes": F.octet_length("line")})
+        counted = materialize(counted)
         short = counted.where(F.col("short_place").isNotNull()).groupBy("line")
         short = short.agg(F.min("first").alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("places"))
         common = short.where(F.col("places") > self.chance_copies).select(digest, "first", "copies")
 
         distinct = counted.where(F.col("short_place").isNull())
-        verdicts = distinct.select("item", digest, "first", "copies").join(self._near_repeats(distinct), "item", "left")
+        met = _different_groups(self._met(distinct))
+        meeting = met.select("item", F.lit(True).alias("meets")).distinct().hint("shuffle_hash")
+        suspects = distinct.join(meeting, "item", "left").where((F.col("copies") > 1) | F.col("meets"))
+        suspects = materialize(suspects.select("item", "line", digest, "first", "copies", "meets"))
+        near = self._near_repeats(met, suspects.where("meets").select("item", "first", "line"))
+        verdicts = suspects.drop("line", "meets").join(near, "item", "left")
         verdicts = verdicts.unionByName(common, allowMissingColumns=True)
         verdicts = materialize(verdicts.where((F.col("copies") > 1) | F.col("source").isNotNull()))
 
@@ -137,12 +152,9 @@ class LineDedup:
         )
         return materialize(removals)
 
-    def _near_repeats(self, lines: DataFrame) -> DataFrame:
-        """``item`` and ``source`` for each of the different lines that is near an earlier one."""
-        lines, schemes = lines.select("item", "first", "line"), self._schemes()
-        met = union_all([self._met(lines, scheme).withColumn("scheme", F.lit(n)) for n, scheme in enumerate(schemes)])
-        met = _different_groups(met.withColumn("group", F.xxhash64("group", "scheme")))
-        met = _different_groups(self._screened(met, lines))
+    def _near_repeats(self, met: DataFrame, lines: DataFrame) -> DataFrame:
+        """``item`` and ``source`` for each of the different lines that is near an earlier one which it has ``met``."""
+        schemes, met = self._schemes(), self._merged(self._screened(met, lines))
         members = met.hint("shuffle_hash").join(lines, "item")
 
         blocks = members.withColumns({"tile": F.xxhash64("group", own_block(F.col("blocks"))), "is_open": F.lit(True)})
@@ -162,38 +174,47 @@ class LineDedup:
             for layout in (segment_layout, fine_layout)
         ]
         if not self.edit_percent:
-            return [_Scheme(F.lit(True), *segments, F.col("group"))]
+            return [_Scheme(range(sys.maxsize), *segments, F.col("group"))]
 
         # From this size on the limit exceeds max_edits. The grams that must lie side by side fill three quarters of it.
         long_chars = -(-100 * (self.max_edits + 1) // self.edit_percent)
         width = 3 * long_chars // (4 * (self.max_edits + 2))
         grams = [
-            partial(gram_keys, percent=self.edit_percent, width=max(chars, 1), is_fine=is_fine)
-            for chars, is_fine in ((width, False), (width // 2, True))
+            partial(keys, percent=self.edit_percent, width=max(chars, 1))
+            for keys, chars in ((prefix_keys, width), (gram_keys, width // 2))
         ]
-        # Joining three bands of sizes in turn lowers the peak on disk. Each reaches as far as its lines' partners.
-        lows = [max(long_chars, self.near_chars) * factor for factor in (1, 3, 6)]
-        highs = [low * (100 + self.edit_percent) // 100 for low in lows[1:]]
-        bands = [*map(F.length("line").between, lows, highs), F.length("line") >= lows[-1]]
         return [
-            _Scheme(F.length("line") < long_chars + self.max_edits, *segments, F.col("group")),
+            _Scheme(range(long_chars + self.max_edits), *segments, F.col("group")),
             # A crowd shares many grams, so its lines are indexed anew once for all their groups.
-            *(_Scheme(band, *grams, F.lit(0).cast("bigint")) for band in bands),
+            _Scheme(range(max(long_chars, self.near_chars), sys.maxsize), *grams, F.lit(0).cast("bigint")),
         ]
 
-    def _met(self, lines: DataFrame, scheme: _Scheme) -> DataFrame:
-        """``item``, ``group`` and its ``blocks`` wherever a line meets another under the scheme's first keys."""
-        keys = self._keys(lines.where(scheme.takes).withColumn("parent", F.lit(0).cast("bigint")), scheme.first_keys)
-        met = lookup_counted(keys, self._shapes(keys), "group", "count")
-        return materialize(met.select("item", "group", "blocks").distinct())
+    def _met(self, lines: DataFrame) -> DataFrame:
+        """``item``, ``group`` and ``scheme`` wherever a line meets another under first keys. Rows may repeat."""
+        weight = lines.agg(F.sum(F.col("bytes") + LINE_OVERHEAD)).first()[0] or 0
+        schemes = [(scheme.sizes, scheme.first_keys) for scheme in self._schemes()]
+        kernel = partial(packed_keys, schemes=schemes, buckets=weight // BUCKET_WEIGHT + 1)
+        keys = map_batches(lines.select("item", F.lit(0).cast("bigint").alias("parent"), "line"), kernel, PACKED_SCHEMA)
+        keys = cluster_by(keys, "bucket").sortWithinPartitions("bucket")
+        return materialize(map_batches(keys, partial(met_keys, percent=self.edit_percent), MET_SCHEMA))
 
     def _screened(self, met: DataFrame, lines: DataFrame) -> DataFrame:
-        """Without the members of undivided groups that their profiles rule out, whose text then needs no copy."""
-        profiles = map_batches(lines.select("item", "line"), line_profiles, PROFILE_SCHEMA)
-        members = cluster_by(met.where(F.col("blocks") == 1).hint("shuffle_hash").join(profiles, "item"), "group")
-        kernel = partial(plausible_members, least=self.max_edits, percent=self.edit_percent)
-        plausible = map_batches(members.sortWithinPartitions("group"), kernel, MET_SCHEMA)
-        return materialize(plausible.unionByName(met.where(F.col("blocks") > 1)))
+        """With ``size``, and without the members that their profiles rule out. Groups beyond a block stay whole."""
+        profiles = materialize(map_batches(lines.select("item", "line"), line_profiles, PROFILE_SCHEMA))
+        is_crowded = F.col("count") * LINE_OVERHEAD > self.block_chars
+        members = met.hint("shuffle_hash").join(profiles, "item")
+        tiles = cluster_by(members.withColumn("tile", F.xxhash64("group", F.when(is_crowded, F.col("item")))), "tile")
+        kernel = per_partition(partial(plausible_members, least=self.max_edits, percent=self.edit_percent))
+        settings.batch_arrow_by_rows(met.sparkSession)
+        return materialize(tiles.sortWithinPartitions("tile").mapInArrow(kernel, members.drop("profile").schema))
+
+    def _merged(self, met: DataFrame) -> DataFrame:
+        """Each ``item`` once in every ``group`` that hosts one of its own, with its ``scheme`` and ``blocks``."""
+        moved = lookup_counted(met.drop("count"), _hosts(met, "scheme"), "group", "count")
+        weight = (F.col("size") + LINE_OVERHEAD).alias("weight")
+        moved = materialize(moved.select("item", F.col("host").alias("group"), "scheme", weight).distinct())
+        shapes = moved.groupBy("group").agg(F.count("*").alias("count"), block_count(self.block_chars).alias("blocks"))
+        return materialize(lookup_counted(moved, materialize(shapes), "group", "count").drop("count", "weight"))
 
     def _tiles_across_blocks(self, members: DataFrame, settled: DataFrame, fine_keys: Callable) -> DataFrame:
         """The tiles for the ``members`` of divided groups that their own blocks have not ``settled``.
@@ -208,11 +229,12 @@ class LineDedup:
         rank = F.row_number().over(Window.partitionBy("item", "parent").orderBy(F.asc_nulls_first("count"), "group"))
         limit = F.greatest(F.floor(F.col("size") * self.edit_percent / 100), F.lit(self.max_edits))
         rarest = own.withColumn("rank", rank).where(F.col("rank") <= limit + 1)
-        rarest = materialize(rarest.where(F.col("count").isNotNull()).select("item", "group", "count"))
+        rarest = materialize(rarest.where(F.col("count").isNotNull()).select("item", "parent", "group", "count"))
 
-        met = lookup_counted(keys, materialize(rarest.drop("item").distinct()), "group", "count")
-        met = met.select("item", "parent", "group", "weight").distinct().join(rarest, ["item", "group"], "left")
-        tiles = across_blocks(materialize(met.withColumn("is_open", F.col("count").isNotNull())), self.block_chars)
+        met = lookup_counted(keys, _hosts(rarest, "parent"), "group", "count")
+        met = met.join(rarest.select("item", "group", F.lit(True).alias("is_open")), ["item", "group"], "left")
+        met = met.groupBy("item", "parent", F.col("host").alias("group"), "weight")
+        tiles = across_blocks(materialize(met.agg((F.count("is_open") > 0).alias("is_open"))), self.block_chars)
         return tiles.join(members, ["item", "parent"])
 
     def _keys(self, lines: DataFrame, kernel: Callable) -> DataFrame:
@@ -220,12 +242,8 @@ class LineDedup:
         return keys.withColumn("weight", F.col("size") + LINE_OVERHEAD)
 
     def _shapes(self, keys: DataFrame) -> DataFrame:
-        """The ``count`` and ``blocks`` of every ``group`` in which an indexed line meets another."""
-        shapes = keys.groupBy("group").agg(
-            F.bool_or("is_indexed").alias("is_used"),
-            F.count("*").alias("count"),
-            block_count(self.block_chars).alias("blocks"),
-        )
+        """The ``count`` of every ``group`` in which an indexed line meets another."""
+        shapes = keys.groupBy("group").agg(F.bool_or("is_indexed").alias("is_used"), F.count("*").alias("count"))
         return materialize(shapes.where(F.col("is_used") & (F.col("count") > 1)).drop("is_used"))
 
     def _verify(self, tiles: DataFrame) -> DataFrame:
@@ -235,7 +253,22 @@ class LineDedup:
 
 
 def _different_groups(met: DataFrame) -> DataFrame:
-    """The rows of one ``group`` for each set of items, so that near lines are not copied for every key they share."""
-    sets = met.groupBy("group").agg(F.bit_xor(F.xxhash64("item")).alias("items"), F.count("*").alias("count"))
-    chosen = materialize(sets.groupBy("items", "count").agg(F.min("group").alias("group")).drop("items"))
-    return materialize(lookup_counted(met, chosen, "group", "count").select(*met.columns))
+    """The different rows, and the ``count`` of all, of one ``group`` for each set of two or more items."""
+    halves = F.shiftright(F.xxhash64("item"), 32), F.xxhash64("item").bitwiseAND(2**32 - 1)
+    sets = met.groupBy("group", "scheme").agg(
+        F.xxhash64(*map(F.sum, halves)).alias("items"),
+        F.count("*").alias("count"),
+        (F.min("item") < F.max("item")).alias("is_shared"),
+    )
+    chosen = sets.where("is_shared").groupBy("items", "count", "scheme").agg(F.min("group").alias("group"))
+    return materialize(lookup_counted(met, materialize(chosen.select("group", "count")), "group", "count").distinct())
+
+
+def _hosts(members: DataFrame, within: str) -> DataFrame:
+    """Each ``group`` with its ``count`` and its ``host``: the largest group of any of its members.
+
+    Moving whole groups to their hosts parts no pair, and brings the many groups of a family of near lines together.
+    """
+    largest = F.max(F.struct("count", "group")).over(Window.partitionBy("item", within))
+    hosts = members.withColumn("host", largest).groupBy("group", "count").agg(F.max("host")["group"].alias("host"))
+    return materialize(hosts)

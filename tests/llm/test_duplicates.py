@@ -4,12 +4,14 @@ import random
 from itertools import combinations
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import queries
 from matinee.llm.components import star_components
+from matinee.llm.kernels.diagonals import LineSet
 from matinee.llm.kernels.edits import within_edits
 from matinee.llm.lines import LineDedup
 from matinee.llm.minhash import MinHash
@@ -94,6 +96,17 @@ def test_the_band_agrees_with_the_whole_table(text, edits, limit, seed):
     assert within_edits(text, other, limit) == (edit_distance(text, other) <= limit)
 
 
+def test_pairs_compared_together_agree_with_the_whole_table():
+    rng = random.Random(4)
+    bases = ["", "a" * 130, *("".join(rng.choices("ab🎉", k=size)) for size in (2, 9, 40, 140))]
+    lines = ["".join(edited(rng, base, edits, "ab🎉")) for base in bases for edits in range(6)]
+    first, second = np.indices((len(lines), len(lines))).reshape(2, -1)
+    distances = np.array([edit_distance(lines[one], lines[other]) for one, other in zip(first, second)])
+    joint = LineSet(lines, np.array([len(line) for line in lines]))
+    for limits in (distances, np.maximum(distances - 1, 0), np.full_like(first, 4), np.full_like(first, 500)):
+        assert (joint.within_edits(first, second, limits) == (distances <= limits)).all()
+
+
 @pytest.mark.parametrize("dedup", [LineDedup(), LineDedup(max_edits=2, near_chars=20, block_chars=4_000)], ids=str)
 def test_a_line_goes_exactly_if_an_earlier_one_is_near(spark, dedup):
     rng = random.Random(2)
@@ -155,6 +168,22 @@ def test_a_crowd_of_lines_with_one_start_is_not_compared_with_itself(spark):
     assert verified.call_count == 2 and verified.call_args.args[0].count() < 200
 
 
+def test_a_family_of_near_lines_is_verified_once(spark):
+    # Made up for the test: randomly damaged copies of one line, which share many of their keys but not all.
+    rng, base = random.Random(5), prose(0, 200)[:600]
+    lines = ["".join(edited(rng, base, rng.randint(4, 24), "xyz")) for _ in range(80)]
+    with patch("matinee.llm.lines.on_tiles", wraps=on_tiles) as verified:
+        report = LineDedup().report(cluttered(spark, list(enumerate(lines))))
+
+    def sources(key):
+        limits = (min(len(lines[key]), len(earlier)) * 3 // 100 for earlier in lines[:key])
+        return (source for source, limit in enumerate(limits) if within_edits(lines[key], lines[source], limit))
+
+    found = [row.removed[0].source_doc_id if row.removed else None for row in report.orderBy("doc_id").collect()]
+    assert found == [next(sources(key), None) for key in range(80)] and 1 < found.count(None) < 60
+    assert verified.call_args.args[0].count() < 1.5 * len(lines)
+
+
 def test_short_lines_go_if_they_are_common(spark):
     rows = [(key, "Share\n\n \t\nYes.") for key in range(3)] + [(3, "Share")] + [(4, "No.\nNo.")] * 5
     report = LineDedup().report(cluttered(spark, rows)).orderBy("doc_id").collect()
