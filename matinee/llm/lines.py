@@ -117,12 +117,12 @@ class LineDedup:
         """``key`` and ``removed`` for every document that loses a line."""
         keyed = documents.select(F.col("doc_id").cast("bigint"), row_key().alias("document"), "text")
         lines = keyed.select("doc_id", "document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"))
-        lines = lines.where(F.btrim("line", F.lit(string.whitespace)) != "")
+        lines = lines.where(~_is_shorter(1, string.whitespace))
         lines = lines.select("line", F.struct("doc_id", "document", "line_no").alias("place"))
         digest = F.struct(*(F.xxhash64(F.lit(half), "line") for half in range(2))).alias("digest")
 
         # Short lines are first counted by place, so that repeated rows, being one document, don't make them common.
-        is_short = F.substring(F.btrim("line", F.lit(" \t\r")), self.min_chars, 1) == ""
+        is_short = _is_shorter(self.min_chars, " \t\r")
         counted = lines.groupBy("line", F.when(is_short, F.col("place")).alias("short_place"))
         counted = counted.agg(F.min("place").alias("first"), F.count("*").alias("copies"))
         counted = counted.withColumns({"item": F.monotonically_increasing_id(), "bytes": F.octet_length("line")})
@@ -252,6 +252,12 @@ class LineDedup:
         return materialize(found.groupBy("item").agg(F.min("source").alias("source")))
 
 
+def _is_shorter(chars: int, padding: str) -> Column:
+    """Whether the unpadded ``line`` has fewer characters. Trimming reads all of it, so its start is tried first."""
+    start, whole = (F.btrim(text, F.lit(padding)) for text in (F.substring("line", 1, chars + 8), F.col("line")))
+    return (F.substring(start, chars, 1) == "") & (F.substring(whole, chars, 1) == "")
+
+
 def _different_groups(met: DataFrame) -> DataFrame:
     """The different rows, and the ``count`` of all, of one ``group`` for each set of two or more items."""
     halves = F.shiftright(F.xxhash64("item"), 32), F.xxhash64("item").bitwiseAND(2**32 - 1)

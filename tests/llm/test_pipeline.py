@@ -1,5 +1,7 @@
 """The corpus pipeline and the command line, on documents made up for the tests."""
 
+from unittest.mock import patch
+
 import pandas as pd
 import pytest
 
@@ -7,6 +9,7 @@ import corpus_pipeline
 from matinee import cli
 from matinee.llm import jobs, queries
 from matinee.llm.tables import SCHEMAS, tokenizer_file
+from matinee.llm.tiles import on_tiles
 from tests.llm.corpus import DOCUMENTS, cluttered, odd_rows, prose
 from tests.llm.test_chat import EVENTS
 from tests.support import rows_of, write_rows
@@ -43,6 +46,15 @@ def test_each_stage_removes_its_own_case_and_nothing_clean(spark, data_dir, monk
     assert all(row.round_trip and row.n_tokens == len(row.ids) > 0 for row in encoded.collect())
 
 
+def test_line_dedup_copies_the_text_of_a_near_copy_once(spark, data_dir):
+    article = prose(38, 200)[:800]
+    rows = [(key, f"{article[: 13 * key]}#{article[13 * key :]}\n{' ' * 40}Read more about it.") for key in range(60)]
+    with patch("matinee.llm.lines.on_tiles", wraps=on_tiles) as verified:
+        kept = corpus_pipeline.line_dedup(spark, cluttered(spark, rows), str(data_dir))
+    assert rows_of(kept.select("doc_id", "text")) == rows[:1]
+    assert verified.call_args.args[0].count() < 1.5 * len(rows)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
 def test_every_stage_takes_any_rows_and_columns(spark, data_dir, name, stage, rows):
