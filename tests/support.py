@@ -24,6 +24,7 @@ LARGE_DATA_PATHS = {
     settings.GROUP_ROWS.option: 150,
     settings.BROADCAST_VECTORS.option: 10,
     settings.BROADCAST_TEXT_BYTES.option: 1,
+    settings.SCAN_ROWS.option: 25,
     settings.TILE_ROWS.option: 25,
     settings.SHARD_ROWS.option: 1_500,
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -5,15 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee import settings
+from matinee.kernels import similarity
 from matinee.operators import approximate
-from matinee.operators.search import Targets
+from matinee.operators.search import MATCH_SCHEMA, Targets, with_list_size
 from matinee.queries import neighbours, sql
-from tests.support import frame, options, rows_of, run_sql
+from tests.support import arrow_table, frame, options, rows_of, run_sql
 
 QUERIES = "query_id bigint, emb array<float>"
 TARGETS = "target_id bigint, emb array<float>"
 EXCLUDED = "query_id bigint, target_id bigint"
-SHUFFLED = {settings.BROADCAST_VECTORS.option: 600, settings.TILE_ROWS.option: 300}
+SHUFFLED = {settings.BROADCAST_VECTORS.option: 600, settings.TILE_ROWS.option: 300, settings.SCAN_ROWS.option: 300}
 
 
 def cosine(left, right):
@@ -69,6 +70,25 @@ def test_audiences(spark, search):
     assert rows_of(found) == brute_force(targets, queries, 4, {pair[::-1] for pair in excluded})
 
 
+def test_a_query_is_not_copied_for_every_few_thousand_targets(spark):
+    vectors = spark.range(40_000).select("id", F.array(F.cos(F.col("id") / 9_999), F.sin(F.col("id") / 9_999)))
+    index, queries = Targets(vectors.toDF("target_id", "emb")), frame(spark, [(1, [1.0, 0.0])], QUERIES)
+    found = index.scan(with_list_size(queries, 3), similarity.nearest_targets, MATCH_SCHEMA)
+    assert not index.is_broadcast and [row[3] for row in rows_of(found)] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("size", [2, 40, 900])
+def test_streaming_many_targets_gives_the_same_lists(monkeypatch, size):
+    monkeypatch.setattr(similarity, "MANY_TARGETS", 100)
+    queries, targets = tie_prone_vectors(40, seed=1), tie_prone_vectors(700, seed=2)
+    excluded = {(query, target) for query, _ in queries[::3] for target, _ in targets[::2]}
+    asked = [(key, emb, size, [target for query, target in excluded if query == key]) for key, emb in queries]
+    asked = arrow_table(asked, f"{QUERIES}, list_size int, hidden array<bigint>")
+    batches = similarity.nearest_targets(asked, arrow_table(targets, TARGETS).sort_by("target_id"))
+    found = [tuple(row.values()) for batch in batches for row in batch.drop_columns("list_size").to_pylist()]
+    assert sorted(found) == brute_force(queries, targets, size, excluded)
+
+
 def test_the_shortlist_keeps_neighbours_that_single_precision_cannot_tell_apart(spark):
     targets = [(key, [1.0, (500 - key) * 2.0**-20]) for key in range(400)]
     found = Targets(frame(spark, targets, TARGETS)).nearest(frame(spark, [(1, [1.0, 0.0])], QUERIES), 3)
