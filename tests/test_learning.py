@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from matinee import settings
+from matinee.learning import sharded
 from matinee.learning.classifier import fit_classifier, held_out_samples, with_score
 from matinee.learning.factors import fit_factors
 from matinee.learning.item2vec import Item2Vec
@@ -59,6 +60,16 @@ def test_item2vec_separates_two_camps_and_repeats_under_its_seed(two_camps):
     np.testing.assert_allclose([emb for _, emb in again], [emb for _, emb in trained], atol=1e-4)
 
 
+@pytest.mark.parametrize("two_camps", [1_000], indirect=True)
+def test_shards_learn_the_same_alone_and_in_bundles(two_camps, monkeypatch):
+    liked, model = two_camps.where("rating > 3").drop("rating"), Item2Vec(passes=2)
+    monkeypatch.setattr(sharded, "MIN_BUNDLES", 1)
+    bundled = rows_of(model.fit(liked))
+    monkeypatch.setattr(sharded, "BUNDLE_SHARDS", 1)
+    alone = rows_of(model.fit(liked))
+    np.testing.assert_allclose([emb for _, emb in bundled], [emb for _, emb in alone], atol=1e-5)
+
+
 def test_item2vec_without_a_vocabulary(spark):
     assert Item2Vec(passes=1).fit(frame(spark, [(1, 1, 1)] * 4, "user_id bigint, movie_id bigint, ts bigint")).isEmpty()
 
