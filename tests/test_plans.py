@@ -9,12 +9,13 @@ from matinee import settings
 from matinee.learning import sharded
 from matinee.learning.item2vec import Item2Vec
 from matinee.operators import skew
+from matinee.operators.documents import list_documents
 from matinee.operators.histories import likes
 from matinee.queries import catalog, features, histories, reports, retrieval, scoring, store
 from matinee.sources.deliveries import FEEDS, parse_feed
 from matinee.sources.lines import read_all_feeds
 from matinee.sources.tables import Tables
-from tests.support import executed_plan, options
+from tests.support import executed_plan, frame, options, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -61,6 +62,14 @@ def test_latest_features_shuffle_the_log_by_user_once(spark, small_dir):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_lists_are_gathered_before_they_get_their_documents(spark):
+    lists = frame(spark, [(1, 2, 7), (1, 1, 8), (1, 3, 9), (2, 1, 9)], "user_id bigint, rank int, movie_id bigint")
+    documents = frame(spark, [(8, '"é"'), (7, "{}")], "movie_id bigint, document string")
+    result = list_documents(lists, "user_id", "movie_id", documents)
+    assert rows_of(result) == [(1, '["é",{}]'), (2, "[]")]
+    assert not re.search("Aggregate.*collect_list[^)]*document", final_plan(result))
+
+
 def test_all_feeds_are_parsed_in_one_scan(spark, small_dir):
     lines = read_all_feeds(spark, Tables(spark, small_dir).path("file_lines"))
     assert final_plan(parse_feed(lines, *FEEDS)).count("FileScan") == 1
