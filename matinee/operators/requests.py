@@ -11,7 +11,7 @@ from matinee.functions.aggregates import ordered_list
 from matinee.functions.text import spaced
 from matinee.operators.catalog import movie_genres, of_movies
 from matinee.operators.charts import SORT_COLUMNS, genre_charts
-from matinee.operators.documents import list_documents, movie_documents, profile_json
+from matinee.operators.documents import movie_documents, profile_json, with_list_document
 from matinee.operators.profiles import known_users
 from matinee.operators.ranking import Ranker
 from matinee.operators.retrieval import MAX_CANDIDATES, SIMILAR_POOL_SIZE, USER_POOL_SIZE, Pool
@@ -81,17 +81,16 @@ def respond(requests: DataFrame, catalog: DataFrame, profiles: DataFrame, ranker
     ]
     lists = materialize(union_all(lists).select("request_id", "rank", "movie_id"))
     counted = lookup(lists, catalog.select("movie_id", "rating_count"), "movie_id", skewed_like=lists)
-    ids = spaced(ordered_list(F.col("rank"), F.col("movie_id"))).alias("ids")
-    documents = materialize(movie_documents(of_movies(catalog, lists.select("movie_id").distinct())))
-    of_lists = counted.groupBy("request_id").agg(ids, F.sum("rating_count").alias("rating_count"))
-    of_lists = of_lists.join(list_documents(lists, "request_id", "movie_id", documents), "request_id")
+    members = ordered_list(F.col("rank"), F.col("movie_id")).alias("movie_ids")
+    of_lists = counted.groupBy("request_id").agg(members, F.sum("rating_count").alias("rating_count"))
+    of_lists = of_lists.withColumn("ids", spaced(F.col("movie_ids")))
     of_users = profiles.select("user_id", F.col("user_id").cast("string").alias("ids"), "rating_count", profile_json())
     answers = union_all([of_lists, answer_lookups(requests, "user", of_users)])
 
     document = F.col("document")
     response = F.when(F.col("route") == "movie", F.substr(document, F.lit(2), F.length(document) - 2))
     answered = requests.select("request_id", "route").distinct().join(answers, "request_id", "left")
-    return answered.select(
+    return _with_documents(materialize(answered), catalog).select(
         "request_id",
         "route",
         F.coalesce("ids", F.lit("")).alias("ids"),
@@ -128,6 +127,25 @@ def outcome_report(
     return outcomes.agg(F.sum("requests").alias("request_count"))
 
 
+def _with_documents(answers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fill in the ``document`` of the answers with ``movie_ids``, as the last step so that it is not shuffled.
+
+    The documents of a pool are few enough to be broadcast. Other answers draw on the whole catalog but are asked for
+    again and again, so each different one is rendered once.
+    """
+
+    def rendered(lists: DataFrame, key: str) -> DataFrame:
+        listed = of_movies(catalog, lists.select(F.explode("movie_ids").alias("movie_id")).distinct())
+        return with_list_document(spread(lists, key), key, materialize(movie_documents(listed)))
+
+    is_pooled = F.coalesce(F.col("route").isin("similar", "foryou"), F.lit(False))
+    lists = answers.where(F.col("movie_ids").isNotNull()).drop("document")
+    common = lists.where(~is_pooled)
+    different = rendered(materialize(common.select("ids", "movie_ids").distinct()), "ids").select("ids", "document")
+    dealt = lookup(common.drop("movie_ids"), different.hint("merge"), "ids", skewed_like=common)
+    return union_all([answers.where(F.isnull("movie_ids")), rendered(lists.where(is_pooled), "request_id"), dealt])
+
+
 def _subject(column: str) -> Column:
     return F.concat(F.lit(f"{column}="), F.col(column).cast("string"))
 

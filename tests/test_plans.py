@@ -11,7 +11,8 @@ from matinee.learning.item2vec import Item2Vec
 from matinee.operators import skew
 from matinee.operators.documents import list_documents
 from matinee.operators.histories import likes
-from matinee.queries import catalog, features, histories, reports, retrieval, scoring, store
+from matinee.plans import serving
+from matinee.queries import catalog, features, histories, reports, requests, retrieval, scoring, store
 from matinee.sources.deliveries import FEEDS, parse_feed
 from matinee.sources.lines import read_all_feeds
 from matinee.sources.tables import Tables
@@ -99,3 +100,9 @@ def test_a_training_pass_shuffles_and_sorts_no_examples(spark, small_dir):
         Item2Vec(passes=1).fit(likes(Tables(spark, small_dir)["ratings"]))
     above_examples = plans[0].split("FlatMapCoGroupsInArrow")[1].split("InMemoryTableScan")[0]
     assert not re.search("Exchange|Sort", above_examples)
+
+
+def test_responses_are_not_shuffled_by_request_once_they_are_rendered(spark, small_dir):
+    with options(spark, NO_BROADCASTS), patch.object(serving, "write_table") as write:
+        requests.serve_request_log(spark, small_dir)
+        assert "Exchange hashpartitioning(request_id" not in final_plan(write.call_args.args[0])
