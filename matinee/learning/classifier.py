@@ -22,7 +22,7 @@ from matinee.operators.features import (
 )
 from matinee.operators.profiles import known_users
 from matinee.operators.sampling import train_and_test, with_label
-from matinee.operators.skew import lookup, union_all, with_position
+from matinee.operators.skew import Lookback, lookup, union_all, with_position
 from matinee.operators.statistics import rating_totals, with_statistics
 from matinee.sources.workspace import materialize
 
@@ -51,22 +51,25 @@ def held_out_samples(split_ratings: DataFrame, movies: DataFrame) -> tuple[DataF
     A training row is also left out of its own movie's statistics, so that the model learns from features like those
     it will meet. A test row gets the user features that a training row in its place would have.
     """
-    train, test = train_and_test(split_ratings)
+    history = Lookback("user_id", [*USER_ORDER, "split"], 1)
+    follows_test = F.lag("split", 1, "train").over(history.window) == "test"
+    ordered = history.merge(history.arrange(history.split(split_ratings)).withColumn("follows_test", follows_test))
+    train, test = train_and_test(materialize(ordered.withColumnRenamed("position", "place")))
     per_movie = rating_totals(train, "movie_id").drop("like_count").join(movie_attributes(movies), "movie_id", "full")
     per_movie = materialize(per_movie.withColumns(slots(F.col("genres"), MOVIE_GENRES)))
 
     # A closing row per user, without a movie, stands for the place after their last training row.
-    closing = known_users(test).withColumn("ts", F.lit(END_OF_TIME))
-    states = trailing_features(union_all([train, closing]), per_movie)
-    states = materialize(_samples(_without_own_rating(states), "position"))
+    closing = known_users(test).withColumns({"ts": F.lit(END_OF_TIME), "follows_test": F.lit(True)})
+    order = [*USER_ORDER, F.desc("follows_test")]
+    states = trailing_features(union_all([train.drop("place"), closing]), per_movie, order=order)
+    states = materialize(_samples(_without_own_rating(states), "position", "follows_test"))
 
     # A test row's place among all rows, less its place among the test rows, counts the training rows before it.
-    placed = with_position(split_ratings, ["user_id"], USER_ORDER, "place").where(F.col("split") == "test")
-    placed = with_position(materialize(placed), ["user_id"], ["place"], "test_place")
+    placed = with_position(test.drop("follows_test"), ["user_id"], ["place"], "test_place")
     placed = placed.withColumn("position", F.col("place") - F.col("test_place") + 1)
-    test_rows = lookup(placed, states.select("user_id", "position", *USER_FEATURES), "user_id", "position")
-    test_rows = with_movie_columns(test_rows, per_movie, skewed_like=test)
-    return states.where(F.col("movie_id").isNotNull()).drop("position"), _samples(test_rows)
+    needed = states.where("follows_test").select("user_id", "position", *USER_FEATURES)
+    test_rows = with_movie_columns(lookup(placed, needed, "user_id", "position"), per_movie, skewed_like=test)
+    return states.where(F.col("movie_id").isNotNull()).drop("position", "follows_test"), _samples(test_rows)
 
 
 def fit_classifier(samples: DataFrame) -> PipelineModel:

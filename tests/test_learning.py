@@ -1,5 +1,7 @@
 """Models, judged on held-out rows and on planted structure."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from matinee.learning.item2vec import Item2Vec
 from matinee.learning.ranker import fit_ranker
 from matinee.operators.ranking import Ranker
 from matinee.operators.sampling import train_and_test, with_label, with_split
+from matinee.operators.skew import lookup
 from matinee.plans.training import train_ranker
 from matinee.queries import embeddings, features, training
 from matinee.sources.tables import Tables
@@ -172,6 +175,14 @@ def test_the_classifier_ranks_likes_first(spark, small_dir):
     assert scored.score.between(0, 1).all() and auc(scored) >= 0.78
 
 
+def test_only_the_user_features_that_test_rows_need_are_joined_to_them(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    with patch("matinee.learning.classifier.lookup", wraps=lookup) as joined:
+        _, test_samples = held_out_samples(with_split(tables["ratings"]), tables["movies"])
+    assert joined.call_args.args[1].count() <= test_samples.count()
+    assert test_samples.where(F.isnull("user_rating_count")).isEmpty()
+
+
 def test_classifier_features_come_from_training_rows_only(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     with options(spark, LARGE_DATA_PATHS):
