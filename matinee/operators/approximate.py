@@ -20,7 +20,7 @@ from matinee.kernels.similarity import centres_ahead, closest_centres, direction
 from matinee.operators.embeddings import usable
 from matinee.operators.retrieval import SIMILAR_LIST_SIZE, USER_LIST_SIZE, as_exclusions
 from matinee.operators.search import MATCH_SCHEMA, Targets, merge_matches, scan_tiles, with_list_size
-from matinee.operators.skew import lookup, spread, union_all, with_position
+from matinee.operators.skew import lookup, lookup_few, spread, union_all, with_position
 from matinee.sources.tables import empty_table
 from matinee.sources.workspace import materialize
 
@@ -78,22 +78,25 @@ def approximate_nearest(
     if "hidden" in queries.columns:
         excluded = excluded.union(queries.select("query_id", F.explode("hidden")))
 
-    members = lookup(targets, distinct, "emb", skewed_like=targets).select("first_id", "copies", "target_id")
-    members = materialize(with_position(materialize(members), ["first_id"], ["target_id"], "copy"))
-    barred = materialize(lookup(excluded.distinct(), members, "target_id", how="inner", skewed_like=excluded))
+    # Only vectors with copies need counts of their exclusions. Any other is used up by its first.
+    members = lookup(targets, distinct.where(F.col("copies") > 1), "emb", how="inner", skewed_like=targets)
+    members = materialize(members.select("first_id", "copies", "target_id"))
+    members = materialize(with_position(members, ["first_id"], ["target_id"], "copy"))
+    barred = materialize(lookup_few(excluded, members, "target_id", "inner").distinct())
     bars = materialize(barred.groupBy("query_id", "first_id", "copies").agg(F.count("*").alias("barred")))
     used_up = bars.where(F.col("barred") == F.col("copies")).select("query_id", F.col("first_id").alias("target_id"))
+    used_up = used_up.unionByName(lookup_few(excluded, members, "target_id", "left_anti"))
     vectors = distinct.select(F.col("first_id").alias("target_id"), "emb")
     found = _search_cells(queries.drop("hidden"), vectors, size, used_up, recall, seed)
+    single = lookup_few(found, members, "target_id", "left_anti").drop("rank")
 
     # A vector stands for as many of its lowest ids as the query could need.
-    found = found.withColumnRenamed("target_id", "first_id")
-    found = lookup(found, distinct.drop("emb"), "first_id", skewed_like=found)
+    found = lookup_few(found, members.where(F.col("copy") == 1).drop("copy"), "target_id", "inner")
     found = found.join(bars.drop("copies"), ["query_id", "first_id"], "left")
     needed = F.sequence(F.lit(1), F.least("copies", size + F.coalesce("barred", F.lit(0))))
     wanted = materialize(found.select("query_id", "first_id", "cosine", F.explode(needed).alias("copy")))
     matches = lookup(wanted, members, "first_id", "copy", skewed_like=wanted)
-    matches = matches.join(barred, ["query_id", "target_id"], "left_anti")
+    matches = single.union(matches.join(barred, ["query_id", "target_id"], "left_anti").select(single.columns))
     return merge_matches(matches.join(queries.select("query_id", "list_size"), "query_id"), size)
 
 
@@ -118,6 +121,7 @@ def _search_cells(
         if queries.isEmpty():
             break
         settled.append(found.join(queries, "query_id", "left_anti"))
+        excluded = materialize(lookup_few(excluded, queries.select("query_id"), "query_id", "left_semi").distinct())
         cells = min(WIDENING * cells, len(centres))
         found = search(queries, cells, 1)
     return union_all([*settled, found])

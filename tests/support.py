@@ -22,6 +22,7 @@ from matinee.sources.tables import SCHEMAS
 # Limits so low that a few thousand rows take every path meant for large data.
 LARGE_DATA_PATHS = {
     settings.GROUP_ROWS.option: 150,
+    settings.BROADCAST_KEYS.option: 1,
     settings.BROADCAST_VECTORS.option: 10,
     settings.BROADCAST_TEXT_BYTES.option: 1,
     settings.SCAN_ROWS.option: 25,

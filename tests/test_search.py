@@ -1,5 +1,7 @@
 """Exact and approximate vector search against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -157,3 +159,13 @@ def test_later_copies_of_a_vector_are_found_when_the_first_ones_are_excluded(spa
     with options(spark, SHUFFLED):
         found = rows_of(approximate.approximate_nearest(queries, targets, 2, excluded))
     assert [row[:3] for row in found] == [(1, 1, 0), (1, 2, 1), (2, 1, copies - 100), (2, 2, copies - 99)]
+
+
+def test_exclusions_of_vectors_without_copies_are_not_tallied(spark):
+    vectors = spark.range(30).select("id", F.array(F.cos("id"), F.sin("id")))
+    excluded = frame(spark, [(key, key) for key in range(30)] * 2, EXCLUDED)
+    with patch.object(approximate, "materialize", wraps=approximate.materialize) as write:
+        sides = vectors.toDF("query_id", "emb"), vectors.toDF("target_id", "emb")
+        found = rows_of(approximate.approximate_nearest(*sides, 1, excluded))
+    assert len(found) == 30 and all(query != target for query, _, target, _ in found)
+    assert [call.args[0].count() for call in write.call_args_list if "barred" in call.args[0].columns] == [0]
