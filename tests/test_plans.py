@@ -9,7 +9,7 @@ from matinee import settings
 from matinee.learning import sharded
 from matinee.learning.item2vec import Item2Vec
 from matinee.operators import skew
-from matinee.operators.documents import list_documents
+from matinee.operators.documents import list_documents, user_documents
 from matinee.operators.histories import likes
 from matinee.plans import serving
 from matinee.queries import catalog, features, histories, reports, requests, retrieval, scoring, store
@@ -76,6 +76,12 @@ def test_all_feeds_are_parsed_in_one_scan(spark, small_dir):
     assert final_plan(parse_feed(lines, *FEEDS)).count("FileScan") == 1
 
 
+def test_pages_get_their_profile_without_another_shuffle(spark, small_dir):
+    with options(spark, NO_BROADCASTS):
+        plan = final_plan(user_documents(Tables(spark, small_dir)["ratings"]))
+    assert "Exchange" not in plan.split("ObjectHashAggregate")[0]
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "GreaterThanOrEqual(rating,3.5)" in final_plan(histories.liked_sequences(spark, small_dir))
     assert "StringStartsWith(store_key,mf:)" in final_plan(store.load_store_features(spark, small_dir))
