@@ -57,6 +57,12 @@ def test_ordinary_histories_are_shuffled_and_sorted_once(spark, small_dir, query
     assert plan.count("Exchange hashpartitioning") == plan.count(" Sort [") == 1
 
 
+def test_history_cards_shuffle_the_log_by_movie_once(spark, small_dir):
+    with options(spark, NO_BROADCASTS):
+        plan = final_plan(histories.user_history_cards(spark, small_dir))
+    assert len(re.findall("SortMergeJoin|ShuffledHashJoin", plan)) == 1
+
+
 def test_latest_features_shuffle_the_log_by_user_once(spark, small_dir):
     with options(spark, NO_BROADCASTS):
         plan = final_plan(features.latest_user_features(spark, small_dir))
