@@ -4,6 +4,8 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,18 +35,13 @@ def ranking_quality(ratings: DataFrame, movies: DataFrame, ranker: Ranker) -> Da
     that it loses. Ties cancel out of it, so they count half.
     """
     logit, likes, others = F.col("logit"), F.col("likes"), F.col("others")
-    pairs = rating_totals(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating_count", "like_count")
-    scored = ranker.with_logit(pairs, skewed_like=ratings)
-    tallies = materialize(
-        lookup(scored, _genre_sets(movies), "movie_id", skewed_like=ratings)
-        .groupBy(logit, "genres")
-        .agg(F.sum("like_count").alias("likes"), F.sum(F.col("rating_count") - F.col("like_count")).alias("others"))
-    ).where(logit.isNotNull())
-    banded = (
-        tallies.repartitionByRange(BANDS_PER_TASK * settings.task_count(ratings.sparkSession), logit)
-        .withColumn("band", F.spark_partition_id())
-        .withColumn("genre", F.explode(F.array_append(F.coalesce("genres", F.array()), ALL_GENRES)))
-    )
+    pairs = rating_totals(ratings, "user_id", "movie_id").withColumnRenamed("like_count", "likes")
+    pairs = pairs.select("user_id", "movie_id", likes, (F.col("rating_count") - likes).alias("others"))
+    groups = _genre_sets(movies).withColumn("genres", F.array_join(F.array_append("genres", ALL_GENRES), "|"))
+    scored = ranker.with_logit(pairs, skewed_like=ratings, per_movie=groups)
+    tallies = materialize(scored.select(logit, "genres", likes, others)).where(logit.isNotNull())
+    genre = F.explode(F.split(F.coalesce("genres", F.lit(ALL_GENRES)), r"\|"))
+    banded = _in_bands(tallies).withColumn("genre", genre)
 
     def lead(window: WindowSpec) -> Column:
         return likes.cast("double") * F.sum(others).over(window) - others.cast("double") * F.sum(likes).over(window)
@@ -171,6 +168,19 @@ def browse_depth(summary: DataFrame, pool: Pool, size: int = SIMILAR_LIST_SIZE)
     return summary.select("movie_id").join(depths.toDF("movie_id", "depth"), "movie_id", "left")
 
 
+def _in_bands(rows: DataFrame) -> DataFrame:
+    """Partition the rows by ``band``, which rises with ``logit``, so that work within bands needs no other shuffle."""
+    count = BANDS_PER_TASK * settings.task_count(rows.sparkSession)
+    quantiles = F.percentile_approx("logit", [number / count for number in range(1, count)], 4 * count)
+    cuts = np.array(rows.agg(quantiles).first()[0] or [])
+
+    @F.arrow_udf("int")
+    def band(logits: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, logits.to_numpy(zero_copy_only=False)), pa.int32())
+
+    return rows.withColumn("band", band("logit")).repartitionById(count, "band")
+
+
 def _genre_sets(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", F.sort_array(F.array_distinct(genre_list(F.col("genres")))).alias("genres"))
 

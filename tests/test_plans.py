@@ -101,6 +101,11 @@ def test_the_log_is_searched_for_hot_keys_once_per_key(spark, small_dir, query):
     assert sorted(key for call in sample.call_args_list for key in call.args[1]) == ["movie_id", "user_id"]
 
 
+def test_scored_ratings_are_not_shuffled_once_per_genre(spark, small_dir):
+    plan = final_plan(reports.ranker_evaluation(spark, small_dir))
+    assert not re.search(r"Exchange hashpartitioning\(genre#\d+, band", plan)
+
+
 def test_a_training_pass_shuffles_and_sorts_no_examples(spark, small_dir):
     plans = []
 
