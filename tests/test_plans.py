@@ -94,6 +94,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in final_plan(catalog.movie_cards(spark, small_dir))
 
 
+def test_reading_a_published_store_does_not_merge_it_again(spark, small_dir):
+    assert "Join" not in final_plan(store.publish_user_features(spark, small_dir))
+
+
 @pytest.mark.parametrize("query", [histories.user_history_cards, reports.ranker_evaluation])
 def test_the_log_is_searched_for_hot_keys_once_per_key(spark, small_dir, query):
     with patch.object(skew, "_sample_hot_sizes", wraps=skew._sample_hot_sizes) as sample:
