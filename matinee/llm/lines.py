@@ -3,8 +3,8 @@
 Exact repeats collapse in a partial aggregate. The different lines then go through a partition-based edit join (Li et
 al., 2011): if a line is cut into one segment more than the edits allowed, every line that near holds one of those
 segments intact, at almost the same place. Long lines are allowed more edits, and the places to try would grow with
-their square, so they meet under a prefix of their grams instead (Xiao et al., 2008). Neither way loses a pair. Near lines
-meet under many keys, so their groups are merged before they are verified in ``kernels.edits``.
+their square, so they meet under a prefix of their grams instead (Xiao et al., 2008). Neither way loses a pair. Near
+lines meet under many keys, so their groups are merged before they are verified in ``kernels.edits``.
 """
 
 import string
