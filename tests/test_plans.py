@@ -16,6 +16,7 @@ from matinee.queries import catalog, features, histories, reports, requests, ret
 from matinee.sources.deliveries import FEEDS, parse_feed
 from matinee.sources.lines import read_all_feeds
 from matinee.sources.tables import Tables
+from matinee.sources.workspace import materialize
 from tests.support import executed_plan, frame, options, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -123,6 +124,20 @@ def test_a_training_pass_shuffles_and_sorts_no_examples(spark, small_dir):
     assert not re.search("Exchange|Sort", above_examples)
 
 
+def test_between_passes_a_model_is_one_row_per_block(spark):
+    liked = spark.range(3_000).selectExpr("id % 70 AS user_id", "id % 200 AS movie_id", "id AS ts")
+    sizes = []
+
+    def recorded(rows):
+        written = materialize(rows)
+        sizes.append(written.count())
+        return written
+
+    with options(spark, {settings.SHARD_ROWS.option: 1_000}), patch.object(sharded, "materialize", recorded):
+        assert Item2Vec(passes=3).fit(liked).count() == 200
+    assert sizes == [3, 3]
+
+
 def test_responses_are_not_shuffled_by_request_once_they_are_rendered(spark, small_dir):
     with options(spark, NO_BROADCASTS), patch.object(serving, "write_table") as write:
         requests.serve_request_log(spark, small_dir)
