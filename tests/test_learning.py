@@ -9,6 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from matinee import settings
+from matinee.kernels.arrays import to_lists
+from matinee.kernels.network import pair_logits
 from matinee.learning import sharded
 from matinee.learning.classifier import fit_classifier, held_out_samples, with_score
 from matinee.learning.factors import fit_factors
@@ -73,6 +75,17 @@ def test_shards_learn_the_same_alone_and_in_bundles(two_camps, monkeypatch):
     np.testing.assert_allclose([emb for _, emb in bundled], [emb for _, emb in alone], atol=1e-5)
 
 
+def test_pairs_are_averaged_and_written_in_the_order_of_their_shard(spark):
+    user, movie = "IF(id % 3 = 0, 1, id % 97) AS user_id", "id % 31 + 5000000000000 AS movie_id"
+    ratings = spark.range(12_000).selectExpr(user, movie, "(1 + id % 10) / 2 AS rating")
+    with options(spark, LARGE_DATA_PATHS):
+        examples, shards = sharded.pair_examples(ratings, F.col("rating"))
+    assert rows_of(examples.drop("shard")) == rows_of(ratings.groupBy("user_id", "movie_id").avg("rating"))
+    files = (pd.read_parquet(path.removeprefix("file://")) for path in examples.inputFiles())
+    runs = [list(zip(run.user_id, run.movie_id)) for file in files for _, run in file.groupby("shard")]
+    assert len(runs) == shards == 8 and all(run == sorted(run) for run in runs)
+
+
 def test_item2vec_without_a_vocabulary(spark):
     assert Item2Vec(passes=1).fit(frame(spark, [(1, 1, 1)] * 4, "user_id bigint, movie_id bigint, ts bigint")).isEmpty()
 
@@ -133,6 +146,14 @@ def test_the_ranker_scores_exactly_the_warm_test_rows(spark, awkward_dir):
     assert scored.groupby(["user_id", "movie_id"]).score.nunique().max() == 1
 
 
+def test_a_pair_has_one_logit_wherever_it_lies_in_a_batch():
+    rng = np.random.default_rng(0)
+    layers = [(rng.normal(size=(32, outputs)), rng.normal(size=outputs)) for outputs in (32, 32, 1)]
+    for pair in rng.normal(size=(10, 2, 1, 16)):
+        batches = ([to_lists(side.repeat(size, axis=0)) for side in pair] for size in (1, 2, 7, 1_003))
+        assert len({logit for batch in batches for logit in pair_logits(layers, *batch).to_pylist()}) == 1
+
+
 def test_the_ranker_learns_an_interaction(two_camps):
     train, test = train_and_test(with_split(two_camps))
     ranker = Ranker.from_frames(*fit_ranker(train).values())
