@@ -7,6 +7,7 @@ import pytest
 
 from matinee import settings
 from matinee.learning import sharded
+from matinee.learning.factors import FactorModel
 from matinee.learning.item2vec import Item2Vec
 from matinee.operators import skew
 from matinee.operators.documents import list_documents, user_documents
@@ -138,6 +139,24 @@ def test_between_passes_a_model_is_one_row_per_block(spark):
     assert sizes == [3, 3]
 
 
+@pytest.mark.parametrize("group_rows", [10, 1_000], ids=["hot keys", "no hot keys"])
+def test_pairs_that_carry_factors_are_neither_scattered_nor_sorted(spark, group_rows):
+    users, movies = (
+        spark.range(size).selectExpr(f"id AS {side}_id", "id / 8 AS offset", "array_repeat(0.25F, 16) AS factors")
+        for side, size in (("user", 6), ("movie", 4))
+    )
+    pairs = spark.range(140).selectExpr("id % 7 AS user_id", "id % 5 AS movie_id")
+    with options(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": 53, settings.GROUP_ROWS.option: group_rows}):
+        predicted = FactorModel(2.0, users, movies).predict(pairs)
+        plan, found = final_plan(predicted), rows_of(predicted)
+    assert "Sort [_join_movie_id" not in plan
+    assert re.search(r"Exchange .*, (\d+)\), ", plan)[1] == str(spark.sparkContext.defaultParallelism)
+    assert found == [
+        (user, movie, False, 3 + (user + movie) / 8) if user < 6 and movie < 4 else (user, movie, True, 2.0)
+        for user, movie in rows_of(pairs)
+    ]
+
+
 def test_responses_are_not_shuffled_by_request_once_they_are_rendered(spark, small_dir):
     with options(spark, NO_BROADCASTS), patch.object(serving, "write_table") as write:
         requests.serve_request_log(spark, small_dir)
